@@ -48,7 +48,7 @@ def _distinctive_names(seats: DataFrame) -> DataFrame:
     expected = F.col("n_surname") * F.col("n_given") / max(names.count(), 1)
     counted = names
     for part in ("surname", "given"):
-        counted = lookup(counted, names.groupBy(part).agg(F.count("*").alias(f"n_{part}")), [part], "inner")
+        counted = lookup(counted, names.groupBy(part).agg(F.count("*").alias(f"n_{part}")), [part])
     return counted.where(expected < MAX_EXPECTED_NAMESAKES).select("person")
 
 
@@ -113,4 +113,4 @@ def resolve_directors(boards: DataFrame, address: DataFrame) -> DataFrame:
         )
     )
     reach = resolved.groupBy("person_id").agg(F.count_distinct("enterprise").alias("n_enterprises"))
-    return lookup(resolved, reach, ["person_id"], "inner")
+    return lookup(resolved, reach, ["person_id"])

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from greffe.functions.text import fold
 from greffe.operators.graph import tiled_pairs
@@ -23,43 +22,54 @@ HASHES_PER_BAND = 7
 # The chance of missing a pair that lies exactly on the threshold; more similar pairs are missed far less.
 MISS_RATE = 0.004
 CROWDED_BUCKET = 16
+# Trigram frequencies are counted in this many slots, however many names there are.
+FREQUENCY_SLOTS = 2**16
 
 
 def _trigrams(name: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(name, F.lit("(?s)(?=(...))."), 1))
 
 
-def _band_keys(hashes: Column, n_bands: int) -> Column:
-    """One key per band for each non-empty array of hashed trigrams."""
+def _slot_frequencies(names: DataFrame) -> np.ndarray:
+    """How often the trigrams of each slot occur. Collisions can cost speed but never a pair."""
+    slots = names.select(F.explode("grams").alias("gram")).groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS))).count()
+    slot, count = (column.to_numpy() for column in slots.toArrow().columns)
+    return np.bincount(slot, count, FREQUENCY_SLOTS).astype(np.float32)
 
-    @F.arrow_udf(ArrayType(LongType()))
-    def minhash_bands(sets: pa.Array) -> pa.Array:
+
+def _signature(grams: str, frequencies: np.ndarray, n_bands: int) -> Column:
+    """For a non-empty set of hashed trigrams: one key per band, and the set ordered rarest first."""
+
+    @F.arrow_udf("bands array<bigint>, rarest_first array<bigint>")
+    def sign(sets: pa.Array) -> pa.Array:
         values = sets.flatten().to_numpy()
-        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        offsets = sets.offsets.to_numpy() - sets.offsets[0].as_py()
         factors = np.random.default_rng(0).integers(2**63, size=(n_bands, HASHES_PER_BAND)) | 1
         keys = np.zeros((len(sets), n_bands), dtype=np.int64)
         for (band, _), factor in np.ndenumerate(factors):
-            keys[:, band] += np.minimum.reduceat(values * factor, starts)
-        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * n_bands, keys.ravel())
+            keys[:, band] += np.minimum.reduceat(values * factor, offsets[:-1])
+        owners = np.arange(len(sets)).repeat(np.diff(offsets))
+        by_rarity = np.lexsort((values, frequencies[values % len(frequencies)], owners))
+        bands = pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * n_bands, keys.ravel())
+        return pa.StructArray.from_arrays(
+            [bands, pa.ListArray.from_arrays(offsets, values[by_rarity])], ["bands", "rarest_first"]
+        )
 
-    return minhash_bands(hashes)
+    return sign(grams)
 
 
-def _signatures(names: DataFrame, threshold: float) -> DataFrame:
-    """Per name: its ``size`` in trigrams, its ``bands``, and the ``rarest`` trigrams that any match touches."""
-    grams = names.select("name", F.explode_outer(_trigrams("name")).alias("gram")).withColumn("gram", F.xxhash64("gram"))
-    ordered = (
-        lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
-        .groupBy("name")
-        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"), F.expr("int(count(*)) AS size"))
-    )
+def _band_entries(names: DataFrame, threshold: float) -> DataFrame:
+    """Each name's ``entry`` once per ``band``, with the ``rarest`` trigrams, of which any match shares one."""
+    sets = checkpoint(names.withColumn("grams", F.transform(_trigrams("name"), lambda gram: F.xxhash64(gram))))
+    sets = sets.withColumn("size", F.size("grams")).where("size > 0")
     n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
     may_differ = F.floor(F.col("size") * (1 - threshold) + 1e-9).cast("int")
-    return ordered.select(
+    signed = sets.withColumn("signature", _signature("grams", _slot_frequencies(sets), n_bands)).select(
         F.struct("name", "size").alias("entry"),
-        F.slice("grams", 1, may_differ + 1).alias("rarest"),
-        _band_keys(F.col("grams"), n_bands).alias("bands"),
+        F.slice("signature.rarest_first", 1, may_differ + 1).alias("rarest"),
+        "signature.bands",
     )
+    return checkpoint(signed).select("entry", "rarest", F.explode("bands").alias("band"))
 
 
 def similar_names(denomination: DataFrame, threshold: float = 0.8, crowded: int = CROWDED_BUCKET) -> DataFrame:
@@ -67,8 +77,7 @@ def similar_names(denomination: DataFrame, threshold: float = 0.8, crowded: int
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     official = denomination.where(is_official_name(denomination))
-    names = checkpoint(official.select(fold("denomination").alias("name")).distinct()).where("length(name) >= 3")
-    placed = checkpoint(_signatures(names, threshold)).select("entry", "rarest", F.explode("bands").alias("band"))
+    placed = _band_entries(official.select(fold("denomination").alias("name")).distinct(), threshold)
     shared = lookup(placed, placed.groupBy("band").count().where("count > 1"), ["band"], "inner")
     parts = F.when(F.col("count") > crowded, F.col("rarest")).otherwise(F.array(F.lit(0)))
     buckets = checkpoint(shared.select("entry", "band", F.explode(parts).alias("part")))

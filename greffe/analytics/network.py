@@ -41,7 +41,7 @@ def _seats(members: DataFrame, *kept: Column | str) -> DataFrame:
 
 def _seats_with_degrees(members: DataFrame) -> DataFrame:
     seats = _seats(members, F.size("persons").cast("bigint").alias("board_size"))
-    return lookup(seats, seats.groupBy("person").agg(F.count("*").alias("n_seats")), ["person"], "inner")
+    return lookup(seats, seats.groupBy("person").agg(F.count("*").alias("n_seats")), ["person"])
 
 
 def mandate_counts(boards: DataFrame, enterprise: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def connected_groups(members: DataFrame) -> DataFrame:
         .join(connected_components(edges), "node", "left")
         .selectExpr("enterprise", "substring(coalesce(component, node), 2) AS group_id")
     )
-    return lookup(groups, groups.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"], "inner")
+    return lookup(groups, groups.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
 
 
 def centrality(members: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -130,7 +130,7 @@ def centrality(members: DataFrame, damping: float = 0.85, tolerance: float = 0.0
         shares = person_scores(seats).selectExpr("person", "score / degree AS share")
         received = F.sum("share").over(Window.partitionBy("enterprise"))
         residual = teleport + damping * received - F.col("score")
-        return checkpoint(lookup(seats, shares, ["person"], "inner").withColumn("residual", residual).drop("share"))
+        return checkpoint(lookup(seats, shares, ["person"]).withColumn("residual", residual).drop("share"))
 
     size = F.size("persons").cast("bigint")
     seats = with_residual(_seats(members, size.alias("board_size"), (teleport + 0.5 * size).alias("score"), F.lit(0.0).alias("step")))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greffe.functions.amounts import parse_amount
@@ -92,14 +92,24 @@ def audit_register(register: Register) -> DataFrame:
     return reduce(DataFrame.unionByName, reports).select("table_name", "check_name", "n_rows", "n_failed").fillna(0)
 
 
-def with_fault(ledger: DataFrame) -> DataFrame:
-    """Add ``reason``: why gold would drop or zero the line or count it twice; null for a sound line."""
+def _with_first_line(ledger: DataFrame, block_lines: int) -> DataFrame:
+    """Add ``first_line``, the lowest line number of the same filing and code, in one shuffle of the ledger.
+
+    A window does this within blocks of a filing's lines. Only the rare filings that are longer than a block
+    need an aggregation across blocks, and a filter on the line number finds them without a full read.
+    """
     same_code = [*FILING_KEYS, "code"]
-    repeats = (
-        ledger.groupBy(*same_code)
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where("first_line < last_line")
-    )
+    long_filings = ledger.where(~F.col("line_no").between(0, block_lines - 1)).select(*FILING_KEYS).distinct()
+    lines = ledger.withColumn("block", F.floor(F.col("line_no") / block_lines)).repartition(*FILING_KEYS, "block")
+    lines = lines.withColumn("first_line", F.min("line_no").over(Window.partitionBy(*FILING_KEYS, "block", "code")))
+    if long_filings.isEmpty():
+        return lines
+    firsts = lookup(ledger, long_filings, FILING_KEYS, "left_semi").groupBy(*same_code).agg(F.min("line_no").alias("first"))
+    return lookup(lines, firsts, same_code).withColumn("first_line", F.coalesce("first", "first_line"))
+
+
+def with_fault(ledger: DataFrame, block_lines: int = 100_000) -> DataFrame:
+    """Add ``reason``: why gold would drop or zero the line or count it twice; null for a sound line."""
     reason = (
         F.when(F.expr("coalesce(enterprise, '') = ''"), "no_enterprise")
         .when(F.expr("coalesce(fiscal_year, 0) = 0"), "no_year")
@@ -108,7 +118,7 @@ def with_fault(ledger: DataFrame) -> DataFrame:
         .when(F.col("code").rlike("^[0-9]") & parse_amount(F.col("raw_value")).isNull(), "bad_amount")
         .when(F.expr("line_no > first_line"), "repeated_code")
     )
-    return lookup(ledger, repeats, same_code).select(*ledger.columns, reason.alias("reason"))
+    return _with_first_line(ledger, block_lines).select(*ledger.columns, reason.alias("reason"))
 
 
 def validate_balance_sheets(ledger: DataFrame, tolerance: int = 1) -> DataFrame:

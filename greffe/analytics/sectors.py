@@ -11,7 +11,7 @@ from greffe.functions.amounts import percentage
 from greffe.operators.accounts import RATIOS, YEAR_KEYS
 from greffe.operators.keyed import lookup
 from greffe.operators.ordered import exact_quantiles, top_rows, value_ranks
-from greffe.sources.workspace import checkpoint
+from greffe.sources.workspace import broadcast_if_small, checkpoint
 
 SECTOR_KEYS = ["division", "fiscal_year"]
 RANKED_RATIOS = ["marge_nette", "roe", "taux_endettement"]
@@ -86,7 +86,7 @@ def margin_outliers(facts: DataFrame, min_peers: int = 5, threshold: float = OUT
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         medians = exact_quantiles(rows, SECTOR_KEYS, value, {name: 0.5}).where(F.col("n_values") >= min_peers)
-        return lookup(rows, checkpoint(medians.drop("n_values")), SECTOR_KEYS, "inner")
+        return lookup(rows, broadcast_if_small(medians.drop("n_values")), SECTOR_KEYS, "inner")
 
     margins = checkpoint(facts.where("marge_nette IS NOT NULL").select(*YEAR_KEYS, "division", "marge_nette"))
     centred = with_median(margins, "marge_nette", "median").withColumn("deviation", F.expr("abs(marge_nette - median)"))

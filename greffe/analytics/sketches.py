@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greffe.operators.accounts import MEASURES, with_usable_keys
+from greffe.session import default_settings
+from greffe.sources.workspace import checkpoint
 
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 # A quantile's rank is off by at most 1 in this many values.
@@ -44,6 +46,9 @@ def account_usage(ledger: DataFrame) -> DataFrame:
         .groupBy("code", "fiscal_year")
         .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("enterprise", HLL_PRECISION).alias("users"))
     )
+    # By default a task that meets more than 128 groups sorts its whole input instead of keeping their sketches.
+    with default_settings(ledger.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}):
+        yearly = checkpoint(yearly)
     return (
         yearly.withColumn("period", F.expr("explode(array(string(fiscal_year), 'all'))"))
         .groupBy("code", "period")

@@ -6,7 +6,8 @@ what a row means is decided in Spark expressions (``greffe.operators.pages``).
 
 import re
 import sys
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -31,15 +32,16 @@ _ROWS = pa.list_(
     )
 )
 
-# Comments, scripts, styles, declarations and tags. A tag yields its name, with the slash if it is an end
-# tag, and the slash of a self-closing tag.
+# Tags, comments, scripts, styles and declarations. A tag yields its name, with the slash if it is an end tag,
+# and the slash that makes it self-closing.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-           | (/?[a-z][^\s/>]*+) (?:[^>=/]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|/(?!>))*+ (/?)(?:>|\Z)
-           | [!?/][^>]*+(?:>|\Z) )""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+    r"""<(?: (?!(?i:script|style)[\s/>]) (/?[a-zA-Z][^\s/>]*+)
+               (?: > | (?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?)*+ (?:(?<=(/))>|>|\Z) )
+           | !-- .*? (?:-->|\Z)
+           | (?i: script .*? (?:</script\s*>|\Z) )
+           | (?i: style .*? (?:</style\s*>|\Z) )
+           | [!?/] [^>]*+ (?:>|\Z) )""",
+    re.DOTALL | re.VERBOSE | re.ASCII,
 )
 # HTML's void elements, which never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,40 +53,40 @@ def table_rows(page: str) -> list[tuple]:
     Cells and headings at any depth below the row count. An end tag closes the nearest open element of its
     name with everything inside it, and the end of the page closes the rest.
     """
-    texts, rows, cells, headings = [], [], [], []
-    tracked = {"tr": rows, "td": cells, "h2": headings}
-    stack, depth = [], Counter()
-    # An element is a span: how many texts, cells and headings were seen at its start and at its end.
-    page_end = (None, None, None)
-
     parts = _MARKUP.split(page)
-    for tag, self_closing, text in zip(parts[1::3], parts[2::3], parts[3::3]):
-        if tag and tag[0] == "/":
-            name, closed = tag[1:].lower(), None
-            while closed != name and depth[name]:
-                closed, span = stack.pop()
-                depth[closed] -= 1
-                span[1] = (len(texts), len(cells), len(headings))
-        elif tag and (name := tag.lower()) not in _VOID:
-            here = (len(texts), len(cells), len(headings))
-            span = [here, here if self_closing else page_end]
-            if name in tracked:
-                tracked[name].append(span)
-            if not self_closing:
-                stack.append((name, span))
-                depth[name] += 1
-        if text and (text := unescape(text).strip()):
-            texts.append(text)
-
-    def text_of(spans: list) -> str | None:
-        return " ".join(texts[spans[0][0][0] : spans[0][1][0]]) if spans else None
-
-    summaries = []
-    for start, end in rows:
-        own = cells[start[1] : end[1]]
-        heading = text_of(headings[start[2] : end[2]])
-        summaries.append((heading, len(own), text_of(own), text_of(own[1:2]), text_of(own[-1:])))
-    return summaries
+    # Markup is numbered, and ``texts[i]`` follows markup ``i``. An element runs from its start to ``ends[start]``.
+    texts = [(unescape(text) if "&" in text else text).strip() for text in parts[3::3]]
+    ends = [len(texts)] * len(texts)
+    starts, open_names, open_starts = defaultdict(list), [], []
+    for index, tag in enumerate(parts[1::3]):
+        if not tag or (tag := tag.lower()) in _VOID:
+            continue
+        if tag[0] != "/":
+            starts[tag].append(index)
+            if parts[3 * index + 2]:
+                ends[index] = index
+            else:
+                open_names.append(tag)
+                open_starts.append(index)
+        elif (name := tag[1:]) in open_names:
+            ends[open_starts.pop()] = index
+            while open_names.pop() != name:
+                ends[open_starts.pop()] = index
+
+    def text_of(start: int) -> str:
+        return " ".join(filter(None, texts[start : ends[start]]))
+
+    rows, all_cells, all_headings = [], starts["td"], [*starts["h2"], len(texts)]
+    for row in starts["tr"]:
+        heading = all_headings[bisect_left(all_headings, row)]
+        cells = all_cells[bisect_left(all_cells, row) : bisect_left(all_cells, ends[row])]
+        first = last = text_of(cells[0]) if cells else None
+        second = None
+        if len(cells) > 1:
+            second = text_of(cells[1])
+            last = text_of(cells[-1]) if len(cells) > 2 else second
+        rows.append((text_of(heading) if heading < ends[row] else None, len(cells), first, second, last))
+    return rows
 
 
 def with_table_rows(pages: DataFrame) -> DataFrame:

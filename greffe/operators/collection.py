@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from greffe.functions.text import has_line_after_first
-from greffe.operators.deposits import RESPONSE_ORDER, deposit_listing, fetch_plan
+from greffe.operators.deposits import RESPONSE_ORDER, deposit_listing, fetch_plan, listed_deposits
 from greffe.operators.documents import statute_attempts
 from greffe.operators.filings import DOWNLOAD_ORDER
 from greffe.operators.keyed import latest, lookup
@@ -29,13 +29,13 @@ def filing_requests(responses: DataFrame, downloads: DataFrame) -> DataFrame:
 
     has_lines = has_line_after_first(F.col("csv_text")).alias("has_lines")
     answers = downloads.select(F.col("target_path").alias("path"), "status_code", has_lines, *DOWNLOAD_ORDER)
-    planned = fetch_plan(responses).selectExpr(
+    planned = fetch_plan(listed_deposits(responses)).selectExpr(
         "enterprise", "stack(2, 2 * rank - 1, 'pdf', pdf_path, 2 * rank, 'csv', csv_path) AS (step, format, path)"
     )
     documents = (
         lookup(planned.where("path IS NOT NULL"), latest(answers, ["path"], DOWNLOAD_ORDER), ["path"], "inner")
         .where("status_code IS NOT NULL")
-        .selectExpr("enterprise", "step", "status_code", "status_code >= 400 AS failed", "format", "download_id", "has_lines")
+        .selectExpr("enterprise", "step", "status_code", "status_code >= 400 AS failed", "format", "path", "has_lines")
     )
     last_step = F.min(F.when(F.col("failed"), F.col("step"))).over(Window.partitionBy("enterprise"))
     was_listed = F.min("step").over(Window.partitionBy("enterprise")) == 0

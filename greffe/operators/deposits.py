@@ -65,16 +65,16 @@ def listed_deposits(responses: DataFrame) -> DataFrame:
     )
 
 
-def known_deposits(responses: DataFrame) -> DataFrame:
-    """Each company's deposits once, as their latest sighting describes them."""
-    sightings = listed_deposits(responses).select(*DEPOSIT_KEYS, *DEPOSIT_COLUMNS, *SIGHTING_ORDER)
+def known_deposits(listed: DataFrame) -> DataFrame:
+    """Each of the ``listed_deposits`` once per company, as its latest sighting describes it."""
+    sightings = listed.select(*DEPOSIT_KEYS, *DEPOSIT_COLUMNS, *SIGHTING_ORDER)
     return latest(sightings.where("deposit_id IS NOT NULL"), DEPOSIT_KEYS, SIGHTING_ORDER).drop(*SIGHTING_ORDER)
 
 
-def newest_deposits(responses: DataFrame, count: int = NEWEST_DEPOSITS) -> DataFrame:
+def newest_deposits(listed: DataFrame, count: int = NEWEST_DEPOSITS) -> DataFrame:
     """Each company's ``count`` newest deposits by period, then deposit date, numbered by ``rank``."""
     newest_first = [F.desc(name) for name in ("period_end_date", "deposit_date", "deposit_id")]
-    ranked = top_rows(known_deposits(responses), ["enterprise"], newest_first, count)
+    ranked = top_rows(known_deposits(listed), ["enterprise"], newest_first, count)
     return ranked.select("enterprise", "rank", "deposit_id", *DEPOSIT_COLUMNS)
 
 
@@ -87,7 +87,7 @@ def with_document_paths(deposits: DataFrame, first_year: int = FIRST_YEAR) -> Da
     )
 
 
-def fetch_plan(responses: DataFrame, count: int = NEWEST_DEPOSITS, first_year: int = FIRST_YEAR) -> DataFrame:
+def fetch_plan(listed: DataFrame, count: int = NEWEST_DEPOSITS, first_year: int = FIRST_YEAR) -> DataFrame:
     """Which documents to fetch for each company, in ``rank`` order, and where each is archived."""
-    planned = with_document_paths(newest_deposits(responses, count), first_year)
+    planned = with_document_paths(newest_deposits(listed, count), first_year)
     return planned.select("enterprise", "rank", "deposit_id", "fiscal_year", "reference", "pdf_path", "csv_path")

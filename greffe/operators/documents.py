@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from greffe.operators.filings import DOWNLOAD_ORDER
 from greffe.operators.keyed import earliest, latest
 
-DOCUMENT_KEYS = ["kind", "path"]
 # A response that isn't declared a PDF and is smaller than this is taken for an error page.
 MIN_UNDECLARED_BYTES = 1000
 
@@ -51,10 +50,10 @@ def _as_documents(downloads: DataFrame) -> DataFrame:
 def filing_documents(downloads: DataFrame) -> DataFrame:
     """The latest successful download of each filing PDF, since a filing may be republished."""
     obtained = downloads.where("kind = 'filing_pdf' AND status_code < 400")
-    return latest(_as_documents(obtained), DOCUMENT_KEYS, DOWNLOAD_ORDER)
+    return latest(_as_documents(obtained), ["path"], DOWNLOAD_ORDER)
 
 
 def statute_documents(downloads: DataFrame) -> DataFrame:
     """The earliest accepted download of each statute PDF, since a deed never changes."""
     accepted = judge_statute_downloads(downloads).where("verdict = 'accepted'")
-    return earliest(_as_documents(accepted), DOCUMENT_KEYS, DOWNLOAD_ORDER)
+    return earliest(_as_documents(accepted), ["path"], DOWNLOAD_ORDER)

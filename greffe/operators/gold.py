@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from greffe.functions.identifiers import digits_only
 from greffe.operators.accounts import MEASURES, YEAR_KEYS
-from greffe.operators.keyed import later_than_stored, require_unique, with_membership
+from greffe.operators.keyed import later_than_stored, lookup, require_unique, with_membership
 from greffe.operators.pages import CAPTURE_ORDER, DIRECTORS_TYPE, boards_of, current_boards, latest_captures
 
 GOLD_KEYS = ["enterprise"]
@@ -28,6 +28,13 @@ def unnest_years(records: DataFrame, *kept: str) -> DataFrame:
     return years.select(*YEAR_KEYS, *kept, "measures.*")
 
 
+def with_year_lists(records: DataFrame) -> DataFrame:
+    """Show ``exercices`` as a list of years with their measures. Unlike a map, a list can be compared."""
+    fields = ", ".join(f"year.value.{name} AS {name}" for name in MEASURES)
+    entries = f"transform(map_entries(exercices), year -> struct(year.key AS fiscal_year, {fields}))"
+    return records.withColumn("exercices", F.sort_array(F.expr(entries)))
+
+
 def new_records(facts: DataFrame) -> DataFrame:
     """Gold records of companies whose pages haven't been read yet."""
     return nest_years(facts).selectExpr(
@@ -87,7 +94,7 @@ def answer_requests(records: DataFrame, requests: DataFrame) -> DataFrame:
     """The ``directors`` for each distinct ``request``, a number in any spelling, and the ``state`` of them."""
     asked = requests.select("request").distinct().withColumn("enterprise", digits_only("request"))
     lists = records.select("enterprise", _list_state().otherwise("listed").alias("state"), "directors")
-    answers = asked.join(lists, "enterprise", "left").fillna({"state": "unknown"})
+    answers = lookup(asked, lists, ["enterprise"]).fillna({"state": "unknown"})
     return answers.select("request", "enterprise", "state", "directors")
 
 

@@ -85,7 +85,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct non-null value: ``n_equal`` and ``n_lower`` rows, and the group's ``n_values``."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
     ranks = with_preceding(counts, keys, [value], totals={"n_lower": F.col("n_equal")})
-    return lookup(ranks, ranks.groupBy(*keys).agg(F.sum("n_equal").alias("n_values")), keys, "inner")
+    sizes = ranks.groupBy(*keys).agg(F.sum("n_equal").alias("n_values"))
+    return lookup(ranks, sizes, keys)
 
 
 def exact_quantiles(

@@ -73,12 +73,6 @@ def finished_deeds(pages: DataFrame) -> DataFrame:
     return finished.withColumn("path", statute_pdf_path("enterprise", "deed_date", "document_id"))
 
 
-def downloads_for(deeds: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The statute downloads that were meant for one of ``deeds``."""
-    paths = deeds.selectExpr("path AS target_path").distinct()
-    return lookup(downloads.where("kind = 'statute_pdf'"), paths, ["target_path"], "left_semi")
-
-
 def with_archived_copy(deeds: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``local_pdf`` and ``n_bytes``, the path and size of each deed's archived document, or nulls."""
     copies = documents.where("kind = 'statute_pdf'").selectExpr("path", "path AS local_pdf", "n_bytes")

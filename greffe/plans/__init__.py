@@ -2,7 +2,9 @@
 
 A job is a function ``(spark, data_dir, ...) -> DataFrame`` that reads the input tables in ``data_dir`` (see
 ``greffe.sources.inputs``). One that stores tables also takes ``out_dir``; without it, they go to a new folder
-in shared storage. Amounts are exact decimals in stored tables and doubles in the returned rows.
+in shared storage. One that builds on the yearly measures takes ``gold_dir``, the ``out_dir`` of an earlier
+``gold_financials`` or full refresh; without it, the ledger is aggregated anew. Amounts are exact decimals in
+stored tables and doubles in the returned rows.
 
 ``sql/<job>.sql`` states what a job returns, independently and in DuckDB's dialect; the tests compare the two.
 """

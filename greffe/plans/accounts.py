@@ -15,6 +15,13 @@ from greffe.sources.table import Table
 from greffe.sources.workspace import output_folder
 
 
+def gold_facts(inputs: Inputs, gold_dir: str | None) -> DataFrame:
+    """The yearly measures: as an earlier job stored them in ``gold_dir``, or else computed from the ledger."""
+    if gold_dir:
+        return Table(inputs.spark, f"{gold_dir}/gold", YEAR_KEYS).read()
+    return accounts.yearly_measures(inputs["ledger"])
+
+
 def gold_financials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each company's 14 yearly measures and ratios, computed from the ledger."""
     table = Table(spark, f"{output_folder(spark, out_dir)}/gold", YEAR_KEYS)
@@ -93,6 +100,6 @@ def measures_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.zero_filled(financial_ratios(spark, data_dir), RATIOS)
 
 
-def exercices_nest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per company with a map from each of its years to that year's measures."""
-    return gold.nest_years(as_doubles(accounts.yearly_measures(Inputs(spark, data_dir)["ledger"])))
+def exercices_nest(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """One row per company that holds all its years, each with its measures."""
+    return gold.with_year_lists(gold.nest_years(as_doubles(gold_facts(Inputs(spark, data_dir), gold_dir))))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greffe.analytics import peers, sectors, sketches, trends
 from greffe.functions.amounts import as_doubles
-from greffe.operators.accounts import YEAR_KEYS, latest_years, with_ratios, yearly_amounts
+from greffe.operators.accounts import YEAR_KEYS, latest_years, with_ratios
 from greffe.operators.companies import build_panel, with_division, with_name, with_traits, with_zone
+from greffe.plans.accounts import gold_facts
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
 from greffe.sources.workspace import output_folder
@@ -15,27 +16,27 @@ def _in_sectors(facts: DataFrame, inputs: Inputs) -> DataFrame:
     return with_traits(facts, with_division(inputs["enterprise"], inputs["activity"]), "division")
 
 
-def _sector_ratios(inputs: Inputs) -> DataFrame:
-    return _in_sectors(with_ratios(yearly_amounts(inputs["ledger"])), inputs)
+def _sector_ratios(inputs: Inputs, gold_dir: str | None) -> DataFrame:
+    return _in_sectors(with_ratios(gold_facts(inputs, gold_dir)), inputs)
 
 
-def company_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def company_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None) -> DataFrame:
     """Store the analysis table: yearly figures with the company's name, sector, zone and cohort membership."""
     inputs = Inputs(spark, data_dir)
     panel = Table(spark, f"{output_folder(spark, out_dir)}/panel")
-    return as_doubles(panel.replace(build_panel(yearly_amounts(inputs["ledger"]), inputs)).read())
+    return as_doubles(panel.replace(build_panel(gold_facts(inputs, gold_dir), inputs)).read())
 
 
-def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_growth(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Each company's revenue growth from year to year and since its first reported year."""
-    return as_doubles(trends.growth_rates(yearly_amounts(Inputs(spark, data_dir)["ledger"])))
+    return as_doubles(trends.growth_rates(gold_facts(Inputs(spark, data_dir), gold_dir)))
 
 
-def distress_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def distress_watchlist(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The active companies whose latest accounts show negative equity or a run of losses."""
     inputs = Inputs(spark, data_dir)
     companies = with_name(inputs["enterprise"], inputs["denomination"])
-    return as_doubles(trends.distressed_companies(yearly_amounts(inputs["ledger"]), companies))
+    return as_doubles(trends.distressed_companies(gold_facts(inputs, gold_dir), companies))
 
 
 def restated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,49 +44,49 @@ def restated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(trends.restatements(Inputs(spark, data_dir)["ledger"]))
 
 
-def sector_year_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_year_benchmarks(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The exact quartiles of each ratio per sector and year."""
-    return sectors.ratio_quartiles(_sector_ratios(Inputs(spark, data_dir)))
+    return sectors.ratio_quartiles(_sector_ratios(Inputs(spark, data_dir), gold_dir))
 
 
-def sector_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_zone_totals(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Revenue, result and equity per year by sector and postal zone, with subtotals."""
     inputs = Inputs(spark, data_dir)
     companies = with_zone(with_division(inputs["enterprise"], inputs["activity"]), inputs["address"])
-    facts = with_traits(yearly_amounts(inputs["ledger"]), companies, "division", "zone")
+    facts = with_traits(gold_facts(inputs, gold_dir), companies, "division", "zone")
     return as_doubles(sectors.zone_totals(facts))
 
 
-def sector_top_companies(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def sector_top_companies(spark: SparkSession, data_dir: str, count: int = 10, gold_dir: str | None = None) -> DataFrame:
     """The largest companies by revenue in each sector and year, with their market share."""
     inputs = Inputs(spark, data_dir)
-    leaders = sectors.largest_companies(_in_sectors(yearly_amounts(inputs["ledger"]), inputs), count)
+    leaders = sectors.largest_companies(_in_sectors(gold_facts(inputs, gold_dir), inputs), count)
     named = with_traits(leaders, with_name(inputs["enterprise"], inputs["denomination"]), "name")
     return as_doubles(named).select(
         *sectors.SECTOR_KEYS, "rank", "enterprise", "name", "chiffre_affaires", "share_pct", "cumulative_share_pct"
     )
 
 
-def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_percentiles(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Every company's place among its sector peers by net margin, return on equity and gearing."""
-    return sectors.ratio_percentiles(_sector_ratios(Inputs(spark, data_dir)))
+    return sectors.ratio_percentiles(_sector_ratios(Inputs(spark, data_dir), gold_dir))
 
 
-def ratio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_outliers(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The company-years whose net margin lies so far from their sector's that a filing error is likely."""
-    return sectors.margin_outliers(_sector_ratios(Inputs(spark, data_dir)))
+    return sectors.margin_outliers(_sector_ratios(Inputs(spark, data_dir), gold_dir))
 
 
-def financial_peers_nearest(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def financial_peers_nearest(spark: SparkSession, data_dir: str, count: int = 5, gold_dir: str | None = None) -> DataFrame:
     """For each company, those in its sector whose latest accounts look most alike."""
     inputs = Inputs(spark, data_dir)
-    latest = latest_years(yearly_amounts(inputs["ledger"]).select(*YEAR_KEYS, *peers.AXES))
+    latest = latest_years(gold_facts(inputs, gold_dir).select(*YEAR_KEYS, *peers.AXES))
     return peers.nearest_peers(_in_sectors(latest, inputs), count)
 
 
-def measure_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_quantiles_approx(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The estimated yearly distribution of every gold measure over all companies."""
-    return sketches.measure_quantiles(with_ratios(yearly_amounts(Inputs(spark, data_dir)["ledger"])))
+    return sketches.measure_quantiles(with_ratios(gold_facts(Inputs(spark, data_dir), gold_dir)))
 
 
 def account_usage_approx(spark: SparkSession, data_dir: str) -> DataFrame:

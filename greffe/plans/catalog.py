@@ -11,6 +11,7 @@ from greffe.plans import (
     dashboard,
     directors,
     filings,
+    imports,
     models,
     network,
     quality,
@@ -22,7 +23,7 @@ from greffe.plans import (
 )
 
 MODULES = (
-    refresh, register, worklist, filings, statutes, accounts, directors,
+    imports, refresh, register, worklist, filings, statutes, accounts, directors,
     dashboard, analysis, quality, network, models, streams,
 )
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greffe.functions.amounts import as_doubles
 from greffe.operators import gold, reports
-from greffe.operators.accounts import reporting_enterprises, yearly_measures
+from greffe.operators.accounts import reporting_enterprises
 from greffe.operators.companies import with_name
+from greffe.plans.accounts import gold_facts
 from greffe.sources.inputs import Inputs
 from greffe.sources.workspace import Folder, output_folder
 
@@ -26,38 +27,41 @@ def company_search(spark: SparkSession, data_dir: str, patterns: Sequence[str] =
     return reports.search_companies(named, patterns)
 
 
-def company_profile(spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None) -> DataFrame:
-    """The name, measures by year and directors of every gold company, or of those asked for by number."""
-    inputs = Inputs(spark, data_dir)
-    years = gold.nest_years(as_doubles(yearly_measures(inputs["ledger"])))
+def _profiles(inputs: Inputs, gold_dir: str | None, requests: DataFrame | None = None) -> DataFrame:
+    years = gold.nest_years(as_doubles(gold_facts(inputs, gold_dir)))
     records = gold.director_lists(years, inputs["registry_page"])
-    requests = None if numbers is None else spark.createDataFrame(zip(numbers), "request string")
     return reports.build_profiles(records, _named_companies(inputs), requests)
 
 
-def profile_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def company_profile(spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, gold_dir: str | None = None) -> DataFrame:
+    """The name, measures by year and directors of every gold company, or of those asked for by number."""
+    requests = None if numbers is None else spark.createDataFrame(zip(numbers), "request string")
+    return gold.with_year_lists(_profiles(Inputs(spark, data_dir), gold_dir, requests))
+
+
+def profile_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None) -> DataFrame:
     """Export every company profile as one line of JSON, to a new numbered folder, and read the export back."""
     export = Folder(spark, f"{output_folder(spark, out_dir)}/profile_export").next_numbered()
-    reports.profile_documents(company_profile(spark, data_dir)).write.text(export)
+    reports.profile_documents(_profiles(Inputs(spark, data_dir), gold_dir)).write.text(export)
     return reports.summarize_documents(spark.read.text(export).toDF("document"))
 
 
-def kpi_summary_report(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def kpi_summary_report(spark: SparkSession, data_dir: str, year: int | None = None, gold_dir: str | None = None) -> DataFrame:
     """Each company's headline figures and display strings, for its latest year or for a chosen one."""
     inputs = Inputs(spark, data_dir)
-    return as_doubles(reports.headline_report(yearly_measures(inputs["ledger"]), _named_companies(inputs), year))
+    return as_doubles(reports.headline_report(gold_facts(inputs, gold_dir), _named_companies(inputs), year))
 
 
-def latest_exercice(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_exercice(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Each company's latest year of accounts, and the list of years it has."""
-    return as_doubles(reports.latest_year_report(yearly_measures(Inputs(spark, data_dir)["ledger"])))
+    return as_doubles(reports.latest_year_report(gold_facts(Inputs(spark, data_dir), gold_dir)))
 
 
-def financial_history_matrix(spark: SparkSession, data_dir: str, years: Sequence[int] = SHOWN_YEARS) -> DataFrame:
+def financial_history_matrix(spark: SparkSession, data_dir: str, years: Sequence[int] = SHOWN_YEARS, gold_dir: str | None = None) -> DataFrame:
     """Every company's history table: one row per labelled measure and one column per year."""
-    return reports.history_matrix(yearly_measures(Inputs(spark, data_dir)["ledger"]), years)
+    return reports.history_matrix(gold_facts(Inputs(spark, data_dir), gold_dir), years)
 
 
-def income_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_flow_edges(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The weighted edges of the revenue-to-result flow chart, for every company and year."""
-    return reports.flow_edges(yearly_measures(Inputs(spark, data_dir)["ledger"]))
+    return reports.flow_edges(gold_facts(Inputs(spark, data_dir), gold_dir))

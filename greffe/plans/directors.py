@@ -18,6 +18,10 @@ def open_gold_records(inputs: Inputs, folder: str) -> Table:
     return records if records.exists() else records.replace(gold.new_records(yearly_measures(inputs["ledger"])))
 
 
+def _all_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).on_all_cores("registry_page")
+
+
 def _director_lists(inputs: Inputs) -> DataFrame:
     return gold.director_lists(reporting_enterprises(inputs["ledger"]), inputs["registry_page"])
 
@@ -25,12 +29,12 @@ def _director_lists(inputs: Inputs) -> DataFrame:
 def profile_page_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the 13 company fields of every captured register page."""
     profiles = Table(spark, f"{output_folder(spark, out_dir)}/page_profiles")
-    return profiles.replace(pages.page_profiles(Inputs(spark, data_dir)["registry_page"])).read()
+    return profiles.replace(pages.page_profiles(_all_captures(spark, data_dir))).read()
 
 
 def directors_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director entry of every captured register page, with the name split in two."""
-    return pages.page_directors(Inputs(spark, data_dir)["registry_page"])
+    return pages.page_directors(_all_captures(spark, data_dir))
 
 
 def director_name_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +65,15 @@ def directors_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest page set against the register extract, to find stale records."""
-    inputs = Inputs(spark, data_dir)
-    return history.compare_with_register(pages.page_profiles(inputs["registry_page"]), inputs)
+    profiles = pages.page_profiles(_all_captures(spark, data_dir))
+    return history.compare_with_register(profiles, Inputs(spark, data_dir))
 
 
 def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of each company's status, name and address."""
-    return history.profile_versions(pages.page_profiles(Inputs(spark, data_dir)["registry_page"]))
+    return history.profile_versions(pages.page_profiles(_all_captures(spark, data_dir)))
 
 
 def director_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments and departures between successive captures of each company's page."""
-    return history.board_changes(Inputs(spark, data_dir)["registry_page"])
+    return history.board_changes(_all_captures(spark, data_dir))

@@ -31,24 +31,28 @@ def land_and_read_filings(downloads: DataFrame, folder: str) -> DataFrame:
     return read_ledger_files(downloads.sparkSession, root)
 
 
+def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deposits.listed_deposits(Inputs(spark, data_dir)["listing_response"])
+
+
 def deposit_listing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per filing in each captured deposit listing."""
-    return deposits.listed_deposits(Inputs(spark, data_dir)["listing_response"]).distinct()
+    return _listed(spark, data_dir).distinct()
 
 
 def recent_deposits(spark: SparkSession, data_dir: str, count: int = deposits.NEWEST_DEPOSITS) -> DataFrame:
     """Each enterprise's newest deposits."""
-    return deposits.newest_deposits(Inputs(spark, data_dir)["listing_response"], count)
+    return deposits.newest_deposits(_listed(spark, data_dir), count)
 
 
 def deposit_fetch_plan(spark: SparkSession, data_dir: str, first_year: int = deposits.FIRST_YEAR) -> DataFrame:
     """Which filing documents to fetch, and where each is archived."""
-    return deposits.fetch_plan(Inputs(spark, data_dir)["listing_response"], first_year=first_year)
+    return deposits.fetch_plan(_listed(spark, data_dir), first_year=first_year)
 
 
 def late_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each company first filed its accounts for each period."""
-    return filing_delays(deposits.known_deposits(Inputs(spark, data_dir)["listing_response"]))
+    return filing_delays(deposits.known_deposits(_listed(spark, data_dir)))
 
 
 def filing_archive_write(

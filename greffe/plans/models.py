@@ -6,8 +6,9 @@ from greffe.models import accounts
 from greffe.models.fitting import ModelRun
 from greffe.models.lodging import predict_lodging
 from greffe.models.segments import segment_companies
-from greffe.operators.accounts import latest_years, yearly_measures
+from greffe.operators.accounts import latest_years
 from greffe.operators.companies import with_division, with_traits
+from greffe.plans.accounts import gold_facts
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
 from greffe.sources.workspace import output_folder
@@ -49,9 +50,8 @@ def lodging_from_name_model(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def financial_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_segments: int = 6
-) -> DataFrame:
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_segments: int = 6, gold_dir: str | None = None) -> DataFrame:
     """Each company's segment by revenue, profitability and gearing. The segments' centres are stored."""
     centres = Table(spark, f"{output_folder(spark, out_dir)}/segment_centres")
-    latest = latest_years(yearly_measures(Inputs(spark, data_dir)["ledger"]))
+    latest = latest_years(gold_facts(Inputs(spark, data_dir), gold_dir))
     return segment_companies(latest, centres, n_segments)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from greffe.analytics import network
 from greffe.analytics.identities import resolve_directors
 from greffe.functions.amounts import as_doubles
-from greffe.operators.accounts import yearly_amounts
 from greffe.operators.pages import current_boards
+from greffe.plans.accounts import gold_facts
 from greffe.sources.inputs import Inputs
 
 
@@ -45,9 +45,9 @@ def control_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.holders(_boards(spark, data_dir))
 
 
-def group_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_financials(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The yearly accounts of each top holder and all the companies below it, added up."""
-    facts = yearly_amounts(Inputs(spark, data_dir)["ledger"])
+    facts = gold_facts(Inputs(spark, data_dir), gold_dir)
     return as_doubles(network.group_totals(control_chains(spark, data_dir), facts))
 
 

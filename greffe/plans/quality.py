@@ -14,7 +14,7 @@ from greffe.operators.companies import with_zone
 from greffe.operators.deposits import fetch_plan, listed_deposits
 from greffe.operators.documents import statute_attempts
 from greffe.operators.keyed import lookup
-from greffe.operators.pages import current_boards
+from greffe.operators.pages import boards_of, latest_captures
 from greffe.plans.filings import ledger_path_keys
 from greffe.plans.register import sector_cohort
 from greffe.sources.inputs import Inputs
@@ -63,7 +63,7 @@ def filing_coverage_gaps(spark: SparkSession, data_dir: str, years: Sequence[int
         sector_cohort(spark, data_dir),
         gold=reported_years(inputs["ledger"]),
         archived=ledger_path_keys(spark, data_dir),
-        plan=fetch_plan(inputs["listing_response"]),
+        plan=fetch_plan(listed_deposits(inputs["listing_response"])),
         years=years,
     )
 
@@ -73,14 +73,13 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     members = checkpoint(coverage.zoned_members(with_zone(sector_cohort(spark, data_dir), inputs["address"])))
     in_gold = reporting_enterprises(inputs["ledger"])
-    # Only the cohort's listings and pages are parsed.
-    responses = inputs["listing_response"].join(members, "enterprise", "left_semi")
-    boards = current_boards(inputs["registry_page"].join(members, "enterprise", "left_semi"))
-    deeds = statutes.finished_deeds(statutes.visited_pages(responses))
+    listed = checkpoint(listed_deposits(inputs["listing_response"]))
+    boards = boards_of(latest_captures(inputs["registry_page"]).join(members, "enterprise", "left_semi"))
+    deeds = statutes.finished_deeds(statutes.visited_pages(inputs["listing_response"]))
     obtained = statute_attempts(inputs["download"]).where("n_bytes IS NOT NULL").select("path")
     holdings = {
-        "n_listed": listed_deposits(responses),
-        "n_planned": fetch_plan(responses),
+        "n_listed": listed,
+        "n_planned": fetch_plan(listed),
         "n_downloaded": ledger_path_keys(spark, data_dir),
         "n_in_gold": in_gold,
         "n_with_directors": boards.where("size(directors) > 0").join(in_gold, "enterprise", "left_semi"),

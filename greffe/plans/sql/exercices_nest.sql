@@ -1,4 +1,3 @@
-SELECT enterprise, map_from_entries(list((fiscal_year, measures) ORDER BY fiscal_year)) AS exercices
-FROM (SELECT enterprise, fiscal_year, struct_pack(*COLUMNS(* EXCLUDE (enterprise, fiscal_year))) AS measures
-      FROM gold_financials)
+SELECT enterprise, list(year ORDER BY year.fiscal_year) AS exercices
+FROM (SELECT enterprise, struct_pack(*COLUMNS(* EXCLUDE (enterprise))) AS year FROM gold_financials)
 GROUP BY enterprise

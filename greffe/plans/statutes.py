@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from greffe.analytics.trends import equity_around_deeds
 from greffe.functions.amounts import as_doubles
 from greffe.operators import statutes
-from greffe.operators.accounts import yearly_amounts
-from greffe.operators.deposits import fetch_plan
 from greffe.operators.documents import judge_statute_downloads
-from greffe.plans.filings import FIRST_LOAD_END, in_two_loads
+from greffe.plans.accounts import gold_facts
+from greffe.plans.filings import FIRST_LOAD_END, deposit_fetch_plan, in_two_loads
 from greffe.sources.archives import DocumentArchive
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
-from greffe.sources.workspace import output_folder
+from greffe.sources.workspace import checkpoint, output_folder
 
 
 def _finished_deeds(inputs: Inputs) -> DataFrame:
@@ -32,7 +31,7 @@ def statute_done_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path that the listings call for in the archives, with its kind of document."""
     inputs = Inputs(spark, data_dir)
-    planned = fetch_plan(inputs["listing_response"]).selectExpr(
+    planned = deposit_fetch_plan(spark, data_dir).selectExpr(
         "enterprise", "stack(2, 'filing_pdf', pdf_path, 'filing_csv', csv_path) AS (kind, path)"
     )
     deeds = _finished_deeds(inputs).selectExpr("enterprise", "'statute_pdf' AS kind", "path")
@@ -58,8 +57,8 @@ def document_archive_write(
 def statute_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the documents of all finished deeds, and store the list of deeds with the file each got."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    deeds, downloads = _finished_deeds(inputs), inputs["download"]
-    archive = DocumentArchive(spark, f"{folder}/document_archive").merge(statutes.downloads_for(deeds, downloads))
+    deeds, downloads = checkpoint(_finished_deeds(inputs)), inputs["download"].where("kind = 'statute_pdf'")
+    archive = DocumentArchive(spark, f"{folder}/document_archive").merge(downloads, wanted=deeds)
     manifest = statutes.with_archived_copy(deeds, archive.read()).select(*statutes.MANIFEST_COLUMNS)
     return Table(spark, f"{folder}/statute_manifest").replace(manifest).read()
 
@@ -70,7 +69,7 @@ def statute_missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return statutes.missing_documents(_finished_deeds(inputs), inputs["download"])
 
 
-def statute_accounts_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def statute_accounts_timeline(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """Each deed between the accounts before and after it, showing how equity moved."""
     inputs = Inputs(spark, data_dir)
-    return as_doubles(equity_around_deeds(_finished_deeds(inputs), yearly_amounts(inputs["ledger"])))
+    return as_doubles(equity_around_deeds(_finished_deeds(inputs), gold_facts(inputs, gold_dir)))

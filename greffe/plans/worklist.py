@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from greffe.functions.identifiers import undotted
 from greffe.operators import collection, statutes, worklist
 from greffe.operators.cohort import EXCLUDED_FORMS, LODGING_CODES
+from greffe.operators.keyed import lookup
 from greffe.operators.worklist import WORKLIST_KEYS
 from greffe.plans.register import sector_cohort
 from greffe.session import run_concurrently
@@ -73,6 +74,10 @@ def _unfinished(table: Table) -> DataFrame:
     return entries.select(*WORKLIST_KEYS, undotted("enterprise_number").alias("enterprise"))
 
 
+def _responses_for(entries: DataFrame, inputs: Inputs) -> DataFrame:
+    return lookup(inputs["listing_response"], entries, ["enterprise"], "left_semi")
+
+
 def _record_results(table: Table, entries: DataFrame, results: DataFrame) -> DataFrame:
     """Statuses are written last, so a company only counts as finished once its documents are archived."""
     return table.upsert(entries.join(results, "enterprise").drop("enterprise")).read().drop("collector")
@@ -85,11 +90,10 @@ def filing_collection_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     table = _open_worklist(spark, data_dir, f"{folder}/filing_worklist", ["filings"], *untried)
     entries, downloads = _unfinished(table), inputs["download"]
 
-    responses = inputs["listing_response"].join(entries, "enterprise", "left_semi")
-    requests = checkpoint(collection.filing_requests(responses, downloads))
-    obtained = downloads.join(requests.where("NOT failed"), "download_id", "left_semi")
+    requests = checkpoint(collection.filing_requests(_responses_for(entries, inputs), downloads))
+    obtained = requests.where("NOT failed")
     archives = [FilingArchive(spark, f"{folder}/filing_archive"), DocumentArchive(spark, f"{folder}/document_archive")]
-    run_concurrently(spark, lambda archive: archive.merge(obtained), archives)
+    run_concurrently(spark, lambda archive: archive.merge(downloads, wanted=obtained), archives)
     return _record_results(table, entries, collection.filing_results(requests))
 
 
@@ -98,10 +102,10 @@ def statute_collection_run(spark: SparkSession, data_dir: str, out_dir: str | No
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     untried = ["int(NULL) AS failed_code", "0 AS n_statutes"]
     table = _open_worklist(spark, data_dir, f"{folder}/statute_worklist", ["statutes"], *untried)
-    entries, downloads = _unfinished(table), inputs["download"]
+    entries, downloads = _unfinished(table), inputs["download"].where("kind = 'statute_pdf'")
 
-    pages = statutes.visited_pages(inputs["listing_response"].join(entries, "enterprise", "left_semi"))
+    pages = checkpoint(statutes.visited_pages(_responses_for(entries, inputs)))
     deeds = statutes.finished_deeds(pages)
-    archive = DocumentArchive(spark, f"{folder}/document_archive").merge(statutes.downloads_for(deeds, downloads))
+    archive = DocumentArchive(spark, f"{folder}/document_archive").merge(downloads, wanted=deeds)
     manifest = statutes.with_archived_copy(deeds, archive.read())
     return _record_results(table, entries, collection.statute_results(pages, manifest, downloads))

@@ -1,14 +1,14 @@
 """The archives of downloaded filing texts and PDF documents, kept as Parquet tables keyed by path.
 
-A merge reads only the keys of what is stored and writes only what changes. Merging the same downloads again
-changes nothing, so a merge that stopped can simply be repeated.
+A merge shuffles the new contents once, reads only the keys of what is stored, and writes only what changes.
+Merging the same downloads again changes nothing, so a merge that stopped can simply be repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greffe.functions.paths import filing_keys
-from greffe.operators.documents import DOCUMENT_KEYS, filing_documents, statute_documents
+from greffe.operators.documents import filing_documents, statute_documents
 from greffe.operators.filings import DOWNLOAD_ORDER, current_filings, usable_texts
 from greffe.operators.keyed import later_than_stored
 from greffe.sources.table import Table
@@ -18,6 +18,10 @@ def _with_digest(rows: DataFrame, content: str) -> DataFrame:
     return rows.selectExpr("*", f"bigint(octet_length({content})) AS n_bytes", f"sha2({content}, 256) AS sha256")
 
 
+def _only(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return rows if wanted is None else rows.join(wanted, "path", "left_semi")
+
+
 class FilingArchive:
     """Filing texts by path. A later download overwrites an earlier one, in whatever order they are merged."""
 
@@ -25,11 +29,12 @@ class FilingArchive:
         self._texts = Table(spark, f"{path}/texts", ["path"])
         self._versions = Table(spark, f"{path}/versions")
 
-    def merge(self, downloads: DataFrame) -> "FilingArchive":
-        filings = current_filings(downloads)
+    def merge(self, downloads: DataFrame, wanted: DataFrame | None = None) -> "FilingArchive":
+        """Take in the usable ``downloads``: all, or those whose ``path`` is ``wanted``."""
+        filings = _only(current_filings(downloads), wanted)
         if self._texts.exists():
             filings = later_than_stored(filings, self._texts.read(), ["path"], DOWNLOAD_ORDER)
-        self._versions.append(usable_texts(downloads).select("path", "download_id"))
+        self._versions.append(_only(usable_texts(downloads).select("path", "download_id"), wanted))
         self._texts.upsert(_with_digest(filings.select("*", *filing_keys("path")), "csv_text"))
         return self
 
@@ -43,14 +48,15 @@ class DocumentArchive:
     """PDF bytes by kind and path. Filing PDFs are overwritten; statute PDFs keep their first copy."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._documents = Table(spark, path, DOCUMENT_KEYS)
+        self._documents = Table(spark, path, ["kind", "path"])
 
-    def merge(self, downloads: DataFrame) -> "DocumentArchive":
-        filings, statutes = filing_documents(downloads), statute_documents(downloads)
+    def merge(self, downloads: DataFrame, wanted: DataFrame | None = None) -> "DocumentArchive":
+        """Take in the usable ``downloads``: all, or those whose ``path`` is ``wanted``."""
+        filings, statutes = _only(filing_documents(downloads), wanted), _only(statute_documents(downloads), wanted)
         if self._documents.exists():
             stored = self._documents.read()
-            filings = later_than_stored(filings, stored, DOCUMENT_KEYS, DOWNLOAD_ORDER)
-            statutes = statutes.join(stored, DOCUMENT_KEYS, "left_anti")
+            filings = later_than_stored(filings, stored.where("kind = 'filing_pdf'"), ["path"], DOWNLOAD_ORDER)
+            statutes = statutes.join(stored.where("kind = 'statute_pdf'"), "path", "left_anti")
         self._documents.upsert(_with_digest(filings.unionByName(statutes), "content"))
         return self
 

@@ -1,33 +1,33 @@
 """The register's CSV extracts, read as text and loaded into bronze tables."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from greffe.session import run_concurrently
-from greffe.sources.inputs import InputSchemaError
+from greffe.sources.inputs import SCHEMAS, InputSchemaError, declared_columns
 from greffe.sources.table import Table
 from greffe.sources.workspace import checkpoint
 
-# Bronze table: its extract (one file, or a folder of files) and the columns that later stages rely on.
+# Each bronze table and its extract, which is one file or a folder of files.
 EXTRACTS = {
-    "enterprise": (
-        "enterprise.csv",
-        ("enterprise_number", "status", "type_of_enterprise", "juridical_form", "start_date"),
-    ),
-    "denomination": ("denomination.csv", ("entity_number", "type_of_denomination", "denomination")),
-    "address": ("address.csv", ("entity_number", "type_of_address", "zipcode")),
-    "activity": ("activity.csv", ("entity_number", "nace_code", "classification")),
-    "contact": ("contact.csv", ("entity_number",)),
-    "establishment": ("establishment.csv", ("establishment_number", "enterprise_number", "start_date")),
-    "branch": ("branch.csv", ()),
-    "registry_code": ("code.csv", ("category", "code", "description")),
-    "meta": ("meta.csv", ()),
+    "enterprise": "enterprise.csv",
+    "denomination": "denomination.csv",
+    "address": "address.csv",
+    "activity": "activity.csv",
+    "contact": "contact.csv",
+    "establishment": "establishment.csv",
+    "branch": "branch.csv",
+    "registry_code": "code.csv",
+    "meta": "meta.csv",
 }
+# Published headers that differ from our column names by more than their case.
+HEADER_ALIASES = {"language": "lang", "municipality_fr": "municipality", "street_fr": "street", "value": "contact_value"}
 
 # Cell texts that stand for a missing value; these are the defaults of pandas' CSV reader.
 MISSING_WORDS = (
@@ -42,12 +42,31 @@ _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema
 _ROW_BITS = 33
 
 
-def _snake_case(header: str) -> str:
-    return re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", header).lower()
+def required_columns(table: str) -> list[str]:
+    """The columns that later stages rely on; none for the two extracts that no job reads."""
+    return [name for name in declared_columns(table) if name != "src_pos"] if table in SCHEMAS else []
+
+
+def _column_name(header: str, required: Collection[str]) -> str:
+    name = re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", header).lower()
+    return HEADER_ALIASES[name] if HEADER_ALIASES.get(name) in required else name
+
+
+def _with_source_position(records: DataFrame) -> DataFrame:
+    file_names = sorted((file.rpartition("/")[2] for file in records.inputFiles()), key=unquote)
+    listed = F.posexplode(F.split(F.lit("/".join(file_names)), "/")).alias("_file_rank", "_file")
+    placed = records.select(
+        "*",
+        F.col("_metadata.file_name").alias("_file"),
+        F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("_row"),
+    )
+    # One row per file, which is less than Spark's own listing of them holds.
+    ranked = placed.join(F.broadcast(records.sparkSession.range(1).select(listed)), "_file", "left")
+    return ranked.select(records["*"], F.expr(f"shiftleft(bigint(_file_rank), {_ROW_BITS}) + _row AS src_pos"))
 
 
 def read_extract(
-    spark: SparkSession, path: str, required: Sequence[str] = (), missing_words: Sequence[str] = MISSING_WORDS
+    spark: SparkSession, path: str, required: Collection[str] = (), missing_words: Sequence[str] = MISSING_WORDS
 ) -> DataFrame:
     """An extract as untrimmed text under snake-case names, with each record's place in ``src_pos``.
 
@@ -55,18 +74,16 @@ def read_extract(
     lets it be assigned during the scan, without a shuffle.
     """
     header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    names = [_snake_case(name) for name in header]
+    names = [_column_name(name, required) for name in header]
     if absent := [name for name in required if name not in names]:
         raise InputSchemaError(f"{path} lacks the required columns {absent}")
 
     schema = StructType([StructField(name, StringType()) for name in header])
-    records = spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
-    file_names = sorted(file.rpartition("/")[2] for file in records.inputFiles())
-    file_rank = F.array_position(F.split(F.lit("/".join(file_names)), "/"), F.col("_metadata.file_name"))
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    missing = F.lit(list(missing_words))
-    cells = [F.when(~F.array_contains(missing, records[index]), records[index]) for index in range(len(names))]
-    return records.select(*cells, F.shiftleft(file_rank, _ROW_BITS) + row_in_task).toDF(*names, "src_pos")
+    records = _with_source_position(spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path))
+    missing = [F.lit(word) for word in missing_words]
+    return records.toDF(*names, "src_pos").withColumns(
+        {name: F.when(~F.col(f"`{name}`").isin(missing), F.col(f"`{name}`")) for name in names}
+    )
 
 
 def number_records(extract: DataFrame) -> DataFrame:
@@ -80,7 +97,7 @@ def number_records(extract: DataFrame) -> DataFrame:
     before = F.sum("size").over(Window.orderBy("_file")) - F.col("size")
     offsets = files.select("_file", (before - F.col("first") + 1).alias("_offset"))
     position = (F.col("src_pos") + F.col("_offset")).alias("position")
-    return records.join(offsets, "_file").select(position, *extract.drop("src_pos").columns)
+    return records.join(F.broadcast(offsets), "_file").select(position, *extract.drop("src_pos").columns)
 
 
 def load_bronze(spark: SparkSession, extract_dir: str, bronze_dir: str) -> DataFrame:
@@ -91,8 +108,7 @@ def load_bronze(spark: SparkSession, extract_dir: str, bronze_dir: str) -> DataF
     """
 
     def read(name: str) -> DataFrame:
-        file_name, required = EXTRACTS[name]
-        return read_extract(spark, f"{extract_dir}/{file_name}", required)
+        return read_extract(spark, f"{extract_dir}/{EXTRACTS[name]}", required_columns(name))
 
     def store(name: str) -> DataFrame:
         stored = Table(spark, f"{bronze_dir}/{name}").replace(extracts[name]).read()

@@ -18,6 +18,8 @@ from greffe.session import default_settings
 from greffe.sources.workspace import Folder
 
 _PLAIN_RELATIVE_PATH = r"^(?:[A-Za-z0-9][A-Za-z0-9._-]*/)*[A-Za-z0-9][A-Za-z0-9._-]*\z"
+# Spark reckons 4 MB for opening a file, which leaves a task with some thirty small files and little to do.
+_SPLITS_PER_TASK = 16
 
 
 def land_files(files: DataFrame, root: str) -> int:
@@ -56,9 +58,10 @@ def read_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
     The tree is listed by executors, a few tasks per core rather than Spark's default of one per folder.
     Empty files give no row.
     """
-    n_listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_listing_tasks}):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
         files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    files = files.coalesce(max(n_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
     root_depth = len(re.findall("[^/]+", Folder(spark, root).uri()))
     return files.select(F.regexp_replace("path", f"^(?:[^/]+/+){{{root_depth}}}", "").alias("path"), "content")
 
@@ -68,7 +71,7 @@ def ledger_lines(filings: DataFrame) -> DataFrame:
 
     The text is headerless CSV, read with a two-column text schema. Keys come from the path alone.
     """
-    lines = split_lines(F.regexp_replace("csv_text", "^﻿", ""))
+    lines = split_lines(F.regexp_replace("csv_text", r"^\x{FEFF}", ""))
     return (
         filings.select("path", *filing_keys("path"), "csv_text")
         .select("path", "enterprise", "fiscal_year", "reference", F.posexplode(lines).alias("index", "line"))

@@ -1,8 +1,9 @@
 """The input tables: the company register, the ledger of filed accounts, and the collectors' logs."""
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
+from greffe.sources.table import Table
+from greffe.sources.workspace import Folder
 
 # ``src_pos`` is a register row's place in its extract and decides "first" and "last". In the four logs, the
 # first column is an id; rows with the same id are copies, and ids say nothing about time.
@@ -35,22 +36,44 @@ class InputSchemaError(ValueError):
     """An input lacks a required column, or holds it with another type."""
 
 
-@dataclass(frozen=True)
+def declared_columns(name: str) -> dict[str, str]:
+    """The type of each column of an input table."""
+    return dict(column.split() for column in SCHEMAS[name].split(", "))
+
+
 class Inputs:
-    """A folder with one Parquet file or folder per table, ``<name>.parquet``: ``inputs["ledger"]``."""
+    """The input tables in one folder, as in ``inputs["ledger"]``.
+
+    A table is either a Parquet file or folder, ``<name>.parquet``, or the table ``<name>`` that one of the
+    jobs in ``greffe.plans.imports`` stored there.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = Folder(spark, folder)
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def __contains__(self, name: str) -> bool:
+        return self._folder.has(f"{name}.parquet") or self._folder.has(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._read(name, self.spark.read.schema(SCHEMAS[name]))
+
+    def on_all_cores(self, name: str) -> DataFrame:
+        """The table in at least as many partitions as there are cores, for work that is heavy per row.
+
+        Only a table too small to give every core a split of its own is shuffled for this.
+        """
+        rows, n_cores = self[name], self.spark.sparkContext.defaultParallelism
+        return rows if rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores, rows.columns[0])
 
     def check(self, name: str) -> None:
         """Refuse a table that lacks a declared column, which a read would silently fill with nulls."""
-        stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
-        wrong = [f"{column} {dtype}" for column, dtype in self[name].dtypes if stored.get(column) != dtype]
+        stored = dict(self._read(name, self.spark.read).dtypes)
+        wrong = {column: dtype for column, dtype in declared_columns(name).items() if stored.get(column) != dtype}
         if wrong:
-            raise InputSchemaError(f"{self.path(name)} lacks the required columns {wrong}")
+            raise InputSchemaError(f"{name} in {self._folder.path} lacks the required columns {wrong}")
+
+    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
+        if self._folder.has(name) and not self._folder.has(f"{name}.parquet"):
+            return Table(self.spark, f"{self._folder.path}/{name}").read()
+        return reader.parquet(f"{self._folder.path}/{name}.parquet")

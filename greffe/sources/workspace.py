@@ -4,6 +4,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
 
 
 class Folder:
@@ -83,3 +86,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor can't take them."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute and count a table of narrow rows, and mark it for broadcast only if it has few enough.
+
+    Spark can't foresee that an aggregate is small, and would shuffle the other side of the join meanwhile.
+    """
+    summary = checkpoint(summary)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary

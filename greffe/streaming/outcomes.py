@@ -1,7 +1,8 @@
 """Monitoring the collectors from the stream of their outcomes.
 
-An outcome counts however late it arrives. No watermark could promise that, so none is set, and what must be
-remembered is kept small: one row per company, hour or half hour, and the bare id of each outcome.
+By default an outcome counts however late it arrives. No watermark could promise that, so none is set, and what
+must be remembered is kept small: one row per company, hour or half hour, and the bare id of each outcome.
+Where a bound on lateness is acceptable, ``max_lateness`` lets those ids expire.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,14 @@ SESSION_GAP = "30 minutes"
 SLOT_KEYS = [*OUTCOME_KEYS, "slot"]
 
 
+def _counted_once(outcomes: DataFrame, max_lateness: str | None) -> DataFrame:
+    judged = judge_outcomes(outcomes).select(*OUTCOME_KEYS, *OUTCOME_ORDER, "status", "status_code")
+    if max_lateness is None:
+        return judged.dropDuplicates(["event_id"])
+    timed = judged.withColumn("event_time", F.col("ts").cast("timestamp_ltz"))
+    return timed.withWatermark("event_time", max_lateness).dropDuplicates(["event_id", "event_time"])
+
+
 def keep_statuses(outcomes: DataFrame, folder: str) -> Table:
     """Keep each collector's status per company, as its latest outcome sets it."""
     statuses = Table(outcomes.sparkSession, f"{folder}/statuses", OUTCOME_KEYS)
@@ -23,13 +32,11 @@ def keep_statuses(outcomes: DataFrame, folder: str) -> Table:
     return statuses
 
 
-def keep_hourly_health(outcomes: DataFrame, folder: str) -> Table:
+def keep_hourly_health(outcomes: DataFrame, folder: str, max_lateness: str | None = None) -> Table:
     """Keep each collector's counts per clock hour; an hour is ``throttled`` if most of its attempts were."""
     hours = Table(outcomes.sparkSession, f"{folder}/hours", ["collector", "hour_start"])
     changes = (
-        judge_outcomes(outcomes)
-        .select("event_id", "collector", "ts", "status", "status_code")
-        .dropDuplicates(["event_id"])
+        _counted_once(outcomes, max_lateness)
         .groupBy("collector", F.window("ts", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.expr("count(*) AS n_attempts"),
@@ -66,7 +73,7 @@ def _chain_slots(slots: DataFrame, gap: str) -> DataFrame:
     )
 
 
-def keep_retry_sessions(outcomes: DataFrame, folder: str, gap: str = SESSION_GAP) -> Table:
+def keep_retry_sessions(outcomes: DataFrame, folder: str, gap: str = SESSION_GAP, max_lateness: str | None = None) -> Table:
     """Keep each company's bursts of attempts; a pause of more than ``gap`` ends a burst.
 
     Spark's session windows only emit a session once a watermark closes it. So the stream sums outcomes into
@@ -76,10 +83,8 @@ def keep_retry_sessions(outcomes: DataFrame, folder: str, gap: str = SESSION_GAP
     spark = outcomes.sparkSession
     slots, sessions = (Table(spark, f"{folder}/{name}", SLOT_KEYS) for name in ("session_slots", "sessions"))
     changes = (
-        judge_outcomes(outcomes)
+        _counted_once(outcomes, max_lateness)
         .where("enterprise != ''")
-        .select(*OUTCOME_KEYS, *OUTCOME_ORDER, "status", "status_code")
-        .dropDuplicates(["event_id"])
         .groupBy(*OUTCOME_KEYS, F.window("ts", gap)["start"].alias("slot"))
         .agg(
             F.expr("min(ts) AS first_ts"),

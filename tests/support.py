@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from greffe.sources.inputs import SCHEMAS
+from greffe.sources.inputs import SCHEMAS, declared_columns
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -32,7 +32,7 @@ def at(minutes: float) -> datetime:
 
 def arrow_table(name: str, rows: list) -> pa.Table:
     """An input table from tuples or dicts. Columns that a row leaves out are null."""
-    columns = dict(column.split() for column in SCHEMAS[name].split(", "))
+    columns = declared_columns(name)
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema({key: _ARROW_TYPES[kind] for key, kind in columns.items()}))
 
