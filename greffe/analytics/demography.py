@@ -55,7 +55,9 @@ def footprints(enterprise: DataFrame, establishment: DataFrame, address: DataFra
 def address_hubs(enterprise: DataFrame, address: DataFrame, min_enterprises: int = 5) -> DataFrame:
     """The addresses that are the seat of many companies, whatever their case, spacing or Unicode form."""
     seats = address.where(is_registered_seat(address)).withColumnRenamed("entity_number", "enterprise_number")
-    folded = seats.dropna(subset=ADDRESS_KEYS).select("enterprise_number", *(fold(part).alias(part) for part in ADDRESS_KEYS))
+    folded = seats.dropna(subset=ADDRESS_KEYS).select(
+        "enterprise_number", *(fold(part).alias(part) for part in ADDRESS_KEYS)
+    )
     hubs = (
         folded.distinct()
         .join(enterprise, "enterprise_number")

@@ -1,6 +1,6 @@
 """What repeated captures of a company's page show: versions, board changes, and drift from the register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greffe.functions.identifiers import dotted
@@ -21,7 +21,9 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
     counted = with_preceding(flagged, ["enterprise"], CAPTURE_ORDER, totals={"earlier": F.col("starts")})
     own = counted.selectExpr("enterprise", "earlier + starts AS version", "state", "fetched_at")
     # The capture that starts a version also ends the one before it.
-    ended = counted.where("starts = 1 AND earlier > 0").selectExpr("enterprise", "earlier AS version", "fetched_at AS end")
+    ended = counted.where("starts = 1 AND earlier > 0").selectExpr(
+        "enterprise", "earlier AS version", "fetched_at AS end"
+    )
     return (
         own.unionByName(ended, allowMissingColumns=True)
         .groupBy("enterprise", F.col("version").cast("int").alias("version"))
@@ -40,16 +42,22 @@ def board_changes(captures: DataFrame) -> DataFrame:
 
     Notice pages, which show no enterprise number, are passed over rather than read as an empty board.
     """
-    mandates = "array_distinct(transform(directors, d -> struct(lower(d.nom) AS nom, lower(d.prenom) AS prenom, d.fonction AS fonction)))"
-    pages = with_directors(with_profile(read_pages(captures)))
-    boards = pages.selectExpr(*CAPTURE_COLUMNS, "enterprise_number", f"{mandates} AS mandates").dropDuplicates(["capture_id"])
-    boards = boards.where("enterprise_number IS NOT NULL").drop("enterprise_number")
+
+    def mandate(entry: Column) -> Column:
+        names = [F.lower(entry[part]).alias(part) for part in ("nom", "prenom")]
+        return F.struct(*names, entry["fonction"].alias("fonction"))
+
+    mandates = F.array_distinct(F.transform("directors", mandate))
+    boards = (
+        with_directors(with_profile(read_pages(captures)))
+        .select(*CAPTURE_COLUMNS, "enterprise_number", mandates.alias("mandates"))
+        .dropDuplicates(["capture_id"])
+        .where("enterprise_number IS NOT NULL")
+    )
+    moves = F.expr("map('joined', array_except(mandates, before), 'left', array_except(before, mandates))")
     return (
         with_preceding(boards, ["enterprise"], CAPTURE_ORDER, previous={"before": F.col("mandates")})
-        .selectExpr(
-            *CAPTURE_COLUMNS,
-            "explode(map('joined', array_except(mandates, before), 'left', array_except(before, mandates))) AS (change, moved)",
-        )
+        .select(*CAPTURE_COLUMNS, F.explode(moves).alias("change", "moved"))
         .select("enterprise", "capture_id", "fetched_at", F.inline("moved"), "change")
     )
 
@@ -67,7 +75,9 @@ def compare_with_register(profiles: DataFrame, register: Register) -> DataFrame:
     )
     denomination = register["denomination"]
     names = denomination.where(is_official_name(denomination)).select(
-        F.col("entity_number").alias("enterprise_number"), fold("denomination").alias("folded"), F.lit(True).alias("same_name")
+        F.col("entity_number").alias(
+            "enterprise_number"
+        ), fold("denomination").alias("folded"), F.lit(True).alias("same_name")
     )
     units = register["establishment"].groupBy("enterprise_number").count()
     return (

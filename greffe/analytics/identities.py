@@ -97,7 +97,9 @@ def resolve_directors(boards: DataFrame, address: DataFrame) -> DataFrame:
     seat = F.concat(F.lit(" "), "enterprise", F.lit(":"), "person").alias("node")
     edges = _clues(entries, address).select(seat, "clue").distinct()
     shared = checkpoint(lookup(edges, edges.groupBy("clue").count().where("count > 1"), ["clue"], "left_semi"))
-    evidence = shared.groupBy("node").agg(F.sort_array(F.collect_set(F.substring_index("clue", "|", 1))).alias("evidence"))
+    evidence = shared.groupBy("node").agg(
+        F.sort_array(F.collect_set(F.substring_index("clue", "|", 1))).alias("evidence")
+    )
     resolved = (
         entries.select("*", seat)
         .join(connected_components(shared), "node", "left")

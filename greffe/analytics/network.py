@@ -46,7 +46,9 @@ def _seats_with_degrees(members: DataFrame) -> DataFrame:
 
 def mandate_counts(boards: DataFrame, enterprise: DataFrame) -> DataFrame:
     """Per person: the companies they direct, their roles in them, and how many of those are active."""
-    entries = with_traits(boards, enterprise, "status").select("enterprise", "status", F.explode("directors").alias("entry"))
+    entries = with_traits(boards, enterprise, "status").select(
+        "enterprise", "status", F.explode("directors").alias("entry")
+    )
     seats = (
         entries.where(names_person(F.col("entry")))
         .groupBy(_person(F.col("entry")).alias("person"), "enterprise", "status")
@@ -94,7 +96,12 @@ def interlocks(members: DataFrame) -> DataFrame:
         .join(members.toDF("enterprise_a", "board_a"), "enterprise_a")
         .join(members.toDF("enterprise_b", "board_b"), "enterprise_b")
         .withColumn("n_shared", F.expr("bigint(size(array_intersect(board_a, board_b)))"))
-        .selectExpr("enterprise_a", "enterprise_b", "n_shared", "n_shared / (size(board_a) + size(board_b) - n_shared) AS overlap")
+        .selectExpr(
+            "enterprise_a",
+            "enterprise_b",
+            "n_shared",
+            "n_shared / (size(board_a) + size(board_b) - n_shared) AS overlap",
+        )
     )
 
 
@@ -133,7 +140,9 @@ def centrality(members: DataFrame, damping: float = 0.85, tolerance: float = 0.0
         return checkpoint(lookup(seats, shares, ["person"]).withColumn("residual", residual).drop("share"))
 
     size = F.size("persons").cast("bigint")
-    seats = with_residual(_seats(members, size.alias("board_size"), (teleport + 0.5 * size).alias("score"), F.lit(0.0).alias("step")))
+    seats = with_residual(
+        _seats(members, size.alias("board_size"), (teleport + 0.5 * size).alias("score"), F.lit(0.0).alias("step"))
+    )
     while not seats.where(F.abs("residual") > tolerance * teleport).isEmpty():
         moved = seats.withColumn("step", gain * F.col("residual") + momentum * F.col("step"))
         seats = with_residual(moved.withColumn("score", F.expr("score + step")))

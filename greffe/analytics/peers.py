@@ -35,7 +35,9 @@ def _nearest_in_blocks(blocks: DataFrame, count: int) -> DataFrame:
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("enterprise").combine_chunks()
         size, wanted = len(block), min(count, len(block) - 1)
-        squared = sum(np.square(np.subtract.outer(values, values)) for values in (block[axis].to_numpy() for axis in axes))
+        squared = sum(
+            np.square(np.subtract.outer(values, values)) for values in (block[axis].to_numpy() for axis in axes)
+        )
         np.fill_diagonal(squared, np.inf)
         own, peer = np.arange(size).repeat(wanted), np.argpartition(squared, wanted, axis=1)[:, :wanted].ravel()
         found = block.select(["enterprise", "division"]).take(own)
@@ -57,7 +59,9 @@ def nearest_peers(latest: DataFrame, count: int = 5, block_size: int = BLOCK_SIZ
     scaled = [f"sign({axis}) * log10(1 + abs(double({axis}))) AS {axis}" for axis in AXES]
     points = checkpoint(sellers.selectExpr("enterprise", "division", *scaled))
 
-    sectors = points.groupBy("division").count().withColumn("n_blocks", F.expr(f"greatest(count div {block_size:d}, 1)"))
+    sectors = points.groupBy("division").count().withColumn(
+        "n_blocks", F.expr(f"greatest(count div {block_size:d}, 1)")
+    )
     shifts = F.lit(np.random.default_rng(0).uniform(32, 64, (N_CURVES, len(AXES))).tolist())
     curves = F.posexplode(F.slice(shifts, 1, F.when(F.col("n_blocks") > 1, N_CURVES).otherwise(1)))
     placed = lookup(points, sectors, ["division"]).select("*", curves.alias("curve", "shift"))

@@ -78,7 +78,10 @@ def audit_register(register: Register) -> DataFrame:
     reports.append(_tally("establishment", units, {"orphan": ~F.col("owned"), "bad_date": bad_date}))
 
     companies = label_enterprises(enterprise, labels)
-    for flag, name, qualifies in (("named", "denomination", is_official_name), ("seated", "address", is_registered_seat)):
+    for flag, name, qualifies in (
+        ("named", "denomination", is_official_name),
+        ("seated", "address", is_registered_seat),
+    ):
         owners = children[name].where(qualifies(children[name])).selectExpr("entity_number AS enterprise_number")
         companies = with_membership(companies, owners.distinct(), ["enterprise_number"], flag)
     failures = {
@@ -104,7 +107,9 @@ def _with_first_line(ledger: DataFrame, block_lines: int) -> DataFrame:
     lines = lines.withColumn("first_line", F.min("line_no").over(Window.partitionBy(*FILING_KEYS, "block", "code")))
     if long_filings.isEmpty():
         return lines
-    firsts = lookup(ledger, long_filings, FILING_KEYS, "left_semi").groupBy(*same_code).agg(F.min("line_no").alias("first"))
+    firsts = lookup(
+        ledger, long_filings, FILING_KEYS, "left_semi"
+    ).groupBy(*same_code).agg(F.min("line_no").alias("first"))
     return lookup(lines, firsts, same_code).withColumn("first_line", F.coalesce("first", "first_line"))
 
 

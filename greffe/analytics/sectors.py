@@ -72,7 +72,9 @@ def largest_companies(facts: DataFrame, count: int = 10) -> DataFrame:
 def ratio_percentiles(facts: DataFrame) -> DataFrame:
     """Per ratio, the percentage of a company's other peers with a lower value, compared at six decimals."""
     keys = [*SECTOR_KEYS, "ratio"]
-    rounded = checkpoint(facts.select("enterprise", *SECTOR_KEYS, *(F.round(name, 6).alias(name) for name in RANKED_RATIOS)))
+    rounded = checkpoint(
+        facts.select("enterprise", *SECTOR_KEYS, *(F.round(name, 6).alias(name) for name in RANKED_RATIOS))
+    )
     values = rounded.unpivot(["enterprise", *SECTOR_KEYS], RANKED_RATIOS, "ratio", "value")
     percentiles = value_ranks(values, keys, "value").selectExpr(
         *keys, "value", "try_divide(100d * n_lower, n_values - 1) AS percentile"

@@ -87,7 +87,10 @@ def estimate_positive(examples: DataFrame, run: ModelRun) -> DataFrame:
     examples = checkpoint(examples.withColumn("target", F.log(F.col("label").cast("double"))))
     training = examples.where("is_training AND label IS NOT NULL")
     seen = training.selectExpr(
-        "count(*) AS n_training", "min(target) AS low", "max(target) AS high", "percentile_approx(target, 0.5) AS median"
+        "count(*) AS n_training",
+        "min(target) AS low",
+        "max(target) AS high",
+        "percentile_approx(target, 0.5) AS median",
     ).first()
     typical = seen.median or 0.0
 

@@ -26,13 +26,16 @@ def segment_companies(latest: DataFrame, centres: Table, n_segments: int = 6) ->
     """
     sound = latest.where("chiffre_affaires > 0 AND fonds_propres > 0")
     raw = checkpoint(sound.selectExpr(*YEAR_KEYS, *(f"{formula} AS {name}" for name, formula in FEATURES.items())))
-    moments = raw.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    n_rows, *scales = moments
+    scales = raw.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     points = raw.withColumns(
-        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, scales)}
+        {
+            name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            for name, (mean, spread) in zip(FEATURES, scales)
+        }
     ).withColumn("features", array_to_vector(F.array(*FEATURES)))
 
-    if n_rows:
+    # k-means needs at least two different points.
+    if any(spread for _, spread in scales):
         assigned = KMeans(k=n_segments, predictionCol="segment", seed=0, tol=0.03).fit(points).transform(points)
     else:
         assigned = points.withColumn("segment", F.lit(0))

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greffe.functions.amounts import parse_amount, percentage, ratio
+from greffe.functions.amounts import TOTAL, parse_amount, percentage, ratio
 from greffe.operators.keyed import latest
 
 YEAR_KEYS = ["enterprise", "fiscal_year"]
@@ -93,7 +93,7 @@ def filing_totals(
 
 def sum_filings(filings: DataFrame, *extra: Column) -> DataFrame:
     """Add ``filing_totals`` up to ``yearly_totals``."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ACCOUNTS]
+    sums = [F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in ACCOUNTS]
     return filings.groupBy(*YEAR_KEYS).agg(*sums, F.bool_or("reported").alias("reported"), *extra)
 
 

@@ -24,8 +24,12 @@ def filing_requests(responses: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     first_pages = responses.where("service = 'deposits' AND page_offset = 0")
     is_listing = (F.col("status_code") < 400) & deposit_listing("body")["content"].isNotNull()
-    listings = latest(first_pages.select("enterprise", "status_code", "body", *RESPONSE_ORDER), ["enterprise"], RESPONSE_ORDER)
-    listings = listings.select("enterprise", F.lit(0).alias("step"), "status_code", (~is_listing.eqNullSafe(True)).alias("failed"))
+    listings = latest(
+        first_pages.select("enterprise", "status_code", "body", *RESPONSE_ORDER), ["enterprise"], RESPONSE_ORDER
+    )
+    listings = listings.select(
+        "enterprise", F.lit(0).alias("step"), "status_code", (~is_listing.eqNullSafe(True)).alias("failed")
+    )
 
     has_lines = has_line_after_first(F.col("csv_text")).alias("has_lines")
     answers = downloads.select(F.col("target_path").alias("path"), "status_code", has_lines, *DOWNLOAD_ORDER)

@@ -20,7 +20,15 @@ FIRST_YEAR = 2021
 
 # The fields of a listing, and of each deposit in it.
 _LISTING_FIELDS = "content array<string>, totalElements string, totalPages string"
-_DEPOSIT_FIELDS = ("id", "enterpriseNumber", "reference", "periodEndDateYear", "periodEndDate", "depositDate", "migration")
+_DEPOSIT_FIELDS = (
+    "id",
+    "enterpriseNumber",
+    "reference",
+    "periodEndDateYear",
+    "periodEndDate",
+    "depositDate",
+    "migration",
+)
 
 
 def deposit_listing(body: Column | str) -> Column:

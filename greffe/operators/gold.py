@@ -29,8 +29,8 @@ def unnest_years(records: DataFrame, *kept: str) -> DataFrame:
 
 
 def with_year_lists(records: DataFrame) -> DataFrame:
-    """Show ``exercices`` as a list of years with their measures. Unlike a map, a list can be compared."""
-    fields = ", ".join(f"year.value.{name} AS {name}" for name in MEASURES)
+    """Publish ``exercices`` as a list of years with their measures as doubles; a map couldn't be compared."""
+    fields = ", ".join(f"double(year.value.{name}) AS {name}" for name in MEASURES)
     entries = f"transform(map_entries(exercices), year -> struct(year.key AS fiscal_year, {fields}))"
     return records.withColumn("exercices", F.sort_array(F.expr(entries)))
 

@@ -56,7 +56,9 @@ def connected_components(edges: DataFrame, chunk_rows: int = CONTRACTION_ROWS) -
 
     def is_forest_of_stars(links: DataFrame) -> bool:
         ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-        return ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+        return ends.groupBy("node").agg(
+            F.expr("bool_or(is_leaf) AND count(*) > 1 AS tangled")
+        ).where("tangled").isEmpty()
 
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     while True:

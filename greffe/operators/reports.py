@@ -143,7 +143,9 @@ def history_matrix(facts: DataFrame, years: Sequence[int]) -> DataFrame:
     Years are pivoted while the 14 measures are still one row, so the shuffle isn't 14 times as long.
     """
     by_year = F.map_from_entries(F.collect_list(F.struct("fiscal_year", F.array(*MEASURES))))
-    labelled = F.arrays_zip(F.lit(MEASURES).alias("metric"), F.lit([MEASURE_LABELS[name] for name in MEASURES]).alias("label"))
+    labelled = F.arrays_zip(
+        F.lit(MEASURES).alias("metric"), F.lit([MEASURE_LABELS[name] for name in MEASURES]).alias("label")
+    )
     return (
         as_doubles(facts)
         .groupBy("enterprise")
@@ -165,7 +167,8 @@ def flow_edges(facts: DataFrame) -> DataFrame:
     A gross margin of exactly 0 is worked out again without negative purchases and stock changes. Flows need
     not balance.
     """
-    gross_margin = "IF(marge_brute != 0, marge_brute, chiffre_affaires - greatest(achats, 0) + greatest(variation_stocks, 0))"
+    clamped = "chiffre_affaires - greatest(achats, 0) + greatest(variation_stocks, 0)"
+    gross_margin = f"IF(marge_brute != 0, marge_brute, {clamped})"
     edges = [
         F.struct(F.lit(source).alias("source"), F.lit(target).alias("target"), F.expr(f"double({weight}) AS value"))
         for source, target, weight in FLOW_EDGES

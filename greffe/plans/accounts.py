@@ -102,4 +102,4 @@ def measures_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exercices_nest(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """One row per company that holds all its years, each with its measures."""
-    return gold.with_year_lists(gold.nest_years(as_doubles(gold_facts(Inputs(spark, data_dir), gold_dir))))
+    return gold.with_year_lists(gold.nest_years(gold_facts(Inputs(spark, data_dir), gold_dir)))

@@ -20,7 +20,9 @@ def _sector_ratios(inputs: Inputs, gold_dir: str | None) -> DataFrame:
     return _in_sectors(with_ratios(gold_facts(inputs, gold_dir)), inputs)
 
 
-def company_year_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None) -> DataFrame:
+def company_year_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Store the analysis table: yearly figures with the company's name, sector, zone and cohort membership."""
     inputs = Inputs(spark, data_dir)
     panel = Table(spark, f"{output_folder(spark, out_dir)}/panel")
@@ -77,7 +79,9 @@ def ratio_outliers(spark: SparkSession, data_dir: str, gold_dir: str | None = No
     return sectors.margin_outliers(_sector_ratios(Inputs(spark, data_dir), gold_dir))
 
 
-def financial_peers_nearest(spark: SparkSession, data_dir: str, count: int = 5, gold_dir: str | None = None) -> DataFrame:
+def financial_peers_nearest(
+    spark: SparkSession, data_dir: str, count: int = 5, gold_dir: str | None = None
+) -> DataFrame:
     """For each company, those in its sector whose latest accounts look most alike."""
     inputs = Inputs(spark, data_dir)
     latest = latest_years(gold_facts(inputs, gold_dir).select(*YEAR_KEYS, *peers.AXES))

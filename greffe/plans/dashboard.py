@@ -33,20 +33,26 @@ def _profiles(inputs: Inputs, gold_dir: str | None, requests: DataFrame | None =
     return reports.build_profiles(records, _named_companies(inputs), requests)
 
 
-def company_profile(spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, gold_dir: str | None = None) -> DataFrame:
+def company_profile(
+    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """The name, measures by year and directors of every gold company, or of those asked for by number."""
     requests = None if numbers is None else spark.createDataFrame(zip(numbers), "request string")
     return gold.with_year_lists(_profiles(Inputs(spark, data_dir), gold_dir, requests))
 
 
-def profile_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None) -> DataFrame:
+def profile_json_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Export every company profile as one line of JSON, to a new numbered folder, and read the export back."""
     export = Folder(spark, f"{output_folder(spark, out_dir)}/profile_export").next_numbered()
     reports.profile_documents(_profiles(Inputs(spark, data_dir), gold_dir)).write.text(export)
     return reports.summarize_documents(spark.read.text(export).toDF("document"))
 
 
-def kpi_summary_report(spark: SparkSession, data_dir: str, year: int | None = None, gold_dir: str | None = None) -> DataFrame:
+def kpi_summary_report(
+    spark: SparkSession, data_dir: str, year: int | None = None, gold_dir: str | None = None
+) -> DataFrame:
     """Each company's headline figures and display strings, for its latest year or for a chosen one."""
     inputs = Inputs(spark, data_dir)
     return as_doubles(reports.headline_report(gold_facts(inputs, gold_dir), _named_companies(inputs), year))
@@ -57,7 +63,9 @@ def latest_exercice(spark: SparkSession, data_dir: str, gold_dir: str | None = N
     return as_doubles(reports.latest_year_report(gold_facts(Inputs(spark, data_dir), gold_dir)))
 
 
-def financial_history_matrix(spark: SparkSession, data_dir: str, years: Sequence[int] = SHOWN_YEARS, gold_dir: str | None = None) -> DataFrame:
+def financial_history_matrix(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = SHOWN_YEARS, gold_dir: str | None = None
+) -> DataFrame:
     """Every company's history table: one row per labelled measure and one column per year."""
     return reports.history_matrix(gold_facts(Inputs(spark, data_dir), gold_dir), years)
 

@@ -50,7 +50,8 @@ def lodging_from_name_model(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def financial_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_segments: int = 6, gold_dir: str | None = None) -> DataFrame:
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_segments: int = 6, gold_dir: str | None = None
+) -> DataFrame:
     """Each company's segment by revenue, profitability and gearing. The segments' centres are stored."""
     centres = Table(spark, f"{output_folder(spark, out_dir)}/segment_centres")
     latest = latest_years(gold_facts(Inputs(spark, data_dir), gold_dir))

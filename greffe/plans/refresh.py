@@ -50,7 +50,7 @@ def _directors(inputs: Inputs, facts: DataFrame) -> DataFrame:
 
 def _profiles(_: Inputs, records: DataFrame, silver: DataFrame) -> DataFrame:
     names = silver.selectExpr("enterprise_number", "get(denominations.denomination, 0) AS name")
-    return reports.build_profiles(records, names)
+    return gold.with_year_lists(reports.build_profiles(records, names))
 
 
 STAGES = {

@@ -3,7 +3,8 @@ SELECT pattern, enterprise, name,
          WHEN regexp_matches(enterprise, pattern, 'i') THEN 'number'
          WHEN regexp_matches(name, pattern, 'i') THEN 'name' END AS matched_on
 FROM (
-    SELECT DISTINCT enterprise, coalesce(name, '') AS name, unnest(['hôtel', 'camping|gîte', '^04', '7[0-9]7']) AS pattern
+    SELECT DISTINCT enterprise, coalesce(name, '') AS name,
+        unnest(['hôtel', 'camping|gîte', '^04', '7[0-9]7']) AS pattern
     FROM company_year_panel
 )
 WHERE matched_on IS NOT NULL

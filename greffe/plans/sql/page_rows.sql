@@ -11,11 +11,13 @@ WITH pieces AS (
         regexp_extract_all(token, '&#?\w+;|[^&]+|&'), lambda piece: CASE
             WHEN piece LIKE '&#x%' THEN chr(('0' || piece[3:-2])::INT)
             WHEN piece LIKE '&#%' THEN chr(piece[3:-2]::INT)
-            ELSE coalesce(MAP {'&nbsp;': chr(160), '&eacute;': 'é', '&amp;': '&', '&quot;': '"', '&lt;': '<', '&gt;': '>'}[piece], piece)
+            ELSE coalesce(MAP {'&nbsp;': chr(160), '&eacute;': 'é', '&amp;': '&', '&quot;': '"', '&lt;': '<',
+                '&gt;': '>'}[piece], piece)
         END), ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS fragment
     FROM tokens WHERE token NOT LIKE '<%'
 ), tags AS (
-    SELECT capture_id, place, lower(regexp_extract(token, '(?i)^</?(tr|td|h2)[\s>]', 1)) AS tag, token LIKE '</%' AS closes
+    SELECT capture_id, place, lower(regexp_extract(token, '(?i)^</?(tr|td|h2)[\s>]', 1)) AS tag,
+        token LIKE '</%' AS closes
     FROM tokens WHERE tag != ''
 ), nested AS (
     SELECT *, sum(if(closes, -1, 1)) OVER (PARTITION BY capture_id, tag ORDER BY place) + closes::INT AS depth FROM tags

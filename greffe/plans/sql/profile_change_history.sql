@@ -2,7 +2,8 @@ WITH runs AS (
     SELECT enterprise, status, name, address, min(fetched_at) AS valid_from, min(place) AS place, count(*) AS n_captures
     FROM (
         SELECT *, row_number() OVER (PARTITION BY enterprise ORDER BY fetched_at, capture_id) AS place,
-            place - row_number() OVER (PARTITION BY enterprise, status, name, address ORDER BY fetched_at, capture_id) AS run
+            place - row_number() OVER (PARTITION BY enterprise, status, name, address ORDER BY fetched_at, capture_id)
+                AS run
         FROM profile_page_extract WHERE name IS NOT NULL
     )
     GROUP BY enterprise, status, name, address, run

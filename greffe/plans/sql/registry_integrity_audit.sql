@@ -1,6 +1,7 @@
 WITH child AS (
     SELECT *, row_number() OVER (PARTITION BY table_name, cells) > 1 AS repeated,
-        entity_number NOT IN (SELECT enterprise_number FROM enterprise UNION SELECT establishment_number FROM establishment)
+        entity_number NOT IN (SELECT enterprise_number FROM enterprise
+            UNION SELECT establishment_number FROM establishment)
             AS orphan
     FROM (
         SELECT 'denomination' AS table_name, entity_number, [*COLUMNS(* EXCLUDE (src_pos))] AS cells FROM denomination

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY collector, enterprise ORDER BY ts, event_id) + INTERVAL 30 MINUTE AS after_pause
+    SELECT *, ts > lag(ts) OVER (PARTITION BY collector, enterprise ORDER BY ts, event_id)
+        + INTERVAL 30 MINUTE AS after_pause
     FROM judged_outcomes WHERE enterprise != ''
 ), numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY collector, enterprise ORDER BY ts, event_id) AS burst

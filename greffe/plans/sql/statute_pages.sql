@@ -8,7 +8,8 @@ WITH RECURSIVE captured AS (
     SELECT *, len(deeds) AS taken FROM captured WHERE page_offset = 0
     UNION ALL
     SELECT page.*, visited.taken + len(page.deeds)
-    FROM visited JOIN captured page ON page.enterprise = visited.enterprise AND page.page_offset = visited.page_offset + 20
+    FROM visited JOIN captured page ON page.enterprise = visited.enterprise AND page.page_offset = visited.page_offset
+        + 20
     WHERE len(visited.deeds) > 0 AND visited.taken < try_cast(visited.listing ->> 'totalItems' AS DOUBLE)
 )
 SELECT * FROM visited

@@ -27,7 +27,12 @@ EXTRACTS = {
     "meta": "meta.csv",
 }
 # Published headers that differ from our column names by more than their case.
-HEADER_ALIASES = {"language": "lang", "municipality_fr": "municipality", "street_fr": "street", "value": "contact_value"}
+HEADER_ALIASES = {
+    "language": "lang",
+    "municipality_fr": "municipality",
+    "street_fr": "street",
+    "value": "contact_value",
+}
 
 # Cell texts that stand for a missing value; these are the defaults of pandas' CSV reader.
 MISSING_WORDS = (

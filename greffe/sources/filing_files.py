@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from greffe.functions.paths import filing_keys
 from greffe.functions.text import filing_fields, split_lines
+from greffe.operators.accounts import FILING_KEYS
 from greffe.session import default_settings
 from greffe.sources.workspace import Folder
 
@@ -58,11 +59,11 @@ def read_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
     The tree is listed by executors, a few tasks per core rather than Spark's default of one per folder.
     Empty files give no row.
     """
-    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    folder, n_tasks = Folder(spark, root), 2 * spark.sparkContext.defaultParallelism
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
-        files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+        files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     files = files.coalesce(max(n_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
-    root_depth = len(re.findall("[^/]+", Folder(spark, root).uri()))
+    root_depth = len(re.findall("[^/]+", folder.uri()))
     return files.select(F.regexp_replace("path", f"^(?:[^/]+/+){{{root_depth}}}", "").alias("path"), "content")
 
 
@@ -74,11 +75,10 @@ def ledger_lines(filings: DataFrame) -> DataFrame:
     lines = split_lines(F.regexp_replace("csv_text", r"^\x{FEFF}", ""))
     return (
         filings.select("path", *filing_keys("path"), "csv_text")
-        .select("path", "enterprise", "fiscal_year", "reference", F.posexplode(lines).alias("index", "line"))
+        .select("path", *FILING_KEYS, F.posexplode(lines).alias("index", "line"))
         .where("trim(line) != ''")
-        .withColumns({"line_no": F.col("index") + 1, "fields": F.array(filing_fields("line"))})
         # Behind a generator, later filters on the fields can't make Spark parse the line again.
-        .select("path", "enterprise", "fiscal_year", "reference", "line_no", F.inline("fields"))
+        .select("path", *FILING_KEYS, F.expr("index + 1 AS line_no"), F.inline(F.array(filing_fields("line"))))
     )
 
 

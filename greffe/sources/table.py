@@ -55,7 +55,7 @@ class Table:
         versions = self.live_versions()
         if not versions:
             raise FileNotFoundError(f"no finished write in {self._folder.path}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{versions[0]}/{_MARKER}")))
+        schema = self._schema(versions[0])
         if len(versions) == 1 or not self.keys:
             return self._scan(schema, versions)
 
@@ -93,15 +93,23 @@ class Table:
 
     def append(self, rows: DataFrame, check_keys: bool = False) -> "Table":
         """Add rows. Piled-up changes are folded into a new snapshot now and then, to keep reads cheap."""
-        n_live = len(self.live_versions())
-        self._last_write = self._write(rows, _CHANGES if n_live else _SNAPSHOT, check_keys=check_keys)
-        if n_live >= self._compact_after:
+        live = self.live_versions()
+        if live:
+            stored = {field.name: field.dataType.simpleString() for field in self._schema(live[0])}
+            given = {name: dtype for name, dtype in rows.dtypes if name != _DELETED}
+            if given != stored:
+                raise ValueError(f"{self._folder.path} has the columns {stored}, not {given}")
+        self._last_write = self._write(rows, _CHANGES if live else _SNAPSHOT, check_keys=check_keys)
+        if len(live) >= self._compact_after:
             self._write(self.read(), _SNAPSHOT)
         return self
 
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
 
+    def _schema(self, version: str) -> StructType:
+        return StructType.fromJson(json.loads(self._folder.read_text(f"{version}/{_MARKER}")))
+
     def _scan(self, schema: StructType, versions: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{name}" for name in versions))
 

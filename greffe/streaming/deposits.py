@@ -27,7 +27,9 @@ def keep_first_sightings(responses: DataFrame, folder: str) -> Table:
         seen = sightings.upsert(changed).last_written()
         feed.append(seen.join(feed.read(), DEPOSIT_KEYS, "left_anti") if feed.exists() else seen)
 
-    catch_up(changes.drop("position").withColumnRenamed("fetched_at", "first_seen_at"), f"{folder}/progress/feed", store)
+    catch_up(
+        changes.drop("position").withColumnRenamed("fetched_at", "first_seen_at"), f"{folder}/progress/feed", store
+    )
     return sightings
 
 
@@ -44,7 +46,11 @@ def _match_downloads(events: DataFrame, max_wait: str) -> DataFrame:
         .where("response_id IS NOT NULL")
         .withColumn("next", F.expr(f"IF(next.fetched_at <= fetched_at + INTERVAL {max_wait}, next, NULL)"))
         .selectExpr(
-            "response_id", "position", "pdf_path", "next.download_id", "bigint(next.fetched_at - fetched_at) AS wait_seconds"
+            "response_id",
+            "position",
+            "pdf_path",
+            "next.download_id",
+            "bigint(next.fetched_at - fetched_at) AS wait_seconds",
         )
     )
 
@@ -56,8 +62,12 @@ def keep_download_matches(responses: DataFrame, downloads: DataFrame, folder: st
     both sides go to one narrow table of events, and the paths that a delivery touches are matched again.
     """
     spark = responses.sparkSession
-    events, matches = Table(spark, f"{folder}/pdf_events"), Table(spark, f"{folder}/matches", ["response_id", "position"])
-    sightings = with_document_paths(listed_deposits(responses)).select("pdf_path", "fetched_at", "response_id", "position")
+    events, matches = Table(spark, f"{folder}/pdf_events"), Table(
+        spark, f"{folder}/matches", ["response_id", "position"]
+    )
+    sightings = with_document_paths(listed_deposits(responses)).select(
+        "pdf_path", "fetched_at", "response_id", "position"
+    )
     obtained = downloads.where("kind = 'filing_pdf' AND status_code < 400").selectExpr(
         "target_path AS pdf_path", "fetched_at", "download_id"
     )

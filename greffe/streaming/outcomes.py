@@ -69,11 +69,15 @@ def _chain_slots(slots: DataFrame, gap: str) -> DataFrame:
             F.max("last").over(session).alias("last"),
             *(F.sum(name).over(session).alias(name) for name in ("n_attempts", "n_throttled")),
         )
-        .selectExpr(*SLOT_KEYS, "continues", "first_ts", "last.ts AS last_ts", "n_attempts", "n_throttled", "last.status")
+        .selectExpr(
+            *SLOT_KEYS, "continues", "first_ts", "last.ts AS last_ts", "n_attempts", "n_throttled", "last.status"
+        )
     )
 
 
-def keep_retry_sessions(outcomes: DataFrame, folder: str, gap: str = SESSION_GAP, max_lateness: str | None = None) -> Table:
+def keep_retry_sessions(
+    outcomes: DataFrame, folder: str, gap: str = SESSION_GAP, max_lateness: str | None = None
+) -> Table:
     """Keep each company's bursts of attempts; a pause of more than ``gap`` ends a burst.
 
     Spark's session windows only emit a session once a watermark closes it. So the stream sums outcomes into

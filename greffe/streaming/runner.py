@@ -38,7 +38,8 @@ def catch_up(changes: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame
 def replay(logs: Mapping[str, DataFrame], inbox: str, n_deliveries: int) -> Iterator[dict[str, DataFrame]]:
     """Feed stored logs to a stream, as for a backfill: yield the logs as streams after each delivery.
 
-    Every row is delivered exactly once, in no particular order. A delivery is moved into the inbox whole.
+    Every row is delivered exactly once, in no particular order. A delivery is moved into the inbox whole,
+    and is made even if it is empty.
     """
     spark = next(iter(logs.values())).sparkSession
     folder, replay_id = Folder(spark, inbox), uuid.uuid4().hex
@@ -48,8 +49,10 @@ def replay(logs: Mapping[str, DataFrame], inbox: str, n_deliveries: int) -> Iter
         folder.make(name)
     streams = {name: read_log(spark, inbox, name) for name in logs}
     for delivery in range(n_deliveries):
-        for name in logs:
-            staged = f"staged/{replay_id}/{name}/delivery={delivery}"
+        for name, rows in logs.items():
+            staged, delivered = f"staged/{replay_id}/{name}/delivery={delivery}", f"{name}/{replay_id}-{delivery}"
             if folder.has(staged):
-                folder.move(staged, f"{name}/{replay_id}-{delivery}")
+                folder.move(staged, delivered)
+            else:
+                rows.where(F.lit(False)).write.parquet(f"{inbox}/{delivered}")
         yield streams

@@ -1,7 +1,9 @@
 """Helpers shared by the tests: small hand-made tables, and comparing results with DuckDB's."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -88,3 +90,22 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), (len(actual), len(expected))
     for ours, theirs in zip(*(sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))):
         assert _same(ours, theirs), (ours, theirs)
+
+
+def page(fields: dict | None = None, directors: list | None = None) -> str:
+    """A register page with labelled fields and, if given, a section of directors' names."""
+    rows = [f"<tr><td>{label}</td><td>{value}</td></tr>" for label, value in (fields or {}).items()]
+    if directors is not None:
+        rows.append("<tr><td><h2>Fonctions</h2></td></tr>")
+        for director in directors:
+            name, role = (director, "Gérant") if isinstance(director, str) else director
+            rows.append(f"<tr><td>{role}</td><td>{name}</td><td>2020</td></tr>")
+    return f"<table>{''.join(rows)}</table>"
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan of a result after it has run, as adaptive execution left it."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
