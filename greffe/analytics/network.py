@@ -6,6 +6,8 @@ person is aggregated, and joined back with ``lookup``.
 """
 
 import math
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from greffe.operators.cohort import ACTIVE, STOPPED
 from greffe.operators.companies import with_traits
 from greffe.operators.graph import connected_components, shortest_paths, tiled_pairs
 from greffe.operators.keyed import lookup
-from greffe.sources.workspace import checkpoint
+from greffe.sources.workspace import checkpoint, checkpoint_pass
 
 GROUP_AMOUNTS = ["chiffre_affaires", "resultat_net", "dettes_financieres"]
 
@@ -133,19 +135,18 @@ def centrality(members: DataFrame, damping: float = 0.85, tolerance: float = 0.0
         score = teleport + damping * F.expr("sum(score / board_size)")
         return seats.groupBy("person").agg(F.count("*").alias("degree"), score.alias("score"))
 
-    def with_residual(seats: DataFrame) -> DataFrame:
+    # The first guess: about half a score per seat, since a typical person spreads theirs over a few boards.
+    size = F.size("persons")
+    seats = _seats(members, size.alias("board_size"), (teleport + size / 2).alias("score"), F.lit(0.0).alias("step"))
+    residual = teleport + damping * F.sum("share").over(Window.partitionBy("enterprise")) - F.col("score")
+    for sweep in count(1):
         shares = person_scores(seats).selectExpr("person", "score / degree AS share")
-        received = F.sum("share").over(Window.partitionBy("enterprise"))
-        residual = teleport + damping * received - F.col("score")
-        return checkpoint(lookup(seats, shares, ["person"]).withColumn("residual", residual).drop("share"))
-
-    size = F.size("persons").cast("bigint")
-    seats = with_residual(
-        _seats(members, size.alias("board_size"), (teleport + 0.5 * size).alias("score"), F.lit(0.0).alias("step"))
-    )
-    while not seats.where(F.abs("residual") > tolerance * teleport).isEmpty():
-        moved = seats.withColumn("step", gain * F.col("residual") + momentum * F.col("step"))
-        seats = with_residual(moved.withColumn("score", F.expr("score + step")))
+        seats = lookup(seats, shares, ["person"]).withColumn("residual", residual).drop("share")
+        seats = checkpoint_pass(seats, sweep)
+        if seats.where(F.abs("residual") > tolerance * teleport).isEmpty():
+            break
+        seats = seats.withColumn("step", gain * F.col("residual") + momentum * F.col("step"))
+        seats = seats.withColumn("score", F.expr("score + step"))
 
     companies = seats.groupBy("enterprise").agg(F.count("*").alias("degree"), F.max("score").alias("score"))
     nodes = companies.selectExpr("'enterprise' AS kind", "enterprise AS node", "degree", "score").unionByName(
@@ -167,12 +168,10 @@ def distance_to_stopped(members: DataFrame, enterprise: DataFrame) -> DataFrame:
         offers = frontier.groupBy("person").agg(F.min("nearest_stopped").alias("offer"))
         best = F.min("offer").over(Window.partitionBy("enterprise"))
         waiting = lookup(seats.where("nearest_stopped IS NULL"), offers, ["person"])
-        seats = checkpoint(waiting.withColumn("nearest_stopped", best).drop("offer"))
+        seats = checkpoint_pass(waiting.withColumn("nearest_stopped", best).drop("offer"), len(levels))
 
-    result = seats.withColumn("hops", F.lit(None).cast("int"))
-    for level in levels:
-        result = result.unionByName(level)
-    return result.select("enterprise", "hops", "nearest_stopped").distinct()
+    unreached = seats.withColumn("hops", F.lit(None).cast("int"))
+    return reduce(DataFrame.unionByName, levels, unreached).select("enterprise", "hops", "nearest_stopped").distinct()
 
 
 def holders(boards: DataFrame) -> DataFrame:

@@ -76,8 +76,7 @@ def records_with_directors(stored: DataFrame, captures: DataFrame) -> DataFrame:
 
     Pages of other enterprises and pages older than the stored one are set aside before any is read.
     """
-    known = latest_captures(captures).join(stored, "enterprise", "left_semi")
-    boards = boards_of(later_than_stored(known, stored, GOLD_KEYS, CAPTURE_ORDER))
+    boards = boards_of(later_than_stored(latest_captures(captures), stored, GOLD_KEYS, CAPTURE_ORDER, new_keys=False))
     return stored.drop(*CAPTURE_ORDER, "directors").join(boards, "enterprise").select(*stored.columns)
 
 

@@ -1,6 +1,7 @@
 """Graph building blocks on edge tables. Every pass is checkpointed, and no node's neighbours are gathered."""
 
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greffe.operators.keyed import lookup
-from greffe.sources.workspace import checkpoint
+from greffe.sources.workspace import checkpoint, checkpoint_pass
 
 # How many links a task contracts in memory at a time, and the side of a tile of pairs.
 CONTRACTION_ROWS = 1_000_000
@@ -40,7 +41,8 @@ def _contract_locally(links: DataFrame, chunk_rows: int) -> DataFrame:
         if chunk:
             yield stars(chunk)
 
-    return links.mapInArrow(contract, links.schema)
+    # Sorted, a task that is run again cuts the same chunks, so its output fits that of the first attempt.
+    return links.sortWithinPartitions("low", "high").mapInArrow(contract, links.schema)
 
 
 def connected_components(edges: DataFrame, chunk_rows: int = CONTRACTION_ROWS) -> DataFrame:
@@ -56,13 +58,12 @@ def connected_components(edges: DataFrame, chunk_rows: int = CONTRACTION_ROWS) -
 
     def is_forest_of_stars(links: DataFrame) -> bool:
         ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-        return ends.groupBy("node").agg(
-            F.expr("bool_or(is_leaf) AND count(*) > 1 AS tangled")
-        ).where("tangled").isEmpty()
+        nodes = ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS tangled"))
+        return nodes.where("tangled").isEmpty()
 
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    while True:
-        links = checkpoint(_contract_locally(links, chunk_rows).distinct())
+    for number in count(1):
+        links = checkpoint_pass(_contract_locally(links, chunk_rows).distinct(), number)
         if is_forest_of_stars(links):
             return links.toDF("node", "component")
         links = with_lowest_neighbour(links, "low").selectExpr("high", "coalesce(lowest, low) AS low")

@@ -39,11 +39,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def later_than_stored(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], new_keys: bool = True
 ) -> DataFrame:
-    """Those ``rows`` whose key is not stored yet, or is stored with an earlier or null ``order``."""
+    """Those ``rows`` whose key is stored with an earlier or null ``order``, or with ``new_keys`` not at all."""
     marks = stored.select(*keys, F.struct(*order).alias("_stored"))
-    is_later = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
+    is_later = F.coalesce(F.struct(*order) > F.col("_stored"), F.lit(new_keys))
     return rows.join(marks, list(keys), "left").where(is_later).select(*rows.columns)
 
 

@@ -4,7 +4,7 @@ A record holds whole lists, so it grows with its enterprise's rows. That suits s
 the flat summaries of ``greffe.operators.companies`` instead, and ``nest_in_pages`` bounds a record's size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,15 @@ def is_registered_seat(address: DataFrame | Column) -> Column:
     return address["type_of_address"] == REGISTERED_SEAT
 
 
+def kept_children(enterprise: DataFrame, child: DataFrame, keeps: Callable[[DataFrame], Column]) -> DataFrame:
+    """Each enterprise with those of its child rows that ``keeps`` accepts. It stays even if none is."""
+    kept = child.where(keeps(child)).withColumnRenamed("entity_number", "enterprise_number")
+    numbers = enterprise.select("enterprise_number")
+    # Spark can split a hot key of an inner join, but not one on the optional side of an outer join.
+    childless = numbers.join(kept.select("enterprise_number").distinct(), "enterprise_number", "left_anti")
+    return numbers.join(kept, "enterprise_number").unionByName(childless, allowMissingColumns=True)
+
+
 def _as_items(child: DataFrame) -> DataFrame:
     owned = child.withColumnRenamed("entity_number", "enterprise_number")
     fields = [name for name in owned.columns if name not in ("enterprise_number", "src_pos")]
@@ -62,9 +71,9 @@ def nest(records: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     return records.withColumns({name: F.coalesce(name, F.array()) for name in children})
 
 
-def nest_register(register: Register, lists: Sequence[str] = tuple(LISTS)) -> DataFrame:
-    """One record per enterprise with the chosen lists; nothing is cleaned."""
-    return nest(register["enterprise"].drop("src_pos"), {name: register[LISTS[name]] for name in lists})
+def nest_register(register: Register) -> DataFrame:
+    """One record per enterprise with all five lists; nothing is cleaned."""
+    return nest(register["enterprise"].drop("src_pos"), {name: register[table] for name, table in LISTS.items()})
 
 
 def nest_in_pages(register: Register, page_size: int) -> DataFrame:
@@ -154,28 +163,22 @@ def build_silver(register: Register) -> DataFrame:
     return nest(label_enterprises(with_start_date(register["enterprise"].drop("src_pos")), labels), children)
 
 
-def keep_official_names(records: DataFrame) -> DataFrame:
-    return records.withColumn("denominations", F.filter("denominations", is_official_name))
-
-
-def keep_registered_seats(records: DataFrame) -> DataFrame:
-    return records.withColumn("addresses", F.filter("addresses", is_registered_seat))
-
-
-def read_start_dates(records: DataFrame) -> DataFrame:
-    """Make ``start_date`` a date, on the record and in each of its establishments."""
-    units = F.transform(
-        "establishments", lambda unit: unit.withField("start_date", day_first_date(unit["start_date"]))
-    )
-    return with_start_date(records).withColumn("establishments", units)
-
-
 def clean_records(records: DataFrame, registry_code: DataFrame) -> DataFrame:
-    """The result of ``build_silver``, starting from records that are already nested."""
+    """The result of ``build_silver``, starting from records that are already nested.
+
+    Lists are cleaned in place, except the activities, which are flattened to be deduplicated and labelled.
+    """
     labels = code_labels(registry_code)
+    in_place = {
+        "denominations": F.filter("denominations", is_official_name),
+        "addresses": F.filter("addresses", is_registered_seat),
+        "establishments": F.transform(
+            "establishments", lambda unit: unit.withField("start_date", day_first_date(unit["start_date"]))
+        ),
+    }
+    cleaned = label_enterprises(with_start_date(records).withColumns(in_place), labels)
     activity = records.select("enterprise_number", F.posexplode("activities").alias("src_pos", "item"))
     activity = activity.selectExpr("enterprise_number AS entity_number", "src_pos", "item.*")
-    cleaned = label_enterprises(read_start_dates(keep_registered_seats(keep_official_names(records))), labels)
     activities = {"activities": label_activities(first_activities(activity), labels)}
     return nest(cleaned.drop("activities"), activities).select(*cleaned.columns)
 

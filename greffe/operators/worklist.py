@@ -17,11 +17,25 @@ OUTCOME_ORDER = ["ts", "event_id"]
 NOTHING_HELD = 400
 THROTTLED = 429
 
+# An entry's columns and what they start as: its status, then what the outcome log, a claim and a collector's
+# run have to say about it.
+UNTRIED = {
+    "status": "'pending'",
+    "error": "string(NULL)",
+    "n_attempts": "bigint(0)",
+    "last_ts": "CAST(NULL AS timestamp_ntz)",
+    "batch": "int(NULL)",
+    "failed_code": "int(NULL)",
+    "n_pdfs": "0",
+    "n_csvs": "0",
+    "n_statutes": "0",
+}
+
 
 def seed_worklist(cohort: DataFrame, collectors: Sequence[str] = COLLECTORS) -> DataFrame:
     """One pending entry per cohort member and collector."""
-    collector = F.explode(F.lit(list(collectors))).alias("collector")
-    return cohort.select(collector, "enterprise_number", F.lit("pending").alias("status"))
+    entries = cohort.select(F.explode(F.lit(list(collectors))).alias("collector"), "enterprise_number")
+    return entries.selectExpr("*", *(f"{value} AS {name}" for name, value in UNTRIED.items()))
 
 
 def failure_status(status_code: Column) -> Column:
@@ -48,23 +62,29 @@ def latest_outcomes(judged: DataFrame) -> DataFrame:
     return deciding.withColumnsRenamed({"ts": "last_ts", "event_id": "last_event_id"})
 
 
+def updated_entries(entries: DataFrame, results: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
+    """The worklist ``entries`` that have a result and meet the ``condition``, with its values as their own."""
+    replaced = [name for name in results.columns if name in UNTRIED]
+    return entries.drop(*replaced).join(results, list(keys)).where(condition).select(*WORKLIST_KEYS, *UNTRIED)
+
+
 def apply_outcomes(worklist: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The worklist with each entry's status set by its latest outcome. No entry is inserted."""
-    summaries = judge_outcomes(outcomes).groupBy(*OUTCOME_KEYS).agg(
-        F.max_by(F.struct("status", "error", "ts"), F.struct(*OUTCOME_ORDER)).alias("last"),
-        F.count_distinct("event_id").alias("n_events"),
-    )
-    entries = worklist.withColumn("enterprise", digits_only("enterprise_number"))
-    return entries.join(summaries, OUTCOME_KEYS, "left").selectExpr(
-        *WORKLIST_KEYS,
-        "coalesce(last.status, status) AS status",
-        "last.error",
-        "coalesce(n_events, 0) AS n_attempts",
-        "last.ts AS last_ts",
+    """The entries for which the whole log of ``outcomes`` has grown, each as its latest outcome leaves it.
+
+    An outcome that was applied before is not applied again, so it can't release a later claim.
+    """
+    deciding = F.max_by(F.struct("status", "error", F.col("ts").alias("last_ts")), F.struct(*OUTCOME_ORDER))
+    results = (
+        judge_outcomes(outcomes)
+        .groupBy(*OUTCOME_KEYS)
+        .agg(deciding.alias("last"), F.count_distinct("event_id").alias("n_attempts"))
+        .select(*OUTCOME_KEYS, "last.*", "n_attempts")
     )
+    entries = worklist.withColumns({"enterprise": digits_only("enterprise_number"), "n_applied": F.col("n_attempts")})
+    return updated_entries(entries, results, OUTCOME_KEYS, "n_attempts > n_applied")
 
 
-def claim_entries(worklist: DataFrame, size: int) -> DataFrame:
-    """Each collector's ``size`` lowest pending entries, set to running. Upsert them before claiming again."""
+def claim_entries(worklist: DataFrame, size: int, batch: int) -> DataFrame:
+    """Each collector's ``size`` lowest pending entries, running as ``batch``. Upsert them before claiming again."""
     claimed = top_rows(worklist.where("status = 'pending'"), ["collector"], ["enterprise_number"], size)
-    return claimed.withColumn("status", F.lit("running")).select(*worklist.columns)
+    return claimed.withColumns({"status": F.lit("running"), "batch": F.lit(batch)}).select(*worklist.columns)

@@ -8,6 +8,7 @@ from greffe.functions.amounts import as_doubles
 from greffe.operators import accounts, gold
 from greffe.operators.accounts import ACCOUNT_GROUPS, HEADLINE_CODES, RATIOS, YEAR_KEYS
 from greffe.operators.filings import current_filings
+from greffe.plans.directors import gold_records_table
 from greffe.plans.filings import land_and_read_filings
 from greffe.sources.filing_files import ledger_lines
 from greffe.sources.inputs import Inputs
@@ -38,7 +39,7 @@ def gold_from_filing_files(spark: SparkSession, data_dir: str, out_dir: str | No
 def gold_year_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly downloaded years into the gold records, leaving their other years and directors alone."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    records = Table(spark, f"{folder}/gold_records", gold.GOLD_KEYS)
+    records = gold_records_table(spark, folder)
     if not records.exists():
         years = gold.nest_years(accounts.yearly_measures(inputs["ledger"]))
         records.replace(gold.director_lists(years, inputs["registry_page"]))

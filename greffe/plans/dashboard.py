@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greffe.functions.amounts import as_doubles
 from greffe.operators import gold, reports
-from greffe.operators.accounts import reporting_enterprises
+from greffe.operators.accounts import reporting_enterprises, yearly_measures
 from greffe.operators.companies import with_name
 from greffe.plans.accounts import gold_facts
+from greffe.plans.directors import gold_records_table
 from greffe.sources.inputs import Inputs
 from greffe.sources.workspace import Folder, output_folder
 
@@ -20,33 +21,38 @@ def _named_companies(inputs: Inputs) -> DataFrame:
     return with_name(inputs["enterprise"], inputs["denomination"])
 
 
-def company_search(spark: SparkSession, data_dir: str, patterns: Sequence[str] = SEARCH_PATTERNS) -> DataFrame:
+def company_search(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = SEARCH_PATTERNS, gold_dir: str | None = None
+) -> DataFrame:
     """The gold companies whose number or name matches each of some regular expressions."""
     inputs = Inputs(spark, data_dir)
-    named = reports.with_profile_name(reporting_enterprises(inputs["ledger"]), _named_companies(inputs))
+    companies = gold_facts(inputs, gold_dir) if gold_dir else reporting_enterprises(inputs["ledger"])
+    named = reports.with_profile_name(companies.select("enterprise").distinct(), _named_companies(inputs))
     return reports.search_companies(named, patterns)
 
 
-def _profiles(inputs: Inputs, gold_dir: str | None, requests: DataFrame | None = None) -> DataFrame:
-    years = gold.nest_years(as_doubles(gold_facts(inputs, gold_dir)))
-    records = gold.director_lists(years, inputs["registry_page"])
+def _profiles(inputs: Inputs, records_dir: str | None, requests: DataFrame | None = None) -> DataFrame:
+    if records_dir:
+        records = gold_records_table(inputs.spark, records_dir).read()
+    else:
+        records = gold.director_lists(gold.nest_years(yearly_measures(inputs["ledger"])), inputs["registry_page"])
     return reports.build_profiles(records, _named_companies(inputs), requests)
 
 
 def company_profile(
-    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, gold_dir: str | None = None
+    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, records_dir: str | None = None
 ) -> DataFrame:
     """The name, measures by year and directors of every gold company, or of those asked for by number."""
     requests = None if numbers is None else spark.createDataFrame(zip(numbers), "request string")
-    return gold.with_year_lists(_profiles(Inputs(spark, data_dir), gold_dir, requests))
+    return gold.with_year_lists(_profiles(Inputs(spark, data_dir), records_dir, requests))
 
 
 def profile_json_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, records_dir: str | None = None
 ) -> DataFrame:
     """Export every company profile as one line of JSON, to a new numbered folder, and read the export back."""
     export = Folder(spark, f"{output_folder(spark, out_dir)}/profile_export").next_numbered()
-    reports.profile_documents(_profiles(Inputs(spark, data_dir), gold_dir)).write.text(export)
+    reports.profile_documents(_profiles(Inputs(spark, data_dir), records_dir)).write.text(export)
     return reports.summarize_documents(spark.read.text(export).toDF("document"))
 
 

@@ -12,9 +12,13 @@ from greffe.sources.workspace import output_folder
 DIRECTOR_COLUMNS = ["enterprise", "capture_id", "directors"]
 
 
+def gold_records_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/gold_records", gold.GOLD_KEYS)
+
+
 def open_gold_records(inputs: Inputs, folder: str) -> Table:
     """The stored gold records. If there are none yet, they are built from the ledger, without directors."""
-    records = Table(inputs.spark, f"{folder}/gold_records", gold.GOLD_KEYS)
+    records = gold_records_table(inputs.spark, folder)
     return records if records.exists() else records.replace(gold.new_records(yearly_measures(inputs["ledger"])))
 
 
@@ -22,7 +26,9 @@ def _all_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).on_all_cores("registry_page")
 
 
-def _director_lists(inputs: Inputs) -> DataFrame:
+def _director_lists(inputs: Inputs, records_dir: str | None) -> DataFrame:
+    if records_dir:
+        return gold_records_table(inputs.spark, records_dir).read()
     return gold.director_lists(reporting_enterprises(inputs["ledger"]), inputs["registry_page"])
 
 
@@ -50,17 +56,17 @@ def directors_update(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return records.read().select(*DIRECTOR_COLUMNS)
 
 
-def directors_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def directors_lookup(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
     """The directors for each number in the outcome log; unknown, unfetched and empty are told apart."""
     inputs = Inputs(spark, data_dir)
     requests = inputs["fetch_outcome"].selectExpr("enterprise_number AS request")
-    return gold.answer_requests(_director_lists(inputs), requests)
+    return gold.answer_requests(_director_lists(inputs, records_dir), requests)
 
 
-def directors_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def directors_backlog(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
     """The gold companies whose directors still have to be fetched."""
     inputs = Inputs(spark, data_dir)
-    return gold.directors_to_fetch(_director_lists(inputs), inputs["registry_page"])
+    return gold.directors_to_fetch(_director_lists(inputs, records_dir), inputs["registry_page"])
 
 
 def profile_registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,21 +61,25 @@ def activity_dedup(spark: SparkSession, data_dir: str, identity: Sequence[str] =
 
 
 def official_name_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each enterprise with the list of its official names, in register order."""
-    records = registry.nest_register(Inputs(spark, data_dir), ["denominations"])
-    return registry.keep_official_names(records).select("enterprise_number", "denominations")
+    """Each enterprise with the official names that silver keeps; one without any has a row of nulls."""
+    inputs = Inputs(spark, data_dir)
+    return registry.kept_children(inputs["enterprise"], inputs["denomination"], registry.is_official_name)
 
 
 def registered_address_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each enterprise with the list of its registered seats, in register order."""
-    records = registry.nest_register(Inputs(spark, data_dir), ["addresses"])
-    return registry.keep_registered_seats(records).select("enterprise_number", "addresses")
+    """Each enterprise with the registered seats that silver keeps; one without any has a row of nulls."""
+    inputs = Inputs(spark, data_dir)
+    return registry.kept_children(inputs["enterprise"], inputs["address"], registry.is_registered_seat)
 
 
 def start_date_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start of each enterprise and of each of its establishments as dates, null where unreadable."""
-    records = registry.nest_register(Inputs(spark, data_dir), ["establishments"])
-    return registry.read_start_dates(records).select("enterprise_number", "start_date", "establishments")
+    """The start of each enterprise and establishment as written and as a date, null where unreadable."""
+    inputs = Inputs(spark, data_dir)
+    enterprises, units = (
+        inputs[kind].selectExpr(f"'{kind}' AS kind", f"{kind}_number AS number", "start_date AS written", "start_date")
+        for kind in ("enterprise", "establishment")
+    )
+    return registry.with_start_date(enterprises.unionByName(units))
 
 
 def sector_cohort(

@@ -1,2 +1,2 @@
-SELECT enterprise_number, list_filter(denominations, lambda d: d.type_of_denomination = '001') AS denominations
-FROM entity_nest
+SELECT enterprise_number, d.* EXCLUDE (entity_number)
+FROM enterprise LEFT JOIN denomination d ON entity_number = enterprise_number AND type_of_denomination = '001'

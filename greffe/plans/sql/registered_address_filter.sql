@@ -1,2 +1,2 @@
-SELECT enterprise_number, list_filter(addresses, lambda a: a.type_of_address = 'REGO') AS addresses
-FROM entity_nest
+SELECT enterprise_number, a.* EXCLUDE (entity_number)
+FROM enterprise LEFT JOIN address a ON entity_number = enterprise_number AND type_of_address = 'REGO'

@@ -22,8 +22,8 @@ WITH child AS (
     UNION ALL SELECT 'enterprise', 'unknown_status', status IS NOT NULL AND status_label IS NULL FROM entity_labels
     UNION ALL SELECT 'enterprise', 'unknown_form', juridical_form IS NOT NULL AND juridical_form_label IS NULL
         FROM entity_labels
-    UNION ALL SELECT 'enterprise', 'no_official_name', len(denominations) = 0 FROM official_name_filter
-    UNION ALL SELECT 'enterprise', 'no_seat', len(addresses) = 0 FROM registered_address_filter
+    UNION ALL SELECT 'enterprise', 'no_official_name', len(denominations) = 0 FROM silver_build
+    UNION ALL SELECT 'enterprise', 'no_seat', len(addresses) = 0 FROM silver_build
 ), checks AS (
     SELECT table_name, unnest(names) AS check_name
     FROM (VALUES

@@ -1,8 +1,5 @@
-SELECT enterprise_number, day AS start_date, coalesce(units, []) AS establishments
-FROM enterprise
-LEFT JOIN register_dates ON text = start_date
-LEFT JOIN (
-    SELECT enterprise_number, list(struct_pack(establishment_number, start_date := day) ORDER BY src_pos) AS units
-    FROM establishment LEFT JOIN register_dates ON text = start_date
-    GROUP BY enterprise_number
-) USING (enterprise_number)
+SELECT kind, number, written, day AS start_date
+FROM (
+    SELECT 'enterprise' AS kind, enterprise_number AS number, start_date AS written FROM enterprise
+    UNION ALL SELECT 'establishment', establishment_number, start_date FROM establishment
+) LEFT JOIN register_dates ON text = written

@@ -1,4 +1,7 @@
-"""Jobs that set up the collectors' worklist, update it, and run the collectors over captured responses."""
+"""Jobs that set up the collectors' worklist, update it, and run the collectors over captured responses.
+
+All work on the one table ``worklist`` in ``out_dir``. A job that finds none starts from the default cohort.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -33,79 +36,72 @@ def worklist_rebuild(
     entries = worklist.seed_worklist(sector_cohort(spark, data_dir, sector_codes, excluded_forms))
     stored = table.replace(entries, check_keys=True).read()
     logger.info("the new worklist has %d rows", stored.count())
-    return stored
+    return stored.select(*WORKLIST_KEYS, "status")
+
+
+def _open_worklist(spark: SparkSession, data_dir: str, folder: str) -> Table:
+    table = Table(spark, f"{folder}/worklist", WORKLIST_KEYS)
+    return table if table.exists() else table.replace(worklist.seed_worklist(sector_cohort(spark, data_dir)))
 
 
-def _open_worklist(
-    spark: SparkSession, data_dir: str, path: str, collectors: Sequence[str], *columns: str
-) -> Table:
-    """The worklist stored at ``path``. If there is none yet, it starts all pending, with further ``columns``."""
-    table = Table(spark, path, WORKLIST_KEYS)
-    if not table.exists():
-        table.replace(worklist.seed_worklist(sector_cohort(spark, data_dir), collectors).selectExpr("*", *columns))
-    return table
+def _with_outcomes_applied(spark: SparkSession, data_dir: str, out_dir: str | None) -> Table:
+    table = _open_worklist(spark, data_dir, output_folder(spark, out_dir))
+    return table.upsert(worklist.apply_outcomes(table.read(), Inputs(spark, data_dir)["fetch_outcome"]))
 
 
 def worklist_apply_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set the status of each stored worklist entry from the latest outcome of its collector."""
-    table = _open_worklist(spark, data_dir, f"{output_folder(spark, out_dir)}/worklist", worklist.COLLECTORS)
-    return table.replace(worklist.apply_outcomes(table.read(), Inputs(spark, data_dir)["fetch_outcome"])).read()
+    table = _with_outcomes_applied(spark, data_dir, out_dir)
+    return table.read().select(*WORKLIST_KEYS, "status", "error", "n_attempts", "last_ts")
 
 
 def worklist_next_batch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = 10, n_batches: int = 2
 ) -> DataFrame:
     """Claim the next batches of pending companies, storing each claim so that none is handed out twice."""
-    claims = Table(spark, f"{output_folder(spark, out_dir)}/worklist_claims", WORKLIST_KEYS)
-    last_batch = 0
-    if claims.exists():
-        last_batch = claims.read().agg(F.max("batch")).first()[0] or 0
-    else:
-        pending = worklist.seed_worklist(sector_cohort(spark, data_dir))
-        current = worklist.apply_outcomes(pending, Inputs(spark, data_dir)["fetch_outcome"])
-        claims.replace(current.selectExpr(*WORKLIST_KEYS, "status", "int(NULL) AS batch"))
-    for batch in range(last_batch + 1, last_batch + n_batches + 1):
-        claims.upsert(worklist.claim_entries(claims.read(), batch_size).withColumn("batch", F.lit(batch)))
-    return claims.read()
-
-
-def _unfinished(table: Table) -> DataFrame:
-    entries = table.read().where("status IN ('pending', 'running')")
-    return entries.select(*WORKLIST_KEYS, undotted("enterprise_number").alias("enterprise"))
+    table = _with_outcomes_applied(spark, data_dir, out_dir)
+    first_batch = (table.read().agg(F.max("batch")).first()[0] or 0) + 1
+    for batch in range(first_batch, first_batch + n_batches):
+        table.upsert(worklist.claim_entries(table.read(), batch_size, batch))
+    return table.read().select(*WORKLIST_KEYS, "status", "batch")
 
 
-def _responses_for(entries: DataFrame, inputs: Inputs) -> DataFrame:
-    return lookup(inputs["listing_response"], entries, ["enterprise"], "left_semi")
+class _CollectorRun:
+    """One collector's unfinished companies, the responses captured for them, and the way to finish them."""
 
+    def __init__(self, table: Table, collector: str, responses: DataFrame):
+        self._table, self._is_own = table, F.col("collector") == collector
+        unfinished = table.read().where(self._is_own).where("status IN ('pending', 'running')")
+        self._entries = unfinished.withColumn("enterprise", undotted("enterprise_number"))
+        self.responses = lookup(responses, self._entries.select("enterprise"), ["enterprise"], "left_semi")
 
-def _record_results(table: Table, entries: DataFrame, results: DataFrame) -> DataFrame:
-    """Statuses are written last, so a company only counts as finished once its documents are archived."""
-    return table.upsert(entries.join(results, "enterprise").drop("enterprise")).read().drop("collector")
+    def finish(self, results: DataFrame) -> DataFrame:
+        """Store the results and return all the collector's entries. Call it once the documents are archived."""
+        stored = self._table.upsert(worklist.updated_entries(self._entries, results, ["enterprise"])).read()
+        return stored.where(self._is_own).select("enterprise_number", *results.drop("enterprise").columns)
 
 
 def filing_collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the filing collector for the cohort's unfinished companies: list, plan, archive, set the status."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    untried = ["int(NULL) AS failed_code", "0 AS n_pdfs", "0 AS n_csvs"]
-    table = _open_worklist(spark, data_dir, f"{folder}/filing_worklist", ["filings"], *untried)
-    entries, downloads = _unfinished(table), inputs["download"]
+    run = _CollectorRun(_open_worklist(spark, data_dir, folder), "filings", inputs["listing_response"])
+    downloads = inputs["download"]
 
-    requests = checkpoint(collection.filing_requests(_responses_for(entries, inputs), downloads))
+    requests = checkpoint(collection.filing_requests(run.responses, downloads))
     obtained = requests.where("NOT failed")
     archives = [FilingArchive(spark, f"{folder}/filing_archive"), DocumentArchive(spark, f"{folder}/document_archive")]
     run_concurrently(spark, lambda archive: archive.merge(downloads, wanted=obtained), archives)
-    return _record_results(table, entries, collection.filing_results(requests))
+    return run.finish(collection.filing_results(requests))
 
 
 def statute_collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the statute collector for the cohort's unfinished companies: page, archive, set the status."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    untried = ["int(NULL) AS failed_code", "0 AS n_statutes"]
-    table = _open_worklist(spark, data_dir, f"{folder}/statute_worklist", ["statutes"], *untried)
-    entries, downloads = _unfinished(table), inputs["download"].where("kind = 'statute_pdf'")
+    run = _CollectorRun(_open_worklist(spark, data_dir, folder), "statutes", inputs["listing_response"])
+    downloads = inputs["download"].where("kind = 'statute_pdf'")
 
-    pages = checkpoint(statutes.visited_pages(_responses_for(entries, inputs)))
+    pages = checkpoint(statutes.visited_pages(run.responses))
     deeds = statutes.finished_deeds(pages)
     archive = DocumentArchive(spark, f"{folder}/document_archive").merge(downloads, wanted=deeds)
     manifest = statutes.with_archived_copy(deeds, archive.read())
-    return _record_results(table, entries, collection.statute_results(pages, manifest, downloads))
+    return run.finish(collection.statute_results(pages, manifest, downloads))

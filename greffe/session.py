@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Filings arrive as very many small files; the default of 4 MB per file would starve the tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A refresh or an iterative job has more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Let Spark drop the checkpoints of iterative jobs once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build wide plans.

@@ -19,7 +19,7 @@ def _with_digest(rows: DataFrame, content: str) -> DataFrame:
 
 
 def _only(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    return rows if wanted is None else rows.join(wanted, "path", "left_semi")
+    return rows if wanted is None else rows.join(wanted.select("path").distinct(), "path", "left_semi")
 
 
 class FilingArchive:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+_PASSES_PER_TABLE = 6
 
 
 class Folder:
@@ -88,6 +89,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_pass(rows: DataFrame, number: int) -> DataFrame:
+    """``checkpoint`` for the result of pass ``number`` of an iterative job.
+
+    A checkpoint inherits Spark's estimate of its size, which every self-join squares: after some 25 passes,
+    working out that number takes longer than the job. So every few passes go to a table, whose size is known.
+    """
+    if number % _PASSES_PER_TABLE:
+        return checkpoint(rows)
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute and count a table of narrow rows, and mark it for broadcast only if it has few enough.
 

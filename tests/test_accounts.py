@@ -5,7 +5,7 @@ import json
 import pytest
 
 from greffe.operators.accounts import MEASURES
-from greffe.plans import accounts, analysis, dashboard, filings
+from greffe.plans import accounts, analysis, dashboard, directors, filings
 from tests.support import at, page, rows_of, sample_dir, write_inputs
 
 NUMBER = "0200000001"
@@ -98,5 +98,11 @@ def test_analyses_give_the_same_from_stored_gold(spark, tmp_path):
     sample = sample_dir("sf0.001")
     stored = rows_of(accounts.gold_financials(spark, sample, tmp_path))
     assert rows_of(accounts.gold_financials(spark, sample, tmp_path)) == stored
-    for job in (analysis.sector_year_benchmarks, dashboard.kpi_summary_report):
+    for job in (analysis.sector_year_benchmarks, dashboard.kpi_summary_report, dashboard.company_search):
         assert rows_of(job(spark, sample, gold_dir=tmp_path)) == rows_of(job(spark, sample))
+
+
+def test_profiles_give_the_same_from_stored_records(spark, data_dir, tmp_path):
+    directors.directors_update(spark, data_dir, tmp_path)
+    for job in (dashboard.company_profile, directors.directors_backlog):
+        assert rows_of(job(spark, data_dir, records_dir=tmp_path)) == rows_of(job(spark, data_dir))

@@ -85,6 +85,12 @@ def test_nearest_stopped_company_is_the_lowest_at_the_fewest_hops(spark):
     ]
 
 
+def test_exposure_follows_a_long_chain(spark):
+    chain = {f"{index:010d}": {f"p{index}", f"p{index + 1}"} for index in range(36)}
+    found = network.distance_to_stopped(as_members(spark, chain), frame(spark, "enterprise", [("0000.000.000", "ST")]))
+    assert [hops for _, hops, _ in rows_of(found)] == list(range(36))
+
+
 def test_identities_join_variants_and_part_namesakes(spark, tmp_path):
     # Each company's zipcode and board, and the person that its first entry truly is.
     companies = [

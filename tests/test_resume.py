@@ -99,7 +99,8 @@ def test_the_filing_collector_archives_nothing_after_its_first_failure(spark, tm
 
 
 def test_later_claims_go_on_from_the_stored_worklist(spark, tables, tmp_path):
-    data_dir = write_inputs(tmp_path / "in", **tables | {"fetch_outcome": []})
+    throttled = [(index, row[0], "filings", at(0), 429) for index, row in enumerate(tables["enterprise"])]
+    data_dir = write_inputs(tmp_path / "in", **tables | {"fetch_outcome": throttled})
     for _ in range(2):
         claimed = worklist.worklist_next_batch(spark, data_dir, tmp_path / "out", batch_size=2, n_batches=1)
     batches = [batch for _, batch in rows_of(claimed.where("collector = 'filings'"), "enterprise_number", "batch")]
