@@ -42,14 +42,24 @@ def _spellings(surname: Column) -> Column:
     return F.when(F.length(surname).between(*TYPO_LENGTHS), F.array_distinct(shortened)).otherwise(F.array(surname))
 
 
-def _distinctive_names(seats: DataFrame) -> DataFrame:
-    """The names whose surname and given name are too rare to meet twice by chance."""
-    names = seats.select("person", "surname", "given").distinct()
-    expected = F.col("n_surname") * F.col("n_given") / max(names.count(), 1)
+def _shared_spellings(names: DataFrame) -> DataFrame:
+    """Per name, the ``spellings`` under which it may meet a seat: its own, and those that another name has too."""
+    keys = ["spelling", "given"]
+    spelled = names.withColumn("spelling", F.explode(_spellings(F.col("surname"))))
+    shared = lookup(spelled, spelled.groupBy(*keys).count().where("count > 1"), keys, "left_semi")
+    own = names.withColumn("spelling", F.col("surname"))
+    return shared.unionByName(own).groupBy("person").agg(F.collect_set("spelling").alias("spellings"))
+
+
+def _described_names(seats: DataFrame) -> DataFrame:
+    """Each name's ``spellings``, and whether it is ``distinctive``: too rare to be borne twice by chance."""
+    names = checkpoint(seats.select("person", "surname", "given").distinct())
     counted = names
     for part in ("surname", "given"):
         counted = lookup(counted, names.groupBy(part).agg(F.count("*").alias(f"n_{part}")), [part])
-    return counted.where(expected < MAX_EXPECTED_NAMESAKES).select("person")
+    expected = F.col("n_surname") * F.col("n_given") / max(names.count(), 1)
+    rated = counted.select("person", (expected < MAX_EXPECTED_NAMESAKES).alias("distinctive"))
+    return rated.join(_shared_spellings(names), "person")
 
 
 def _clues(entries: DataFrame, address: DataFrame) -> DataFrame:
@@ -60,11 +70,12 @@ def _clues(entries: DataFrame, address: DataFrame) -> DataFrame:
 
     seat_addresses = address.where(is_registered_seat(address) & F.col("zipcode").rlike(ZIPCODE))
     seats = entries.select("enterprise", "person", "surname", "given", "holders").distinct()
-    seats = checkpoint(with_traits(seats, first_value(seat_addresses, "zipcode", "zipcode"), "zipcode"))
+    located = with_traits(seats, first_value(seat_addresses, "zipcode", "zipcode"), "zipcode")
+    seats = checkpoint(lookup(located, _described_names(entries), ["person"]))
 
-    spelled = seats.withColumn("spelling", F.explode(_spellings(F.col("surname"))))
+    spelled = seats.withColumn("spelling", F.explode("spellings"))
     grouped = seats.withColumn("head", F.explode(F.array_append("holders", F.col("enterprise"))))
-    distinctive = lookup(seats.where("zipcode IS NOT NULL"), _distinctive_names(seats), ["person"], "left_semi")
+    distinctive = seats.where("distinctive AND zipcode IS NOT NULL")
     paths = shared_seat_paths(seats.groupBy("enterprise").agg(F.collect_list("person").alias("persons")))
     beside = paths.withColumn("end", F.expr("explode(array(top, far))")).selectExpr(
         "IF(from_person, middle, end) AS enterprise", "IF(from_person, end, middle) AS person", "top", "far"
@@ -95,7 +106,7 @@ def resolve_directors(boards: DataFrame, address: DataFrame) -> DataFrame:
     )
     # The leading space sorts seats before clues, so a component is named after a seat.
     seat = F.concat(F.lit(" "), "enterprise", F.lit(":"), "person").alias("node")
-    edges = _clues(entries, address).select(seat, "clue").distinct()
+    edges = checkpoint(_clues(entries, address).select(seat, "clue").distinct())
     shared = checkpoint(lookup(edges, edges.groupBy("clue").count().where("count > 1"), ["clue"], "left_semi"))
     evidence = shared.groupBy("node").agg(
         F.sort_array(F.collect_set(F.substring_index("clue", "|", 1))).alias("evidence")

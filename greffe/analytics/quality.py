@@ -95,8 +95,8 @@ def audit_register(register: Register) -> DataFrame:
     return reduce(DataFrame.unionByName, reports).select("table_name", "check_name", "n_rows", "n_failed").fillna(0)
 
 
-def _with_first_line(ledger: DataFrame, block_lines: int) -> DataFrame:
-    """Add ``first_line``, the lowest line number of the same filing and code, in one shuffle of the ledger.
+def _with_repeats(ledger: DataFrame, block_lines: int) -> DataFrame:
+    """Add ``repeats``: an earlier line of the filing has the same code. The ledger is shuffled once.
 
     A window does this within blocks of a filing's lines. Only the rare filings that are longer than a block
     need an aggregation across blocks, and a filter on the line number finds them without a full read.
@@ -104,13 +104,14 @@ def _with_first_line(ledger: DataFrame, block_lines: int) -> DataFrame:
     same_code = [*FILING_KEYS, "code"]
     long_filings = ledger.where(~F.col("line_no").between(0, block_lines - 1)).select(*FILING_KEYS).distinct()
     lines = ledger.withColumn("block", F.floor(F.col("line_no") / block_lines)).repartition(*FILING_KEYS, "block")
-    lines = lines.withColumn("first_line", F.min("line_no").over(Window.partitionBy(*FILING_KEYS, "block", "code")))
+    # The leading hash lets the sort tell filings apart by one number instead of by their texts.
+    in_block = Window.partitionBy(F.xxhash64(*FILING_KEYS), "code", *FILING_KEYS, "block").orderBy("line_no")
+    lines = lines.withColumn("repeats", F.row_number().over(in_block) > 1)
     if long_filings.isEmpty():
         return lines
-    firsts = lookup(
-        ledger, long_filings, FILING_KEYS, "left_semi"
-    ).groupBy(*same_code).agg(F.min("line_no").alias("first"))
-    return lookup(lines, firsts, same_code).withColumn("first_line", F.coalesce("first", "first_line"))
+    long_lines = lookup(ledger, long_filings, FILING_KEYS, "left_semi")
+    firsts = long_lines.groupBy(*same_code).agg(F.min("line_no").alias("first_line"))
+    return lookup(lines, firsts, same_code).withColumn("repeats", F.expr("coalesce(line_no > first_line, repeats)"))
 
 
 def with_fault(ledger: DataFrame, block_lines: int = 100_000) -> DataFrame:
@@ -121,9 +122,9 @@ def with_fault(ledger: DataFrame, block_lines: int = 100_000) -> DataFrame:
         .when(F.expr("coalesce(code, '') = ''"), "no_code")
         .when(F.expr("code != trim(code)"), "padded_code")
         .when(F.col("code").rlike("^[0-9]") & parse_amount(F.col("raw_value")).isNull(), "bad_amount")
-        .when(F.expr("line_no > first_line"), "repeated_code")
+        .when(F.col("repeats"), "repeated_code")
     )
-    return _with_first_line(ledger, block_lines).select(*ledger.columns, reason.alias("reason"))
+    return _with_repeats(ledger, block_lines).select(*ledger.columns, reason.alias("reason"))
 
 
 def validate_balance_sheets(ledger: DataFrame, tolerance: int = 1) -> DataFrame:

@@ -27,8 +27,13 @@ def statute_pdf_path(number: str, deed_date: str, document_id: str) -> Column:
     return F.concat(number, F.lit("_"), date, F.lit("_"), document_id, F.lit(".pdf"))
 
 
+def is_plain_path(path: Column) -> Column:
+    """Whether a path is relative and made of plain names, and so can't escape the folder it is put in."""
+    return path.rlike(rf"^(?:{_SEGMENT}/)*+{_SEGMENT}\z")
+
+
 def is_filing_csv_path(path: Column) -> Column:
-    """Whether a path is ``csv/<folder>/<name>.csv`` with plain names, and so can't escape its root."""
+    """Whether a path is ``csv/<folder>/<name>.csv`` with plain names."""
     return path.rlike(rf"^csv/{_SEGMENT}/{_SEGMENT}\.csv\z")
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 FILING_LINE_SCHEMA = "code string, raw_value string"
+# Spark's CSV parser fails the job on a line with more fields than this.
+_MAX_FIELDS = 20_480
+_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,]*+'
 
 
 def split_lines(text: Column | str) -> Column:
@@ -20,9 +23,11 @@ def has_line_after_first(text: Column) -> Column:
     return text.rlike(r"\n(?!\r?\n|\z)")
 
 
-def filing_fields(line: Column | str) -> Column:
+def filing_fields(line: Column) -> Column:
     """The first two CSV fields of a filing line; an empty or missing field is null."""
-    return F.from_csv(line, FILING_LINE_SCHEMA, {"escape": '"'})
+    two_fields = F.regexp_extract(line, f"^{_FIELD}(?:,{_FIELD})?", 0)
+    parseable = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(two_fields)
+    return F.from_csv(parseable, FILING_LINE_SCHEMA, {"escape": '"'})
 
 
 def fold(text: Column | str, form: str = "NFC") -> Column:

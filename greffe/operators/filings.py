@@ -71,7 +71,7 @@ def typed_lines(filings: DataFrame) -> DataFrame:
     lines = (
         filings.select("path", F.posexplode(split_lines("csv_text")).alias("index", "line"))
         .where("index > 0 AND line != ''")
-        .select("path", "index", filing_fields("line").alias("fields"))
+        .select("path", "index", filing_fields(F.col("line")).alias("fields"))
         .selectExpr("path", "index + 1 AS line_no", "nullif(trim(fields.code), '') AS code", "fields.raw_value")
         .withColumn("value_num", parse_amount(F.col("raw_value")))
     )

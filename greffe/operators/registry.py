@@ -120,6 +120,16 @@ def code_labels(registry_code: DataFrame) -> DataFrame:
     )
 
 
+def with_usage(labels: DataFrame, register: Register) -> DataFrame:
+    """Add ``n_uses``, the register rows that carry each code. A code in use without a label gets a row too."""
+    enterprise_codes = register["enterprise"].selectExpr(
+        "stack(2, 'Status', status, 'JuridicalForm', juridical_form) AS (domain, code)"
+    )
+    codes = enterprise_codes.unionByName(register["activity"].selectExpr("'Nace' AS domain", "nace_code AS code"))
+    uses = codes.where("code IS NOT NULL").groupBy("domain", "code").agg(F.count("*").alias("n_uses"))
+    return labels.join(uses, ["domain", "code"], "full").fillna({"n_uses": 0})
+
+
 def with_label(rows: DataFrame, labels: DataFrame, domain: str, code: str, name: str) -> DataFrame:
     """Add, right after column ``code``, its label as ``name``; null for an unknown code.
 

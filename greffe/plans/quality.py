@@ -17,6 +17,7 @@ from greffe.operators.keyed import lookup
 from greffe.operators.pages import boards_of, latest_captures
 from greffe.plans.filings import ledger_path_keys
 from greffe.plans.register import sector_cohort
+from greffe.session import default_settings
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
 from greffe.sources.workspace import checkpoint, output_folder
@@ -42,7 +43,10 @@ def ledger_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     checked = quality.with_fault(Inputs(spark, data_dir)["ledger"])
     parts = checked.withColumn("part", F.expr("IF(reason IS NULL, 'clean', 'quarantine')"))
-    table = Table(spark, f"{output_folder(spark, out_dir)}/checked_ledger").replace(parts, partition_by=["part"])
+    table = Table(spark, f"{output_folder(spark, out_dir)}/checked_ledger")
+    # With both files open, a task needn't sort its rows by part first.
+    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        table.replace(parts, partition_by=["part"])
     return table.read().where("part = 'quarantine'").drop("part")
 
 

@@ -40,19 +40,22 @@ def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one label that silver uses for each status, legal form and activity code."""
-    return registry.code_labels(Inputs(spark, data_dir)["registry_code"])
+    """The one label that silver gives each status, legal form and activity code, and how often each is used."""
+    inputs = Inputs(spark, data_dir)
+    return registry.with_usage(registry.code_labels(inputs["registry_code"]), inputs)
 
 
 def entity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enterprise's status and legal form with their labels."""
-    codes = Inputs(spark, data_dir)["enterprise"].select("enterprise_number", "status", "juridical_form")
-    return registry.label_enterprises(codes, code_dictionary(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    codes = inputs["enterprise"].select("enterprise_number", "status", "juridical_form")
+    return registry.label_enterprises(codes, registry.code_labels(inputs["registry_code"]))
 
 
 def activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity row with the label of its code."""
-    return registry.label_activities(Inputs(spark, data_dir)["activity"], code_dictionary(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return registry.label_activities(inputs["activity"], registry.code_labels(inputs["registry_code"]))
 
 
 def activity_dedup(spark: SparkSession, data_dir: str, identity: Sequence[str] = ("nace_code",)) -> DataFrame:

@@ -1,4 +1,8 @@
-SELECT CASE WHEN category LIKE 'Nace%' THEN 'Nace' ELSE category END AS domain, code, description AS label
-FROM registry_code
-WHERE code != '' AND description != '' AND domain IN ('Status', 'JuridicalForm', 'Nace')
-QUALIFY row_number() OVER (PARTITION BY domain, code ORDER BY if(domain = 'Nace', src_pos, -src_pos)) = 1
+SELECT domain, code, label, count(used) AS n_uses
+FROM code_labels FULL JOIN (
+    SELECT 'Status' AS domain, status AS code, true AS used FROM enterprise
+    UNION ALL SELECT 'JuridicalForm', juridical_form, true FROM enterprise
+    UNION ALL SELECT 'Nace', nace_code, true FROM activity
+) USING (domain, code)
+WHERE code IS NOT NULL
+GROUP BY domain, code, label

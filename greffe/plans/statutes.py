@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greffe.analytics.trends import equity_around_deeds
 from greffe.functions.amounts import as_doubles
+from greffe.functions.paths import is_plain_path
 from greffe.operators import statutes
-from greffe.operators.documents import judge_statute_downloads
+from greffe.operators.documents import filing_documents, judge_statute_downloads, statute_documents
 from greffe.plans.accounts import gold_facts
 from greffe.plans.filings import FIRST_LOAD_END, deposit_fetch_plan, in_two_loads
-from greffe.sources.archives import DocumentArchive
+from greffe.sources.archives import DocumentArchive, with_digest
+from greffe.sources.filing_files import land_files, read_files
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
 from greffe.sources.workspace import checkpoint, output_folder
@@ -54,6 +56,14 @@ def document_archive_write(
     return archive.read().select("kind", "path", "download_id", "n_bytes", "sha256")
 
 
+def document_files_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the PDF copy that counts for each path as a file, and describe the files as they are read back."""
+    downloads, root = Inputs(spark, data_dir)["download"], f"{output_folder(spark, out_dir)}/files"
+    documents = filing_documents(downloads).unionByName(statute_documents(downloads))
+    land_files(documents.where(is_plain_path(documents.path) & documents.path.endswith(".pdf")), root)
+    return with_digest(read_files(spark, root, "*.pdf"), "content").drop("content")
+
+
 def statute_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the documents of all finished deeds, and store the list of deeds with the file each got."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)

@@ -14,7 +14,8 @@ from greffe.operators.keyed import later_than_stored
 from greffe.sources.table import Table
 
 
-def _with_digest(rows: DataFrame, content: str) -> DataFrame:
+def with_digest(rows: DataFrame, content: str) -> DataFrame:
+    """Add the size and the SHA-256 of the column ``content``, bytes or UTF-8 text."""
     return rows.selectExpr("*", f"bigint(octet_length({content})) AS n_bytes", f"sha2({content}, 256) AS sha256")
 
 
@@ -35,7 +36,7 @@ class FilingArchive:
         if self._texts.exists():
             filings = later_than_stored(filings, self._texts.read(), ["path"], DOWNLOAD_ORDER)
         self._versions.append(_only(usable_texts(downloads).select("path", "download_id"), wanted))
-        self._texts.upsert(_with_digest(filings.select("*", *filing_keys("path")), "csv_text"))
+        self._texts.upsert(with_digest(filings.select("*", *filing_keys("path")), "csv_text"))
         return self
 
     def read(self) -> DataFrame:
@@ -57,7 +58,7 @@ class DocumentArchive:
             stored = self._documents.read()
             filings = later_than_stored(filings, stored.where("kind = 'filing_pdf'"), ["path"], DOWNLOAD_ORDER)
             statutes = statutes.join(stored.where("kind = 'statute_pdf'"), "path", "left_anti")
-        self._documents.upsert(_with_digest(filings.unionByName(statutes), "content"))
+        self._documents.upsert(with_digest(filings.unionByName(statutes), "content"))
         return self
 
     def read(self) -> DataFrame:

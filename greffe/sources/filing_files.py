@@ -12,13 +12,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greffe.functions.paths import filing_keys
+from greffe.functions.paths import filing_keys, is_plain_path
 from greffe.functions.text import filing_fields, split_lines
 from greffe.operators.accounts import FILING_KEYS
 from greffe.session import default_settings
 from greffe.sources.workspace import Folder
 
-_PLAIN_RELATIVE_PATH = r"^(?:[A-Za-z0-9][A-Za-z0-9._-]*/)*[A-Za-z0-9][A-Za-z0-9._-]*\z"
 # Spark reckons 4 MB for opening a file, which leaves a task with some thirty small files and little to do.
 _SPLITS_PER_TASK = 16
 
@@ -47,7 +46,7 @@ def land_files(files: DataFrame, root: str) -> int:
 
     refusal = F.raise_error(F.concat_ws(" ", F.lit("not a plain relative path:"), "path"))
     checked = files.select(
-        F.when(F.col("path").rlike(_PLAIN_RELATIVE_PATH), F.col("path")).otherwise(refusal).alias("path"),
+        F.when(is_plain_path(F.col("path")), F.col("path")).otherwise(refusal).alias("path"),
         F.col("content").cast("binary"),
     )
     return checked.mapInArrow(write_files, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
@@ -78,7 +77,7 @@ def ledger_lines(filings: DataFrame) -> DataFrame:
         .select("path", *FILING_KEYS, F.posexplode(lines).alias("index", "line"))
         .where("trim(line) != ''")
         # Behind a generator, later filters on the fields can't make Spark parse the line again.
-        .select("path", *FILING_KEYS, F.expr("index + 1 AS line_no"), F.inline(F.array(filing_fields("line"))))
+        .select("path", *FILING_KEYS, F.expr("index + 1 AS line_no"), F.inline(F.array(filing_fields(F.col("line")))))
     )
 
 

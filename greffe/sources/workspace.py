@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greffe.session import is_local
+
 MAX_BROADCAST_ROWS = 100_000
 _PASSES_PER_TABLE = 6
 
@@ -29,10 +31,17 @@ class Folder:
     def has(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
+    def _entries(self) -> list:
+        entries = self._fs.listStatus(self._child("")) if self.has() else []
+        return [entries[index] for index in range(len(entries))]
+
     def names(self) -> list[str]:
         """The folder's entries in name order; none if it doesn't exist."""
-        entries = self._fs.listStatus(self._child("")) if self.has() else []
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def largest_file_bytes(self) -> int:
+        """The size of the largest file directly in the folder, or of the path itself if that is a file."""
+        return max((entry.getLen() for entry in self._entries()), default=0)
 
     def next_numbered(self) -> str:
         """The path of the next subfolder in the series 0001, 0002, ..., for output that is never overwritten."""
@@ -70,7 +79,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="greffe-")
     if context.getCheckpointDir() is None:

@@ -19,15 +19,25 @@ STATE_SETTINGS = {
 }
 
 
-def read_log(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """The log ``name`` as a stream of the Parquet files that arrive anywhere below ``<inbox>/<name>``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(f"{inbox}/{name}")
+def read_log(spark: SparkSession, inbox: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The log ``name`` as a stream of the Parquet files that arrive anywhere below ``<inbox>/<name>``.
+
+    With ``max_batch_bytes``, a backlog is worked off in several micro-batches of about that size.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(f"{inbox}/{name}")
 
 
 def catch_up(changes: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame], object]) -> None:
     """Hand ``store`` each micro-batch of new or changed rows since the progress kept in ``checkpoint_dir``."""
+    spark, settings = changes.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition has a state store of its own, and the default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-    with default_settings(changes.sparkSession, STATE_SETTINGS):
+    with default_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -162,7 +162,7 @@ class AwkwardData:
             ["", "  ", "\t", "70,5,6", '"60"', '"Entity name","a ""b"" \\"', "#,1"], self.pick([0, 2])
         )
         self.random.shuffle(lines)
-        return self.pick([self.pick(["", "﻿"]) + self.pick(["\n", "\r\n"]).join(lines)] * 12 + [None])
+        return self.pick([self.pick(["", "\ufeff"]) + self.pick(["\n", "\r\n"]).join(lines)] * 12 + [None])
 
     def downloads(self) -> list:
         self.wanted_paths["filing_csv"] += 3 * [

@@ -21,7 +21,7 @@ from tests.support import frame, rows_of, sample_dir, write_inputs
 @pytest.mark.parametrize("crowded", [1, 16])
 def test_similar_names_are_exact_and_nearly_complete(spark, crowded):
     texts = pq.read_table(f"{sample_dir('sf0.01')}/denomination.parquet")["denomination"].to_pylist()
-    texts += [None, "", "ab", "aaa", "AAAA", "abcdef", "abcdefg", "🏨 Hôtel du\nLac", " 🏨 hôtel du lacs"]
+    texts += [None, "", "ab", "aaa", "AAAA", "abcdef", "abcdefg", "🏨 Ho\u0302tel\u00a0du\nLac", " 🏨 hôtel du lacs"]
     names = {" ".join(unicodedata.normalize("NFC", text).lower().split()) for text in texts if text}
     grams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names if len(name) >= 3}
     similarity = {

@@ -62,7 +62,8 @@ CASES = {
     "lines": (split_lines, {"a\r\nb\rc\n\n": ["a", "b\rc", "", ""], "a\r\r\nb": ["a\r", "b"]}),
     "body": (has_line_after_first, {"a": False, "a\r\n\r\n\n": False, "\n ": True, "a\n\nb": True}),
     "fields": (filing_fields, {'"a ""b""","1,5",x': ('a "b"', "1,5"), '"",': (None, None), " a": (" a", None)}),
-    "fold": (fold, {" HÔTEL \n du  Lac ": "hôtel du lac", " ": "", None: None}),
+    "many_fields": (filing_fields, {'"a,""b",c' + ",x" * 30_000: ('a,"b', "c"), "," * 30_000: (None, None)}),
+    "fold": (fold, {" HO\u0302TEL\u00a0\n du  Lac ": "hôtel du lac", " ": "", None: None}),
     "letters": (letters_only, {"D'Été-Van Roy": "detevanroy"}),
     "json": (
         lambda text: json_object(text, "items array<string>"),

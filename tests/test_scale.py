@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from greffe.analytics.quality import with_fault
 from greffe.operators.accounts import yearly_measures
 from greffe.operators.keyed import lookup
 from greffe.plans import dashboard, directors, filings, network, register
 from greffe.sources.inputs import Inputs
 from greffe.sources.workspace import broadcast_if_small, shared_root
-from tests.support import executed_plan, sample_dir
+from tests.awkward_data import AwkwardData
+from tests.support import executed_plan, frame, rows_of, sample_dir
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,6 +50,11 @@ def test_texts_are_parsed_once(spark, job, costly_step):
     assert executed_plan(job(spark, sample_dir("sf0.001"))).count(costly_step) == 1
 
 
+def test_repeats_are_found_across_the_blocks_of_a_long_filing(spark):
+    ledger = frame(spark, "ledger", AwkwardData(seed=3).ledger())
+    assert rows_of(with_fault(ledger, block_lines=5)) == rows_of(with_fault(ledger))
+
+
 def test_lookup_splits_a_hot_key(spark, configured):
     small_partitions = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from greffe.plans import accounts, imports, register, statutes
 from greffe.sources.archives import DocumentArchive, FilingArchive
-from greffe.sources.extracts import EXTRACTS, number_records, read_extract
+from greffe.sources.extracts import EXTRACTS, MAX_WHOLE_FILE_BYTES, number_records, read_extract
 from greffe.sources.filing_files import land_files, read_files, read_ledger_files
 from greffe.sources.inputs import Inputs, InputSchemaError
 from tests.support import arrow_table, at, frame, rows_of, sample_dir
@@ -33,19 +33,27 @@ def write_csv(path, records, line_end="\n"):
         csv.writer(stream, lineterminator=line_end).writerows(records)
 
 
-def test_extract_keeps_every_cell_and_the_order_across_files(spark, tmp_path):
-    cells = ["001", " padded ", 'a "b", c', "back\\", '\\"', "two\nlines", "cr\r\nlf", "cr\r", "#x", "na", "🏨"] * 30
+@pytest.fixture(params=["by file", "by line"])
+def read(request, spark, configured):
+    """Read an extract as small files are read, or as large ones are, in splits that cut through records."""
+    with configured({"spark.sql.files.maxPartitionBytes": "100"}):
+        limit = 0 if request.param == "by line" else MAX_WHOLE_FILE_BYTES
+        yield lambda path: read_extract(spark, str(path), max_whole_file_bytes=limit)
+
+
+def test_extract_keeps_every_cell_and_the_order_across_files(read, tmp_path):
+    cells = ["001", " padded ", 'a "b", c', "back\\", '\\"', 'a\n\n"b"\nc', "cr\r\nlf", "cr\r", "#x", "na", "🏨"] * 30
     # The later file is the larger one, which Spark reads first.
     write_csv(tmp_path / "part 1.csv", [["Key", "CellText"], *enumerate(cells[:5])])
     write_csv(tmp_path / "part 2.csv", [["Key", "CellText"]])
     write_csv(tmp_path / "part 3.csv", [["Key", "CellText"], *enumerate([*cells[5:], "NA", "", "None"])])
-    records = number_records(read_extract(spark, str(tmp_path)))
+    records = number_records(read(tmp_path))
     assert rows_of(records, "position", "cell_text") == list(enumerate([*cells, None, None, None], start=1))
 
 
-def test_extract_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", [["﻿a", "b"], ["1", "x\ny"], ["2", "z"]], line_end="\r\n")
-    assert rows_of(read_extract(spark, str(tmp_path)), "a", "b") == [("1", "x\ny"), ("2", "z")]
+def test_extract_with_windows_line_ends_and_a_byte_order_mark(read, tmp_path):
+    write_csv(tmp_path / "a.csv", [["\ufeffa", "b"], ["1", "x\ny"], ["2", "z"]], line_end="\r\n")
+    assert rows_of(read(tmp_path), "a", "b") == [("1", "x\ny"), ("2", "z")]
 
 
 def test_extract_without_a_required_column_is_refused(spark, tmp_path):
@@ -73,7 +81,7 @@ def test_published_extracts_reach_silver_and_load_twice_alike(spark, tmp_path):
 def test_filing_files_take_their_keys_from_below_the_root_alone(spark, tmp_path):
     root = tmp_path / "csv" / "0999999999" / "2001_é x"
     files = {
-        "csv/0200000001/2023_a.csv": '﻿"70","1,5"\r\n  \n70,2,ignored',
+        "csv/0200000001/2023_a.csv": '\ufeff"70","1,5"\r\n  \n70,2,ignored',
         "csv/bad/None_a.csv": "60",
         "csv/0200000001/2024_empty.csv": "",
         "csv/0200000001/deeper/2023_b.csv": "70,100",
