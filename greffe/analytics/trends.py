@@ -92,9 +92,8 @@ def equity_around_deeds(deeds: DataFrame, facts: DataFrame) -> DataFrame:
 
     A company's years travel as one short list, which makes this as-of join an ordinary join on the company.
     """
-    dated = deeds.select(
-        "enterprise", "document_id", iso_date(F.col("deed_date")).alias("deed_date"), "position"
-    ).dropna()
+    deed_date = iso_date(F.col("deed_date")).alias("deed_date")
+    dated = deeds.select("enterprise", "document_id", deed_date, "position").dropna()
     history = facts.groupBy("enterprise").agg(F.collect_list(F.struct("fiscal_year", "fonds_propres")).alias("years"))
     return (
         earliest(dated, ["enterprise", "document_id"], ["position"])

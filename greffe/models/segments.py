@@ -27,12 +27,9 @@ def segment_companies(latest: DataFrame, centres: Table, n_segments: int = 6) ->
     sound = latest.where("chiffre_affaires > 0 AND fonds_propres > 0")
     raw = checkpoint(sound.selectExpr(*YEAR_KEYS, *(f"{formula} AS {name}" for name, formula in FEATURES.items())))
     scales = raw.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    points = raw.withColumns(
-        {
-            name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
-            for name, (mean, spread) in zip(FEATURES, scales)
-        }
-    ).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    standardised = [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(FEATURES, scales)]
+    points = raw.withColumns(dict(zip(FEATURES, standardised)))
+    points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
     # k-means needs at least two different points.
     if any(spread for _, spread in scales):

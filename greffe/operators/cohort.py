@@ -1,6 +1,7 @@
 """Which companies the collectors work on."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +20,22 @@ EXCLUDED_FORMS = (
 FORMS_WITHOUT_DEED = ("009", "017", "018", "025", "026", "027", "051", "052")
 
 
-def _has_form(forms: Sequence[str]) -> Column:
-    """False rather than null for an unknown legal form, so that it passes every exclusion."""
-    return F.col("juridical_form").isin(*forms).eqNullSafe(True)
+def _form_is_none_of(forms: Sequence[str]) -> Column:
+    """An unknown legal form passes every exclusion."""
+    return F.col("juridical_form").isNull() | ~F.col("juridical_form").isin(*forms)
 
 
-def _disqualification(excluded_forms: Sequence[str]) -> Column:
-    return (
-        F.when(~F.col("status").eqNullSafe(ACTIVE), "not_active")
-        .when(~F.col("type_of_enterprise").eqNullSafe(LEGAL_PERSON), "not_legal_person")
-        .when(_has_form(excluded_forms), "excluded_form")
-    )
+def _requirements(excluded_forms: Sequence[str]) -> dict[str, Column]:
+    """What a member's own register row must meet, each under the reason given if it doesn't."""
+    return {
+        "not_active": F.col("status").eqNullSafe(ACTIVE),
+        "not_legal_person": F.col("type_of_enterprise").eqNullSafe(LEGAL_PERSON),
+        "excluded_form": _form_is_none_of(excluded_forms),
+    }
+
+
+def _qualified(rows: DataFrame, excluded_forms: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.where, _requirements(excluded_forms).values(), rows)
 
 
 def activity_codes(activity: DataFrame) -> DataFrame:
@@ -53,8 +59,7 @@ def select_cohort(
 ) -> DataFrame:
     """The rows of active legal persons, outside the excluded forms, with a main activity in the sector."""
     in_sector = activity_codes(activity.where(F.col("nace_code").isin(*sector_codes))).where("is_main")
-    qualified = enterprise.where(_disqualification(excluded_forms).isNull())
-    return qualified.join(in_sector, "enterprise_number", "left_semi")
+    return _qualified(enterprise, excluded_forms).join(in_sector, "enterprise_number", "left_semi")
 
 
 def cohort_records(
@@ -64,7 +69,7 @@ def cohort_records(
     in_sector = F.exists(
         "activities", lambda entry: (entry["classification"] == "MAIN") & entry["nace_code"].isin(*sector_codes)
     )
-    return silver.where(_disqualification(excluded_forms).isNull() & in_sector)
+    return _qualified(silver, excluded_forms).where(in_sector)
 
 
 def exclusion_reasons(
@@ -85,7 +90,8 @@ def exclusion_reasons(
             .alias("by_activity"),
         )
     )
-    reason = F.coalesce(_disqualification(excluded_forms), "by_activity").alias("reason")
+    failures = [F.when(~is_met, reason) for reason, is_met in _requirements(excluded_forms).items()]
+    reason = F.coalesce(*failures, "by_activity").alias("reason")
     return enterprise.join(sector, "enterprise_number").select("enterprise_number", "lodging_codes", reason)
 
 
@@ -93,4 +99,4 @@ def with_statute_need(
     enterprise: DataFrame, active: str = ACTIVE, exempt_forms: Sequence[str] = FORMS_WITHOUT_DEED
 ) -> DataFrame:
     """Add ``needs_check``: the enterprise is active and its legal form may call for a notarial deed."""
-    return enterprise.withColumn("needs_check", F.col("status").eqNullSafe(active) & ~_has_form(exempt_forms))
+    return enterprise.withColumn("needs_check", F.col("status").eqNullSafe(active) & _form_is_none_of(exempt_forms))

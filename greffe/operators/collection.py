@@ -9,43 +9,49 @@ from pyspark.sql import functions as F
 
 from greffe.functions.text import has_line_after_first
 from greffe.operators.deposits import RESPONSE_ORDER, deposit_listing, fetch_plan, listed_deposits
-from greffe.operators.documents import statute_attempts
+from greffe.operators.documents import FAILED_DOWNLOAD
 from greffe.operators.filings import DOWNLOAD_ORDER
 from greffe.operators.keyed import latest, lookup
 from greffe.operators.worklist import failure_status, success_status
 
 
-def filing_requests(responses: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The requests that the filing collector makes for each company, up to its first failure.
-
-    Step 0 is the listing; then come each planned deposit's PDF and CSV. A document that was never fetched,
-    or got no answer, is skipped. A company has at most one request per planned document, so the window over
-    its requests is small.
-    """
-    first_pages = responses.where("service = 'deposits' AND page_offset = 0")
+def _listing_requests(responses: DataFrame) -> DataFrame:
     is_listing = (F.col("status_code") < 400) & deposit_listing("body")["content"].isNotNull()
-    listings = latest(
-        first_pages.select("enterprise", "status_code", "body", *RESPONSE_ORDER), ["enterprise"], RESPONSE_ORDER
-    )
-    listings = listings.select(
-        "enterprise", F.lit(0).alias("step"), "status_code", (~is_listing.eqNullSafe(True)).alias("failed")
+    first_pages = responses.where("service = 'deposits' AND page_offset = 0").select(
+        "enterprise", "status_code", (~is_listing.eqNullSafe(True)).alias("failed"), *RESPONSE_ORDER
     )
+    answered = latest(first_pages, ["enterprise"], RESPONSE_ORDER)
+    return answered.selectExpr("enterprise", "0 AS step", "status_code", "failed")
+
 
+def _document_requests(plan: DataFrame, downloads: DataFrame) -> DataFrame:
     has_lines = has_line_after_first(F.col("csv_text")).alias("has_lines")
     answers = downloads.select(F.col("target_path").alias("path"), "status_code", has_lines, *DOWNLOAD_ORDER)
-    planned = fetch_plan(listed_deposits(responses)).selectExpr(
+    planned = plan.selectExpr(
         "enterprise", "stack(2, 2 * rank - 1, 'pdf', pdf_path, 2 * rank, 'csv', csv_path) AS (step, format, path)"
     )
-    documents = (
+    return (
         lookup(planned.where("path IS NOT NULL"), latest(answers, ["path"], DOWNLOAD_ORDER), ["path"], "inner")
         .where("status_code IS NOT NULL")
         .selectExpr("enterprise", "step", "status_code", "status_code >= 400 AS failed", "format", "path", "has_lines")
     )
-    last_step = F.min(F.when(F.col("failed"), F.col("step"))).over(Window.partitionBy("enterprise"))
-    was_listed = F.min("step").over(Window.partitionBy("enterprise")) == 0
+
+
+def filing_requests(responses: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The requests that the filing collector makes for each company, up to its first failure.
+
+    Step 0 is the listing; then come each planned deposit's PDF and CSV. A document that was never fetched,
+    or got no answer, is skipped. A company has at most one request per planned document, so the window over
+    its requests is small.
+    """
+    documents = _document_requests(fetch_plan(listed_deposits(responses)), downloads)
+    company = Window.partitionBy("enterprise")
+    was_listed = F.min("step").over(company) == 0
+    first_failure = F.min(F.when(F.col("failed"), F.col("step"))).over(company)
     return (
-        listings.unionByName(documents, allowMissingColumns=True)
-        .withColumn("made", was_listed & (F.col("step") <= F.coalesce(last_step, "step")))
+        _listing_requests(responses)
+        .unionByName(documents, allowMissingColumns=True)
+        .withColumn("made", was_listed & (F.col("step") <= F.coalesce(first_failure, "step")))
         .where("made")
         .drop("made")
     )
@@ -66,21 +72,20 @@ def filing_results(requests: DataFrame) -> DataFrame:
 def statute_results(pages: DataFrame, manifest: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each company's ``status``, ``failed_code`` and ``n_statutes`` after a run of the statute collector.
 
-    It requests the ``visited_pages``, then each document of the ``manifest`` that isn't archived. A
-    document's 404 is no failure: the deed simply has no file.
+    It requests the ``visited_pages``, then each document of the ``manifest`` that isn't archived.
     """
     paging = pages.selectExpr("enterprise", "0 AS phase", "page_offset AS step", "status_code", "failed")
-    fetching = lookup(manifest, statute_attempts(downloads).drop("n_bytes"), ["path"]).selectExpr(
-        "enterprise",
-        "1 AS phase",
-        "position AS step",
-        "last_code AS status_code",
-        "local_pdf IS NULL AND last_verdict <=> 'error' AS failed",
+    answers = downloads.where("kind = 'statute_pdf'").selectExpr(
+        "target_path AS path", "status_code", f"{FAILED_DOWNLOAD} AS failed", *DOWNLOAD_ORDER
     )
-    runs = paging.unionByName(fetching).groupBy("enterprise").agg(
+    fetching = lookup(manifest, latest(answers, ["path"], DOWNLOAD_ORDER), ["path"]).selectExpr(
+        "enterprise", "1 AS phase", "position AS step", "status_code", "local_pdf IS NULL AND failed AS failed"
+    )
+    requests = paging.unionByName(fetching)
+    runs = requests.groupBy("enterprise").agg(
         F.expr("bool_or(failed) AS failed"),
         F.expr("min_by(status_code, IF(failed, struct(phase, step), NULL)) AS failed_code"),
-        F.expr("int(sum(phase)) AS n_statutes"),
+        F.expr("int(count_if(phase = 1)) AS n_statutes"),
         F.expr("bool_or(phase = 1) AS found"),
     )
     return _with_status(runs).select("enterprise", "status", "failed_code", "n_statutes")

@@ -8,13 +8,15 @@ from greffe.operators.keyed import earliest, latest
 
 # A response that isn't declared a PDF and is smaller than this is taken for an error page.
 MIN_UNDECLARED_BYTES = 1000
+# A 404 is no failure: the deed simply has no file.
+FAILED_DOWNLOAD = "status_code IS NULL OR (status_code >= 400 AND status_code != 404)"
 
 
 def judge_statute_downloads(downloads: DataFrame) -> DataFrame:
     """The statute downloads with ``n_bytes`` and a ``verdict``: missing, error, rejected or accepted."""
     verdict = f"""
         CASE WHEN status_code = 404 THEN 'missing'
-             WHEN status_code IS NULL OR status_code >= 400 THEN 'error'
+             WHEN {FAILED_DOWNLOAD} THEN 'error'
              WHEN contains(content_type, 'pdf') OR n_bytes >= {MIN_UNDECLARED_BYTES} THEN 'accepted'
              ELSE 'rejected' END"""
     return (
@@ -28,7 +30,7 @@ def statute_attempts(downloads: DataFrame) -> DataFrame:
     """What came of the downloads of each statute ``path``. Only sizes are shuffled, never the bytes.
 
     ``n_bytes`` is the size of the copy that the archive keeps, null if no download was accepted.
-    ``last_verdict`` and ``last_code`` describe the latest of the ``n_attempts``.
+    ``last_verdict`` is that on the latest of the ``n_attempts``.
     """
     judged = judge_statute_downloads(downloads).selectExpr(
         "target_path AS path", "struct(fetched_at, download_id) AS moment", "status_code", "n_bytes", "verdict"
@@ -36,7 +38,6 @@ def statute_attempts(downloads: DataFrame) -> DataFrame:
     return judged.groupBy("path").agg(
         F.expr("min_by(n_bytes, IF(verdict = 'accepted', moment, NULL)) AS n_bytes"),
         F.expr("max_by(verdict, moment) AS last_verdict"),
-        F.expr("max_by(status_code, moment) AS last_code"),
         F.expr("count(DISTINCT moment.download_id) AS n_attempts"),
     )
 

@@ -76,9 +76,8 @@ def typed_lines(filings: DataFrame) -> DataFrame:
         .withColumn("value_num", parse_amount(F.col("raw_value")))
     )
     last_line = F.max("line_no").over(Window.partitionBy("path", "code"))
-    return lines.withColumns(
-        {"value_text": F.expr("IF(value_num IS NULL, raw_value, NULL)"), "is_last": F.col("line_no") == last_line}
-    ).drop("raw_value")
+    value_text = F.expr("IF(value_num IS NULL, raw_value, NULL)")
+    return lines.withColumns({"value_text": value_text, "is_last": F.col("line_no") == last_line}).drop("raw_value")
 
 
 def last_amounts(codes: Iterable[str], counts: str = "true") -> list[Column]:

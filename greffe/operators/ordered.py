@@ -7,7 +7,7 @@ size. Windows run within slices, and each slice is then told what the slices bef
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from greffe.operators.keyed import lookup
@@ -32,7 +32,7 @@ def with_preceding(
     values = totals | previous
     slice_keys = ["_slice", *keys]
 
-    def running(name: str, value: Column | str, window, last_row: int) -> Column:
+    def running(name: str, value: Column | str, window: WindowSpec, last_row: int) -> Column:
         summary = F.sum(value) if name in totals else F.last(value, ignorenulls=True)
         return summary.over(window.rowsBetween(Window.unboundedPreceding, last_row))
 

@@ -49,7 +49,7 @@ def with_profile(pages: DataFrame) -> DataFrame:
     """Add the 13 company fields to the result of ``read_pages``.
 
     A row's first cell is its label and its last cell its value. A repeated label overwrites, and the
-    profile ends with the establishment count, because later sections reuse labels for other things.
+    profile ends with the establishment count: rows after it belong to other sections.
     """
 
     def holds_value(row: Column) -> Column:

@@ -96,6 +96,8 @@ def _records_by_line(spark: SparkSession, path: str, schema: StructType) -> Data
         totals={"n_lines": F.lit(1), "n_toggles": F.col("toggles")},
         previous={"opened_at": F.when(F.col("toggles") == 1, place)},
     )
+    if counted.where("n_lines = 0").select("value").distinct().count() > 1:
+        raise InputSchemaError(f"the files of {path} have different headers")
     start = F.when(F.col("n_toggles") % 2 == 1, F.col("opened_at")).otherwise(place).alias("start")
     records = (
         counted.where("n_lines > 0")

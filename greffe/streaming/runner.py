@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greffe.session import default_settings
+from greffe.session import default_settings, is_local
 from greffe.sources.inputs import SCHEMAS
 from greffe.sources.workspace import Folder
 

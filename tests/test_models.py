@@ -75,9 +75,8 @@ def test_revenue_model_beats_the_median_without_the_codes_that_abridged_accounts
     rows = scored.to_pandas()
     held_out, guess = rows[rows.role == "held_out"], rows[rows.role == "train"].revenue.median()
     assert np.isfinite(np.log(rows.estimate)).all()
-    assert np.log(
-        held_out.estimate / held_out.revenue
-    ).abs().median() <= 0.55 * np.log(guess / held_out.revenue).abs().median()
+    error, baseline = (np.log(estimate / held_out.revenue).abs().median() for estimate in (held_out.estimate, guess))
+    assert error <= 0.55 * baseline
 
     tables = {
         name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("ledger", "enterprise", "activity")
