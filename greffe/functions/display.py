@@ -1,4 +1,4 @@
-"""The dashboard's display strings. They round half away from zero on exact decimals; null shows as ``-``."""
+"""The dashboard's display strings. They round half away from zero on exact decimals."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def _quotient_text(numerator: Column, denominator: Column, decimals: int) -> Col
 
 
 def money_text(amount: Column) -> Column:
-    """``-2.50 M``, ``1000.00 k`` or, below a thousand, ``100,00``."""
+    """``-2.50 M``, ``1000.00 k`` or, below a thousand, ``100,00``. Null shows as a dash."""
     exact = amount.try_cast(TOTAL)
     in_units = [
         F.when(F.abs(exact) >= unit, F.concat(_quotient_text(exact, F.lit(unit), 2), F.lit(suffix)))
@@ -33,3 +33,9 @@ def percent_text(part: Column, whole: Column) -> Column:
     """One amount as a percentage of another, as in ``20.0 %``. A zero ``whole`` shows as zero."""
     exact = _quotient_text(part.try_cast(TOTAL) * 100, whole.try_cast(TOTAL), 1)
     return F.coalesce(F.concat(F.when(whole == 0, "0.0").otherwise(exact), F.lit(" %")), F.lit(MISSING))
+
+
+def number_text(value: Column) -> Column:
+    """A number in Belgian French style, as in ``-1 234,5``: grouped digits and at most two decimals."""
+    grouped = F.format_number(value.try_cast("decimal(38,2)"), 2)
+    return F.translate(F.regexp_replace(grouped, r"\.?0{1,2}\z", ""), ",.", "\N{NARROW NO-BREAK SPACE},")

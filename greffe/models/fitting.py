@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greffe.sources.table import Table
 from greffe.sources.workspace import Folder, checkpoint
 
 logger = logging.getLogger(__name__)
@@ -26,16 +27,19 @@ _QUALITY_FILE = "quality.json"
 
 
 class ModelRun:
-    """A new numbered folder below ``root`` for one fit. It is complete once its quality report exists."""
+    """A new numbered folder below ``root`` for one fit: its model, quality report and predictions."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.path = Folder(spark, root).next_numbered()
         self._folder = Folder(spark, self.path)
 
-    def store(self, model: Model) -> Model:
+    def store_model(self, model: Model) -> Model:
         model.save(f"{self.path}/model")
         return model
 
+    def store_predictions(self, predictions: DataFrame) -> DataFrame:
+        return Table(predictions.sparkSession, f"{self.path}/predictions").replace(predictions).read()
+
     def report(self, **quality: float | None) -> None:
         logger.info("model in %s: %s", self.path, quality)
         self._folder.publish_text(_QUALITY_FILE, json.dumps(quality))
@@ -63,7 +67,9 @@ def classify(examples: DataFrame, estimator: Estimator, run: ModelRun) -> DataFr
     ).first()
 
     if counts.positives and counts.negatives:
-        model = run.store(estimator.setLabelCol("target").fit(examples.where("is_training AND label IS NOT NULL")))
+        model = run.store_model(
+            estimator.setLabelCol("target").fit(examples.where("is_training AND label IS NOT NULL"))
+        )
         chance = vector_to_array("probability")[1] if model.hasParam("probabilityCol") else F.col("prediction")
         scored = model.transform(examples).select(*examples.columns, chance.alias("probability"))
     else:
@@ -95,7 +101,7 @@ def estimate_positive(examples: DataFrame, run: ModelRun) -> DataFrame:
     typical = seen.median or 0.0
 
     if seen.low != seen.high:
-        model = run.store(LinearRegression(labelCol="target", solver="normal", regParam=0.01).fit(training))
+        model = run.store_model(LinearRegression(labelCol="target", solver="normal", regParam=0.01).fit(training))
         guess = F.least(F.greatest("prediction", F.lit(seen.low)), F.lit(seen.high))
         scored = model.transform(examples).select(*examples.columns, guess.alias("guess"))
     else:

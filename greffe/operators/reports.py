@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from greffe.functions.amounts import as_doubles
-from greffe.functions.display import money_text, percent_text
+from greffe.functions.display import money_text, number_text, percent_text
 from greffe.functions.identifiers import digits_only
 from greffe.functions.json_values import finite
 from greffe.operators.accounts import MEASURES, YEAR_KEYS, latest_years
@@ -161,6 +161,12 @@ def history_matrix(facts: DataFrame, years: Sequence[int]) -> DataFrame:
     )
 
 
+def history_texts(facts: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The ``history_matrix`` with each cell as the dashboard prints it."""
+    columns = [f"y{year:d}" for year in years]
+    return history_matrix(facts, years).withColumns({name: number_text(F.col(name)) for name in columns})
+
+
 def flow_edges(facts: DataFrame) -> DataFrame:
     """The edges with a positive weight in each company-year's revenue-to-result chart.
 

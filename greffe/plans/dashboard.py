@@ -76,6 +76,13 @@ def financial_history_matrix(
     return reports.history_matrix(gold_facts(Inputs(spark, data_dir), gold_dir), years)
 
 
+def financial_history_display(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = SHOWN_YEARS, gold_dir: str | None = None
+) -> DataFrame:
+    """Every company's history table with its cells as display strings."""
+    return reports.history_texts(gold_facts(Inputs(spark, data_dir), gold_dir), years)
+
+
 def income_flow_edges(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The weighted edges of the revenue-to-result flow chart, for every company and year."""
     return reports.flow_edges(gold_facts(Inputs(spark, data_dir), gold_dir))

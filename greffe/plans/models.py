@@ -1,4 +1,4 @@
-"""Jobs that fit a model, store it with a report on its held-out quality, and return its predictions."""
+"""Jobs that fit a model and store it with its predictions and a report on its held-out quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,8 @@ def next_year_loss_model(
 ) -> DataFrame:
     """How likely each company is to make a loss in the following year, learned from earlier years."""
     run = ModelRun(spark, f"{output_folder(spark, out_dir)}/loss_model")
-    return accounts.predict_losses(_detailed_years(Inputs(spark, data_dir), "division"), run, last_training_year)
+    years = _detailed_years(Inputs(spark, data_dir), "division")
+    return run.store_predictions(accounts.predict_losses(years, run, last_training_year))
 
 
 def cessation_risk_model(
@@ -33,26 +34,29 @@ def cessation_risk_model(
     """How likely each company was to stop its activity, judged by its accounts up to a year."""
     run = ModelRun(spark, f"{output_folder(spark, out_dir)}/cessation_model")
     years = _detailed_years(Inputs(spark, data_dir), "division", "status")
-    return accounts.predict_cessations(years, run, last_year)
+    return run.store_predictions(accounts.predict_cessations(years, run, last_year))
 
 
 def missing_revenue_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An estimate of every company-year's revenue, for the abridged accounts that don't disclose it."""
     run = ModelRun(spark, f"{output_folder(spark, out_dir)}/revenue_model")
-    return accounts.estimate_revenues(_detailed_years(Inputs(spark, data_dir), "division"), run)
+    years = _detailed_years(Inputs(spark, data_dir), "division")
+    return run.store_predictions(accounts.estimate_revenues(years, run))
 
 
 def lodging_from_name_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How likely each company is to be in lodging, judged by its names alone."""
     inputs = Inputs(spark, data_dir)
     run = ModelRun(spark, f"{output_folder(spark, out_dir)}/lodging_model")
-    return predict_lodging(with_division(inputs["enterprise"], inputs["activity"]), inputs["denomination"], run)
+    companies = with_division(inputs["enterprise"], inputs["activity"])
+    return run.store_predictions(predict_lodging(companies, inputs["denomination"], run))
 
 
 def financial_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_segments: int = 6, gold_dir: str | None = None
 ) -> DataFrame:
-    """Each company's segment by revenue, profitability and gearing. The segments' centres are stored."""
-    centres = Table(spark, f"{output_folder(spark, out_dir)}/segment_centres")
+    """Store each company's segment by revenue, profitability and gearing, and each segment's centre and size."""
+    folder = output_folder(spark, out_dir)
     latest = latest_years(gold_facts(Inputs(spark, data_dir), gold_dir))
-    return segment_companies(latest, centres, n_segments)
+    segments = segment_companies(latest, Table(spark, f"{folder}/segment_centres"), n_segments)
+    return Table(spark, f"{folder}/segments").replace(segments).read()

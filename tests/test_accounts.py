@@ -1,12 +1,14 @@
 """Hand-computed accounts, through both sets of measures and the dashboard's reports."""
 
 import json
+import random
+from decimal import Decimal
 
 import pytest
 
-from greffe.operators.accounts import MEASURES
+from greffe.operators.accounts import MEASURES, yearly_totals
 from greffe.plans import accounts, analysis, dashboard, directors, filings
-from tests.support import at, page, rows_of, sample_dir, write_inputs
+from tests.support import at, frame, page, rows_of, sample_dir, write_inputs
 
 NUMBER = "0200000001"
 NAME = 'Grand "HÔTEL"\n🏨'
@@ -40,6 +42,21 @@ def test_gold_sums_filings_and_skips_years_with_equity_alone(spark, data_dir):
     ]
 
 
+def test_sums_are_exact_for_amounts_of_every_size_and_sign(spark):
+    chance = random.Random(0)
+    amounts = [
+        Decimal(chance.randrange(1 - 10**digits, 10**digits)) / 100 for digits in range(1, 21) for _ in range(30)
+    ]
+    amounts += [Decimal("999999999999999999.99")] * 200
+    ledger = frame(
+        spark, "ledger", [("1", 1 + line % 7, "a", line, "70", str(amount)) for line, amount in enumerate(amounts)]
+    )
+    totals = yearly_totals(ledger)
+    assert rows_of(totals, "fiscal_year", "chiffre_affaires") == [
+        (1 + year, sum(amounts[year::7])) for year in range(7)
+    ]
+
+
 def test_undefined_ratios_stay_null_outside_gold(spark, data_dir):
     assert rows_of(accounts.financial_ratios(spark, data_dir), "marge_nette", "roe") == [(None, None), (10, 20)]
 

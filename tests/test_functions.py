@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from greffe.functions.amounts import parse_amount
 from greffe.functions.dates import day_first_date, iso_date
-from greffe.functions.display import money_text, percent_text
+from greffe.functions.display import money_text, number_text, percent_text
 from greffe.functions.identifiers import digits_only, dotted
 from greffe.functions.json_values import finite, json_object
 from greffe.functions.paths import filing_keys, is_filing_csv_path
@@ -46,6 +46,7 @@ CASES = {
         money_text,
         {"999999": "1000.00 k", "-2500000": "-2.50 M", "1005": "1.01 k", "1e9": "1.00 Md", "100": "100,00", None: "-"},
     ),
+    "grouped": (number_text, {"-1234.5": "-1\u202f234,5", "100": "100", "0.005": "0,01", "-0.001": "0", None: None}),
     "percent": (
         lambda text: percent_text(text, F.lit(2_000_000_000)),
         {"400000000": "20.0 %", "245000000": "12.3 %", "244999999.99": "12.2 %", "-1": "0.0 %", None: "-"},
