@@ -2,26 +2,39 @@
 
 import argparse
 import inspect
-import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from types import UnionType
+from typing import get_args, get_origin
 
 from greffe.plans.catalog import jobs
 from greffe.session import build_session, run_concurrently
 from greffe.sources.inputs import SCHEMAS, Inputs
 from greffe.sources.table import Table
 
-# The job parameters that have an option of their own.
-_FOLDER_PARAMETERS = ("spark", "data_dir", "out_dir")
 
+def _settable(job: Callable) -> dict[str, type]:
+    """The type of each parameter of a job that has no option of its own."""
+    hints = {name: parameter.annotation for name, parameter in inspect.signature(job).parameters.items()}
+    return {
+        name: get_args(hint)[0] if isinstance(hint, UnionType) else hint
+        for name, hint in hints.items()
+        if name not in ("spark", "data_dir", "out_dir")
+    }
 
-def _parameter(assignment: str) -> tuple[str, object]:
-    """``NAME=VALUE``, where the value is JSON or else plain text."""
-    name, _, value = assignment.partition("=")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+
+def _job_parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``NAME=VALUE`` texts as the types that the job declares. A list takes one assignment per item."""
+    types, parameters = _settable(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in types:
+            raise ValueError(f"{job.__name__} has no parameter {name}")
+        if get_origin(types[name]) is Sequence:
+            parameters.setdefault(name, []).append(get_args(types[name])[0](text))
+        else:
+            parameters[name] = types[name](text)
+    return parameters
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,36 +45,36 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help="folder with the input tables")
     run.add_argument("--output", required=True, help="folder for the tables that the job stores")
-    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="repeat it to give a list")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     return parser
 
 
-def _list_jobs() -> None:
-    for name, job in jobs().items():
-        parameters = [key for key in inspect.signature(job).parameters if key not in _FOLDER_PARAMETERS]
-        print(f"{name} [{', '.join(parameters)}]" if parameters else name)
-        print(f"    {inspect.getdoc(job).splitlines()[0]}")
+def _description(job: Callable) -> str:
+    parameters = f" [{', '.join(_settable(job))}]" if _settable(job) else ""
+    return f"{job.__name__}{parameters}\n    {inspect.getdoc(job).splitlines()[0]}"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. The result of a job that stores nothing itself is stored under the job's name."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        _list_jobs()
+        print("\n".join(map(_description, jobs().values())))
         return
 
-    job, parameters = jobs()[options.job], dict(options.set)
-    accepted = inspect.signature(job).parameters
-    if unknown := [name for name in parameters if name not in accepted or name in _FOLDER_PARAMETERS]:
-        parser.error(f"{options.job} has no parameter {', '.join(unknown)}")
+    job = jobs()[options.job]
+    try:
+        parameters = _job_parameters(job, options.set)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("greffe").setLevel(logging.INFO)
     spark = build_session(f"greffe {options.job}")
     inputs = Inputs(spark, options.input)
     run_concurrently(spark, inputs.check, [name for name in SCHEMAS if name in inputs])
-    if "out_dir" in accepted:
+    if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, options.input, options.output, **parameters)
     else:
         table = Table(spark, f"{options.output}/{options.job}")

@@ -17,4 +17,6 @@ def import_register(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def import_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the filing files ``csv/<enterprise>/<year>_<reference>.csv`` once and store them as the ledger."""
     lines = read_ledger_files(spark, data_dir).select(*declared_columns("ledger")).fillna({"reference": ""})
-    return Table(spark, f"{output_folder(spark, out_dir)}/ledger").replace(lines.hint("rebalance")).read()
+    # Files of even size in which a company's lines stay together, so that later sums shrink before their shuffle.
+    compacted = lines.hint("rebalance", "enterprise")
+    return Table(spark, f"{output_folder(spark, out_dir)}/ledger").replace(compacted).read()

@@ -12,13 +12,23 @@ def test_list_names_every_job(capsys):
     assert listed == set(jobs())
 
 
-def test_run_stores_the_result_and_passes_parameters(spark, tmp_path):
-    main(
-        ["run", "enterprise_key_batch", "--input", sample_dir("sf0.001"), "--output", str(tmp_path), "--set", "size=7"]
-    )
+def run(job, out_dir, *assignments):
+    options = [f"--set={assignment}" for assignment in assignments]
+    main(["run", job, "--input", sample_dir("sf0.001"), "--output", str(out_dir), *options])
+
+
+def test_run_stores_the_result_under_the_name_of_the_job(spark, tmp_path):
+    run("enterprise_key_batch", tmp_path, "size=7")
     assert Table(spark, tmp_path / "enterprise_key_batch").read().count() == 7
 
 
-def test_run_refuses_an_unknown_parameter(tmp_path):
+def test_run_chains_jobs_and_reads_repeated_values_as_a_list(spark, tmp_path):
+    run("gold_financials", tmp_path)
+    run("financial_history_matrix", tmp_path, f"gold_dir={tmp_path}", "years=2023", "years=2024")
+    assert Table(spark, tmp_path / "financial_history_matrix").read().columns[-3:] == ["label", "y2023", "y2024"]
+
+
+@pytest.mark.parametrize("assignment", ["colour=7", "size=seven"])
+def test_run_refuses_a_bad_parameter(tmp_path, assignment):
     with pytest.raises(SystemExit):
-        main(["run", "gold_financials", "--input", "x", "--output", str(tmp_path), "--set", "size=7"])
+        run("enterprise_key_batch", tmp_path, assignment)
