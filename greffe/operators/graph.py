@@ -31,7 +31,7 @@ def _contract_locally(links: DataFrame, chunk_rows: int) -> DataFrame:
                 root = root[root]
         return pa.record_batch({"high": nodes, "low": nodes.take(root)}).filter(root != np.arange(len(nodes)))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
@@ -42,7 +42,7 @@ def _contract_locally(links: DataFrame, chunk_rows: int) -> DataFrame:
             yield stars(chunk)
 
     # Sorted, a task that is run again cuts the same chunks, so its output fits that of the first attempt.
-    return links.sortWithinPartitions("low", "high").mapInArrow(contract, links.schema)
+    return links.sortWithinPartitions("low", "high").mapInArrow(stars_by_chunk, links.schema)
 
 
 def connected_components(edges: DataFrame, chunk_rows: int = CONTRACTION_ROWS) -> DataFrame:

@@ -15,6 +15,7 @@ from greffe.functions.identifiers import digits_only, dotted, undotted
 from greffe.operators.keyed import earliest, lookup, with_membership
 from greffe.operators.ordered import top_rows, with_position
 
+RECORD_KEYS = ["enterprise_number"]
 # Each list of a record, and the table that fills it.
 LISTS = {
     "denominations": "denomination",
@@ -98,11 +99,11 @@ def nest_in_pages(register: Register, page_size: int) -> DataFrame:
 
 def merge_report(before: DataFrame, updates: DataFrame, after: DataFrame) -> DataFrame:
     """For each record stored ``after`` a merge: whether it was replaced, inserted or kept, and its list sizes."""
-    keys = ["enterprise_number"]
-    sizes = after.selectExpr(*keys, "status", *(f"size({name}) AS n_{name}" for name in LISTS))
-    marked = with_membership(with_membership(sizes, before, keys, "was_stored"), updates, keys, "updated")
+    sizes = after.selectExpr(*RECORD_KEYS, "status", *(f"size({name}) AS n_{name}" for name in LISTS))
+    marked = with_membership(sizes, before, RECORD_KEYS, "was_stored")
+    marked = with_membership(marked, updates, RECORD_KEYS, "updated")
     action = "CASE WHEN NOT updated THEN 'kept' WHEN was_stored THEN 'replaced' ELSE 'inserted' END AS action"
-    return marked.selectExpr(*keys, action, *sizes.columns[1:])
+    return marked.selectExpr(*RECORD_KEYS, action, *sizes.columns[1:])
 
 
 def code_labels(registry_code: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def _profiles(_: Inputs, records: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 STAGES = {
-    "nested": Stage("nested", ["enterprise_number"], [], registry.nest_register),
-    "silver": Stage("silver", ["enterprise_number"], ["nested"], _silver),
+    "nested": Stage("nested", registry.RECORD_KEYS, [], registry.nest_register),
+    "silver": Stage("silver", registry.RECORD_KEYS, ["nested"], _silver),
     "worklist": Stage("worklist", WORKLIST_KEYS, ["silver"], _worklist),
     "gold": Stage("gold", YEAR_KEYS, [], _gold),
     "directors": Stage("gold_records", gold.GOLD_KEYS, ["gold"], _directors),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from greffe.analytics import demography
 from greffe.operators import cohort, registry
 from greffe.operators.cohort import EXCLUDED_FORMS, LODGING_CODES
+from greffe.operators.registry import RECORD_KEYS
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
 from greffe.sources.workspace import output_folder
@@ -21,7 +22,7 @@ def merge_records(stored: Table, updates: DataFrame) -> DataFrame:
 
 def entity_nest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one raw record per enterprise with its names, addresses, activities, contacts and establishments."""
-    nested = Table(spark, f"{output_folder(spark, out_dir)}/nested")
+    nested = Table(spark, f"{output_folder(spark, out_dir)}/nested", RECORD_KEYS)
     return nested.replace(registry.nest_register(Inputs(spark, data_dir))).read()
 
 
@@ -35,7 +36,7 @@ def entity_nest_paged(
 
 def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cleaned and labelled company records, replacing earlier ones."""
-    silver = Table(spark, f"{output_folder(spark, out_dir)}/silver")
+    silver = Table(spark, f"{output_folder(spark, out_dir)}/silver", RECORD_KEYS)
     return silver.replace(registry.build_silver(Inputs(spark, data_dir))).read()
 
 

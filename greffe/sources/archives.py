@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from greffe.functions.paths import filing_keys
 from greffe.operators.documents import filing_documents, statute_documents
 from greffe.operators.filings import DOWNLOAD_ORDER, current_filings, usable_texts
-from greffe.operators.keyed import later_than_stored
+from greffe.operators.keyed import later_than_stored, lookup
 from greffe.sources.table import Table
 
 
@@ -20,6 +20,7 @@ def with_digest(rows: DataFrame, content: str) -> DataFrame:
 
 
 def _only(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Narrow rows that are already reduced by path; the join reuses their partitioning."""
     return rows if wanted is None else rows.join(wanted.select("path").distinct(), "path", "left_semi")
 
 
@@ -35,7 +36,10 @@ class FilingArchive:
         filings = _only(current_filings(downloads), wanted)
         if self._texts.exists():
             filings = later_than_stored(filings, self._texts.read(), ["path"], DOWNLOAD_ORDER)
-        self._versions.append(_only(usable_texts(downloads).select("path", "download_id"), wanted))
+        versions = usable_texts(downloads).select("path", "download_id")
+        if wanted is not None:
+            versions = lookup(versions, wanted.select("path").distinct(), ["path"], "left_semi")
+        self._versions.append(versions)
         self._texts.upsert(with_digest(filings.select("*", *filing_keys("path")), "csv_text"))
         return self
 

@@ -28,7 +28,10 @@ _DELETED = "_deleted"
 
 
 class Table:
-    """The table stored under ``path``. Upserts match on ``keys``, which are never null."""
+    """The table stored under ``path``.
+
+    Upserts match on ``keys``, which are never null. They are stored with the table, so a reader needn't name them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 16):
         self.spark = spark
@@ -55,21 +58,21 @@ class Table:
         versions = self.live_versions()
         if not versions:
             raise FileNotFoundError(f"no finished write in {self._folder.path}")
-        schema = self._schema(versions[0])
-        if len(versions) == 1 or not self.keys:
+        schema, keys = self._description(versions[0])
+        if len(versions) == 1 or not keys:
             return self._scan(schema, versions)
 
         flagged = StructType([*schema, StructField(_DELETED, BooleanType())])
         changes = self._scan(flagged, versions[1:])
         if len(versions) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_file"))
             changes = (
                 changes.withColumn("_file", F.col("_metadata.file_path"))
                 .withColumn("_age", F.row_number().over(newest_first))
                 .where("_age = 1")
                 .drop("_file", "_age")
             )
-        merged = merge_replace(self._scan(flagged, versions[:1]), changes, self.keys)
+        merged = merge_replace(self._scan(flagged, versions[:1]), changes, keys)
         return merged.where(f"{_DELETED} IS NOT TRUE").select(*schema.names)
 
     def last_written(self) -> DataFrame:
@@ -95,10 +98,7 @@ class Table:
         """Add rows. Piled-up changes are folded into a new snapshot now and then, to keep reads cheap."""
         live = self.live_versions()
         if live:
-            stored = {field.name: field.dataType.simpleString() for field in self._schema(live[0])}
-            given = {name: dtype for name, dtype in rows.dtypes if name != _DELETED}
-            if given != stored:
-                raise ValueError(f"{self._folder.path} has the columns {stored}, not {given}")
+            self._require_fit(rows, live[0])
         self._last_write = self._write(rows, _CHANGES if live else _SNAPSHOT, check_keys=check_keys)
         if len(live) >= self._compact_after:
             self._write(self.read(), _SNAPSHOT)
@@ -107,8 +107,18 @@ class Table:
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
 
-    def _schema(self, version: str) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{version}/{_MARKER}")))
+    def _description(self, version: str) -> tuple[StructType, list[str]]:
+        marker = json.loads(self._folder.read_text(f"{version}/{_MARKER}"))
+        return StructType.fromJson(marker["schema"]), marker["keys"]
+
+    def _require_fit(self, rows: DataFrame, snapshot: str) -> None:
+        schema, keys = self._description(snapshot)
+        stored = {field.name: field.dataType.simpleString() for field in schema}
+        given = {name: dtype for name, dtype in rows.dtypes if name != _DELETED}
+        if given != stored:
+            raise ValueError(f"{self._folder.path} has the columns {stored}, not {given}")
+        if self.keys != keys:
+            raise ValueError(f"{self._folder.path} has the keys {keys}, not {self.keys}")
 
     def _scan(self, schema: StructType, versions: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{name}" for name in versions))
@@ -121,5 +131,6 @@ class Table:
         rows.write.parquet(f"{self._folder.path}/{version}", partitionBy=list(partition_by) or None)
         if check_keys:
             require_unique(self._scan(rows.schema, [version]), self.keys)
-        self._folder.publish_text(f"{version}/{_MARKER}", rows.schema.json())
+        marker = {"schema": rows.schema.jsonValue(), "keys": self.keys}
+        self._folder.publish_text(f"{version}/{_MARKER}", json.dumps(marker))
         return rows.schema, [version]

@@ -7,7 +7,7 @@ from greffe.functions.paths import filing_keys
 from greffe.operators.accounts import YEAR_KEYS, filing_totals, measures_of, sum_filings, with_usable_keys
 from greffe.operators.filings import DOWNLOAD_ORDER, usable_texts
 from greffe.operators.gold import records_with_directors
-from greffe.operators.keyed import later_than_stored, latest
+from greffe.operators.keyed import later_than_stored, latest, lookup
 from greffe.sources.filing_files import ledger_lines
 from greffe.sources.table import Table
 from greffe.streaming.runner import catch_up
@@ -18,6 +18,7 @@ def keep_yearly_measures(downloads: DataFrame, folder: str) -> Table:
 
     Beside them, each path's current account totals are stored. A newer download replaces its path's totals,
     and only the years it touches are summed again, from those totals and without reading an old text.
+    A touched year without usable lines is deleted, so give the stream a folder whose gold is its alone.
     """
     spark = downloads.sparkSession
     filings, gold = Table(spark, f"{folder}/filing_totals", ["path"]), Table(spark, f"{folder}/gold", YEAR_KEYS)
@@ -29,7 +30,8 @@ def keep_yearly_measures(downloads: DataFrame, folder: str) -> Table:
         # A text without lines has no totals, and still overwrites those of its path.
         filings.upsert(newer.drop("csv_text").join(filing_totals(ledger_lines(newer), keys=["path"]), "path", "left"))
 
-        totals = sum_filings(filings.read().join(texts.select(*YEAR_KEYS).distinct(), YEAR_KEYS, "left_semi"))
+        touched = texts.select(*YEAR_KEYS).distinct()
+        totals = sum_filings(lookup(filings.read(), touched, YEAR_KEYS, "left_semi"))
         years = totals.withColumns({"withdrawn": F.expr("reported IS NOT TRUE"), "reported": F.lit(True)})
         gold.upsert(measures_of(years), deleted="withdrawn")
 

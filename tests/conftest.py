@@ -9,6 +9,8 @@ from greffe.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run many tiny queries once each, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # Small shuffles would otherwise collapse into one partition and hide errors at partition borders.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

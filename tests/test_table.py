@@ -22,6 +22,14 @@ def test_upserts_replace_whole_rows_and_the_newest_wins(table, rows):
     assert rows_of(table.read()) == [(None, 2), ("a", 1), ("c", 3)]
 
 
+def test_a_reader_need_not_know_the_keys_but_a_writer_must(spark, tmp_path, table, rows):
+    table.upsert(rows(("x", 2)))
+    unkeyed = Table(spark, tmp_path / "a table")
+    assert rows_of(unkeyed.read()) == [("a", 1), ("x", 2)]
+    with pytest.raises(ValueError, match="keys"):
+        unkeyed.append(rows(("y", 2)))
+
+
 def test_a_deleted_key_can_come_back(table, rows):
     table.upsert(rows(("x", 1), ("y", 2)).selectExpr("*", "key = 1 AS gone"), deleted="gone")
     assert rows_of(table.read()) == [("y", 2)]
