@@ -38,9 +38,9 @@ def _slot_frequencies(names: DataFrame) -> np.ndarray:
 
 
 def _signature(grams: str, frequencies: np.ndarray, n_bands: int) -> Column:
-    """For a non-empty set of hashed trigrams: one key per band, and the set ordered rarest first."""
+    """For a non-empty set of hashed trigrams: one key per band, the set ordered rarest first, and a 64-bit map."""
 
-    @F.arrow_udf("bands array<bigint>, rarest_first array<bigint>")
+    @F.arrow_udf("bands array<bigint>, rarest_first array<bigint>, bitmap bigint")
     def sign(sets: pa.Array) -> pa.Array:
         values = sets.flatten().to_numpy()
         offsets = sets.offsets.to_numpy() - sets.offsets[0].as_py()
@@ -51,9 +51,9 @@ def _signature(grams: str, frequencies: np.ndarray, n_bands: int) -> Column:
         owners = np.arange(len(sets)).repeat(np.diff(offsets))
         by_rarity = np.lexsort((values, frequencies[values % len(frequencies)], owners))
         bands = pa.ListArray.from_arrays(np.arange(len(offsets), dtype=np.int32) * n_bands, keys.ravel())
-        return pa.StructArray.from_arrays(
-            [bands, pa.ListArray.from_arrays(offsets, values[by_rarity])], ["bands", "rarest_first"]
-        )
+        rarest_first = pa.ListArray.from_arrays(offsets, values[by_rarity])
+        bitmap = np.bitwise_xor.reduceat(1 << (values & 63), offsets[:-1])
+        return pa.StructArray.from_arrays([bands, rarest_first, bitmap], ["bands", "rarest_first", "bitmap"])
 
     return sign(grams)
 
@@ -65,27 +65,32 @@ def _band_entries(names: DataFrame, threshold: float) -> DataFrame:
     n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**HASHES_PER_BAND)))
     may_differ = F.floor(F.col("size") * (1 - threshold) + 1e-9).cast("int")
     signed = sets.withColumn("signature", _signature("grams", _slot_frequencies(sets), n_bands)).select(
-        F.struct("name", "size").alias("entry"),
+        F.struct("name", "size", "signature.bitmap").alias("entry"),
         F.slice("signature.rarest_first", 1, may_differ + 1).alias("rarest"),
         "signature.bands",
     )
     return checkpoint(signed).select("entry", "rarest", F.explode("bands").alias("band"))
 
 
+def _may_be_similar(threshold: float) -> Column:
+    """A cheap test that no similar pair fails: each bit in which two maps differ takes a trigram of its own."""
+    differing = F.greatest(F.expr("bit_count(a.bitmap ^ b.bitmap)"), F.expr("abs(a.size - b.size)"))
+    total = F.expr("a.size + b.size")
+    return (total - differing) / (total + differing) >= threshold
+
+
 def similar_names(denomination: DataFrame, threshold: float = 0.8, crowded: int = CROWDED_BUCKET) -> DataFrame:
     """The pairs of distinct folded official names whose ``similarity`` is at least ``threshold``."""
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     official = denomination.where(is_official_name(denomination))
     placed = _band_entries(official.select(fold("denomination").alias("name")).distinct(), threshold)
-    shared = lookup(placed, placed.groupBy("band").count().where("count > 1"), ["band"], "inner")
-    parts = F.when(F.col("count") > crowded, F.col("rarest")).otherwise(F.array(F.lit(0)))
+    # An outer join, since Spark takes the exploded side for small and would broadcast it in an inner one.
+    # A name alone in its bucket gets no parts, and drops out when they are exploded.
+    shared = lookup(placed, placed.groupBy("band").count().where("count > 1"), ["band"])
+    parts = F.when(F.col("count") > crowded, F.col("rarest")).when(F.col("count") > 1, F.array(F.lit(0)))
     buckets = checkpoint(shared.select("entry", "band", F.explode(parts).alias("part")))
-    candidates = (
-        tiled_pairs(buckets, ["band", "part"], "entry")
-        .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold)
-        .distinct()
-    )
+    candidates = tiled_pairs(buckets, ["band", "part"], "entry").where(_may_be_similar(threshold)).distinct()
     n_shared = F.size(F.array_intersect(_trigrams("a.name"), _trigrams("b.name")))
     return (
         # Behind a generator, the filter below can't make Spark intersect the trigrams again.

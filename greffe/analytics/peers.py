@@ -5,6 +5,8 @@ blocks of equal size, and neighbours are sought within blocks; close points that
 together on another. Work grows linearly with a sector, and a sector that fits one block is solved exactly.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,21 +25,25 @@ BLOCK_SIZE = 192
 def _z_value(shift: Column) -> Column:
     """A point's place on the Z-order curve, after moving it by an array of four shifts between 32 and 64.
 
-    Each coordinate becomes 15 bits. Reading those bits as hexadecimal digits spaces them four apart.
+    Each coordinate becomes 30 bits, interleaved 15 at a time into a coarse and a fine word. Reading bits as
+    hexadecimal digits spaces them four apart.
     """
-    cells = [((F.col(axis) + shift[index]) * 256).cast("bigint") for index, axis in enumerate(AXES)]
-    return sum(F.shiftleft(F.conv(F.bin(cell), 16, 10).cast("bigint"), index) for index, cell in enumerate(cells))
+
+    def interleaved(parts: Iterable[Column]) -> Column:
+        return sum(F.shiftleft(F.conv(F.bin(part), 16, 10).cast("bigint"), index) for index, part in enumerate(parts))
+
+    cells = [((F.col(axis) + shift[index]) * 2**23).cast("bigint") for index, axis in enumerate(AXES)]
+    return F.array(interleaved(F.shiftright(cell, 15) for cell in cells), interleaved(cell % 2**15 for cell in cells))
 
 
 def _nearest_in_blocks(blocks: DataFrame, count: int) -> DataFrame:
-    axes = list(AXES)
+    """Each point's nearest others within its block, which holds less than twice the block size."""
 
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("enterprise").combine_chunks()
         size, wanted = len(block), min(count, len(block) - 1)
-        squared = sum(
-            np.square(np.subtract.outer(values, values)) for values in (block[axis].to_numpy() for axis in axes)
-        )
+        coordinates = [block[axis].to_numpy() for axis in AXES]
+        squared = sum(np.square(np.subtract.outer(values, values)) for values in coordinates)
         np.fill_diagonal(squared, np.inf)
         own, peer = np.arange(size).repeat(wanted), np.argpartition(squared, wanted, axis=1)[:, :wanted].ravel()
         found = block.select(["enterprise", "division"]).take(own)
@@ -59,9 +65,7 @@ def nearest_peers(latest: DataFrame, count: int = 5, block_size: int = BLOCK_SIZ
     scaled = [f"sign({axis}) * log10(1 + abs(double({axis}))) AS {axis}" for axis in AXES]
     points = checkpoint(sellers.selectExpr("enterprise", "division", *scaled))
 
-    sectors = points.groupBy("division").count().withColumn(
-        "n_blocks", F.expr(f"greatest(count div {block_size:d}, 1)")
-    )
+    sectors = points.groupBy("division").count().selectExpr("*", f"greatest(count div {block_size:d}, 1) AS n_blocks")
     shifts = F.lit(np.random.default_rng(0).uniform(32, 64, (N_CURVES, len(AXES))).tolist())
     curves = F.posexplode(F.slice(shifts, 1, F.when(F.col("n_blocks") > 1, N_CURVES).otherwise(1)))
     placed = lookup(points, sectors, ["division"]).select("*", curves.alias("curve", "shift"))

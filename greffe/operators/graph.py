@@ -92,7 +92,7 @@ def tiled_pairs(members: DataFrame, keys: Sequence[str], item: str, tile_size: i
     A large group is cut into square tiles that go to different tasks, so none is left with the whole of it.
     """
     sizes = members.groupBy(*keys).count().where("count > 1")
-    tiled = lookup(members, sizes, keys, "inner").withColumn("n_tiles", F.ceil(F.col("count") / tile_size))
+    tiled = checkpoint(lookup(members, sizes, keys, "inner")).withColumn("n_tiles", F.ceil(F.col("count") / tile_size))
     own, every = F.pmod(F.xxhash64(item), "n_tiles"), F.expr("explode(sequence(0, n_tiles - 1))")
     left = tiled.select(*keys, F.col(item).alias("a"), own.alias("tile_row"), every.alias("tile_column"))
     right = tiled.select(*keys, F.col(item).alias("b"), every.alias("tile_row"), own.alias("tile_column"))

@@ -33,7 +33,7 @@ SCHEMAS = {
 
 
 class InputSchemaError(ValueError):
-    """An input lacks a required column, or holds it with another type."""
+    """An input doesn't have the columns that the jobs rely on."""
 
 
 def declared_columns(name: str) -> dict[str, str]:
@@ -68,10 +68,9 @@ class Inputs:
 
     def check(self, name: str) -> None:
         """Refuse a table that lacks a declared column, which a read would silently fill with nulls."""
-        stored = dict(self._read(name, self.spark.read).dtypes)
-        wrong = {column: dtype for column, dtype in declared_columns(name).items() if stored.get(column) != dtype}
-        if wrong:
-            raise InputSchemaError(f"{name} in {self._folder.path} lacks the required columns {wrong}")
+        stored = self._read(name, self.spark.read).columns
+        if absent := [column for column in declared_columns(name) if column not in stored]:
+            raise InputSchemaError(f"{name} in {self._folder.path} lacks the required columns {absent}")
 
     def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
         if self._folder.has(name) and not self._folder.has(f"{name}.parquet"):

@@ -41,6 +41,7 @@ def test_peers_are_nearly_all_true_neighbours(spark):
     amounts = sizes * 10 ** chance.normal(0, 0.4, (3000, 4)) * chance.choice([1, 1, 1, -1, 0], (3000, 4))
     amounts[:, 0] = sizes[:, 0]
     amounts[100:400] = amounts[100]
+    amounts[1000:2000] = amounts[1000] * chance.uniform(0.999, 1.001, (1000, 4))
     divisions = np.array(["alone", "few", "few", "few", "unknown", "unknown"] + ["55"] * 2994)
     table = [(f"{index:04d}", str(divisions[index]), *amounts[index].tolist()) for index in range(3000)]
     found = defaultdict(list)

@@ -1,4 +1,5 @@
 import json
+import random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,12 +9,36 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from greffe.plans import models
 from greffe.plans.definitions import with_definitions
 from greffe.sources.table import Table
+from tests.awkward_data import AwkwardData, dotted
 from tests.support import assert_same_rows, duck_connection, rows_of, sample_dir, write_inputs
 
 
-@pytest.fixture(scope="module")
-def data_dir():
-    return sample_dir("sf0.01")
+def with_planted_patterns(tables: dict) -> dict:
+    """Add made-up companies whose health, size and sector show in their accounts and names."""
+    chance = random.Random(0)
+    for index in range(400):
+        number, place = f"05{index:08d}", 10**6 + index
+        health, size, is_lodging = chance.gauss(0, 1), 10 ** chance.uniform(4, 8), chance.random() < 0.3
+        status = "ST" if health + chance.gauss(0, 0.5) < -0.5 else "AC"
+        trade = chance.choice(["HÔTEL", "Camping"] if is_lodging else ["Garage", "bouw"])
+        tables["enterprise"].append((dotted(number), status, "2", None, None, place))
+        tables["activity"].append((place, dotted(number), "2008", "55100" if is_lodging else "45200", "MAIN"))
+        tables["denomination"].append((place, dotted(number), "1", "001", f"{trade} {index}"))
+        for year in range(2020, 2026):
+            result = size * (health + chance.gauss(0, 0.3)) / 20
+            amounts = {"70": size, "9904": result, "9901": result, "62": size / 3, "20/58": size, "10": size / 4}
+            tables["ledger"] += [
+                (number, year, "a", line, code, f"{amount * chance.uniform(0.8, 1.2):.2f}")
+                for line, (code, amount) in enumerate(amounts.items())
+            ]
+    return tables
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir("sf0.01")
+    return write_inputs(tmp_path_factory.mktemp("planted"), **with_planted_patterns(AwkwardData(seed=4).tables()))
 
 
 def expected(data_dir, statement):
@@ -55,7 +80,7 @@ def test_cessation_model_uses_neither_later_years_nor_held_out_labels(spark, dat
     }
     tables["ledger"] = [line for line in tables["ledger"] if (line["fiscal_year"] or 0) <= 2021]
     for company in tables["enterprise"]:
-        if company["enterprise_number"][-1] in "01":
+        if company["enterprise_number"].endswith(("0", "1")):
             company["status"] = {"AC": "ST", "ST": "AC"}.get(company["status"])
     altered = dict(
         rows_of(models.cessation_risk_model(spark, write_inputs(tmp_path, **tables)), "enterprise", "probability")
