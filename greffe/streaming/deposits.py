@@ -33,6 +33,14 @@ def keep_first_sightings(responses: DataFrame, folder: str) -> Table:
     return sightings
 
 
+def _events_around(delivered: DataFrame, events: DataFrame, max_wait: str) -> DataFrame:
+    """The distinct sightings whose match the ``delivered`` events can change, and the downloads they may match."""
+    spans = delivered.groupBy("pdf_path").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    until = f"IF(download_id IS NULL, last, last + INTERVAL {max_wait})"
+    in_reach = f"fetched_at BETWEEN first - INTERVAL {max_wait} AND {until}"
+    return lookup(events, spans, ["pdf_path"], "inner").where(in_reach).select(*events.columns).distinct()
+
+
 def _match_downloads(events: DataFrame, max_wait: str) -> DataFrame:
     """Give each sighting the first download of its path from then on, if that came within ``max_wait``.
 
@@ -59,7 +67,7 @@ def keep_download_matches(responses: DataFrame, downloads: DataFrame, folder: st
     """Keep, for each sighting of a deposit, the PDF download that followed it within ``max_wait``, or nulls.
 
     A join of two streams would need a watermark, and would hold back unmatched rows until it passes. Here
-    both sides go to one narrow table of events, and the paths that a delivery touches are matched again.
+    both sides go to one narrow table of events, and the sightings that a delivery can affect are matched again.
     """
     spark = responses.sparkSession
     events, matches = Table(spark, f"{folder}/pdf_events"), Table(
@@ -73,8 +81,8 @@ def keep_download_matches(responses: DataFrame, downloads: DataFrame, folder: st
     )
 
     def store(batch: DataFrame) -> None:
-        paths = events.append(batch).last_written().select("pdf_path").distinct()
-        matches.upsert(_match_downloads(lookup(events.read(), paths, ["pdf_path"], "left_semi").distinct(), max_wait))
+        delivered = events.append(batch).last_written()
+        matches.upsert(_match_downloads(_events_around(delivered, events.read(), max_wait), max_wait))
 
     catch_up(sightings.unionByName(obtained, allowMissingColumns=True), f"{folder}/progress/matches", store)
     return matches

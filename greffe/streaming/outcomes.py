@@ -59,19 +59,12 @@ def _chain_slots(slots: DataFrame, gap: str) -> DataFrame:
     in_time = Window.partitionBy(*OUTCOME_KEYS).orderBy("slot")
     session = Window.partitionBy(*OUTCOME_KEYS, "session")
     continues = F.col("first_ts") <= F.lag("last.ts").over(in_time) + F.expr(f"INTERVAL {gap}")
+    totals = {name: F.sum(name).over(session) for name in ("n_attempts", "n_throttled")}
     return (
         slots.withColumn("continues", continues.eqNullSafe(True))
         .withColumn("session", F.count_if(~F.col("continues")).over(in_time))
-        .select(
-            *SLOT_KEYS,
-            "continues",
-            "first_ts",
-            F.max("last").over(session).alias("last"),
-            *(F.sum(name).over(session).alias(name) for name in ("n_attempts", "n_throttled")),
-        )
-        .selectExpr(
-            *SLOT_KEYS, "continues", "first_ts", "last.ts AS last_ts", "n_attempts", "n_throttled", "last.status"
-        )
+        .withColumns({"last": F.max("last").over(session), **totals})
+        .selectExpr(*SLOT_KEYS, "since", "continues", "first_ts", "last.ts AS last_ts", *totals, "last.status")
     )
 
 
@@ -99,9 +92,10 @@ def keep_retry_sessions(
     )
 
     def store(changed: DataFrame) -> None:
-        slots.upsert(changed)
-        touched = slots.read().join(slots.last_written(), OUTCOME_KEYS, "left_semi")
-        sessions.upsert(_chain_slots(touched, gap), deleted="continues")
+        touched = slots.upsert(changed).last_written().groupBy(*OUTCOME_KEYS).agg(F.min("slot").alias("since"))
+        chained = _chain_slots(slots.read().join(touched, OUTCOME_KEYS), gap)
+        # A session that ended before the first changed slot is stored as it is.
+        sessions.upsert(chained.where("last_ts >= since").drop("since"), deleted="continues")
 
     catch_up(changes, f"{folder}/progress/sessions", store)
     return sessions

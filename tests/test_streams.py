@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from greffe.plans.definitions import definition
 from greffe.sources.table import Table
 from greffe.streaming import deposits, gold, outcomes
 from greffe.streaming.runner import read_log
-from tests.support import arrow_table, at, rows_of
+from tests.awkward_data import AwkwardData
+from tests.support import arrow_table, assert_same_rows, at, duck_connection, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -111,3 +113,16 @@ def test_matches_include_both_ends_of_the_day_whichever_side_comes_first(deliver
             deliver("listing_response", *listings), deliver("download", *pdfs), tmp_path
         )
         assert rows_of(matches.read(), "response_id", "download_id", "wait_seconds") == expected
+
+
+def test_deliveries_in_time_order_with_a_late_one_end_as_one_batch_would(deliver, tmp_path):
+    tables = AwkwardData(seed=5).tables()
+    logs = {"fetch_outcome": "ts", "listing_response": "fetched_at", "download": "fetched_at"}
+    rows = {name: arrow_table(name, tables[name]).sort_by(time).to_pylist() for name, time in logs.items()}
+    for part in (0, 1, 3, 4, 2):
+        streams = [deliver(name, *log[part * len(log) // 5 : (part + 1) * len(log) // 5]) for name, log in rows.items()]
+        sessions = outcomes.keep_retry_sessions(streams[0], tmp_path)
+        matches = deposits.keep_download_matches(*streams[1:], tmp_path)
+    connection = duck_connection(write_inputs(tmp_path / "whole", **tables))
+    for table, job in ((sessions, "retry_sessions_stream"), (matches, "deposit_download_match_stream")):
+        assert_same_rows(table.read().drop("slot").toArrow(), connection.sql(definition(job)).to_arrow_table())
