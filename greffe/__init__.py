@@ -5,4 +5,11 @@
 stored tables) and ``sources`` (reading and storing).
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The code that tasks run travels with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,6 +17,16 @@ CONTRACTION_ROWS = 1_000_000
 TILE_SIZE = 1_000
 
 
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes`` - 1, the lowest node that the edges held in memory connect it to."""
+    root = np.arange(n_nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contract_locally(links: DataFrame, chunk_rows: int) -> DataFrame:
     """Replace each chunk of a task's links by stars around its lowest nodes: a combiner for connectivity."""
 
@@ -24,11 +34,7 @@ def _contract_locally(links: DataFrame, chunk_rows: int) -> DataFrame:
         ends = pa.concat_arrays([batch[side] for side in ("high", "low") for batch in chunk])
         nodes = pc.unique(ends).sort()
         high, low = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[high] != root[low]).any():
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_connected(len(nodes), high, low)
         return pa.record_batch({"high": nodes, "low": nodes.take(root)}).filter(root != np.arange(len(nodes)))
 
     def stars_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

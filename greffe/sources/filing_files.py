@@ -30,7 +30,7 @@ def land_files(files: DataFrame, root: str) -> int:
     """
     folder = Folder(files.sparkSession, root)
     folder.make("")
-    root_uri = re.sub("^s3[an]:", "s3:", folder.uri())
+    root_uri = folder.arrow_uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(root_uri)

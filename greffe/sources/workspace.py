@@ -1,15 +1,18 @@
 """Shared storage: folders on whatever file system the cluster uses, and lineage cuts that survive it."""
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greffe.session import is_local
+from greffe.session import default_settings, is_local
 
 MAX_BROADCAST_ROWS = 100_000
 _PASSES_PER_TABLE = 6
+# Row groups stay small even where one row holds megabytes, which bounds the memory of writers and readers.
+_SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
 
 class Folder:
@@ -28,6 +31,10 @@ class Folder:
         """The absolute path with its scheme, which means the same on every executor."""
         return self._fs.makeQualified(self._child("")).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """``uri`` as PyArrow's file systems spell it, for tasks that open files themselves."""
+        return re.sub("^s3[an]:", "s3:", self.uri())
+
     def has(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
@@ -98,17 +105,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table in shared storage, and release the shuffle files that took.
+
+    Unlike a checkpoint, the table is compressed, can be read column by column and has a known size.
+    """
+    spark, path = rows.sparkSession, output_folder(rows.sparkSession, None)
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_pass(rows: DataFrame, number: int) -> DataFrame:
     """``checkpoint`` for the result of pass ``number`` of an iterative job.
 
     A checkpoint inherits Spark's estimate of its size, which every self-join squares: after some 25 passes,
     working out that number takes longer than the job. So every few passes go to a table, whose size is known.
     """
-    if number % _PASSES_PER_TABLE:
-        return checkpoint(rows)
-    path = output_folder(rows.sparkSession, None)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return checkpoint(rows) if number % _PASSES_PER_TABLE else materialize(rows)
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
