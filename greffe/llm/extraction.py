@@ -4,9 +4,14 @@ Every node is in one of three states: a frame around the content, content, or bo
 its own features, its state and its parent's state. Sum-product messages, passed up the tree and down again, give
 each text's exact probability of being content. So a two-word paragraph stays because of the article around it,
 and a long reader comment goes because of the section it stands in.
+
+A potential has two factors: how likely the node's state is given its parent's, and the node's vote on the state of
+that parent. Many siblings share a few votes between them. Otherwise a slight leaning of each paragraph would add up
+to certainty in an article longer than any that the model was trained on.
 """
 
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,9 @@ FRAME, CONTENT, BOILERPLATE = range(3)
 _N_STATES = 3
 # By parent (row) and child (column): a frame lies only inside a frame, and boilerplate holds nothing else.
 _ALLOWED = np.array([[True, True, True], [False, True, True], [False, False, True]])
-_SHRINKAGE = 0.1
+_VOTES_PER_PARENT = 3
+_PAGES_PER_STEP = 100
+_SHRINKAGE = 0.03
 
 
 def edge_marginals(forest: Forest, potentials: np.ndarray) -> np.ndarray:
@@ -53,19 +60,42 @@ def labelled_states(forest: Forest) -> np.ndarray:
     return np.where(holds_content, np.where(within_content, CONTENT, FRAME), BOILERPLATE)
 
 
-def _potentials(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.where(_ALLOWED, np.tensordot(features, weights.astype(np.float32), 1), -np.inf)
+class _Evidence:
+    """A forest with the features of its nodes, as they count for a node's own state and for its vote."""
+
+    def __init__(self, forest: Forest):
+        self.forest, self._features = forest, forest.features()
+        n_siblings = np.where(forest.parent < 0, 1, np.bincount(forest.parent + 1)[forest.parent + 1])
+        voice = np.exp(forest.above(np.log(np.minimum(_VOTES_PER_PARENT / n_siblings, 1))))
+        self._voting = self._features * voice[:, None].astype(np.float32)
+
+    def marginals(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``edge_marginals``, and the logarithm of each state's probability given the parent's alone."""
+        weights = weights.astype(np.float32)
+        scores = np.tensordot(self._features, weights[:, :_N_STATES] + weights[:, None, _N_STATES], 1)
+        scores = np.where(_ALLOWED, scores, -np.inf)
+        transitions = scores - np.logaddexp.reduce(scores, axis=2, keepdims=True)
+        return edge_marginals(self.forest, transitions + (self._voting @ weights[:, -1])[:, :, None]), transitions
+
+    def gradient(self, weights: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Of the negative log-likelihood of the nodes being in ``states``."""
+        errors, transitions = self.marginals(weights)
+        parent = self.forest.parent
+        errors[np.arange(len(states)), np.where(parent < 0, FRAME, states[parent]), states] -= 1
+        of_parent = errors.sum(2)
+        by_parent = np.tensordot(self._features.T, errors - of_parent[:, :, None] * np.exp(transitions), 1)
+        return np.hstack([by_parent, by_parent.sum(1, keepdims=True), (self._voting.T @ of_parent)[:, None]])
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """A weight per feature, parent state and child state."""
+    """Per feature, five weights for each state: under each state of the parent, under any, and as a vote for it."""
 
     weights: np.ndarray
 
     def content_marginals(self, forest: Forest) -> np.ndarray:
         """Each node's probability of being content."""
-        return edge_marginals(forest, _potentials(forest.features(), self.weights))[:, :, CONTENT].sum(1)
+        return _Evidence(forest).marginals(self.weights)[0][:, :, CONTENT].sum(1)
 
     def main_text(self, html: Column | str, min_probability: float = 0.5) -> Column:
         """The texts of a whole page that are content with at least this probability, in page order.
@@ -94,19 +124,13 @@ def fit_content_model(labelled_pages: DataFrame, max_pages: int = MAX_TRAINING_P
     for an element and everything inside it; the rest of the page is boilerplate. ``page_layouts.restaged_pages``
     makes such pages from any corpus. Null pages are empty ones, and an empty table gives a model that keeps nothing.
     """
-    forest = Forest.parse(collect_sample(labelled_pages, "page_id", max_pages)["html"].to_pylist() or [None])
-    features, states = forest.features(), labelled_states(forest)
-    observed = np.zeros((len(states), _N_STATES, _N_STATES))
-    observed[np.arange(len(states)), np.where(forest.parent < 0, FRAME, states[forest.parent]), states] = 1
-
-    # One more row of parameters, which all parent states share, carries what a feature says wherever it occurs.
-    def as_weights(parameters: np.ndarray) -> np.ndarray:
-        return parameters[:, :-1] + parameters[:, -1:]
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        errors = edge_marginals(forest, _potentials(features, as_weights(parameters))) - observed
-        slopes = np.tensordot(features.T, errors.astype(np.float32), 1)
-        return np.concatenate([slopes, slopes.sum(1, keepdims=True)], axis=1) + _SHRINKAGE * parameters
-
-    start = np.zeros((features.shape[1], _N_STATES + 1, _N_STATES))
-    return ContentModel(as_weights(descend(gradient, start, n_steps=120, rate=0.1)))
+    pages = collect_sample(labelled_pages, "page_id", max_pages)["html"].to_pylist() or [None]
+    forests = [Forest.parse(pages[first : first + _PAGES_PER_STEP]) for first in range(0, len(pages), _PAGES_PER_STEP)]
+    batches = cycle([(_Evidence(forest), labelled_states(forest)) for forest in forests])
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        evidence, states = next(batches)
+        return evidence.gradient(weights, states) + _SHRINKAGE * weights
+
+    start = np.zeros((forests[0].features().shape[1], _N_STATES + 2, _N_STATES))
+    return ContentModel(descend(gradient, start, n_steps=250, rate=0.15))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from greffe.llm.page_trees import BOILERPLATE_LABEL, CONTENT_LABEL, LABEL_ATTRIBUTE, Forest
 from greffe.llm.training import collect_sample
 
-N_LAYOUTS = 400
+N_LAYOUTS = 1_000
 MAX_PAGE_BYTES = 100_000
+_LAYOUTS_PER_PAGE = 4
 _SEMANTIC, _NAMED, _ANONYMOUS = range(3)
 # For each part of a page, its semantic tag if it has one, and class names that sites give it.
 _PARTS = {
@@ -180,13 +181,13 @@ class _Layout:
 
 
 def restaged_pages(pages: DataFrame, n_layouts: int = N_LAYOUTS, max_page_bytes: int = MAX_PAGE_BYTES) -> DataFrame:
-    """``n_layouts`` labelled pages (``page_id``, ``html``), from the text of at most as many of ``pages``.
+    """``n_layouts`` labelled pages (``page_id``, ``html``), from the text of a quarter as many ``pages``.
 
     The sample leaves out pages above ``max_page_bytes``. If it shows no text at all, a placeholder word stands in.
     """
     rows = pages.selectExpr("xxhash64(page_id, html) AS key", "CAST(html AS string)")
-    small = rows.where(F.octet_length("html") <= max_page_bytes)
-    sample = collect_sample(small, "key", n_layouts, n_layouts / max(rows.count(), 1))["html"].to_pylist()
+    small, n_pages = rows.where(F.octet_length("html") <= max_page_bytes), n_layouts // _LAYOUTS_PER_PAGE + 1
+    sample = collect_sample(small, "key", n_pages, n_pages / max(rows.count(), 1))["html"].to_pylist()
     blocks = (Forest.parse([page]).texts for page in sample)
     material = list(filter(None, (texts[np.not_equal(texts, None)].tolist() for texts in blocks))) or [["text"]]
     layouts = [(seed, _Layout(material[seed % len(material)], seed).page()) for seed in range(n_layouts)]
