@@ -88,9 +88,10 @@ def pack_tiers(lengths: Sequence[int], windows: Sequence[int]) -> dict[int, list
             waiting.append(Piece(rest, document, length - rest))
     waiting.sort()
     for window, shorter in zip(windows, [*windows[1:], 0]):
-        border = bisect_left(waiting, (shorter + 1,))
-        waiting, routed = waiting[:border], waiting[border:]
-        tiers[window] += _fill_gaps(_pack_best_fit(routed, window), waiting, window)
+        # What is left of a sequence that was broken up for fillers may belong to this tier again.
+        while (border := bisect_left(waiting, (shorter + 1,))) < len(waiting):
+            waiting, routed = waiting[:border], waiting[border:]
+            tiers[window] += _fill_gaps(_pack_best_fit(routed, window), waiting, window)
     return tiers
 
 
