@@ -55,10 +55,11 @@ class _Layout:
             middle = self._nested("".join(columns))
         top = self._some(self._header, self._menu, self._notice, self._advert, odds=0.55)
         bottom = self._some(self._form, self._notice, self._menu, odds=0.2) + self._some(self._footer, odds=0.85)
-        body = self._article() if self._chance(0.1) else self._nested(top + middle + bottom)
+        has_article = self._style == _ANONYMOUS or self._chance(0.92)
+        body = self._article() if self._chance(0.1) else self._nested(top + middle * has_article + bottom)
         # Some sites put the whole page inside a form, or inside an element whose name mentions furniture.
         wrapper = self._random.choice(["{}"] * 18 + ["<form>{}</form>", '<div class="has-sidebar">{}</div>'])
-        return f"<html><body>{wrapper.format(body) if '<h1>' in body else body}</body></html>"
+        return f"<html><body>{wrapper.format(body) if has_article and '<h1>' in body else body}</body></html>"
 
     def _chance(self, odds: float) -> bool:
         return self._random.random() < odds
