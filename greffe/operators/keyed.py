@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words that a Bloom filter may have, and the keys per word that it aims for.
+MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD = 4
+
 
 class DuplicateKeyError(ValueError):
     """Rows that must be unique by key are not."""
@@ -38,6 +42,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str, max_words: int = MAX_FILTER_WORDS) -> DataFrame:
+    """All ``rows`` whose key is ``wanted`` and a few others, without a shuffle: a sieve before a join of wide rows.
+
+    The keys are broadcast as a Bloom filter of bounded size. Too many of them only let more other rows through.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(min(wanted.count() // _KEYS_PER_WORD + 1, max_words)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {number}))" for number in range(3)))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def later_than_stored(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], new_keys: bool = True
 ) -> DataFrame:
