@@ -3,18 +3,17 @@
 import re
 from collections.abc import Collection, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from greffe.operators.keyed import lookup
-from greffe.operators.ordered import with_position, with_preceding
+from greffe.operators.ordered import with_preceding
 from greffe.session import run_concurrently
+from greffe.sources.csv_records import read_records
 from greffe.sources.inputs import SCHEMAS, InputSchemaError, declared_columns
 from greffe.sources.table import Table
-from greffe.sources.workspace import Folder, broadcast_if_small, checkpoint
+from greffe.sources.workspace import broadcast_if_small, checkpoint
 
 # Each bronze table and its extract, which is one file or a folder of files.
 EXTRACTS = {
@@ -42,12 +41,6 @@ MISSING_WORDS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# With ``enforceSchema`` off, Spark checks the header of every file rather than of the first alone.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "encoding": "UTF-8"}
-# Cells may hold line breaks, so Spark's reader gives a whole file to one task. Larger files are read by line.
-MAX_WHOLE_FILE_BYTES = 2**30
-# ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
-_ROW_BITS = 33
 _NUMBERING_BLOCK = 250_000
 
 
@@ -61,81 +54,24 @@ def _column_name(header: str, required: Collection[str]) -> str:
     return HEADER_ALIASES[name] if HEADER_ALIASES.get(name) in required else name
 
 
-def _row_in_task() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-
-
-def _records_by_file(scan: DataFrame) -> DataFrame:
-    """Add ``src_pos`` to a scan of whole files: the file's rank, then the record's place. Nothing is shuffled."""
-    file_names = sorted((file.rpartition("/")[2] for file in scan.inputFiles()), key=unquote)
-    listed = F.posexplode(F.split(F.lit("/".join(file_names)), "/")).alias("_file_rank", "_file")
-    placed = scan.select("*", F.col("_metadata.file_name").alias("_file"), _row_in_task().alias("_row"))
-    # One row per file, which is less than Spark's own listing of them holds.
-    ranked = placed.join(F.broadcast(scan.sparkSession.range(1).select(listed)), "_file", "left")
-    return ranked.select(scan["*"], F.expr(f"shiftleft(bigint(_file_rank), {_ROW_BITS}) + _row AS src_pos"))
-
-
-def _records_by_line(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records and ``src_pos`` of files of any size, read as lines in ordinary splits.
-
-    In well-formed CSV a line with an odd number of quotes opens or closes a cell that spans lines. So a line
-    continues a record exactly if an odd number of such lines precede it, and the last of them began it.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        _row_in_task().alias("row"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
-    )
-    place = F.struct("file", "split", "row")
-    counted = with_preceding(
-        lines,
-        ["file"],
-        ["split", "row"],
-        totals={"n_lines": F.lit(1), "n_toggles": F.col("toggles")},
-        previous={"opened_at": F.when(F.col("toggles") == 1, place)},
-    )
-    if counted.where("n_lines = 0").select("value").distinct().count() > 1:
-        raise InputSchemaError(f"the files of {path} have different headers")
-    start = F.when(F.col("n_toggles") % 2 == 1, F.col("opened_at")).otherwise(place).alias("start")
-    records = (
-        counted.where("n_lines > 0")
-        .groupBy(start)
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("n_lines", "value")))["value"], "\n").alias("text"))
-        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-        .where("text != ''")
-    )
-    cells = F.from_csv("text", schema.toDDL(), {"escape": '"'}).alias("cells")
-    return with_position(records, [], ["start"], "src_pos").select(cells, "src_pos").select("cells.*", "src_pos")
-
-
 def read_extract(
-    spark: SparkSession,
-    path: str,
-    required: Collection[str] = (),
-    missing_words: Sequence[str] = MISSING_WORDS,
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, required: Collection[str] = (), missing_words: Sequence[str] = MISSING_WORDS
 ) -> DataFrame:
     """An extract as untrimmed text under snake-case names, with each record's place in ``src_pos``.
 
-    ``src_pos`` rises with the file name and then with the record's place in its file, and may have gaps.
+    ``src_pos`` rises with the file's path and then with the record's place in its file, and may have gaps.
     """
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    header, records = read_records(spark, path)
     names = [_column_name(name, required) for name in header]
     if absent := [name for name in required if name not in names]:
         raise InputSchemaError(f"{path} lacks the required columns {absent}")
 
-    schema = StructType([StructField(name, StringType()) for name in header])
-    if Folder(spark, path).largest_file_bytes() > max_whole_file_bytes:
-        records = _records_by_line(spark, path, schema)
-    else:
-        records = _records_by_file(spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path))
+    schema = ", ".join(f"cell{index} string" for index in range(len(names)))
+    # Behind a generator, later filters on the cells can't make Spark parse the record again.
+    parsed = records.select(F.inline(F.array(F.from_csv("text", schema, {"escape": '"'}))), "place")
     missing = [F.lit(word) for word in missing_words]
-    cells = {name: F.col(f"`{name}`") for name in names}
-    return records.toDF(*names, "src_pos").withColumns(
-        {name: F.when(~cell.isin(missing), cell) for name, cell in cells.items()}
-    )
+    cells = (F.when(~parsed[index].isin(missing), parsed[index]).alias(name) for index, name in enumerate(names))
+    return parsed.select(*cells, F.col("place").alias("src_pos"))
 
 
 def number_records(extract: DataFrame) -> DataFrame:
