@@ -43,10 +43,10 @@ def ledger_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     checked = quality.with_fault(Inputs(spark, data_dir)["ledger"])
     parts = checked.withColumn("part", F.expr("IF(reason IS NULL, 'clean', 'quarantine')"))
-    table = Table(spark, f"{output_folder(spark, out_dir)}/checked_ledger")
+    table = Table(spark, f"{output_folder(spark, out_dir)}/checked_ledger", partition_by=["part"])
     # With both files open, a task needn't sort its rows by part first.
     with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
-        table.replace(parts, partition_by=["part"])
+        table.replace(parts)
     return table.read().where("part = 'quarantine'").drop("part")
 
 

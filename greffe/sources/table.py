@@ -13,13 +13,14 @@ valid, and an upsert costs as much as its changes. A table has one writer at a t
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from greffe.operators.keyed import merge_replace, require_unique
-from greffe.sources.workspace import Folder
+from greffe.sources.workspace import Folder, output_folder
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -31,57 +32,54 @@ class Table:
     """The table stored under ``path``.
 
     Upserts match on ``keys``, which are never null. They are stored with the table, so a reader needn't name them.
+    A filter on the columns ``partition_by``, which must be among the keys if there are any, skips whole folders.
+
+    Once more than ``compact_after`` writes have piled up they are folded into one, and as many folded ones again
+    into one, so a row is rewritten a logarithmic number of times. With ``None`` nothing is ever rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        compact_after: int | None = 16,
+    ):
         self.spark = spark
         self.keys = list(keys)
         self._folder = Folder(spark, path)
+        self._partition_by = list(partition_by)
         self._compact_after = compact_after
         self._last_write = None
 
     def exists(self) -> bool:
-        return bool(self.live_versions())
+        return self._state() is not None
 
     def live_versions(self) -> list[str]:
         """The folders a read uses, oldest first. Any other may be expired once no job reads it."""
-        live = []
-        for version in reversed(self._versions()):
-            if self._folder.has(f"{version}/{_MARKER}"):
-                live.insert(0, version)
-                if version.endswith(_SNAPSHOT):
-                    break
-        return live
+        return list(state["live"]) if (state := self._state()) else []
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't show in the returned DataFrame."""
-        versions = self.live_versions()
-        if not versions:
+        if not (state := self._state()):
             raise FileNotFoundError(f"no finished write in {self._folder.path}")
-        schema, keys = self._description(versions[0])
-        if len(versions) == 1 or not keys:
-            return self._scan(schema, versions)
-
-        flagged = StructType([*schema, StructField(_DELETED, BooleanType())])
-        changes = self._scan(flagged, versions[1:])
-        if len(versions) > 2:
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_file"))
-            changes = (
-                changes.withColumn("_file", F.col("_metadata.file_path"))
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where("_age = 1")
-                .drop("_file", "_age")
-            )
-        merged = merge_replace(self._scan(flagged, versions[:1]), changes, keys)
+        schema, versions = StructType.fromJson(state["schema"]), list(state["live"])
+        if len(versions) == 1 or not state["keys"]:
+            return self._scan(state, schema, versions)
+        snapshot = self._scan(state, schema, versions[:1]).withColumn(_DELETED, F.lit(False))
+        merged = merge_replace(snapshot, self._net_changes(state, versions[1:]), state["keys"])
         return merged.where(f"{_DELETED} IS NOT TRUE").select(*schema.names)
 
     def last_written(self) -> DataFrame:
         """The rows of this object's latest write, read back, for a job that goes on from what it changed."""
         return self._scan(*self._last_write)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check_keys: bool = False) -> "Table":
+    def replace(self, rows: DataFrame, check_keys: bool = False) -> "Table":
         """Make ``rows`` the whole table. With ``check_keys``, refuse rows that hold a key twice."""
-        self._last_write = self._write(rows, _SNAPSHOT, partition_by, check_keys)
+        state = {"schema": rows.schema.jsonValue(), "keys": self.keys, "partition_by": self._partition_by, "live": {}}
+        state = self._write(rows, state, check_keys=check_keys)
+        self._last_write = state, rows.schema, list(state["live"])
         return self
 
     def upsert(self, rows: DataFrame, deleted: str | None = None, check_keys: bool = False) -> "Table":
@@ -95,42 +93,70 @@ class Table:
         return self.append(rows, check_keys)
 
     def append(self, rows: DataFrame, check_keys: bool = False) -> "Table":
-        """Add rows. Piled-up changes are folded into a new snapshot now and then, to keep reads cheap."""
-        live = self.live_versions()
-        if live:
-            self._require_fit(rows, live[0])
-        self._last_write = self._write(rows, _CHANGES if live else _SNAPSHOT, check_keys=check_keys)
-        if len(live) >= self._compact_after:
-            self._write(self.read(), _SNAPSHOT)
+        """Add rows, and fold piled-up writes to keep reads cheap."""
+        if not (state := self._state()):
+            return self.replace(rows, check_keys)
+        self._require_fit(rows, state)
+        state = self._write(rows, state, check_keys=check_keys)
+        self._last_write = state, rows.schema, list(state["live"])[-1:]
+        n_folds = 0
+        while self._compact_after:
+            pile = [version for version, folded in state["live"].items() if folded == n_folds]
+            if len(pile) <= self._compact_after:
+                break
+            rest = {version: folded for version, folded in state["live"].items() if version not in pile}
+            merged, n_folds = self._net_changes(state, pile) if rest else self.read(), n_folds + 1
+            state = self._write(merged, state | {"live": rest}, n_folds)
         return self
 
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
 
-    def _description(self, version: str) -> tuple[StructType, list[str]]:
-        marker = json.loads(self._folder.read_text(f"{version}/{_MARKER}"))
-        return StructType.fromJson(marker["schema"]), marker["keys"]
+    def _state(self) -> dict | None:
+        """The newest marker: the table's shape, and its ``live`` versions with how often each was folded."""
+        markers = (f"{version}/{_MARKER}" for version in reversed(self._versions()))
+        return next((json.loads(self._folder.read_text(name)) for name in markers if self._folder.has(name)), None)
 
-    def _require_fit(self, rows: DataFrame, snapshot: str) -> None:
-        schema, keys = self._description(snapshot)
-        stored = {field.name: field.dataType.simpleString() for field in schema}
+    def _require_fit(self, rows: DataFrame, state: dict) -> None:
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(state["schema"])}
         given = {name: dtype for name, dtype in rows.dtypes if name != _DELETED}
         if given != stored:
             raise ValueError(f"{self._folder.path} has the columns {stored}, not {given}")
-        if self.keys != keys:
-            raise ValueError(f"{self._folder.path} has the keys {keys}, not {self.keys}")
-
-    def _scan(self, schema: StructType, versions: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{name}" for name in versions))
-
-    def _write(
-        self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), check_keys: bool = False
-    ) -> tuple[StructType, list[str]]:
+        if self.keys != state["keys"]:
+            raise ValueError(f"{self._folder.path} has the keys {state['keys']}, not {self.keys}")
+
+    def _scan(self, state: dict, schema: StructType, versions: Sequence[str]) -> DataFrame:
+        reader, paths = self.spark.read.schema(schema), [f"{self._folder.path}/{name}" for name in versions]
+        if not state["partition_by"]:
+            return reader.parquet(*paths)
+        # Spark finds partition folders below one root at a time.
+        return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
+
+    def _net_changes(self, state: dict, versions: Sequence[str]) -> DataFrame:
+        """What some consecutive writes after the snapshot come to: each key's newest row, be it a deletion."""
+        schema = StructType.fromJson(state["schema"])
+        if not state["keys"]:
+            return self._scan(state, schema, versions)
+        flagged = StructType([*schema, StructField(_DELETED, BooleanType())])
+        if len(versions) == 1:
+            return self._scan(state, flagged, versions)
+        writes = (self._scan(state, flagged, [name]).withColumn("_version", F.lit(name)) for name in versions)
+        age = F.row_number().over(Window.partitionBy(*state["keys"]).orderBy(F.desc("_version")))
+        return reduce(DataFrame.union, writes).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+
+    def _write(self, rows: DataFrame, state: dict, n_folds: int = 0, check_keys: bool = False) -> dict:
+        """Commit ``rows`` on top of the live versions of ``state``, and return the new state."""
         number = 1 + max((int(_VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
-        version = f"{number:08d}-{kind}"
-        rows.write.parquet(f"{self._folder.path}/{version}", partitionBy=list(partition_by) or None)
+        version = f"{number:08d}-{_CHANGES if state['live'] else _SNAPSHOT}"
+        gathered = rows.hint("rebalance", *state["partition_by"]) if state["partition_by"] and state["keys"] else rows
+        gathered.write.parquet(f"{self._folder.path}/{version}", partitionBy=state["partition_by"] or None)
         if check_keys:
-            require_unique(self._scan(rows.schema, [version]), self.keys)
-        marker = {"schema": rows.schema.jsonValue(), "keys": self.keys}
-        self._folder.publish_text(f"{version}/{_MARKER}", json.dumps(marker))
-        return rows.schema, [version]
+            require_unique(self._scan(state, rows.schema, [version]), self.keys)
+        state = state | {"live": state["live"] | {version: n_folds}}
+        self._folder.publish_text(f"{version}/{_MARKER}", json.dumps(state))
+        return state
+
+
+def scratch_table(spark: SparkSession) -> Table:
+    """A new table in shared storage, to which an iterative job appends what each pass finds."""
+    return Table(spark, output_folder(spark, None))

@@ -71,3 +71,12 @@ def test_rows_of_another_shape_are_refused(table, rows):
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path / "absent").read()
+
+
+def test_later_folds_leave_the_snapshot_alone_and_keep_deletions(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, ["key"], compact_after=2).replace(rows(("a", 1), ("b", 2)))
+    for key in range(3, 7):
+        table.upsert(rows(("new", key)))
+    table.upsert(rows(("a", 1)).selectExpr("*", "true AS gone"), deleted="gone")
+    assert table.live_versions() == ["00000004-snapshot", "00000008-changes"]
+    assert rows_of(table.read(), "key") == [(key,) for key in range(2, 7)]
