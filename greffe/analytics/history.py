@@ -7,7 +7,7 @@ from greffe.functions.identifiers import dotted
 from greffe.functions.text import fold
 from greffe.operators.keyed import latest, lookup, with_membership
 from greffe.operators.ordered import with_preceding
-from greffe.operators.pages import CAPTURE_COLUMNS, CAPTURE_ORDER, read_pages, with_directors, with_profile
+from greffe.operators.pages import CAPTURE_COLUMNS, CAPTURE_ORDER, read_pages
 from greffe.operators.registry import Register, is_official_name
 
 TRACKED_FIELDS = ["status", "name", "address"]
@@ -49,8 +49,8 @@ def board_changes(captures: DataFrame) -> DataFrame:
 
     mandates = F.array_distinct(F.transform("directors", mandate))
     boards = (
-        with_directors(with_profile(read_pages(captures)))
-        .select(*CAPTURE_COLUMNS, "enterprise_number", mandates.alias("mandates"))
+        read_pages(captures, "profile", "directors")
+        .select(*CAPTURE_COLUMNS, "profile.enterprise_number", mandates.alias("mandates"))
         .dropDuplicates(["capture_id"])
         .where("enterprise_number IS NOT NULL")
     )
@@ -75,9 +75,9 @@ def compare_with_register(profiles: DataFrame, register: Register) -> DataFrame:
     )
     denomination = register["denomination"]
     names = denomination.where(is_official_name(denomination)).select(
-        F.col("entity_number").alias(
-            "enterprise_number"
-        ), fold("denomination").alias("folded"), F.lit(True).alias("same_name")
+        F.col("entity_number").alias("enterprise_number"),
+        fold("denomination").alias("folded"),
+        F.lit(True).alias("same_name"),
     )
     units = register["establishment"].groupBy("enterprise_number").count()
     return (

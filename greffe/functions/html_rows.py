@@ -1,31 +1,16 @@
 """The table rows of HTML pages.
 
-Spark's XML functions reject real-world markup, so this step runs in Python. It only cuts pages into rows;
-what a row means is decided in Spark expressions (``greffe.operators.pages``).
+Spark's XML functions reject real-world markup, so this step runs in Python. Elements are kept as spans of the
+page's text, and a text is cut out only when it is asked for. That matters because HTML lets end tags be left out,
+and each such cell then reaches to the end of the page.
 """
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
 from html import unescape
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
-
-_ROWS = pa.list_(
-    pa.struct(
-        [
-            ("heading", pa.string()),
-            ("n_cells", pa.int32()),
-            ("first_cell", pa.string()),
-            ("second_cell", pa.string()),
-            ("last_cell", pa.string()),
-        ]
-    )
-)
+from itertools import accumulate
+from typing import NamedTuple
 
 # Tags, comments, scripts, styles and declarations. A tag yields its name, with the slash if it is an end tag,
 # and the slash that makes it self-closing.
@@ -42,56 +27,66 @@ _MARKUP = re.compile(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def table_rows(page: str) -> list[tuple]:
-    """Every ``tr`` in document order: its first heading, cell count, and first, second and last cell.
+class Row(NamedTuple):
+    """A ``tr``: its first heading and its cells, at any depth, as elements of its ``Page``."""
 
-    Cells and headings at any depth below the row count. An end tag closes the nearest open element of its
-    name with everything inside it, and the end of the page closes the rest.
-    """
-    parts = _MARKUP.split(page)
-    # Markup is numbered, and ``texts[i]`` follows markup ``i``. An element runs from its start to ``ends[start]``.
-    texts = [(unescape(text) if "&" in text else text).strip() for text in parts[3::3]]
-    ends = [len(texts)] * len(texts)
-    starts, open_names, open_starts = defaultdict(list), [], []
-    for index, tag in enumerate(parts[1::3]):
-        if not tag or (tag := tag.lower()) in _VOID:
-            continue
-        if tag[0] != "/":
-            starts[tag].append(index)
-            if parts[3 * index + 2]:
-                ends[index] = index
-            else:
-                open_names.append(tag)
-                open_starts.append(index)
-        elif (name := tag[1:]) in open_names:
-            ends[open_starts.pop()] = index
-            while open_names.pop() != name:
-                ends[open_starts.pop()] = index
+    heading: int | None
+    cells: range
 
-    def text_of(start: int) -> str:
-        return " ".join(filter(None, texts[start : ends[start]]))
 
-    rows, all_cells, all_headings = [], starts["td"], [*starts["h2"], len(texts)]
-    for row in starts["tr"]:
-        heading = all_headings[bisect_left(all_headings, row)]
-        cells = all_cells[bisect_left(all_cells, row) : bisect_left(all_cells, ends[row])]
-        first = last = text_of(cells[0]) if cells else None
-        second = None
-        if len(cells) > 1:
-            second = text_of(cells[1])
-            last = text_of(cells[-1]) if len(cells) > 2 else second
-        rows.append((text_of(heading) if heading < ends[row] else None, len(cells), first, second, last))
-    return rows
+class Page:
+    """The ``rows`` of a page in document order.
+
+    An end tag closes the nearest open element of its name with everything inside it, and the end of the page
+    closes the rest. An element's text is its non-empty fragments, each trimmed, joined by one space.
+    """
+
+    def __init__(self, markup: str):
+        parts = _MARKUP.split(markup)
+        # Markup is numbered, and ``texts[i]`` follows markup ``i``. An element runs from its start to ``ends[start]``.
+        texts = [(unescape(text) if "&" in text else text).strip() for text in parts[3::3]]
+        ends = [len(texts)] * len(texts)
+        starts, open_elements, n_open = defaultdict(list), [], Counter()
+        for index, tag in enumerate(parts[1::3]):
+            if not tag or (tag := tag.lower()) in _VOID:
+                continue
+            if tag[0] != "/":
+                starts[tag].append(index)
+                if parts[3 * index + 2]:
+                    ends[index] = index
+                else:
+                    open_elements.append((tag, index))
+                    n_open[tag] += 1
+            elif n_open[name := tag[1:]]:
+                closed = None
+                while closed != name:
+                    closed, start = open_elements.pop()
+                    ends[start] = index
+                    n_open[closed] -= 1
 
+        cells, headings = starts["td"], starts["h2"]
+        offsets = [0, *accumulate(len(text) + 1 if text else 0 for text in texts)]
+        self._text = " ".join(filter(None, texts))
+        self._spans = [(offsets[start], max(offsets[start], offsets[ends[start]] - 1)) for start in cells + headings]
+        self._occurrences = {}
+        self.rows = []
+        for start in starts["tr"]:
+            heading, end = bisect_left(headings, start), ends[start]
+            has_heading = heading < len(headings) and headings[heading] < end
+            own_cells = range(bisect_left(cells, start), bisect_left(cells, end))
+            self.rows.append(Row(len(cells) + heading if has_heading else None, own_cells))
 
-def with_table_rows(pages: DataFrame) -> DataFrame:
-    """Replace the non-null ``html`` of each page by the array ``rows``. Each page is read exactly once."""
+    def text(self, element: int) -> str:
+        start, stop = self._spans[element]
+        return self._text[start:stop]
 
-    def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.array((table_rows(page.as_py()) for page in batch["html"]), _ROWS)
-            yield batch.drop_columns("html").append_column("rows", rows)
+    def text_length(self, element: int) -> int:
+        start, stop = self._spans[element]
+        return stop - start
 
-    kept = [field for field in pages.schema if field.name != "html"]
-    schema = StructType([*kept, StructField("rows", from_arrow_type(_ROWS))])
-    return pages.where("html IS NOT NULL").mapInArrow(read_pages, schema)
+    def contains(self, element: int, phrase: str) -> bool:
+        """Whether an element's text holds a phrase. The page is searched once, however many elements are asked."""
+        if phrase not in self._occurrences:
+            self._occurrences[phrase] = [match.start() for match in re.finditer(f"(?={re.escape(phrase)})", self._text)]
+        places, (start, stop) = self._occurrences[phrase], self._spans[element]
+        return bisect_left(places, start) < bisect_left(places, stop - len(phrase) + 1)

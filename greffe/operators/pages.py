@@ -1,14 +1,24 @@
 """Company fields and directors from captured register pages."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from greffe.functions.html_rows import with_table_rows
+from greffe.functions.html_rows import Page
 from greffe.operators.keyed import latest
 
 CAPTURE_COLUMNS = ["capture_id", "enterprise", "fetched_at"]
 CAPTURE_ORDER = ["fetched_at", "capture_id"]
-DIRECTORS_TYPE = "array<struct<nom:string,prenom:string,fonction:string,depuis:string>>"
+# The columns of ``boards_of`` for a company without any page.
+NO_BOARD = [
+    "CAST(NULL AS bigint) AS capture_id",
+    "CAST(NULL AS timestamp_ntz) AS fetched_at",
+    "CAST(NULL AS array<struct<nom: string, prenom: string, fonction: string, depuis: string>>) AS directors",
+]
 
 # The page's row labels, in page order, and the column each one fills.
 PROFILE_LABELS = {
@@ -30,74 +40,71 @@ PROFILE_LABELS = {
 NO_VALUE = "Pas de données"
 DIRECTORS_HEADING = "Fonctions"
 
-
-def _up_to(rows: Column, flags: Column) -> Column:
-    """The rows up to and including the first flagged one; all of them if none is flagged."""
-    return F.slice(rows, 1, F.array_position(F.array_append(flags, True), True).cast("int"))
+_LONGEST_LABEL = max(map(len, PROFILE_LABELS))
+_PROFILE = pa.struct({name: pa.string() for name in PROFILE_LABELS.values()})
+_DIRECTORS = pa.list_(pa.struct({name: pa.string() for name in ("nom", "prenom", "fonction", "depuis")}))
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?U)^\s+|(?<!\s)\s++\z", "")
+def profile_of(page: Page) -> dict[str, str]:
+    """The company fields that a page fills.
 
-
-def read_pages(captures: DataFrame) -> DataFrame:
-    """The captures that hold a page, with its table ``rows`` in place of the markup."""
-    return with_table_rows(captures.select(*CAPTURE_COLUMNS, "html"))
+    A row's first cell is its label and its last cell its value. A repeated label overwrites, and the profile ends
+    with the establishment count: rows after it belong to other sections.
+    """
+    cells = {}
+    for row in page.rows:
+        if row.heading is None and len(row.cells) >= 2 and page.text_length(row.cells[0]) <= _LONGEST_LABEL:
+            name = PROFILE_LABELS.get(page.text(row.cells[0]))
+            if name and not page.contains(row.cells[-1], NO_VALUE):
+                cells[name] = row.cells[-1]
+                if name == "establishment_count":
+                    break
+    return {name: page.text(cell) for name, cell in cells.items()}
 
 
-def with_profile(pages: DataFrame) -> DataFrame:
-    """Add the 13 company fields to the result of ``read_pages``.
+def directors_of(page: Page) -> list[tuple[str, str, str, str]]:
+    """The three-cell rows (role, name, start) between the directors' heading and the next other heading.
 
-    A row's first cell is its label and its last cell its value. A repeated label overwrites, and the
-    profile ends with the establishment count: rows after it belong to other sections.
+    A name splits at its first comma into ``nom`` and ``prenom``.
     """
+    directors, in_section = [], False
+    for row in page.rows:
+        if row.heading is not None:
+            opens = page.contains(row.heading, DIRECTORS_HEADING)
+            if in_section and not opens:
+                break
+            in_section = opens
+        elif in_section and len(row.cells) == 3:
+            role, name, since = map(page.text, row.cells)
+            surname, _, given = name.partition(",")
+            directors.append((surname.strip(), given.strip(), role, since))
+    return directors
+
+
+_PARTS: Mapping[str, tuple[Callable, pa.DataType]] = {
+    "profile": (profile_of, _PROFILE),
+    "directors": (directors_of, _DIRECTORS),
+}
 
-    def holds_value(row: Column) -> Column:
-        return row["heading"].isNull() & (row["n_cells"] >= 2) & ~row["last_cell"].contains(NO_VALUE)
-
-    is_closing = F.transform("_fields.first_cell", lambda label: label == list(PROFILE_LABELS)[-1])
-    last_first = F.reverse(_up_to(F.col("_fields"), is_closing))
-    values = F.transform(
-        F.lit(list(PROFILE_LABELS)),
-        lambda label: F.get("_fields", F.array_position("_labels", label).cast("int") - 1)["last_cell"],
-    )
-    return (
-        pages.withColumn("_fields", F.filter("rows", holds_value))
-        .withColumn("_fields", last_first)
-        .withColumn("_labels", F.col("_fields.first_cell"))
-        .withColumn("_values", values)
-        .selectExpr(
-            *pages.columns, *(f"_values[{index}] AS {name}" for index, name in enumerate(PROFILE_LABELS.values()))
-        )
-    )
-
-
-def with_directors(pages: DataFrame) -> DataFrame:
-    """Add the list ``directors`` to the result of ``read_pages``.
-
-    These are the three-cell rows (role, name, start) between the directors' heading and the next other
-    heading. A name splits at its first comma into ``nom`` and ``prenom``.
-    """
 
-    def director(row: Column) -> Column:
-        name = F.split(row["second_cell"], ",", 2)
-        return F.struct(
-            _trimmed(name[0]).alias("nom"),
-            F.coalesce(_trimmed(F.get(name, 1)), F.lit("")).alias("prenom"),
-            row["first_cell"].alias("fonction"),
-            row["last_cell"].alias("depuis"),
-        )
+def read_pages(captures: DataFrame, *parts: str) -> DataFrame:
+    """The captures that hold a page, with its ``profile``, its ``directors`` or both in place of the markup."""
+    readers, found = [_PARTS[part][0] for part in parts], pa.struct({part: _PARTS[part][1] for part in parts})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = (Page(markup.as_py()) for markup in batch["html"])
+            values = pa.array([tuple(reader(page) for reader in readers) for page in pages], found)
+            yield batch.drop_columns("html").append_column("found", values)
 
-    opens = F.transform("rows.heading", lambda heading: heading.contains(DIRECTORS_HEADING))
-    closes = F.transform("_rest.heading", lambda heading: ~heading.contains(DIRECTORS_HEADING))
-    rest = F.slice("rows", F.size(_up_to(F.col("rows"), opens)) + 1, F.size("rows"))
-    entries = F.filter(_up_to(F.col("_rest"), closes), lambda row: row["heading"].isNull() & (row["n_cells"] == 3))
-    return pages.withColumn("_rest", rest).withColumn("directors", F.transform(entries, director)).drop("_rest")
+    held = captures.where("html IS NOT NULL").select(*CAPTURE_COLUMNS, "html")
+    schema = StructType([*held.schema[:-1], StructField("found", from_arrow_type(found))])
+    return held.mapInArrow(read, schema).select(*CAPTURE_COLUMNS, "found.*")
 
 
 def page_profiles(captures: DataFrame) -> DataFrame:
     """The company fields of each distinct capture. Copies are dropped after reading, so no page is shuffled."""
-    return with_profile(read_pages(captures)).drop("rows").dropDuplicates(["capture_id"])
+    return read_pages(captures, "profile").select(*CAPTURE_COLUMNS, "profile.*").distinct()
 
 
 def latest_captures(captures: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def latest_captures(captures: DataFrame) -> DataFrame:
 
 def boards_of(captures: DataFrame) -> DataFrame:
     """The ``directors`` of each capture that holds a page."""
-    return with_directors(read_pages(captures)).drop("rows")
+    return read_pages(captures, "directors")
 
 
 def current_boards(captures: DataFrame) -> DataFrame:
@@ -117,9 +124,8 @@ def current_boards(captures: DataFrame) -> DataFrame:
 
 def director_entries(boards: DataFrame) -> DataFrame:
     """One row per entry of each list of ``directors``, numbered by ``position`` from 1."""
-    # A plain ``posexplode`` makes Spark add a test for empty lists, which builds each list again.
-    entries = boards.select("capture_id", "enterprise", F.posexplode_outer("directors").alias("index", "entry"))
-    return entries.where("index IS NOT NULL").selectExpr("capture_id", "index + 1 AS position", "enterprise", "entry.*")
+    entries = boards.select("capture_id", "enterprise", F.posexplode("directors").alias("index", "entry"))
+    return entries.selectExpr("capture_id", "index + 1 AS position", "enterprise", "entry.*")
 
 
 def page_directors(captures: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@ from html.parser import HTMLParser
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from greffe.functions.html_rows import table_rows
-from greffe.operators.pages import page_directors, page_profiles
+from greffe.functions.html_rows import Page
+from greffe.operators.pages import page_directors, page_profiles, read_pages
 from tests.support import at, frame, page, rows_of
 
 
@@ -45,6 +45,16 @@ def texts_of(element, tag):
     return [" ".join(node.strip() for node in walk(one) if isinstance(node, str) and node.strip()) for one in found]
 
 
+def table_rows(markup):
+    parsed, rows = Page(markup), []
+    for heading, cells in parsed.rows:
+        texts = list(map(parsed.text, cells))
+        assert [parsed.contains(cell, "a b") for cell in cells] == ["a b" in text for text in texts]
+        title = None if heading is None else parsed.text(heading)
+        rows.append((title, len(cells), *[*texts, None, None][:2], [None, *texts][-1]))
+    return rows
+
+
 # Pieces of deliberately broken markup, made up for the test.
 PIECES = [
     "<tr>", "</tr>", "<TD class=a>", "<td title='>'>", "<td/>", "</td>", "</TD >", "<h2>", "</h2>", "<table>",
@@ -98,3 +108,10 @@ def test_directors_section_ends_for_good_at_another_heading(spark):
     )
     found = page_directors(captures(spark, markup, page({"Statut:": "no section"})))
     assert rows_of(found, "position", "nom", "prenom") == [(1, "Dupont", "Alex, Jr"), (2, "ACME", "")]
+
+
+def test_a_page_without_end_tags_gives_output_in_proportion_to_its_size(spark):
+    markup = "<tr><td><h2>Fonctions</h2></td></tr>" + "<tr><td>Statut:</td><td>Actif" * 3500
+    (read,) = read_pages(captures(spark, markup), "profile", "directors").collect()
+    assert len(markup) > 100_000 > len(str(read))
+    assert read.profile.status == "Actif"
