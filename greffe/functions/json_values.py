@@ -12,9 +12,11 @@ def json_object(body: Column | str, fields: str) -> Column:
 
     Spark stops reading after the first complete value and keeps what it could read of a cut-off one. The
     body is therefore wrapped in an envelope whose closing field is only reached if the body is intact and
-    nothing trails it. A field of another type than declared is null.
+    nothing trails it. Members that trail it would pass as the envelope's own, so the body must also be the only
+    element of a list. A field of another type than declared is null.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"intact":true}'))
+    is_alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    wrapped = F.when(is_alone, F.concat(F.lit('{"body":'), body, F.lit(',"intact":true}')))
     envelope = F.from_json(wrapped, f"body struct<{fields}>, intact boolean", _STRICT)
     return F.get(F.filter(F.array(envelope), lambda parsed: parsed["intact"]), 0)["body"]
 

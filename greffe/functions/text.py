@@ -3,6 +3,7 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -33,18 +34,17 @@ def filing_fields(line: Column) -> Column:
 def fold(text: Column | str, form: str = "NFC") -> Column:
     """Text in one Unicode form and lower case, trimmed, each run of white space made one space.
 
-    Spark has no Unicode normalisation, so this one expression runs on Arrow batches in Python.
+    Spark has no Unicode normalisation, so texts that aren't plain ASCII pass through Python for that step.
     """
 
     @F.arrow_udf(StringType())
-    def fold_text(texts: pa.Array) -> pa.Array:
-        folded = (
-            value and " ".join(unicodedata.normalize(form, value).lower().split())
-            for value in texts.to_pylist()
-        )
-        return pa.array(folded, pa.string())
-
-    return fold_text(text)
+    def normalize(texts: pa.Array) -> pa.Array:
+        normalized = [unicodedata.normalize(form, value) for value in texts.drop_null().to_pylist()]
+        return pc.replace_with_mask(texts, texts.is_valid(), pa.array(normalized, texts.type))
+
+    text = F.col(text) if isinstance(text, str) else text
+    normalized = F.coalesce(normalize(F.when(F.octet_length(text) > F.length(text), text)), text)
+    return F.trim(F.regexp_replace(F.lower(normalized), r"(?U)\s+", " "))
 
 
 def letters_only(text: Column | str) -> Column:

@@ -72,6 +72,7 @@ CASES = {
             ' {"items": [1, {"a": 2}]}\n': (["1", '{"a":2}'],),
             '{"items": 5}': (None,),
             **dict.fromkeys(['{"items": []', '{"items": []} x', "{}{}", "{'items': []}", "[{}]", "null", "", None]),
+            **dict.fromkeys(['{"items": [1]},"total":1', '{"items": [1]},"intact":true}', '{"items": [1]}]']),
         },
     ),
 }
