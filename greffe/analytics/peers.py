@@ -69,7 +69,7 @@ def nearest_peers(latest: DataFrame, count: int = 5, block_size: int = BLOCK_SIZ
     shifts = F.lit(np.random.default_rng(0).uniform(32, 64, (N_CURVES, len(AXES))).tolist())
     curves = F.posexplode(F.slice(shifts, 1, F.when(F.col("n_blocks") > 1, N_CURVES).otherwise(1)))
     placed = lookup(points, sectors, ["division"]).select("*", curves.alias("curve", "shift"))
-    placed = placed.withColumn("z", _z_value(F.col("shift"))).drop("shift")
+    placed = checkpoint(placed.withColumn("z", _z_value(F.col("shift"))).drop("shift"))
     blocks = with_position(placed, ["division", "curve"], ["z", "enterprise"]).selectExpr(
         "division", "curve", "(position - 1) * n_blocks div count AS block", "enterprise", *AXES
     )

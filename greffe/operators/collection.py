@@ -15,13 +15,18 @@ from greffe.operators.keyed import latest, lookup
 from greffe.operators.worklist import failure_status, success_status
 
 
+def _request(source: str, request_id: str, target: str) -> str:
+    """What the worklist stores of a request if it is the one at which a run breaks off."""
+    return f"struct('{source}' AS source, {request_id} AS request_id, status_code, {target} AS target) AS request"
+
+
 def _listing_requests(responses: DataFrame) -> DataFrame:
     is_listing = (F.col("status_code") < 400) & deposit_listing("body")["content"].isNotNull()
     first_pages = responses.where("service = 'deposits' AND page_offset = 0").select(
         "enterprise", "status_code", (~is_listing.eqNullSafe(True)).alias("failed"), *RESPONSE_ORDER
     )
     answered = latest(first_pages, ["enterprise"], RESPONSE_ORDER)
-    return answered.selectExpr("enterprise", "0 AS step", "status_code", "failed")
+    return answered.selectExpr("enterprise", "0 AS step", "failed", _request("listing", "response_id", "enterprise"))
 
 
 def _document_requests(plan: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -33,7 +38,8 @@ def _document_requests(plan: DataFrame, downloads: DataFrame) -> DataFrame:
     return (
         lookup(planned.where("path IS NOT NULL"), latest(answers, ["path"], DOWNLOAD_ORDER), ["path"], "inner")
         .where("status_code IS NOT NULL")
-        .selectExpr("enterprise", "step", "status_code", "status_code >= 400 AS failed", "format", "path", "has_lines")
+        .withColumn("failed", F.col("status_code") >= 400)
+        .selectExpr("enterprise", "step", "failed", _request("download", "download_id", "path"), "format", "has_lines")
     )
 
 
@@ -58,39 +64,50 @@ def filing_requests(responses: DataFrame, downloads: DataFrame) -> DataFrame:
 
 
 def filing_results(requests: DataFrame) -> DataFrame:
-    """Each company's ``status``, ``failed_code``, ``n_pdfs`` and ``n_csvs`` after its ``filing_requests``."""
+    """Each company's ``status``, ``failure``, ``error`` and counts of documents after its ``filing_requests``."""
     runs = requests.groupBy("enterprise").agg(
-        F.expr("bool_or(failed) AS failed"),
-        F.expr("max(IF(status_code >= 400, status_code, NULL)) AS failed_code"),
+        F.expr("max(request) FILTER (WHERE failed) AS failure"),
+        F.expr("max(request.status_code) FILTER (WHERE request.status_code >= 400) AS failed_code"),
         F.expr("int(count_if(format = 'pdf' AND NOT failed)) AS n_pdfs"),
         F.expr("int(count_if(format = 'csv' AND NOT failed)) AS n_csvs"),
         F.expr("bool_or(format = 'csv' AND has_lines) AS found"),
     )
-    return _with_status(runs).select("enterprise", "status", "failed_code", "n_pdfs", "n_csvs")
+    return _with_status(runs)
 
 
 def statute_results(pages: DataFrame, manifest: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each company's ``status``, ``failed_code`` and ``n_statutes`` after a run of the statute collector.
+    """Each company's ``status``, ``failure``, ``error`` and ``n_statutes`` after a run of the statute collector.
 
     It requests the ``visited_pages``, then each document of the ``manifest`` that isn't archived.
     """
-    paging = pages.selectExpr("enterprise", "0 AS phase", "page_offset AS step", "status_code", "failed")
+    paging = pages.selectExpr(
+        "enterprise", "0 AS phase", "page_offset AS step", "failed", _request("listing", "response_id", "enterprise")
+    )
     answers = downloads.where("kind = 'statute_pdf'").selectExpr(
         "target_path AS path", "status_code", f"{FAILED_DOWNLOAD} AS failed", *DOWNLOAD_ORDER
     )
     fetching = lookup(manifest, latest(answers, ["path"], DOWNLOAD_ORDER), ["path"]).selectExpr(
-        "enterprise", "1 AS phase", "position AS step", "status_code", "local_pdf IS NULL AND failed AS failed"
+        "enterprise",
+        "1 AS phase",
+        "position AS step",
+        "local_pdf IS NULL AND failed AS failed",
+        _request("download", "download_id", "path"),
     )
     requests = paging.unionByName(fetching)
     runs = requests.groupBy("enterprise").agg(
-        F.expr("bool_or(failed) AS failed"),
-        F.expr("min_by(status_code, IF(failed, struct(phase, step), NULL)) AS failed_code"),
+        F.expr("min_by(request, IF(failed, struct(phase, step), NULL)) AS failure"),
         F.expr("int(count_if(phase = 1)) AS n_statutes"),
         F.expr("bool_or(phase = 1) AS found"),
     )
-    return _with_status(runs).select("enterprise", "status", "failed_code", "n_statutes")
+    return _with_status(runs.withColumn("failed_code", F.col("failure.status_code")))
 
 
 def _with_status(runs: DataFrame) -> DataFrame:
-    status = F.when(F.col("failed"), failure_status(F.col("failed_code"))).otherwise(success_status(F.col("found")))
-    return runs.withColumn("status", status)
+    after_failure = F.when(F.col("failure").isNotNull(), failure_status(F.col("failure.status_code")))
+    error = """
+        concat_ws(' ', failure.source, 'of', failure.target,
+            CASE WHEN failure.status_code IS NULL THEN 'got no answer'
+                 WHEN failure.status_code >= 400 THEN concat('failed with status ', failure.status_code)
+                 ELSE 'gave an unreadable body' END)"""
+    judged = runs.withColumn("status", after_failure.otherwise(success_status(F.col("found")))).drop("found")
+    return judged.withColumn("error", F.expr(f"IF(status = 'error', {error}, NULL)"))

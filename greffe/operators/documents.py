@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greffe.operators.filings import DOWNLOAD_ORDER
-from greffe.operators.keyed import earliest, latest
 
+COPY_KEYS = ["kind", "path"]
 # A response that isn't declared a PDF and is smaller than this is taken for an error page.
 MIN_UNDECLARED_BYTES = 1000
 # A 404 is no failure: the deed simply has no file.
@@ -42,19 +42,34 @@ def statute_attempts(downloads: DataFrame) -> DataFrame:
     )
 
 
-def _as_documents(downloads: DataFrame) -> DataFrame:
-    return downloads.selectExpr(
+def usable_documents(downloads: DataFrame) -> DataFrame:
+    """The successful downloads of filing PDFs and the accepted ones of statute PDFs, with their ``content``."""
+    obtained = downloads.where("kind = 'filing_pdf' AND status_code < 400")
+    accepted = judge_statute_downloads(downloads).where("verdict = 'accepted'").select(*downloads.columns)
+    return obtained.union(accepted).selectExpr(
         "kind", "target_path AS path", "download_id", "fetched_at", "coalesce(pdf_bytes, X'') AS content"
     )
 
 
-def filing_documents(downloads: DataFrame) -> DataFrame:
-    """The latest successful download of each filing PDF, since a filing may be republished."""
-    obtained = downloads.where("kind = 'filing_pdf' AND status_code < 400")
-    return latest(_as_documents(obtained), ["path"], DOWNLOAD_ORDER)
+def kept_copies(documents: DataFrame) -> DataFrame:
+    """The download that counts for each kind and path of the ``usable_documents``, chosen without its bytes.
+
+    For a filing that is the latest, since it may be republished. For a deed, which never changes, the earliest.
+    """
+    moment = F.struct(*DOWNLOAD_ORDER)
+    kept = F.when(F.col("kind") == "filing_pdf", F.max(moment)).otherwise(F.min(moment))
+    return documents.groupBy(*COPY_KEYS).agg(kept.alias("kept")).select(*COPY_KEYS, "kept.*")
 
 
-def statute_documents(downloads: DataFrame) -> DataFrame:
-    """The earliest accepted download of each statute PDF, since a deed never changes."""
-    accepted = judge_statute_downloads(downloads).where("verdict = 'accepted'")
-    return earliest(_as_documents(accepted), ["path"], DOWNLOAD_ORDER)
+def reconcile(wanted: DataFrame, stored: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Each kind and path that is wanted or stored, with its ``state`` and the attempts that ``downloads`` made."""
+    wants = wanted.groupBy(*COPY_KEYS).agg(F.min("enterprise").alias("enterprise"), F.lit(True).alias("is_wanted"))
+    attempts = downloads.groupBy("kind", F.col("target_path").alias("path")).agg(
+        F.count_distinct("download_id").alias("n_recent_attempts")
+    )
+    state = "CASE WHEN n_bytes IS NULL THEN 'missing' WHEN is_wanted THEN 'archived' ELSE 'unwanted' END AS state"
+    return (
+        wants.join(stored.select(*COPY_KEYS, "n_bytes"), COPY_KEYS, "full")
+        .join(attempts, COPY_KEYS, "left")
+        .selectExpr(*COPY_KEYS, state, "enterprise", "n_bytes", "coalesce(n_recent_attempts, 0) AS n_recent_attempts")
+    )

@@ -16,6 +16,7 @@ from greffe.functions.text import filing_fields, has_line_after_first, split_lin
 from greffe.operators.accounts import FILING_KEYS, zero_filled
 from greffe.operators.keyed import latest
 from greffe.operators.ordered import with_position
+from greffe.sources.workspace import checkpoint
 
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
 
@@ -122,5 +123,5 @@ def key_figures(filings: DataFrame) -> DataFrame:
 def figures_history(figures: DataFrame) -> DataFrame:
     """Each company's ``key_figures`` newest first, numbered by ``position``."""
     placed = figures.where("enterprise IS NOT NULL AND fiscal_year IS NOT NULL").select(*FILING_KEYS, *HISTORY_COLUMNS)
-    numbered = with_position(placed, ["enterprise"], [F.desc("fiscal_year"), F.desc("reference")])
+    numbered = with_position(checkpoint(placed), ["enterprise"], [F.desc("fiscal_year"), F.desc("reference")])
     return numbered.selectExpr("enterprise", "int(position) AS position", "fiscal_year", "reference", *HISTORY_COLUMNS)

@@ -3,6 +3,8 @@
 A window sends a whole group to one task, and here one company or sector may hold a third of a table. So rows
 are first range-partitioned by group and order, which cuts a large group into consecutive slices of ordinary
 size. Windows run within slices, and each slice is then told what the slices before it came to.
+
+Range partitioning reads its input twice, first to sample it. Store rows that were costly to make before passing them.
 """
 
 from collections.abc import Mapping, Sequence

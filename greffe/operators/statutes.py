@@ -9,6 +9,7 @@ from greffe.operators.deposits import RESPONSE_ORDER
 from greffe.operators.documents import statute_attempts
 from greffe.operators.keyed import earliest, latest, lookup
 from greffe.operators.ordered import with_preceding
+from greffe.sources.workspace import checkpoint
 
 # The listing's page size, the status of a finished deed, and a deed's fields with their column names.
 PAGE_SIZE = 20
@@ -38,6 +39,7 @@ def visited_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         .selectExpr(
             "enterprise",
             "page_offset",
+            "response_id",
             "status_code",
             "(status_code < 400) IS NOT TRUE OR (claims_json AND listing IS NULL) AS failed",
             "coalesce(IF(status_code < 400 AND claims_json, listing.statutes, NULL), array()) AS deeds",
@@ -45,12 +47,12 @@ def visited_pages(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         )
     )
     totals = {"pages_before": F.lit(1), "deeds_before": F.size("deeds")}
-    counted = with_preceding(pages, ["enterprise"], ["page_offset"], totals=totals)
+    counted = with_preceding(checkpoint(pages), ["enterprise"], ["page_offset"], totals=totals)
     reachable = counted.where(f"page_offset = pages_before * {page_size:d}")
     endings = reachable.where("size(deeds) = 0 OR deeds_before + size(deeds) >= total")
     last_pages = endings.groupBy("enterprise").agg(F.min("page_offset").alias("last_offset"))
     visited = lookup(reachable, last_pages, ["enterprise"]).where("(page_offset > last_offset) IS NOT TRUE")
-    return visited.select("enterprise", "page_offset", "status_code", "failed", "deeds", "deeds_before")
+    return visited.select("enterprise", "page_offset", "response_id", "status_code", "failed", "deeds", "deeds_before")
 
 
 def listed_deeds(pages: DataFrame) -> DataFrame:
@@ -79,10 +81,12 @@ def with_archived_copy(deeds: DataFrame, documents: DataFrame) -> DataFrame:
     return lookup(deeds, copies, ["path"])
 
 
-def missing_documents(deeds: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The next fetch list: each path that a finished deed needs and no accepted download supplies."""
+def missing_documents(deeds: DataFrame, downloads: DataFrame, archived: DataFrame | None = None) -> DataFrame:
+    """The next fetch list: each path that a finished deed needs, unless it is ``archived`` or a download brings it."""
     needed = deeds.where("path IS NOT NULL").select("path", "enterprise", "position", "document_id")
     first_mentions = earliest(needed, ["path"], ["enterprise", "position"])
+    if archived is not None:
+        first_mentions = first_mentions.join(archived.where("kind = 'statute_pdf'"), "path", "left_anti")
     missing = first_mentions.join(statute_attempts(downloads), "path", "left").where("n_bytes IS NULL")
     listed = missing.select("path", "enterprise", "document_id", "n_attempts", "last_verdict")
     return listed.fillna({"n_attempts": 0, "last_verdict": "never_tried"})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greffe.functions.identifiers import digits_only
-from greffe.operators.keyed import latest
+from greffe.operators.keyed import latest, lookup
 from greffe.operators.ordered import top_rows
 
 COLLECTORS = ("filings", "statutes")
@@ -24,7 +24,9 @@ UNTRIED = {
     "error": "string(NULL)",
     "n_attempts": "bigint(0)",
     "last_ts": "CAST(NULL AS timestamp_ntz)",
+    "last_event_id": "bigint(NULL)",
     "batch": "int(NULL)",
+    "failure": "CAST(NULL AS struct<source: string, request_id: bigint, status_code: int, target: string>)",
     "failed_code": "int(NULL)",
     "n_pdfs": "0",
     "n_csvs": "0",
@@ -62,29 +64,46 @@ def latest_outcomes(judged: DataFrame) -> DataFrame:
     return deciding.withColumnsRenamed({"ts": "last_ts", "event_id": "last_event_id"})
 
 
-def updated_entries(entries: DataFrame, results: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
-    """The worklist ``entries`` that have a result and meet the ``condition``, with its values as their own."""
+def finished_entries(entries: DataFrame, results: DataFrame) -> DataFrame:
+    """The worklist ``entries`` with the values of their ``enterprise``'s run. Without one they are pending again."""
     replaced = [name for name in results.columns if name in UNTRIED]
-    return entries.drop(*replaced).join(results, list(keys)).where(condition).select(*WORKLIST_KEYS, *UNTRIED)
+    values = {name: F.expr(f"coalesce({name}, {UNTRIED[name]})") for name in replaced}
+    finished = entries.drop(*replaced).join(results, "enterprise", "left").withColumns(values)
+    return finished.select(*WORKLIST_KEYS, *UNTRIED)
 
 
 def apply_outcomes(worklist: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The entries for which the whole log of ``outcomes`` has grown, each as its latest outcome leaves it.
+    """The entries that ``outcomes`` change, whether these are the whole log or what is left after a rotation.
 
-    An outcome that was applied before is not applied again, so it can't release a later claim.
+    Only an outcome later than the last one applied sets the status, so an old one can't release a later claim.
+    Attempts are those in the log, or, if that is more, those counted before and the later ones.
     """
-    deciding = F.max_by(F.struct("status", "error", F.col("ts").alias("last_ts")), F.struct(*OUTCOME_ORDER))
+    entries = worklist.withColumn("enterprise", digits_only("enterprise_number"))
+    applied = entries.groupBy(*OUTCOME_KEYS).agg(F.min(F.struct("last_ts", "last_event_id")).alias("applied"))
+    moment = F.struct(F.col("ts").alias("last_ts"), F.col("event_id").alias("last_event_id"))
     results = (
-        judge_outcomes(outcomes)
+        lookup(judge_outcomes(outcomes), applied, OUTCOME_KEYS, "inner")
+        .groupBy(*OUTCOME_KEYS, moment.alias("moment"), (moment > F.col("applied")).alias("is_new"))
+        .agg(F.first("status").alias("status"), F.first("error").alias("error"))
         .groupBy(*OUTCOME_KEYS)
-        .agg(deciding.alias("last"), F.count_distinct("event_id").alias("n_attempts"))
-        .select(*OUTCOME_KEYS, "last.*", "n_attempts")
+        .agg(
+            F.expr("max(struct(moment.*, status, error)) FILTER (WHERE is_new) AS new"),
+            F.expr("count(*) AS n_logged"),
+            F.expr("count_if(is_new) AS n_new"),
+        )
+    )
+    decided = {name: f"new.{name}" for name in ("status", "error", "last_ts", "last_event_id")} | {"failure": "NULL"}
+    return (
+        entries.join(results, OUTCOME_KEYS)
+        .where("n_new > 0 OR n_logged > n_attempts")
+        .withColumns({name: F.expr(f"IF(n_new > 0, {value}, {name})") for name, value in decided.items()})
+        .withColumn("n_attempts", F.expr("greatest(n_logged, n_attempts + n_new)"))
+        .select(*WORKLIST_KEYS, *UNTRIED)
     )
-    entries = worklist.withColumns({"enterprise": digits_only("enterprise_number"), "n_applied": F.col("n_attempts")})
-    return updated_entries(entries, results, OUTCOME_KEYS, "n_attempts > n_applied")
 
 
-def claim_entries(worklist: DataFrame, size: int, batch: int) -> DataFrame:
-    """Each collector's ``size`` lowest pending entries, running as ``batch``. Upsert them before claiming again."""
-    claimed = top_rows(worklist.where("status = 'pending'"), ["collector"], ["enterprise_number"], size)
+def claim_entries(worklist: DataFrame, size: int | None, batch: int) -> DataFrame:
+    """Each collector's ``size`` lowest pending entries, or all, running as ``batch``. Upsert them before the next."""
+    pending = worklist.where("status = 'pending'")
+    claimed = pending if size is None else top_rows(pending, ["collector"], ["enterprise_number"], size)
     return claimed.withColumns({"status": F.lit("running"), "batch": F.lit(batch)}).select(*worklist.columns)

@@ -18,10 +18,11 @@ from greffe.sources.workspace import output_folder
 FIRST_LOAD_END = "2026-07-15"
 
 
-def in_two_loads(downloads: DataFrame, first_load_end: str) -> Iterator[DataFrame]:
+def in_two_loads(log: DataFrame, first_load_end: str) -> Iterator[DataFrame]:
+    """The rows of a log that were fetched before a day, and then the others."""
     is_early = F.col("fetched_at") < F.lit(first_load_end).cast("timestamp_ntz")
-    yield downloads.where(is_early)
-    yield downloads.where(~is_early)
+    yield log.where(is_early)
+    yield log.where(~is_early)
 
 
 def land_and_read_filings(downloads: DataFrame, folder: str) -> DataFrame:
@@ -59,10 +60,10 @@ def filing_archive_write(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_end: str = FIRST_LOAD_END
 ) -> DataFrame:
     """Merge downloaded filing texts into the archive, in which a later download overwrites an earlier one."""
-    archive = FilingArchive(spark, f"{output_folder(spark, out_dir)}/filing_archive")
+    archive = FilingArchive(spark, output_folder(spark, out_dir))
     for downloads in in_two_loads(Inputs(spark, data_dir)["download"], first_load_end):
         archive.merge(downloads)
-    return archive.read().select(
+    return archive.index().select(
         "path", "enterprise", "fiscal_year", "reference", "download_id", "n_versions", "n_bytes", "sha256"
     )
 

@@ -1,25 +1,11 @@
-WITH first_pages AS (
-    SELECT enterprise, status_code AS listing_code, json_type(listing, '$.content') = 'ARRAY' AS has_content
-    FROM json_responses WHERE service = 'deposits' AND page_offset = 0
-    QUALIFY row_number() OVER (PARTITION BY enterprise ORDER BY fetched_at DESC, response_id DESC) = 1
-), answers AS (
-    SELECT target_path AS path, status_code, csv_text FROM download
-    QUALIFY row_number() OVER (PARTITION BY target_path ORDER BY fetched_at DESC, download_id DESC) = 1
-), requests AS (
-    SELECT *, max(status_code) OVER (PARTITION BY enterprise ORDER BY rank, is_csv) < 400 AS obtained
-    FROM (SELECT enterprise, rank, unnest([pdf_path, csv_path]) AS path, unnest([false, true]) AS is_csv
-          FROM deposit_fetch_plan)
-    JOIN answers USING (path)
-    JOIN first_pages USING (enterprise)
-    WHERE status_code IS NOT NULL AND listing_code < 400 AND has_content
-), runs AS (
+WITH runs AS (
     SELECT enterprise, first(status_code ORDER BY rank, is_csv) FILTER (status_code >= 400) AS document_code,
         count(*) FILTER (obtained AND NOT is_csv) AS pdfs, count(*) FILTER (obtained AND is_csv) AS csvs,
         bool_or(is_csv AND array_to_string(regexp_split_to_array(csv_text, '\r?\n')[2:], '') != '') AS has_figures
-    FROM requests GROUP BY enterprise
+    FROM filing_requests GROUP BY enterprise
 ), ended AS (
     SELECT *, if(listing_code >= 400, listing_code, document_code) AS failed_code
-    FROM first_pages LEFT JOIN runs USING (enterprise)
+    FROM deposit_first_pages LEFT JOIN runs USING (enterprise)
 )
 SELECT enterprise_number,
     CASE WHEN enterprise IS NULL OR failed_code = 429 THEN 'pending' WHEN failed_code = 400 THEN 'no_data'

@@ -1,16 +1,4 @@
-WITH failures AS (
-    SELECT * FROM (
-        SELECT enterprise, 0 AS phase, page_offset AS step, status_code FROM statute_pages
-        WHERE coalesce(status_code, 400) >= 400 OR (contains(content_type, 'application/json') AND listing IS NULL)
-        UNION ALL
-        SELECT enterprise, 1, position, status_code
-        FROM statute_done_filter
-        JOIN statute_manifest USING (enterprise, position)
-        JOIN last_statute_downloads USING (path)
-        WHERE local_pdf IS NULL AND (status_code IS NULL OR (status_code >= 400 AND status_code != 404))
-    )
-    QUALIFY row_number() OVER (PARTITION BY enterprise ORDER BY phase, step) = 1
-), members AS (
+WITH members AS (
     SELECT enterprise_number, replace(enterprise_number, '.', '') AS enterprise FROM sector_cohort
 )
 SELECT enterprise_number,
@@ -19,5 +7,5 @@ SELECT enterprise_number,
          WHEN deeds > 0 THEN 'done' ELSE 'no_data' END AS status,
     status_code AS failed_code, coalesce(deeds, 0)::INT AS n_statutes
 FROM members
-LEFT JOIN failures USING (enterprise)
+LEFT JOIN statute_failures USING (enterprise)
 LEFT JOIN (SELECT enterprise, count(*) AS deeds FROM statute_manifest GROUP BY enterprise) USING (enterprise)

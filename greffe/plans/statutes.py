@@ -1,15 +1,17 @@
 """Jobs on notarial statutes and the archive of PDF documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greffe.analytics.trends import equity_around_deeds
 from greffe.functions.amounts import as_doubles
 from greffe.functions.paths import is_plain_path
 from greffe.operators import statutes
-from greffe.operators.documents import filing_documents, judge_statute_downloads, statute_documents
+from greffe.operators.documents import judge_statute_downloads, kept_copies, reconcile, usable_documents
 from greffe.plans.accounts import gold_facts
 from greffe.plans.filings import FIRST_LOAD_END, deposit_fetch_plan, in_two_loads
-from greffe.sources.archives import DocumentArchive, with_digest
+from greffe.session import run_concurrently
+from greffe.sources.archives import DocumentArchive, FilingArchive, with_contents, with_digest
 from greffe.sources.filing_files import land_files, read_files
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
@@ -50,33 +52,62 @@ def document_archive_write(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load_end: str = FIRST_LOAD_END
 ) -> DataFrame:
     """Merge downloaded PDFs into the archive: filings are overwritten, statutes keep their first copy."""
-    archive = DocumentArchive(spark, f"{output_folder(spark, out_dir)}/document_archive")
+    archive = DocumentArchive(spark, output_folder(spark, out_dir))
     for downloads in in_two_loads(Inputs(spark, data_dir)["download"], first_load_end):
         archive.merge(downloads)
-    return archive.read().select("kind", "path", "download_id", "n_bytes", "sha256")
+    return archive.index().select("kind", "path", "download_id", "n_bytes", "sha256")
 
 
 def document_files_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the PDF copy that counts for each path as a file, and describe the files as they are read back."""
-    downloads, root = Inputs(spark, data_dir)["download"], f"{output_folder(spark, out_dir)}/files"
-    documents = filing_documents(downloads).unionByName(statute_documents(downloads))
-    land_files(documents.where(is_plain_path(documents.path) & documents.path.endswith(".pdf")), root)
-    return with_digest(read_files(spark, root, "*.pdf"), "content").drop("content")
+    """Write the PDF copy that counts for each path as a file, and describe the files as they are read back.
+
+    A file lands at ``files/<kind>/<path>``. A path that could lead out of that folder gets a ``refusal`` instead.
+    """
+    documents, root = usable_documents(Inputs(spark, data_dir)["download"]), f"{output_folder(spark, out_dir)}/files"
+    copies, is_safe = checkpoint(kept_copies(documents)), is_plain_path(F.col("path"))
+    placed = F.concat_ws("/", "kind", "path").alias("path")
+    land_files(with_contents(copies.where(is_safe), documents).select(placed, "content"), root)
+    files = read_files(copies.where(is_safe).select("kind", F.col("path").alias("name"), placed), root)
+    exported = with_digest(files, "content").selectExpr("kind", "name AS path", "n_bytes", "sha256")
+    refused = copies.where(~is_safe).selectExpr("kind", "path", "'not a plain relative path' AS refusal")
+    return exported.unionByName(refused, allowMissingColumns=True)
+
+
+def archive_reconcile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rotated_at: str = FIRST_LOAD_END
+) -> DataFrame:
+    """Check the stored archives against every document that the listings call for, and store the next fetch list.
+
+    The log is merged in first, before and after its rotation. Only the archives then say what is there, so a
+    document never goes missing because its download has left the log.
+    """
+    folder = output_folder(spark, out_dir)
+    texts, documents = FilingArchive(spark, folder), DocumentArchive(spark, folder)
+    rotated, recent = in_two_loads(Inputs(spark, data_dir)["download"], rotated_at)
+    run_concurrently(spark, lambda archive: archive.merge(rotated).merge(recent), [texts, documents])
+    stored = documents.index().select("kind", "path", "n_bytes")
+    stored = stored.union(texts.index().selectExpr("'filing_csv'", "path", "n_bytes"))
+    states = checkpoint(reconcile(archive_paths(spark, data_dir), stored, recent))
+    Table(spark, f"{folder}/fetch_list").replace(states.where("state = 'missing'").drop("state", "n_bytes"))
+    return states
 
 
 def statute_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the documents of all finished deeds, and store the list of deeds with the file each got."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
     deeds, downloads = checkpoint(_finished_deeds(inputs)), inputs["download"].where("kind = 'statute_pdf'")
-    archive = DocumentArchive(spark, f"{folder}/document_archive").merge(downloads, wanted=deeds)
-    manifest = statutes.with_archived_copy(deeds, archive.read()).select(*statutes.MANIFEST_COLUMNS)
+    archive = DocumentArchive(spark, folder).merge(downloads, wanted=deeds.select("path"))
+    manifest = statutes.with_archived_copy(deeds, archive.index()).select(*statutes.MANIFEST_COLUMNS)
     return Table(spark, f"{folder}/statute_manifest").replace(manifest).read()
 
 
-def statute_missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished deeds whose document hasn't been obtained yet, as the next fetch list."""
-    inputs = Inputs(spark, data_dir)
-    return statutes.missing_documents(_finished_deeds(inputs), inputs["download"])
+def statute_missing_documents(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """The finished deeds whose document hasn't been obtained yet, as the next fetch list.
+
+    With the ``out_dir`` of earlier runs as ``archive_dir``, what they archived counts even if the log was rotated.
+    """
+    inputs, archived = Inputs(spark, data_dir), DocumentArchive(spark, archive_dir).index() if archive_dir else None
+    return statutes.missing_documents(_finished_deeds(inputs), inputs["download"], archived)
 
 
 def statute_accounts_timeline(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:

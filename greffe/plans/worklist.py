@@ -24,6 +24,10 @@ from greffe.sources.workspace import checkpoint, output_folder
 logger = logging.getLogger(__name__)
 
 
+def worklist_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/worklist", WORKLIST_KEYS)
+
+
 def worklist_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -32,7 +36,7 @@ def worklist_rebuild(
     excluded_forms: Sequence[str] = EXCLUDED_FORMS,
 ) -> DataFrame:
     """Store a fresh worklist, with every cohort member pending for both collectors, in place of any other."""
-    table = Table(spark, f"{output_folder(spark, out_dir)}/worklist", WORKLIST_KEYS)
+    table = worklist_table(spark, output_folder(spark, out_dir))
     entries = worklist.seed_worklist(sector_cohort(spark, data_dir, sector_codes, excluded_forms))
     stored = table.replace(entries, check_keys=True).read()
     logger.info("the new worklist has %d rows", stored.count())
@@ -40,7 +44,7 @@ def worklist_rebuild(
 
 
 def _open_worklist(spark: SparkSession, data_dir: str, folder: str) -> Table:
-    table = Table(spark, f"{folder}/worklist", WORKLIST_KEYS)
+    table = worklist_table(spark, folder)
     return table if table.exists() else table.replace(worklist.seed_worklist(sector_cohort(spark, data_dir)))
 
 
@@ -55,14 +59,18 @@ def worklist_apply_outcomes(spark: SparkSession, data_dir: str, out_dir: str | N
     return table.read().select(*WORKLIST_KEYS, "status", "error", "n_attempts", "last_ts")
 
 
+def _claim(table: Table, size: int | None) -> None:
+    batch = (table.read().agg(F.max("batch")).first()[0] or 0) + 1
+    table.upsert(worklist.claim_entries(table.read(), size, batch))
+
+
 def worklist_next_batch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = 10, n_batches: int = 2
 ) -> DataFrame:
     """Claim the next batches of pending companies, storing each claim so that none is handed out twice."""
     table = _with_outcomes_applied(spark, data_dir, out_dir)
-    first_batch = (table.read().agg(F.max("batch")).first()[0] or 0) + 1
-    for batch in range(first_batch, first_batch + n_batches):
-        table.upsert(worklist.claim_entries(table.read(), batch_size, batch))
+    for _ in range(n_batches):
+        _claim(table, batch_size)
     return table.read().select(*WORKLIST_KEYS, "status", "batch")
 
 
@@ -75,10 +83,10 @@ class _CollectorRun:
         self._entries = unfinished.withColumn("enterprise", undotted("enterprise_number"))
         self.responses = lookup(responses, self._entries.select("enterprise"), ["enterprise"], "left_semi")
 
-    def finish(self, results: DataFrame) -> DataFrame:
+    def finish(self, results: DataFrame, *counts: str) -> DataFrame:
         """Store the results and return all the collector's entries. Call it once the documents are archived."""
-        stored = self._table.upsert(worklist.updated_entries(self._entries, results, ["enterprise"])).read()
-        return stored.where(self._is_own).select("enterprise_number", *results.drop("enterprise").columns)
+        stored = self._table.upsert(worklist.finished_entries(self._entries, results)).read()
+        return stored.where(self._is_own).select("enterprise_number", "status", "failed_code", *counts)
 
 
 def filing_collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,10 +96,10 @@ def filing_collection_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     downloads = inputs["download"]
 
     requests = checkpoint(collection.filing_requests(run.responses, downloads))
-    obtained = requests.where("NOT failed")
-    archives = [FilingArchive(spark, f"{folder}/filing_archive"), DocumentArchive(spark, f"{folder}/document_archive")]
-    run_concurrently(spark, lambda archive: archive.merge(downloads, wanted=obtained), archives)
-    return run.finish(collection.filing_results(requests))
+    obtained = requests.where("step > 0 AND NOT failed").selectExpr("request.request_id AS download_id")
+    archives = [FilingArchive(spark, folder), DocumentArchive(spark, folder)]
+    run_concurrently(spark, lambda archive: archive.merge(downloads.where("kind != 'statute_pdf'"), obtained), archives)
+    return run.finish(collection.filing_results(requests), "n_pdfs", "n_csvs")
 
 
 def statute_collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,6 +110,16 @@ def statute_collection_run(spark: SparkSession, data_dir: str, out_dir: str | No
 
     pages = checkpoint(statutes.visited_pages(run.responses))
     deeds = statutes.finished_deeds(pages)
-    archive = DocumentArchive(spark, f"{folder}/document_archive").merge(downloads, wanted=deeds)
-    manifest = statutes.with_archived_copy(deeds, archive.read())
-    return run.finish(collection.statute_results(pages, manifest, downloads))
+    archive = DocumentArchive(spark, folder).merge(downloads, wanted=deeds.select("path"))
+    manifest = statutes.with_archived_copy(deeds, archive.index())
+    return run.finish(collection.statute_results(pages, manifest, downloads), "n_statutes")
+
+
+def collection_failure_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Claim all pending entries, run both collectors, and report the request at which each run broke off."""
+    folder = output_folder(spark, out_dir)
+    table = _open_worklist(spark, data_dir, folder)
+    _claim(table, None)
+    for collect in (filing_collection_run, statute_collection_run):
+        collect(spark, data_dir, folder)
+    return table.read().where("failure IS NOT NULL").select(*WORKLIST_KEYS, "status", "failure.*", "error")

@@ -1,17 +1,19 @@
-"""The archives of downloaded filing texts and PDF documents, kept as Parquet tables keyed by path.
+"""The archives of downloaded filing texts and PDF documents.
 
-A merge shuffles the new contents once, reads only the keys of what is stored, and writes only what changes.
-Merging the same downloads again changes nothing, so a merge that stopped can simply be repeated.
+Each is two tables: ``contents``, which only ever grows, and a narrow ``index`` of the copy that counts for each
+path. A merge chooses among the downloads by their ids and times alone, and moves the bytes only of those that it
+stores. Merging the same downloads again changes nothing, so a merge that stopped can simply be repeated.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from greffe.functions.paths import filing_keys
-from greffe.operators.documents import filing_documents, statute_documents
-from greffe.operators.filings import DOWNLOAD_ORDER, current_filings, usable_texts
-from greffe.operators.keyed import later_than_stored, lookup
+from greffe.operators.documents import COPY_KEYS, kept_copies, usable_documents
+from greffe.operators.filings import DOWNLOAD_ORDER, usable_texts
+from greffe.operators.keyed import later_than_stored, latest, lookup
 from greffe.sources.table import Table
+from greffe.sources.workspace import broadcast_if_small
 
 
 def with_digest(rows: DataFrame, content: str) -> DataFrame:
@@ -19,52 +21,73 @@ def with_digest(rows: DataFrame, content: str) -> DataFrame:
     return rows.selectExpr("*", f"bigint(octet_length({content})) AS n_bytes", f"sha2({content}, 256) AS sha256")
 
 
-def _only(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """Narrow rows that are already reduced by path; the join reuses their partitioning."""
-    return rows if wanted is None else rows.join(wanted.select("path").distinct(), "path", "left_semi")
+def with_contents(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The whole rows of the ``chosen`` downloads, once each however often they were delivered."""
+    whole = downloads.join(broadcast_if_small(chosen.select("download_id")), "download_id", "left_semi")
+    delivery = F.row_number().over(Window.partitionBy("download_id").orderBy("download_id"))
+    return whole.withColumn("_delivery", delivery).where("_delivery = 1").select(*downloads.columns)
 
 
-class FilingArchive:
-    """Filing texts by path. A later download overwrites an earlier one, in whatever order they are merged."""
+def _only(downloads: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return downloads if wanted is None else lookup(downloads, wanted.distinct(), wanted.columns, "left_semi")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._texts = Table(spark, f"{path}/texts", ["path"])
-        self._versions = Table(spark, f"{path}/versions")
+
+class _Archive:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], content: str):
+        self._index = Table(spark, f"{path}/index", keys)
+        self._contents = Table(spark, f"{path}/contents", compact_after=None)
+        self._content = content
+
+    def index(self) -> DataFrame:
+        """Each stored copy's path, download, size and digest. No content is read."""
+        return self._index.read()
+
+    def read(self) -> DataFrame:
+        """The ``index`` with the content of each copy."""
+        contents = with_contents(self._index.read(), self._contents.read().select("download_id", self._content))
+        return self.index().join(contents, "download_id")
+
+    def _store(self, chosen: DataFrame, downloads: DataFrame) -> None:
+        stored = self._contents.append(with_digest(with_contents(chosen, downloads), self._content)).last_written()
+        self._index.upsert(stored.drop(self._content))
+
+
+class FilingArchive(_Archive):
+    """Filing texts, as ``csv_text``, by path. A later download overwrites an earlier one, in any order of merging."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/filing_archive", ["path"], "csv_text")
+        self._versions = Table(spark, f"{folder}/filing_archive/versions")
 
     def merge(self, downloads: DataFrame, wanted: DataFrame | None = None) -> "FilingArchive":
-        """Take in the usable ``downloads``: all, or those whose ``path`` is ``wanted``."""
-        filings = _only(current_filings(downloads), wanted)
-        if self._texts.exists():
-            filings = later_than_stored(filings, self._texts.read(), ["path"], DOWNLOAD_ORDER)
-        versions = usable_texts(downloads).select("path", "download_id")
-        if wanted is not None:
-            versions = lookup(versions, wanted.select("path").distinct(), ["path"], "left_semi")
-        self._versions.append(versions)
-        self._texts.upsert(with_digest(filings.select("*", *filing_keys("path")), "csv_text"))
+        """Take in the usable ``downloads``: all, or those whose ``path`` or ``download_id`` is ``wanted``."""
+        texts = usable_texts(downloads)
+        seen = self._versions.append(_only(texts.drop("csv_text"), wanted)).last_written()
+        chosen = latest(seen, ["path"], DOWNLOAD_ORDER)
+        if self._index.exists():
+            chosen = later_than_stored(chosen, self._index.read(), ["path"], DOWNLOAD_ORDER)
+        self._store(chosen, texts)
         return self
 
-    def read(self) -> DataFrame:
-        """Each stored text with its keys, size and digest, and the number of versions seen of its path."""
+    def index(self) -> DataFrame:
+        """Each stored text's path, keys, download, size and digest, and the number of versions seen of the path."""
         versions = self._versions.read().groupBy("path").agg(F.count_distinct("download_id").alias("n_versions"))
-        return self._texts.read().join(versions, "path")
+        return super().index().join(versions, "path", "left").select("*", *filing_keys("path"))
 
 
-class DocumentArchive:
-    """PDF bytes by kind and path. Filing PDFs are overwritten; statute PDFs keep their first copy."""
+class DocumentArchive(_Archive):
+    """PDF bytes, as ``content``, by kind and path. Filing PDFs are overwritten; statute PDFs keep their first copy."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._documents = Table(spark, path, ["kind", "path"])
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/document_archive", COPY_KEYS, "content")
 
     def merge(self, downloads: DataFrame, wanted: DataFrame | None = None) -> "DocumentArchive":
-        """Take in the usable ``downloads``: all, or those whose ``path`` is ``wanted``."""
-        filings, statutes = _only(filing_documents(downloads), wanted), _only(statute_documents(downloads), wanted)
-        if self._documents.exists():
-            stored = self._documents.read()
-            filings = later_than_stored(filings, stored.where("kind = 'filing_pdf'"), ["path"], DOWNLOAD_ORDER)
-            statutes = statutes.join(stored.where("kind = 'statute_pdf'"), "path", "left_anti")
-        self._documents.upsert(with_digest(filings.unionByName(statutes), "content"))
+        """Take in the usable ``downloads``: all, or those whose ``path`` or ``download_id`` is ``wanted``."""
+        documents = usable_documents(downloads)
+        chosen = kept_copies(_only(documents.drop("content"), wanted))
+        if self._index.exists():
+            stored = self.index().select(*COPY_KEYS, F.struct(*DOWNLOAD_ORDER).alias("stored"))
+            overwrites = (F.col("kind") == "filing_pdf") & (F.struct(*DOWNLOAD_ORDER) > F.col("stored"))
+            chosen = chosen.join(stored, COPY_KEYS, "left").where(F.col("stored").isNull() | overwrites)
+        self._store(chosen, documents)
         return self
-
-    def read(self) -> DataFrame:
-        """Each stored document's ``content`` with its size and digest."""
-        return self._documents.read()

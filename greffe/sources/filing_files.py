@@ -1,25 +1,25 @@
 """The one-file-per-document layout in which collectors deliver: ``csv/<enterprise>/<year>_<reference>.csv``.
 
-Millions of small files are slow to list and to open. Read a tree once and keep the result as Parquet.
+Executors write, list and read the files, so no machine holds the whole tree. Millions of small files are still slow
+to list and to open: read a tree once and keep the result as Parquet.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from greffe.functions.paths import filing_keys, is_plain_path
 from greffe.functions.text import filing_fields, split_lines
 from greffe.operators.accounts import FILING_KEYS
-from greffe.session import default_settings
 from greffe.sources.workspace import Folder
 
-# Spark reckons 4 MB for opening a file, which leaves a task with some thirty small files and little to do.
-_SPLITS_PER_TASK = 16
+_BATCH_BYTES = 16 << 20
+_BATCH_ENTRIES = 10_000
 
 
 def land_files(files: DataFrame, root: str) -> int:
@@ -52,36 +52,73 @@ def land_files(files: DataFrame, root: str) -> int:
     return checked.mapInArrow(write_files, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
 
 
-def read_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
-    """``path`` (relative to ``root``) and ``content`` of every file below ``root`` whose name matches.
+def _spread(entries: DataFrame) -> DataFrame:
+    """Deal paths out to all cores. They are so short that adaptive execution would leave them to a few tasks."""
+    spark = entries.sparkSession
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return entries.repartition(max(int(chosen or 0), spark.sparkContext.defaultParallelism), "path")
 
-    The tree is listed by executors, a few tasks per core rather than Spark's default of one per folder.
-    Empty files give no row.
+
+def list_folders(folders: DataFrame, root: str, kind: FileType) -> DataFrame:
+    """The ``path`` of each file or subfolder directly in each folder ``path``; all are relative to ``root``.
+
+    Entries whose names begin with a dot or an underscore are hidden, and a missing folder is empty.
     """
-    folder, n_tasks = Folder(spark, root), 2 * spark.sparkContext.defaultParallelism
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
-        files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    files = files.coalesce(max(n_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
-    root_depth = len(re.findall("[^/]+", folder.uri()))
-    return files.select(F.regexp_replace("path", f"^(?:[^/]+/+){{{root_depth}}}", "").alias("path"), "content")
+    root_uri = Folder(folders.sparkSession, root).arrow_uri()
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (filesystem, base), paths = FileSystem.from_uri(root_uri), []
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True)):
+                if entry.type == kind and not entry.base_name.startswith((".", "_")):
+                    paths.append(f"{folder}/{entry.base_name}")
+                if len(paths) == _BATCH_ENTRIES:
+                    yield pa.record_batch({"path": paths})
+                    paths = []
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    return folders.select("path").mapInArrow(list_entries, "path string")
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add to each row the ``content`` of the file at its ``path`` below ``root``. An empty file has no bytes."""
+    root_uri = Folder(files.sparkSession, root).arrow_uri()
+
+    def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for stop, path in enumerate(batch["path"].to_pylist(), 1):
+                with filesystem.open_input_file(f"{base}/{path}") as stream:
+                    contents.append(stream.read())
+                n_bytes += len(contents[-1])
+                if n_bytes >= _BATCH_BYTES or stop == len(batch):
+                    yield batch[stop - len(contents) : stop].append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    return _spread(files).mapInArrow(read_contents, StructType([*files.schema, StructField("content", BinaryType())]))
 
 
-def ledger_lines(filings: DataFrame) -> DataFrame:
+def ledger_lines(filings: DataFrame, origin: str = "path") -> DataFrame:
     """Ledger rows of filing texts (``path``, ``csv_text``): one per line that holds more than spaces.
 
-    The text is headerless CSV, read with a two-column text schema. Keys come from the path alone.
+    The text is headerless CSV, read with a two-column text schema. Keys come from the path alone, and each row
+    keeps its text's column ``origin``.
     """
     lines = split_lines(F.regexp_replace("csv_text", r"^\x{FEFF}", ""))
     return (
-        filings.select("path", *filing_keys("path"), "csv_text")
-        .select("path", *FILING_KEYS, F.posexplode(lines).alias("index", "line"))
+        filings.select(origin, *filing_keys("path"), "csv_text")
+        .select(origin, *FILING_KEYS, F.posexplode(lines).alias("index", "line"))
         .where("trim(line) != ''")
         # Behind a generator, later filters on the fields can't make Spark parse the line again.
-        .select("path", *FILING_KEYS, F.expr("index + 1 AS line_no"), F.inline(F.array(filing_fields(F.col("line")))))
+        .select(origin, *FILING_KEYS, F.expr("index + 1 AS line_no"), F.inline(F.array(filing_fields(F.col("line")))))
     )
 
 
 def read_ledger_files(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows of all files ``csv/*/*.csv`` below ``root``."""
-    files = read_files(spark, root, "*.csv").where(F.col("path").rlike(r"^csv/[^/]+/[^/]+\z"))
+    if not Folder(spark, root).has():
+        raise FileNotFoundError(f"no folder {root}")
+    folders = list_folders(spark.sql("SELECT 'csv' AS path"), root, FileType.Directory)
+    files = read_files(list_folders(_spread(folders), root, FileType.File).where("endswith(path, '.csv')"), root)
     return ledger_lines(files.select("path", F.col("content").cast("string").alias("csv_text")))

@@ -1,4 +1,5 @@
 import csv
+import random
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -7,10 +8,11 @@ from pyspark.errors import PySparkException
 
 from greffe.plans import accounts, imports, register, statutes
 from greffe.sources.archives import DocumentArchive, FilingArchive
-from greffe.sources.extracts import EXTRACTS, MAX_WHOLE_FILE_BYTES, number_records, read_extract
+from greffe.sources.csv_records import UnclosedCellError
+from greffe.sources.extracts import EXTRACTS, number_records, read_extract
 from greffe.sources.filing_files import land_files, read_files, read_ledger_files
 from greffe.sources.inputs import Inputs, InputSchemaError
-from tests.support import arrow_table, at, frame, rows_of, sample_dir
+from tests.support import arrow_table, at, frame, rows_of, sample_dir, write_inputs
 
 # Extracts with their published headers; the records are made up for the test.
 PUBLISHED = {
@@ -33,12 +35,11 @@ def write_csv(path, records, line_end="\n"):
         csv.writer(stream, lineterminator=line_end).writerows(records)
 
 
-@pytest.fixture(params=["by file", "by line"])
+@pytest.fixture(params=["128m", "100"])
 def read(request, spark, configured):
-    """Read an extract as small files are read, or as large ones are, in splits that cut through records."""
-    with configured({"spark.sql.files.maxPartitionBytes": "100"}):
-        limit = 0 if request.param == "by line" else MAX_WHOLE_FILE_BYTES
-        yield lambda path: read_extract(spark, str(path), max_whole_file_bytes=limit)
+    """Read an extract in one split per file, or in splits that cut through records."""
+    with configured({"spark.sql.files.maxPartitionBytes": request.param}):
+        yield lambda path: read_extract(spark, str(path))
 
 
 def test_extract_keeps_every_cell_and_the_order_across_files(read, tmp_path):
@@ -52,8 +53,49 @@ def test_extract_keeps_every_cell_and_the_order_across_files(read, tmp_path):
 
 
 def test_extract_with_windows_line_ends_and_a_byte_order_mark(read, tmp_path):
-    write_csv(tmp_path / "a.csv", [["\ufeffa", "b"], ["1", "x\ny"], ["2", "z"]], line_end="\r\n")
-    assert rows_of(read(tmp_path), "a", "b") == [("1", "x\ny"), ("2", "z")]
+    records = [("1", "x\ny"), ("2", "a\r\nb"), ("3", "z")]
+    write_csv(tmp_path / "a.csv", [["\ufeffa", "b"], *records], line_end="\r\n")
+    assert rows_of(read(tmp_path), "a", "b") == records
+
+
+def test_a_quote_inside_an_unquoted_cell_opens_nothing(read, tmp_path):
+    records = [(f"{number:03d}", 'Pizza 12" SA' if number == 3 else "Plain") for number in range(100)]
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, [("a", "b"), *records])))
+    assert rows_of(read(tmp_path), "a", "b") == records
+
+
+def test_records_equal_those_of_the_csv_module_wherever_splits_fall(read, tmp_path):
+    chance = random.Random(1)
+    cells = ["".join(chance.choices('a",\n', k=chance.choice([1, 3, 8]))) for _ in range(200)] + ["x\n" * 200, "y"]
+    records = list(zip(cells[::2], cells[1::2]))
+    write_csv(tmp_path / "a.csv", [["a", "b"], *records, ("last", "one")])
+    assert [row[1:] for row in rows_of(read(tmp_path), "src_pos", "a", "b")] == [*records, ("last", "one")]
+
+
+def test_files_of_one_name_in_several_folders_are_read_once_each(spark, tmp_path):
+    for folder in "ab":
+        write_csv(tmp_path / folder / "part.csv", [["cell"], [folder]])
+    assert rows_of(read_extract(spark, f"{tmp_path}/*/part.csv")) == [("a", 1), ("b", 3)]
+
+
+def test_one_file_is_read_by_many_tasks(spark, configured, tmp_path):
+    write_csv(tmp_path / "a.csv", [["cell"], *zip(range(200))])
+    with configured({"spark.sql.files.maxPartitionBytes": "100"}):
+        extract = read_extract(spark, str(tmp_path))
+    assert len(extract.inputFiles()) > 5 and extract.count() == 200
+
+
+def test_a_file_that_ends_inside_a_cell_is_refused(read, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"never closed\n' + "2,x\n" * 60)
+    with pytest.raises(UnclosedCellError, match="a.csv"):
+        read(tmp_path)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    for name in "ab":
+        write_csv(tmp_path / f"{name}.csv", [[name], ["1"]])
+    with pytest.raises(InputSchemaError, match="header"):
+        read_extract(spark, str(tmp_path))
 
 
 def test_extract_without_a_required_column_is_refused(spark, tmp_path):
@@ -99,7 +141,7 @@ def test_filing_files_take_their_keys_from_below_the_root_alone(spark, tmp_path)
 def test_bytes_survive_landing(spark, tmp_path):
     documents = spark.createDataFrame([("pdfs/1/a.pdf", bytes(range(256)))], "path string, content binary")
     land_files(documents, tmp_path)
-    assert rows_of(read_files(spark, tmp_path, "*.pdf")) == rows_of(documents)
+    assert rows_of(read_files(documents.select("path"), tmp_path)) == rows_of(documents)
 
 
 def test_no_file_lands_outside_the_root(spark, tmp_path):
@@ -132,4 +174,23 @@ def test_filing_pdfs_are_overwritten_and_statute_pdfs_are_not(spark, tmp_path):
 def test_second_manifest_run_archives_nothing_new(spark, tmp_path):
     first, second = (rows_of(statutes.statute_manifest(spark, sample_dir("sf0.001"), tmp_path)) for _ in range(2))
     assert first and first == second
-    assert pq.read_table(tmp_path / "document_archive" / "00000002-changes").num_rows == 0
+    assert pq.read_table(tmp_path / "document_archive" / "contents" / "00000002-changes").num_rows == 0
+
+
+def test_many_merges_rewrite_no_stored_document(spark, tmp_path):
+    archive = DocumentArchive(spark, tmp_path)
+    for number in range(20):
+        archive.merge(frame(spark, "download", [(number, "filing_pdf", f"{number}.pdf", at(0), 200, None, None, b"x")]))
+    files = (tmp_path / "document_archive" / "contents").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == archive.read().count() == 20
+
+
+def test_the_export_accounts_for_empty_documents_and_unsafe_paths(spark, tmp_path):
+    contents = {"pdfs/1/a.pdf": b"abc", "pdfs/1/empty.pdf": None, "../out.pdf": b"x"}
+    downloads = [(n, "filing_pdf", path, at(0), 200, None, None, contents[path]) for n, path in enumerate(contents)]
+    exported = statutes.document_files_export(spark, write_inputs(tmp_path, download=downloads), tmp_path)
+    assert rows_of(exported, "path", "n_bytes", "refusal") == [
+        ("../out.pdf", None, "not a plain relative path"),
+        ("pdfs/1/a.pdf", 3, None),
+        ("pdfs/1/empty.pdf", 0, None),
+    ]
