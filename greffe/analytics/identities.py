@@ -7,10 +7,11 @@ on a third of all boards costs one edge per seat and clue.
 
 =============== =====================================================================================
 ``board``       The same name, or one a single keystroke away, on the same board.
-``zipcode``     The same name, or one a single keystroke away, in companies seated in the same zipcode.
+``address``     Likewise in companies seated at the same address.
+``group``       Likewise in a company and its corporate director, or under one corporate director.
+``zipcode``     The same name, or one with a slip in a long surname or given name, in the same zipcode.
 ``colleague``   The same name beside the same other name on both boards.
-``group``       The same name in a company and its corporate director, or under one corporate director.
-``region``      The same distinctive name in companies seated in the same postal zone.
+``region``      The same name, with a surname that no other director bears, in the same postal zone.
 =============== =====================================================================================
 """
 
@@ -22,44 +23,54 @@ from pyspark.sql import functions as F
 from greffe.analytics.network import names_person, shared_seat_paths
 from greffe.functions.identifiers import is_dotted_number, undotted
 from greffe.functions.text import letters_only
-from greffe.operators.companies import ZIPCODE, first_value, with_traits
+from greffe.operators.companies import ZIPCODE, with_traits
 from greffe.operators.graph import connected_components
-from greffe.operators.keyed import lookup
+from greffe.operators.keyed import earliest, lookup
 from greffe.operators.registry import is_registered_seat
 from greffe.sources.workspace import checkpoint
 
-# One keystroke turns a shorter surname into another family's, and a longer text is no surname.
-TYPO_LENGTHS = (7, 64)
-# A name is distinctive if chance alone would put fewer than this many persons under it.
-MAX_EXPECTED_NAMESAKES = 0.1
+# One keystroke often turns a shorter name into someone else's, so such a slip needs closer company to count.
+LONG_NAME = 7
 
 
-def _spellings(surname: Column) -> Column:
-    """A surname, and itself without each one letter. Surnames one keystroke apart share one of these."""
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(surname) + 1), lambda place: F.overlay(surname, F.lit(""), place, 1)
-    )
-    return F.when(F.length(surname).between(*TYPO_LENGTHS), F.array_distinct(shortened)).otherwise(F.array(surname))
-
+def _spellings(names: DataFrame) -> DataFrame:
+    """Each name as it is, and without each one letter. Names one keystroke apart share one such ``spelling``.
 
-def _shared_spellings(names: DataFrame) -> DataFrame:
-    """Per name, the ``spellings`` under which it may meet a seat: its own, and those that another name has too."""
-    keys = ["spelling", "given"]
-    spelled = names.withColumn("spelling", F.explode(_spellings(F.col("surname"))))
-    shared = lookup(spelled, spelled.groupBy(*keys).count().where("count > 1"), keys, "left_semi")
-    own = names.withColumn("spelling", F.col("surname"))
-    return shared.unionByName(own).groupBy("person").agg(F.collect_set("spelling").alias("spellings"))
+    The last letter of a given name always stays, because it tells relatives such as Louis and Louise apart.
+    """
+    part = F.expr("IF(place <= length(surname), surname, given)")
+    shortened = names.withColumn("place", F.expr("explode(sequence(1, length(person)))")).where(
+        "place != length(surname) + 1 AND place < length(person)"
+    )
+    slips = shortened.select(
+        "person",
+        F.xxhash64(F.overlay("person", F.lit(""), "place", 1)).alias("spelling"),
+        (F.length(part) >= LONG_NAME).alias("is_safe"),
+    )
+    return slips.union(names.select("person", F.xxhash64("person"), F.lit(True))).distinct()
 
 
 def _described_names(seats: DataFrame) -> DataFrame:
-    """Each name's ``spellings``, and whether it is ``distinctive``: too rare to be borne twice by chance."""
+    """Per name: the ``spellings`` under which it may meet a seat, and whether its surname is ``distinctive``."""
     names = checkpoint(seats.select("person", "surname", "given").distinct())
-    counted = names
-    for part in ("surname", "given"):
-        counted = lookup(counted, names.groupBy(part).agg(F.count("*").alias(f"n_{part}")), [part])
-    expected = F.col("n_surname") * F.col("n_given") / max(names.count(), 1)
-    rated = counted.select("person", (expected < MAX_EXPECTED_NAMESAKES).alias("distinctive"))
-    return rated.join(_shared_spellings(names), "person")
+    spelled = _spellings(names)
+    spellings = (
+        lookup(spelled, spelled.groupBy("spelling").count(), ["spelling"])
+        .where("count > 1 OR spelling = xxhash64(person)")
+        .groupBy("person")
+        .agg(F.collect_list(F.struct("spelling", "is_safe")).alias("spellings"))
+    )
+    surnames = names.groupBy("surname").agg((F.count("*") == 1).alias("distinctive"))
+    return lookup(names, surnames, ["surname"]).select("person", "distinctive").join(spellings, "person")
+
+
+def _seat_places(address: DataFrame) -> DataFrame:
+    """The ``zipcode`` of each company's first well-formed seat, and the whole ``address`` if it is complete."""
+    seats = address.where(is_registered_seat(address) & F.col("zipcode").rlike(ZIPCODE))
+    parts = [F.nullif(letters_only(part), F.lit("")) for part in ("street", "house_number")]
+    whole = F.concat("zipcode", F.lit(" "), parts[0], F.lit(" "), parts[1]).alias("address")
+    first = earliest(seats, ["entity_number"], ["src_pos"])
+    return first.select(F.col("entity_number").alias("enterprise_number"), "zipcode", whole)
 
 
 def _clues(entries: DataFrame, address: DataFrame) -> DataFrame:
@@ -68,23 +79,23 @@ def _clues(entries: DataFrame, address: DataFrame) -> DataFrame:
     def clue(rows: DataFrame, kind: str, *parts: Column | str) -> DataFrame:
         return rows.select("enterprise", "person", F.concat_ws("|", F.lit(kind), *parts).alias("clue"))
 
-    seat_addresses = address.where(is_registered_seat(address) & F.col("zipcode").rlike(ZIPCODE))
-    seats = entries.select("enterprise", "person", "surname", "given", "holders").distinct()
-    located = with_traits(seats, first_value(seat_addresses, "zipcode", "zipcode"), "zipcode")
+    seats = entries.select("enterprise", "person", "holders").distinct()
+    located = with_traits(seats, _seat_places(address), "zipcode", "address")
     seats = checkpoint(lookup(located, _described_names(entries), ["person"]))
 
-    spelled = seats.withColumn("spelling", F.explode("spellings"))
-    grouped = seats.withColumn("head", F.explode(F.array_append("holders", F.col("enterprise"))))
+    spelled = seats.select("*", F.inline("spellings"))
+    grouped = spelled.withColumn("head", F.explode(F.array_append("holders", F.col("enterprise"))))
     distinctive = seats.where("distinctive AND zipcode IS NOT NULL")
     paths = shared_seat_paths(seats.groupBy("enterprise").agg(F.collect_list("person").alias("persons")))
     beside = paths.withColumn("end", F.expr("explode(array(top, far))")).selectExpr(
         "IF(from_person, middle, end) AS enterprise", "IF(from_person, end, middle) AS person", "top", "far"
     )
     found = [
-        clue(spelled, "board", "spelling", "given", "enterprise"),
-        clue(spelled.where("zipcode IS NOT NULL"), "zipcode", "spelling", "given", "zipcode"),
+        clue(spelled, "board", "spelling", "enterprise"),
+        clue(spelled.where("address IS NOT NULL"), "address", "spelling", "address"),
+        clue(grouped, "group", "spelling", "head"),
+        clue(spelled.where("is_safe AND zipcode IS NOT NULL"), "zipcode", "spelling", "zipcode"),
         clue(beside, "colleague", "person", "top", "far"),
-        clue(grouped, "group", "person", "head"),
         clue(distinctive, "region", "person", F.substring("zipcode", 1, 1)),
     ]
     return reduce(DataFrame.unionByName, found)

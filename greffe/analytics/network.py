@@ -6,7 +6,6 @@ person is aggregated, and joined back with ``lookup``.
 """
 
 import math
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 from greffe.functions.identifiers import is_dotted_number, undotted
 from greffe.operators.cohort import ACTIVE, STOPPED
 from greffe.operators.companies import with_traits
-from greffe.operators.graph import connected_components, shortest_paths, tiled_pairs
+from greffe.operators.graph import connected_components, reachable_sinks, shortest_paths, tiled_pairs
 from greffe.operators.keyed import lookup
-from greffe.sources.workspace import checkpoint, checkpoint_pass
+from greffe.sources.table import scratch_table
+from greffe.sources.workspace import checkpoint, checkpoint_pass, materialize
 
 GROUP_AMOUNTS = ["chiffre_affaires", "resultat_net", "dettes_financieres"]
 
@@ -158,20 +158,25 @@ def centrality(members: DataFrame, damping: float = 0.85, tolerance: float = 0.0
 def distance_to_stopped(members: DataFrame, enterprise: DataFrame) -> DataFrame:
     """Each company's fewest ``hops`` through shared persons to a stopped one, and the lowest such company.
 
-    The search spreads from all stopped companies at once; a pass touches only those not reached yet.
+    The search spreads from all stopped companies at once. The seats are stored once, and a hop writes only the
+    companies that it reaches. A neighbour of the frontier is either new or on one of the last two levels.
     """
-    origin = F.when(F.col("status") == STOPPED, F.col("enterprise")).alias("nearest_stopped")
-    seats = checkpoint(_seats(with_traits(members, enterprise, "status"), origin))
-    levels = []
-    while not (frontier := seats.where("nearest_stopped IS NOT NULL")).isEmpty():
-        levels.append(frontier.withColumn("hops", F.lit(len(levels))))
-        offers = frontier.groupBy("person").agg(F.min("nearest_stopped").alias("offer"))
-        best = F.min("offer").over(Window.partitionBy("enterprise"))
-        waiting = lookup(seats.where("nearest_stopped IS NULL"), offers, ["person"])
-        seats = checkpoint_pass(waiting.withColumn("nearest_stopped", best).drop("offer"), len(levels))
+    seats, levels = materialize(_seats(members)), scratch_table(members.sparkSession)
+    stopped = with_traits(members, enterprise, "status").where(F.col("status") == STOPPED)
+    found = stopped.selectExpr("enterprise", "0 AS hops", "enterprise AS nearest_stopped")
+    previous = found.limit(0)
+    while not (frontier := levels.append(found).last_written()).isEmpty():
+        lowest = F.min("nearest_stopped").alias("nearest_stopped")
+        offers = seats.join(frontier, "enterprise").groupBy("person", F.expr("hops + 1 AS hops")).agg(lowest)
+        neighbours = lookup(seats, offers, ["person"], "inner").groupBy("enterprise", "hops").agg(lowest)
+        found, previous = neighbours.join(frontier.union(previous), "enterprise", "left_anti"), frontier
+    return members.select("enterprise").join(levels.read(), "enterprise", "left")
 
-    unreached = seats.withColumn("hops", F.lit(None).cast("int"))
-    return reduce(DataFrame.unionByName, levels, unreached).select("enterprise", "hops", "nearest_stopped").distinct()
+
+def _holdings(boards: DataFrame) -> DataFrame:
+    """An edge from each company, ``source``, to each company on its board, ``target``."""
+    entries = boards.select("enterprise", F.explode("directors.nom").alias("nom"))
+    return entries.where(is_dotted_number(F.col("nom"))).select("enterprise", undotted("nom")).toDF("source", "target")
 
 
 def holders(boards: DataFrame) -> DataFrame:
@@ -179,18 +184,15 @@ def holders(boards: DataFrame) -> DataFrame:
 
     ``depth`` is the shortest chain. A holder ``is_top`` if nobody holds it, so no member of a loop is.
     """
-    entries = boards.select("enterprise", F.explode_outer("directors.nom").alias("nom"))
-    direct = entries.where(is_dotted_number(F.col("nom"))).select("enterprise", undotted("nom"))
-    chains = shortest_paths(direct.toDF("source", "target")).toDF("enterprise", "holder", "depth")
+    chains = shortest_paths(_holdings(boards)).toDF("enterprise", "holder", "depth")
     held = chains.where("depth = 1").selectExpr("enterprise AS holder", "false AS is_top").distinct()
     return lookup(chains, held, ["holder"]).fillna({"is_top": True})
 
 
-def group_totals(chains: DataFrame, facts: DataFrame) -> DataFrame:
+def group_totals(boards: DataFrame, facts: DataFrame) -> DataFrame:
     """Yearly sums over each top holder and all companies below it. Dealings among them aren't removed."""
-    below = chains.where("is_top").select("holder", "enterprise")
-    sizes = below.groupBy("holder").agg((F.count("*") + 1).alias("n_members"))
-    members = below.unionByName(sizes.selectExpr("holder", "holder AS enterprise"))
+    members = reachable_sinks(_holdings(boards)).toDF("enterprise", "holder")
+    sizes = members.groupBy("holder").agg(F.count("*").alias("n_members"))
     totals = (
         members.join(facts, "enterprise")
         .groupBy("holder", "fiscal_year")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greffe.operators.keyed import lookup
-from greffe.sources.workspace import checkpoint, checkpoint_pass
+from greffe.sources.table import scratch_table
+from greffe.sources.workspace import checkpoint, checkpoint_pass, materialize
 
 # How many links a task contracts in memory at a time, and the side of a tile of pairs.
 CONTRACTION_ROWS = 1_000_000
@@ -79,17 +80,58 @@ def connected_components(edges: DataFrame, chunk_rows: int = CONTRACTION_ROWS) -
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that directed edges connect, with the shortest ``depth``.
 
-    Each pass extends the longest known paths by all known ones, which doubles the depth covered.
+    Each pass extends the longest known paths by all known ones, which doubles the depth covered, and stores only
+    the paths that are new.
     """
-    paths = checkpoint(edges.where("source != target").selectExpr("source", "target", "1 AS depth").distinct())
-    covered = 1
-    while not (longest := paths.where(F.col("depth") == covered)).isEmpty():
-        onward = paths.selectExpr("source AS via", "target", f"depth + {covered} AS depth")
+    paths, covered = scratch_table(edges.sparkSession), 1
+    found = edges.where("source != target").selectExpr("source", "target", "1 AS depth").distinct()
+    while not (longest := paths.append(found).last_written().where(F.col("depth") == covered)).isEmpty():
+        known = paths.read()
+        onward = known.selectExpr("source AS via", "target", f"depth + {covered} AS depth")
         longer = longest.selectExpr("source", "target AS via").join(onward, "via").where("source != target")
-        known = paths.unionByName(longer.drop("via"))
-        paths = checkpoint(known.groupBy("source", "target").agg(F.min("depth").alias("depth")))
+        shortest = longer.groupBy("source", "target").agg(F.min("depth").alias("depth"))
+        found = shortest.join(known, ["source", "target"], "left_anti")
         covered *= 2
-    return paths
+    return paths.read()
+
+
+def _chain_ends(edges: DataFrame) -> DataFrame:
+    """For each ``node`` with a single edge, the ``end`` of its chain: the first node onward with none or several.
+
+    Pointers jump twice as far in each pass. Nodes on or behind a loop of single edges have no end and no row.
+    """
+    single = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("end"), F.count("*").alias("n"))
+    single = checkpoint(single.where("n = 1").drop("n"))
+    goes_on = single.selectExpr("node AS end", "true AS is_open")
+    pointers, n_open = checkpoint(lookup(single, goes_on, ["end"]).fillna({"is_open": False})), None
+    for number in count(1):
+        n_before, n_open = n_open, pointers.where("is_open").count()
+        if n_open in (0, n_before):
+            return pointers.where("NOT is_open").drop("is_open")
+        onward = pointers.selectExpr("node AS end", "end AS further", "is_open AS stays_open")
+        jumped = lookup(pointers.where("is_open"), onward, ["end"]).select("node", "further", "stays_open")
+        pointers = checkpoint_pass(pointers.where("NOT is_open").union(jumped), number)
+
+
+def reachable_sinks(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``sink`` that it reaches: a target without an edge of its own. A sink reaches itself.
+
+    Chains of single edges are skipped over, and sinks spread backwards over the forks that remain. So the rows at
+    no point outnumber the edges and the result, where all connected pairs could be their square.
+    """
+    edges = checkpoint(edges.where("source != target").select("source", "target").distinct())
+    ends = _chain_ends(edges)
+    forks = edges.join(edges.groupBy("source").count().where("count > 1"), "source", "left_semi")
+    shortcuts = lookup(forks, ends.withColumnRenamed("node", "target"), ["target"])
+    shortcuts = materialize(shortcuts.selectExpr("source", "coalesce(end, target) AS node").distinct())
+
+    reached = scratch_table(edges.sparkSession)
+    sinks = edges.select(F.col("target").alias("node")).subtract(edges.select("source"))
+    found = sinks.withColumn("sink", F.col("node"))
+    while not (frontier := reached.append(found).last_written()).isEmpty():
+        found = frontier.join(shortcuts, "node").selectExpr("source AS node", "sink").subtract(reached.read())
+    at_ends = reached.read()
+    return at_ends.union(lookup(ends, at_ends.withColumnRenamed("node", "end"), ["end"], "inner").drop("end"))
 
 
 def tiled_pairs(members: DataFrame, keys: Sequence[str], item: str, tile_size: int = TILE_SIZE) -> DataFrame:

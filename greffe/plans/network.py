@@ -48,7 +48,7 @@ def control_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_financials(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The yearly accounts of each top holder and all the companies below it, added up."""
     facts = gold_facts(Inputs(spark, data_dir), gold_dir)
-    return as_doubles(network.group_totals(control_chains(spark, data_dir), facts))
+    return as_doubles(network.group_totals(_boards(spark, data_dir), facts))
 
 
 def director_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

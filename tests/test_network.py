@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from greffe.analytics import network
-from greffe.operators.graph import connected_components, shortest_paths, tiled_pairs
+from greffe.operators.graph import connected_components, reachable_sinks, shortest_paths, tiled_pairs
 from greffe.plans.network import director_identity_resolution
+from greffe.sources.table import Table
 from tests.support import at, frame, page, rows_of, write_inputs
 
 
@@ -71,6 +72,29 @@ def test_shortest_paths_around_a_loop(spark):
     assert rows_of(shortest_paths(edges)) == [(a, b, (b - a) % 20) for a in range(20) for b in range(20) if a != b]
 
 
+@pytest.fixture
+def appended_rows(monkeypatch):
+    """The number of rows of each write that an iterative job appends."""
+    counts, append = [], Table.append
+
+    def append_and_count(table, rows):
+        counts.append(append(table, rows).last_written().count())
+        return table
+
+    monkeypatch.setattr(Table, "append", append_and_count)
+    return counts
+
+
+def test_sinks_of_a_long_chain_a_loop_and_forks_take_few_rows(spark, appended_rows):
+    chain = [(node + 1, node) for node in range(1499)]
+    loop = [(2000 + node, 2000 + (node + 1) % 500) for node in range(500)] + [(2600, 2000)]
+    forks = [(3000, 1499), (3000, 5000), (3000, 2000), (3001, 3000), (3002, 3001), (3002, 3003), (3003, 3002), (7, 7)]
+    found = reachable_sinks(spark.createDataFrame(chain + loop + forks, "source int, target int"))
+    below_both = [(node, sink) for node in range(3000, 3004) for sink in (0, 5000)]
+    assert rows_of(found) == [*((node, 0) for node in range(1500)), *below_both, (5000, 5000)]
+    assert sum(appended_rows) == 6
+
+
 def test_tiles_cover_each_pair_once(spark):
     members = spark.createDataFrame([(item < 30, item) for item in range(31)], "key boolean, item int")
     assert rows_of(tiled_pairs(members, ["key"], "item", tile_size=7)) == list(combinations(range(30), 2))
@@ -85,10 +109,11 @@ def test_nearest_stopped_company_is_the_lowest_at_the_fewest_hops(spark):
     ]
 
 
-def test_exposure_follows_a_long_chain(spark):
+def test_exposure_follows_a_long_chain_and_writes_each_company_once(spark, appended_rows):
     chain = {f"{index:010d}": {f"p{index}", f"p{index + 1}"} for index in range(36)}
     found = network.distance_to_stopped(as_members(spark, chain), frame(spark, "enterprise", [("0000.000.000", "ST")]))
     assert [hops for _, hops, _ in rows_of(found)] == list(range(36))
+    assert sum(appended_rows) == 36
 
 
 def test_identities_join_variants_and_part_namesakes(spark, tmp_path):
@@ -105,6 +130,11 @@ def test_identities_join_variants_and_part_namesakes(spark, tmp_path):
         ("5000", ["Xhonneux, Ysaline"], "rare"),
         ("5300", ["Xhonneux, Ysaline"], "rare"),
         ("4500", ["Van Dermeulen, Zoé", *(f"Other{index}, Zoé" for index in range(10))], "common name nearby"),
+        ("2000", ["Dupont, Alex"], "short"),
+        ("3000", ["Dupond, Alex", "0000.000.011"], "short"),
+        ("6000", ["Dupont, Alx", "0000.000.011"], "short"),
+        ("2000", ["Dumont, Alex"], "short neighbour"),
+        ("7000", ["Dupont, Alexa", "0000.000.011"], "short relative"),
     ]
     data_dir = write_inputs(
         tmp_path,
