@@ -6,6 +6,7 @@ Examples have a ``features`` vector, a ``label`` (null if unknown) and the flags
 
 import json
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -23,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 # Divisions are two digits, so this many slots keep nearly all of them apart.
 _DIVISION_SLOTS = 256
-_QUALITY_FILE = "quality.json"
+_QUALITY_FILE, _CONSTANT_FILE = "quality.json", "constant_model.json"
 
 
 class ModelRun:
@@ -37,6 +38,11 @@ class ModelRun:
         model.save(f"{self.path}/model")
         return model
 
+    def store_constant(self, prediction: float) -> float:
+        """Store the one answer that stands in for a model when there is nothing to learn."""
+        self._folder.publish_text(_CONSTANT_FILE, json.dumps({"prediction": prediction}))
+        return prediction
+
     def store_predictions(self, predictions: DataFrame) -> DataFrame:
         return Table(predictions.sparkSession, f"{self.path}/predictions").replace(predictions).read()
 
@@ -74,7 +80,7 @@ def classify(examples: DataFrame, estimator: Estimator, run: ModelRun) -> DataFr
         scored = model.transform(examples).select(*examples.columns, chance.alias("probability"))
     else:
         base_rate = (counts.positives + 1) / (counts.positives + counts.negatives + 2)
-        scored = examples.withColumn("probability", F.lit(base_rate))
+        scored = examples.withColumn("probability", F.lit(run.store_constant(base_rate)))
 
     auc = None
     if counts.held_out_positives and counts.held_out_negatives:
@@ -105,6 +111,7 @@ def estimate_positive(examples: DataFrame, run: ModelRun) -> DataFrame:
         guess = F.least(F.greatest("prediction", F.lit(seen.low)), F.lit(seen.high))
         scored = model.transform(examples).select(*examples.columns, guess.alias("guess"))
     else:
+        run.store_constant(math.exp(typical))
         scored = examples.withColumn("guess", F.lit(typical))
 
     quality = scored.where("is_held_out AND label IS NOT NULL").selectExpr(

@@ -2,39 +2,36 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greffe.functions.text import fold
 from greffe.models.accounts import is_held_out
 from greffe.models.fitting import ModelRun, classify
-from greffe.operators.companies import UNKNOWN
-from greffe.operators.registry import OFFICIAL_NAME
+from greffe.operators.companies import UNKNOWN, with_name
 
 LODGING_DIVISION = "55"
-TRADE_NAME = "003"
 _WORD_SLOTS = 2**16
 
 
 def predict_lodging(companies: DataFrame, denomination: DataFrame, run: ModelRun) -> DataFrame:
     """For each named company, the probability that its ``division`` is lodging, also where that is unknown.
 
-    Features are the words, without case or accents, of the first official name and the first trade name.
-    They are hashed, so no vocabulary has to be gathered.
+    Features are the words, without case or accents, of all the company's names. They are hashed, so no vocabulary
+    has to be gathered and a company's list of them is bounded however many names it has.
     """
-
-    def first_name(kind: str) -> Column:
-        return F.min_by("denomination", F.when(F.col("type_of_denomination") == kind, F.col("src_pos")))
-
-    names = (
-        denomination.groupBy(F.col("entity_number").alias("enterprise_number"))
-        .agg(first_name(OFFICIAL_NAME).alias("official"), first_name(TRADE_NAME).alias("trade"))
-        .where("official != ''")
+    plain = F.regexp_replace(fold("denomination", "NFKD"), r"\p{M}", "")
+    words = denomination.select("entity_number", F.explode_outer(F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0)))
+    hashed = (
+        words.toDF("enterprise_number", "word")
+        .where("word IS NOT NULL")
+        .groupBy("enterprise_number")
+        .agg(F.collect_set(F.pmod(F.xxhash64("word"), F.lit(16 * _WORD_SLOTS))).alias("words"))
     )
-    plain = F.regexp_replace(fold(F.concat_ws(" ", "official", "trade"), "NFKD"), r"\p{M}", "")
-    examples = companies.join(names, "enterprise_number").select(
+    named = with_name(companies, denomination).where("name != ''")
+    examples = named.join(hashed, "enterprise_number", "left").select(
         "enterprise_number",
-        F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0).alias("words"),
+        F.coalesce("words", F.array()).alias("words"),
         F.when(F.col("division") != UNKNOWN, F.col("division") == LODGING_DIVISION).alias("label"),
         (~is_held_out("enterprise_number")).alias("is_training"),
         is_held_out("enterprise_number").alias("is_held_out"),

@@ -125,6 +125,17 @@ def test_lodging_model_recognises_held_out_names(spark, data_dir):
     assert auc([row for row in scored.to_pylist() if row["held_out"]], "is_lodging") >= 0.82
 
 
+def test_a_lodging_word_in_any_name_raises_the_score(spark, tmp_path):
+    tables = with_planted_patterns(AwkwardData(seed=4).tables())
+    plain, hinted = "0600.000.002", "0600.000.003"
+    names = [(plain, "Aubel"), (hinted, "Aubel"), (hinted, "Aubel SA"), (hinted, "Camping Aubel")]
+    tables["enterprise"] += [(plain, "AC", "2", None, None, -1), (hinted, "AC", "2", None, None, -2)]
+    tables["denomination"] += [(10**7 + n, number, "1", "001", name) for n, (number, name) in enumerate(names)]
+    scored = models.lodging_from_name_model(spark, write_inputs(tmp_path, **tables))
+    scores = dict(rows_of(scored, "enterprise_number", "probability"))
+    assert scores[hinted] > 0.5 > scores[plain]
+
+
 def test_segments_are_compact_and_their_centres_are_stored(spark, data_dir, tmp_path):
     found = rows_of(models.financial_segments(spark, data_dir, tmp_path))
     features = """
@@ -152,6 +163,8 @@ def test_models_answer_even_when_there_is_nothing_to_learn(spark, tmp_path):
         ("0200000002", year, "a", line, code, "5") for year in (2022, 2023) for line, code in enumerate(["70", "10"])
     ]
     data_dir = write_inputs(tmp_path, ledger=ledger)
-    assert rows_of(models.next_year_loss_model(spark, data_dir), "probability") == [(1 / 3,)]
+    assert rows_of(models.next_year_loss_model(spark, data_dir, tmp_path), "probability") == [(1 / 3,)]
+    (stored,) = tmp_path.rglob("constant_model.json")
+    assert json.loads(stored.read_text()) == {"prediction": 1 / 3}
     assert rows_of(models.missing_revenue_model(spark, data_dir), "estimate") == [(pytest.approx(5),)] * 2
     assert rows_of(models.financial_segments(spark, data_dir), "segment", "distance") == [(0, 0)]
