@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 from greffe.functions.identifiers import digits_only
 from greffe.operators.accounts import MEASURES, YEAR_KEYS
-from greffe.operators.keyed import later_than_stored, lookup, require_unique, with_membership
-from greffe.operators.pages import CAPTURE_ORDER, DIRECTORS_TYPE, boards_of, current_boards, latest_captures
+from greffe.operators.keyed import lookup, with_membership
+from greffe.operators.pages import current_boards
 
 GOLD_KEYS = ["enterprise"]
 
 
+def requested(requests: DataFrame) -> DataFrame:
+    """Each distinct ``request``, a number in any spelling, with the ``enterprise`` that it means."""
+    return requests.select("request").distinct().withColumn("enterprise", digits_only("request"))
+
+
+def among(rows: DataFrame, companies: DataFrame | None) -> DataFrame:
+    """The rows whose ``enterprise`` is one of ``companies``; all rows if there is no such list."""
+    return rows if companies is None else lookup(rows, companies.select(*GOLD_KEYS), GOLD_KEYS, "left_semi")
+
+
 def nest_years(facts: DataFrame) -> DataFrame:
     """Fold yearly measures into one map per company, from year to measures, years ascending."""
     year = F.struct("fiscal_year", F.struct(*MEASURES))
@@ -22,12 +32,6 @@ def nest_years(facts: DataFrame) -> DataFrame:
     return facts.groupBy("enterprise").agg(exercices.alias("exercices"))
 
 
-def unnest_years(records: DataFrame, *kept: str) -> DataFrame:
-    """One row per company and year again, with the record's ``kept`` columns."""
-    years = records.select("enterprise", *kept, F.explode("exercices").alias("fiscal_year", "measures"))
-    return years.select(*YEAR_KEYS, *kept, "measures.*")
-
-
 def with_year_lists(records: DataFrame) -> DataFrame:
     """Publish ``exercices`` as a list of years with their measures as doubles; a map couldn't be compared."""
     fields = ", ".join(f"double(year.value.{name}) AS {name}" for name in MEASURES)
@@ -35,33 +39,11 @@ def with_year_lists(records: DataFrame) -> DataFrame:
     return records.withColumn("exercices", F.sort_array(F.expr(entries)))
 
 
-def new_records(facts: DataFrame) -> DataFrame:
-    """Gold records of companies whose pages haven't been read yet."""
-    return nest_years(facts).selectExpr(
-        "*",
-        "CAST(NULL AS bigint) AS capture_id",
-        "CAST(NULL AS timestamp_ntz) AS fetched_at",
-        f"CAST(NULL AS {DIRECTORS_TYPE}) AS directors",
-    )
-
-
-def records_with_years(stored: DataFrame, facts: DataFrame) -> DataFrame:
-    """The records to upsert so that ``facts`` replace or add their years; other years and directors stay.
-
-    Facts that hold a company's year twice are refused.
-    """
-    require_unique(facts, YEAR_KEYS)
-    updates = nest_years(facts).withColumnRenamed("exercices", "filed")
-    merged = F.map_zip_with("exercices", "filed", lambda _, old, new: F.coalesce(new, old))
-    records = updates.join(stored, "enterprise", "left")
-    return records.withColumn("exercices", F.coalesce(merged, "filed")).select(*stored.columns)
-
-
-def year_actions(before: DataFrame, after: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every year stored ``after`` merging ``facts``, with what the merge did to it."""
-    earlier = before.select("enterprise", F.map_keys("exercices").alias("old_years"))
-    records = after.join(earlier, "enterprise", "left").withColumn("n_directors", F.array_size("directors"))
-    years = with_membership(unnest_years(records, "old_years", "n_directors"), facts, YEAR_KEYS, "updated")
+def year_actions(before: DataFrame, after: DataFrame, updates: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every year stored ``after`` a merge of ``updates``, with what the merge did to it and ``n_directors``."""
+    earlier = before.groupBy(*GOLD_KEYS).agg(F.collect_list("fiscal_year").alias("old_years"))
+    companies = lists.selectExpr(*GOLD_KEYS, "array_size(directors) AS n_directors").join(earlier, GOLD_KEYS, "left")
+    years = with_membership(after, updates, YEAR_KEYS, "updated").join(companies, GOLD_KEYS, "left")
     action = (
         F.when(~F.col("updated"), "kept")
         .when(F.col("old_years").isNull(), "created")
@@ -71,15 +53,6 @@ def year_actions(before: DataFrame, after: DataFrame, facts: DataFrame) -> DataF
     return years.select(*YEAR_KEYS, action.alias("action"), "n_directors", *MEASURES)
 
 
-def records_with_directors(stored: DataFrame, captures: DataFrame) -> DataFrame:
-    """The stored records for which ``captures`` hold a newer page, with that page's directors.
-
-    Pages of other enterprises and pages older than the stored one are set aside before any is read.
-    """
-    boards = boards_of(later_than_stored(latest_captures(captures), stored, GOLD_KEYS, CAPTURE_ORDER, new_keys=False))
-    return stored.drop(*CAPTURE_ORDER, "directors").join(boards, "enterprise").select(*stored.columns)
-
-
 def director_lists(enterprises: DataFrame, captures: DataFrame) -> DataFrame:
     """Add to each enterprise's row the ``directors`` of its latest page, without storing anything."""
     return enterprises.join(current_boards(captures), "enterprise", "left")
@@ -89,18 +62,21 @@ def _list_state() -> Column:
     return F.when(F.col("directors").isNull(), "never_fetched").when(F.size("directors") == 0, "empty")
 
 
-def answer_requests(records: DataFrame, requests: DataFrame) -> DataFrame:
-    """The ``directors`` for each distinct ``request``, a number in any spelling, and the ``state`` of them."""
-    asked = requests.select("request").distinct().withColumn("enterprise", digits_only("request"))
+def answer_requests(records: DataFrame, asked: DataFrame) -> DataFrame:
+    """The ``directors`` for each of the ``requested`` numbers, and the ``state`` of them."""
     lists = records.select("enterprise", _list_state().otherwise("listed").alias("state"), "directors")
     answers = lookup(asked, lists, ["enterprise"]).fillna({"state": "unknown"})
     return answers.select("request", "enterprise", "state", "directors")
 
 
+def without_directors(records: DataFrame) -> DataFrame:
+    """The companies whose list is missing or empty, with that as the ``reason``."""
+    return records.select("enterprise", _list_state().alias("reason")).where("reason IS NOT NULL")
+
+
 def directors_to_fetch(records: DataFrame, captures: DataFrame) -> DataFrame:
     """The companies without directors, with the ``reason`` and what has been tried so far."""
     attempts = captures.groupBy("enterprise").agg(
         F.count_distinct("capture_id").alias("n_captures"), F.max("fetched_at").alias("last_fetched_at")
     )
-    lacking = records.select("enterprise", _list_state().alias("reason")).where("reason IS NOT NULL")
-    return lacking.join(attempts, "enterprise", "left").fillna({"n_captures": 0})
+    return without_directors(records).join(attempts, "enterprise", "left").fillna({"n_captures": 0})

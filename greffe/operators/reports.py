@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from greffe.functions.amounts import as_doubles
 from greffe.functions.display import money_text, number_text, percent_text
-from greffe.functions.identifiers import digits_only
 from greffe.functions.json_values import finite
 from greffe.operators.accounts import MEASURES, YEAR_KEYS, latest_years
 from greffe.operators.companies import with_traits
@@ -56,10 +55,8 @@ def with_profile_name(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return with_traits(rows, companies, "name").fillna({"name": ""})
 
 
-def build_profiles(records: DataFrame, companies: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """Gold records with their company's name: all, or those whose number, in any spelling, is a ``request``."""
-    if requests is not None:
-        records = records.join(requests.select(digits_only("request").alias("enterprise")), "enterprise", "left_semi")
+def build_profiles(records: DataFrame, companies: DataFrame) -> DataFrame:
+    """Gold records with their company's name."""
     return with_profile_name(records, companies).select("enterprise", "name", "exercices", "directors")
 
 
@@ -161,10 +158,17 @@ def history_matrix(facts: DataFrame, years: Sequence[int]) -> DataFrame:
     )
 
 
-def history_texts(facts: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The ``history_matrix`` with each cell as the dashboard prints it."""
-    columns = [f"y{year:d}" for year in years]
-    return history_matrix(facts, years).withColumns({name: number_text(F.col(name)) for name in columns})
+def history_cells(facts: DataFrame) -> DataFrame:
+    """One row per company, labelled measure and year that it has, with the ``text`` that the dashboard prints."""
+    cells = F.arrays_zip(
+        F.lit(MEASURES).alias("metric"),
+        F.sequence(F.lit(1), F.lit(len(MEASURES))).alias("position"),
+        F.lit([MEASURE_LABELS[name] for name in MEASURES]).alias("label"),
+        F.array(*MEASURES).alias("value"),
+    )
+    rows = as_doubles(facts).select(*YEAR_KEYS, F.inline(cells))
+    text = number_text(F.col("value")).alias("text")
+    return rows.select("enterprise", "metric", "position", "label", "fiscal_year", text)
 
 
 def flow_edges(facts: DataFrame) -> DataFrame:

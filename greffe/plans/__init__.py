@@ -1,16 +1,14 @@
 """The runnable jobs.
 
 A job is a function ``(spark, data_dir, ...) -> DataFrame`` that reads the input tables in ``data_dir`` (see
-``greffe.sources.inputs``). Amounts are exact decimals in stored tables and doubles in the returned rows. Three
+``greffe.sources.inputs``). Amounts are exact decimals in stored tables and doubles in the returned rows. Two
 optional folders recur:
 
 ``out_dir``
     Where the job stores its tables, and finds those of earlier runs. By default a new folder in shared storage.
 ``gold_dir``
-    The ``out_dir`` of an earlier ``gold_financials`` or full refresh, whose yearly measures are then read. By
-    default the ledger is aggregated anew.
-``records_dir``
-    Likewise for the gold records of an earlier ``directors_update`` or full refresh.
+    The ``out_dir`` of earlier jobs that wrote gold, whose years and directors are then read. By default they are
+    worked out anew from the ledger and the pages.
 
 ``sql/<job>.sql`` states what a job returns, independently and in DuckDB's dialect; the tests compare the two.
 """

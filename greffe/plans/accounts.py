@@ -8,46 +8,48 @@ from greffe.functions.amounts import as_doubles
 from greffe.operators import accounts, gold
 from greffe.operators.accounts import ACCOUNT_GROUPS, HEADLINE_CODES, RATIOS, YEAR_KEYS
 from greffe.operators.filings import current_filings
-from greffe.plans.directors import gold_records_table
 from greffe.plans.filings import land_and_read_filings
 from greffe.sources.filing_files import ledger_lines
+from greffe.sources.gold_store import GoldStore
 from greffe.sources.inputs import Inputs
-from greffe.sources.table import Table
 from greffe.sources.workspace import output_folder
 
 
 def gold_facts(inputs: Inputs, gold_dir: str | None) -> DataFrame:
     """The yearly measures: as an earlier job stored them in ``gold_dir``, or else computed from the ledger."""
-    if gold_dir:
-        return Table(inputs.spark, f"{gold_dir}/gold", YEAR_KEYS).read()
-    return accounts.yearly_measures(inputs["ledger"])
+    return GoldStore(inputs.spark, gold_dir).years.read() if gold_dir else accounts.yearly_measures(inputs["ledger"])
+
+
+def open_gold(inputs: Inputs, folder: str) -> GoldStore:
+    """The gold store of a folder. If it holds no years yet, it gets those of the ledger."""
+    store = GoldStore(inputs.spark, folder)
+    if not store.years.exists():
+        store.years.upsert(accounts.yearly_measures(inputs["ledger"]))
+    return store
 
 
 def gold_financials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each company's 14 yearly measures and ratios, computed from the ledger."""
-    table = Table(spark, f"{output_folder(spark, out_dir)}/gold", YEAR_KEYS)
-    return as_doubles(table.replace(accounts.yearly_measures(Inputs(spark, data_dir)["ledger"])).read())
+    """Compute each company's 14 yearly measures and ratios from the ledger, and upsert them into gold."""
+    years = GoldStore(spark, output_folder(spark, out_dir)).years
+    return as_doubles(years.upsert(accounts.yearly_measures(Inputs(spark, data_dir)["ledger"])).last_written())
 
 
 def gold_from_filing_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land downloaded filings as CSV files, read the whole tree, and upsert its years into gold."""
     folder = output_folder(spark, out_dir)
     ledger = land_and_read_filings(Inputs(spark, data_dir)["download"], folder)
-    return as_doubles(Table(spark, f"{folder}/gold", YEAR_KEYS).upsert(accounts.yearly_measures(ledger)).read())
+    return as_doubles(GoldStore(spark, folder).years.upsert(accounts.yearly_measures(ledger)).last_written())
 
 
 def gold_year_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge newly downloaded years into the gold records, leaving their other years and directors alone."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    records = gold_records_table(spark, folder)
-    if not records.exists():
-        years = gold.nest_years(accounts.yearly_measures(inputs["ledger"]))
-        records.replace(gold.director_lists(years, inputs["registry_page"]))
-    downloaded = accounts.yearly_measures(ledger_lines(current_filings(inputs["download"])))
-    filed = Table(spark, f"{folder}/filed_years", YEAR_KEYS).replace(downloaded).read()
-    before = records.read()
-    records.upsert(gold.records_with_years(before, filed))
-    return as_doubles(gold.year_actions(before, records.read(), filed))
+    """Merge newly downloaded years into gold, leaving its other years and its directors alone."""
+    inputs = Inputs(spark, data_dir)
+    store = open_gold(inputs, output_folder(spark, out_dir))
+    if not store.directors.exists():
+        store.update_directors(inputs["registry_page"])
+    before, downloaded = store.years.read(), ledger_lines(current_filings(inputs["download"]))
+    filed = store.years.upsert(accounts.yearly_measures(downloaded), check_keys=True).last_written()
+    return as_doubles(gold.year_actions(before, store.years.read(), filed, store.director_lists()))
 
 
 def gold_latest_filing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from greffe.operators import gold, reports
 from greffe.operators.accounts import reporting_enterprises, yearly_measures
 from greffe.operators.companies import with_name
 from greffe.plans.accounts import gold_facts
-from greffe.plans.directors import gold_records_table
+from greffe.plans.directors import asked_numbers
+from greffe.sources.gold_store import GoldStore
 from greffe.sources.inputs import Inputs
 from greffe.sources.workspace import Folder, output_folder
 
@@ -17,7 +18,7 @@ SEARCH_PATTERNS = ("hôtel", "camping|gîte", "^04", "7[0-9]7")
 SHOWN_YEARS = tuple(range(2019, 2026))
 
 
-def _named_companies(inputs: Inputs) -> DataFrame:
+def named_companies(inputs: Inputs) -> DataFrame:
     return with_name(inputs["enterprise"], inputs["denomination"])
 
 
@@ -27,32 +28,34 @@ def company_search(
     """The gold companies whose number or name matches each of some regular expressions."""
     inputs = Inputs(spark, data_dir)
     companies = gold_facts(inputs, gold_dir) if gold_dir else reporting_enterprises(inputs["ledger"])
-    named = reports.with_profile_name(companies.select("enterprise").distinct(), _named_companies(inputs))
+    named = reports.with_profile_name(companies.select("enterprise").distinct(), named_companies(inputs))
     return reports.search_companies(named, patterns)
 
 
-def _profiles(inputs: Inputs, records_dir: str | None, requests: DataFrame | None = None) -> DataFrame:
-    if records_dir:
-        records = gold_records_table(inputs.spark, records_dir).read()
+def _profiles(inputs: Inputs, gold_dir: str | None, only: DataFrame | None = None) -> DataFrame:
+    if gold_dir:
+        records = GoldStore(inputs.spark, gold_dir).records(only)
     else:
-        records = gold.director_lists(gold.nest_years(yearly_measures(inputs["ledger"])), inputs["registry_page"])
-    return reports.build_profiles(records, _named_companies(inputs), requests)
+        years = gold.nest_years(gold.among(yearly_measures(inputs["ledger"]), only))
+        records = gold.director_lists(years, gold.among(inputs["registry_page"], only))
+    return reports.build_profiles(records, named_companies(inputs))
 
 
 def company_profile(
-    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, records_dir: str | None = None
+    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, gold_dir: str | None = None
 ) -> DataFrame:
     """The name, measures by year and directors of every gold company, or of those asked for by number."""
-    requests = None if numbers is None else spark.createDataFrame(zip(numbers), "request string")
-    return gold.with_year_lists(_profiles(Inputs(spark, data_dir), records_dir, requests))
+    inputs = Inputs(spark, data_dir)
+    asked = None if numbers is None else asked_numbers(inputs, numbers)
+    return gold.with_year_lists(_profiles(inputs, gold_dir, asked))
 
 
 def profile_json_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, records_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
     """Export every company profile as one line of JSON, to a new numbered folder, and read the export back."""
     export = Folder(spark, f"{output_folder(spark, out_dir)}/profile_export").next_numbered()
-    reports.profile_documents(_profiles(Inputs(spark, data_dir), records_dir)).write.text(export)
+    reports.profile_documents(_profiles(Inputs(spark, data_dir), gold_dir)).write.text(export)
     return reports.summarize_documents(spark.read.text(export).toDF("document"))
 
 
@@ -61,7 +64,7 @@ def kpi_summary_report(
 ) -> DataFrame:
     """Each company's headline figures and display strings, for its latest year or for a chosen one."""
     inputs = Inputs(spark, data_dir)
-    return as_doubles(reports.headline_report(gold_facts(inputs, gold_dir), _named_companies(inputs), year))
+    return as_doubles(reports.headline_report(gold_facts(inputs, gold_dir), named_companies(inputs), year))
 
 
 def latest_exercice(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
@@ -76,11 +79,9 @@ def financial_history_matrix(
     return reports.history_matrix(gold_facts(Inputs(spark, data_dir), gold_dir), years)
 
 
-def financial_history_display(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = SHOWN_YEARS, gold_dir: str | None = None
-) -> DataFrame:
-    """Every company's history table with its cells as display strings."""
-    return reports.history_texts(gold_facts(Inputs(spark, data_dir), gold_dir), years)
+def financial_history_display(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The cells of every company's history table as display strings, for all the years that it has."""
+    return reports.history_cells(gold_facts(Inputs(spark, data_dir), gold_dir))
 
 
 def income_flow_edges(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:

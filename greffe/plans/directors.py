@@ -1,35 +1,36 @@
 """Jobs on captured register pages: company profiles, directors, and how both change."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from greffe.analytics import history
 from greffe.operators import gold, pages
-from greffe.operators.accounts import reporting_enterprises, yearly_measures
+from greffe.operators.accounts import reporting_enterprises
+from greffe.plans.accounts import open_gold
+from greffe.sources.gold_store import GoldStore
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
-from greffe.sources.workspace import output_folder
+from greffe.sources.workspace import materialize, output_folder
 
 DIRECTOR_COLUMNS = ["enterprise", "capture_id", "directors"]
 
 
-def gold_records_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/gold_records", gold.GOLD_KEYS)
-
-
-def open_gold_records(inputs: Inputs, folder: str) -> Table:
-    """The stored gold records. If there are none yet, they are built from the ledger, without directors."""
-    records = gold_records_table(inputs.spark, folder)
-    return records if records.exists() else records.replace(gold.new_records(yearly_measures(inputs["ledger"])))
+def asked_numbers(inputs: Inputs, numbers: Sequence[str] | None) -> DataFrame:
+    """The given numbers, or else those in the outcome log. Stored, so that Spark sees how few they are."""
+    if numbers is None:
+        return materialize(gold.requested(inputs["fetch_outcome"].selectExpr("enterprise_number AS request")))
+    return materialize(gold.requested(inputs.spark.createDataFrame(zip(numbers), "request string")))
 
 
 def _all_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).on_all_cores("registry_page")
 
 
-def _director_lists(inputs: Inputs, records_dir: str | None) -> DataFrame:
-    if records_dir:
-        return gold_records_table(inputs.spark, records_dir).read()
-    return gold.director_lists(reporting_enterprises(inputs["ledger"]), inputs["registry_page"])
+def _director_lists(inputs: Inputs, gold_dir: str | None, only: DataFrame | None = None) -> DataFrame:
+    if gold_dir:
+        return GoldStore(inputs.spark, gold_dir).director_lists(only)
+    return gold.director_lists(reporting_enterprises(inputs["ledger"]), gold.among(inputs["registry_page"], only))
 
 
 def profile_page_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,22 +52,23 @@ def director_name_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def directors_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace each gold company's stored directors by those on its latest page. No company is inserted."""
     inputs = Inputs(spark, data_dir)
-    records = open_gold_records(inputs, output_folder(spark, out_dir))
-    records.upsert(gold.records_with_directors(records.read(), inputs["registry_page"]))
-    return records.read().select(*DIRECTOR_COLUMNS)
+    store = open_gold(inputs, output_folder(spark, out_dir)).update_directors(inputs["registry_page"])
+    return store.director_lists().select(*DIRECTOR_COLUMNS)
 
 
-def directors_lookup(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
-    """The directors for each number in the outcome log; unknown, unfetched and empty are told apart."""
+def directors_lookup(
+    spark: SparkSession, data_dir: str, numbers: Sequence[str] | None = None, gold_dir: str | None = None
+) -> DataFrame:
+    """The directors for some numbers, by default those in the outcome log; unknown, unfetched and empty differ."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs["fetch_outcome"].selectExpr("enterprise_number AS request")
-    return gold.answer_requests(_director_lists(inputs, records_dir), requests)
+    asked = asked_numbers(inputs, numbers)
+    return gold.answer_requests(_director_lists(inputs, gold_dir, asked), asked)
 
 
-def directors_backlog(spark: SparkSession, data_dir: str, records_dir: str | None = None) -> DataFrame:
+def directors_backlog(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
     """The gold companies whose directors still have to be fetched."""
     inputs = Inputs(spark, data_dir)
-    return gold.directors_to_fetch(_director_lists(inputs, records_dir), inputs["registry_page"])
+    return gold.directors_to_fetch(_director_lists(inputs, gold_dir), inputs["registry_page"])
 
 
 def profile_registry_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,16 @@ REQUIRED_INPUTS = ["enterprise", *registry.LISTS.values(), "registry_code", "led
 
 @dataclass(frozen=True)
 class Stage:
-    """One stored step. ``build`` gets the inputs, then the stored rows of each stage that it ``needs``."""
+    """One stored step. ``build`` gets the inputs, then the stored rows of each stage that it ``needs``.
+
+    Its rows replace the table, unless that ``is_shared`` with other writers, whose rows then stay.
+    """
 
     table: str
     keys: Sequence[str]
     needs: Sequence[str]
     build: Callable[..., DataFrame]
+    is_shared: bool = False
 
 
 def _silver(inputs: Inputs, nested: DataFrame) -> DataFrame:
@@ -45,21 +49,21 @@ def _gold(inputs: Inputs) -> DataFrame:
 
 
 def _directors(inputs: Inputs, facts: DataFrame) -> DataFrame:
-    return gold.director_lists(gold.nest_years(facts), inputs["registry_page"])
+    return gold.director_lists(facts.select("enterprise").distinct(), inputs["registry_page"])
 
 
-def _profiles(_: Inputs, records: DataFrame, silver: DataFrame) -> DataFrame:
-    names = silver.selectExpr("enterprise_number", "get(denominations.denomination, 0) AS name")
-    return gold.with_year_lists(reports.build_profiles(records, names))
+def _profiles(_: Inputs, facts: DataFrame, lists: DataFrame, silver: DataFrame) -> DataFrame:
+    records = gold.nest_years(facts).join(lists, "enterprise", "left")
+    return gold.with_year_lists(reports.build_profiles(records, registry.with_first_name(silver)))
 
 
 STAGES = {
     "nested": Stage("nested", registry.RECORD_KEYS, [], registry.nest_register),
     "silver": Stage("silver", registry.RECORD_KEYS, ["nested"], _silver),
     "worklist": Stage("worklist", WORKLIST_KEYS, ["silver"], _worklist),
-    "gold": Stage("gold", YEAR_KEYS, [], _gold),
-    "directors": Stage("gold_records", gold.GOLD_KEYS, ["gold"], _directors),
-    "profiles": Stage("profiles", gold.GOLD_KEYS, ["directors", "silver"], _profiles),
+    "gold": Stage("gold", YEAR_KEYS, [], _gold, is_shared=True),
+    "directors": Stage("gold_directors", gold.GOLD_KEYS, ["gold"], _directors),
+    "profiles": Stage("profiles", gold.GOLD_KEYS, ["gold", "directors", "silver"], _profiles),
 }
 
 
@@ -92,7 +96,8 @@ class Refresh:
             if name in finished:
                 continue
             earlier = [self.tables[needed].read() for needed in stage.needs]
-            table = self.tables[name].replace(stage.build(self._inputs, *earlier))
+            table, rows = self.tables[name], stage.build(self._inputs, *earlier)
+            (table.upsert if stage.is_shared else table.replace)(rows)
             if approve:
                 approve(name, table.read())
             self._journal.publish_text(name, str(run_number))

@@ -1,7 +1,4 @@
-SELECT enterprise, capture_id, CASE WHEN capture_id IS NOT NULL THEN coalesce(entries, []) END AS directors
+SELECT enterprise, capture_id, directors
 FROM (SELECT DISTINCT enterprise FROM gold_financials)
 LEFT JOIN latest_pages USING (enterprise)
-LEFT JOIN (
-    SELECT capture_id, list(struct_pack(nom, prenom, fonction, depuis) ORDER BY position) AS entries
-    FROM directors_page_extract GROUP BY capture_id
-) USING (capture_id)
+LEFT JOIN page_boards USING (enterprise, capture_id)

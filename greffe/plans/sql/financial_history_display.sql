@@ -1,6 +1,5 @@
-SELECT enterprise, metric, position, label,
+SELECT enterprise, metric, position, label, fiscal_year,
     translate(regexp_replace(
-        list_transform([COLUMNS('^y[0-9]+$')::VARCHAR::DECIMAL(38, 2)], lambda value:
-            if(value < 0, '-', '') || format('{:,}', trunc(abs(value))::HUGEINT) || right(value::VARCHAR, 3))[1],
-        '\.00$|0$', ''), ',.', chr(8239) || ',') AS "\0"
-FROM financial_history_matrix
+        if(cents < 0, '-', '') || format('{:,}', trunc(abs(cents))::HUGEINT) || right(cents::VARCHAR, 3),
+        '\.00$|0$', ''), ',.', chr(8239) || ',') AS text
+FROM (SELECT *, value::VARCHAR::DECIMAL(38, 2) AS cents FROM labelled_measures)

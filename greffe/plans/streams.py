@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from greffe.functions.amounts import as_doubles
-from greffe.plans.directors import DIRECTOR_COLUMNS, open_gold_records
+from greffe.plans.accounts import open_gold
+from greffe.plans.directors import DIRECTOR_COLUMNS
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
 from greffe.sources.workspace import output_folder
@@ -39,7 +40,7 @@ def fetch_health_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def retry_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each company's fetch attempts into bursts, to see where retries pile up and how they end."""
     sessions = _backfill(outcomes.keep_retry_sessions, Inputs(spark, data_dir), ["fetch_outcome"], out_dir)
-    return sessions.drop("slot")
+    return sessions.drop("event_id", "day", "batch")
 
 
 def gold_refresh_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,12 +50,10 @@ def gold_refresh_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def directors_update_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill in the gold companies' directors as page captures arrive."""
-    inputs = Inputs(spark, data_dir)
-
-    def keep(captures: DataFrame, folder: str) -> Table:
-        return gold.keep_directors(captures, open_gold_records(inputs, folder), folder)
-
-    return _backfill(keep, inputs, ["registry_page"], out_dir).select(*DIRECTOR_COLUMNS)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    store = open_gold(inputs, folder)
+    _backfill(gold.keep_directors, inputs, ["registry_page"], folder)
+    return store.director_lists().select(*DIRECTOR_COLUMNS)
 
 
 def new_deposits_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that keep stored tables current as the collectors' logs grow.
 
 Each ``keep_*`` function takes a streaming DataFrame, works off what has arrived since its last call, and
-returns. Results don't depend on repeated rows, order of arrival or restarts: every write is an upsert of
-values, never an increment, so a micro-batch that runs twice changes nothing.
+returns. Results don't depend on repeated rows, order of arrival or restarts: a micro-batch that runs twice
+changes nothing. Tables that a batch has to read are partitioned by time, and it reads only the days or years that
+it can affect, so its cost doesn't grow with the age of the stream.
 """

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greffe.operators.deposits import DEPOSIT_KEYS, SIGHTING_ORDER, listed_deposits, with_document_paths
-from greffe.operators.keyed import earliest, lookup
+from greffe.operators.keyed import lookup
 from greffe.operators.ordered import with_preceding
 from greffe.sources.table import Table
+from greffe.sources.workspace import checkpoint
 from greffe.streaming.runner import catch_up
 
 MAX_WAIT = "24 hours"
@@ -16,25 +17,32 @@ def keep_first_sightings(responses: DataFrame, folder: str) -> Table:
     """Announce each deposit once in the table ``feed``, and keep its first sighting in the table returned.
 
     The feed only ever grows. A late listing that saw a deposit earlier corrects the first sighting, and
-    announces nothing.
+    announces nothing. The stream's own state tells which deposits are new, so no batch reads either table.
     """
     spark = responses.sparkSession
-    feed, sightings = Table(spark, f"{folder}/feed"), Table(spark, f"{folder}/first_sightings", DEPOSIT_KEYS)
-    listed = listed_deposits(responses).select(*DEPOSIT_KEYS, *SIGHTING_ORDER, "reference", "fiscal_year")
-    changes = earliest(listed.where("deposit_id IS NOT NULL"), DEPOSIT_KEYS, SIGHTING_ORDER)
+    feed, sightings = (Table(spark, f"{folder}/{name}", DEPOSIT_KEYS) for name in ("feed", "first_sightings"))
+    # On a stream this is the time of the micro-batch, and stays the same if the batch runs again.
+    listed = listed_deposits(responses).where("deposit_id IS NOT NULL").withColumn("batch_at", F.current_timestamp())
+    changes = listed.groupBy(*DEPOSIT_KEYS).agg(
+        F.min(F.struct(*SIGHTING_ORDER, "reference", "fiscal_year")).alias("first"),
+        (F.min("batch_at") == F.max("batch_at")).alias("is_new"),
+    )
+    columns = ["first.fetched_at AS first_seen_at", "first.response_id", "first.reference", "first.fiscal_year"]
 
-    def store(changed: DataFrame) -> None:
-        seen = sightings.upsert(changed).last_written()
-        feed.append(seen.join(feed.read(), DEPOSIT_KEYS, "left_anti") if feed.exists() else seen)
+    def store(changed: DataFrame, _: int) -> None:
+        changed = checkpoint(changed)
+        sightings.upsert(changed.drop("is_new"))
+        feed.upsert(changed.where("is_new").drop("is_new"))
 
-    catch_up(
-        changes.drop("position").withColumnRenamed("fetched_at", "first_seen_at"), f"{folder}/progress/feed", store
-    )
+    catch_up(changes.selectExpr(*DEPOSIT_KEYS, *columns, "is_new"), f"{folder}/progress/feed", store)
     return sightings
 
 
 def _events_around(delivered: DataFrame, events: DataFrame, max_wait: str) -> DataFrame:
     """The distinct sightings whose match the ``delivered`` events can change, and the downloads they may match."""
+    reach = f"sequence(date(fetched_at - INTERVAL {max_wait}), date(fetched_at + INTERVAL {max_wait}))"
+    days = [day for (day,) in delivered.selectExpr(f"explode({reach})").distinct().collect()]
+    events = events.where(F.col("day").isin(days))
     spans = delivered.groupBy("pdf_path").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     until = f"IF(download_id IS NULL, last, last + INTERVAL {max_wait})"
     in_reach = f"fetched_at BETWEEN first - INTERVAL {max_wait} AND {until}"
@@ -70,9 +78,8 @@ def keep_download_matches(responses: DataFrame, downloads: DataFrame, folder: st
     both sides go to one narrow table of events, and the sightings that a delivery can affect are matched again.
     """
     spark = responses.sparkSession
-    events, matches = Table(spark, f"{folder}/pdf_events"), Table(
-        spark, f"{folder}/matches", ["response_id", "position"]
-    )
+    events = Table(spark, f"{folder}/pdf_events", partition_by=["day"])
+    matches = Table(spark, f"{folder}/matches", ["response_id", "position"])
     sightings = with_document_paths(listed_deposits(responses)).select(
         "pdf_path", "fetched_at", "response_id", "position"
     )
@@ -80,8 +87,8 @@ def keep_download_matches(responses: DataFrame, downloads: DataFrame, folder: st
         "target_path AS pdf_path", "fetched_at", "download_id"
     )
 
-    def store(batch: DataFrame) -> None:
-        delivered = events.append(batch).last_written()
+    def store(batch: DataFrame, _: int) -> None:
+        delivered = events.append(batch.withColumn("day", F.to_date("fetched_at"))).last_written()
         matches.upsert(_match_downloads(_events_around(delivered, events.read(), max_wait), max_wait))
 
     catch_up(sightings.unionByName(obtained, allowMissingColumns=True), f"{folder}/progress/matches", store)

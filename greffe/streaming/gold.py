@@ -6,45 +6,44 @@ from pyspark.sql import functions as F
 from greffe.functions.paths import filing_keys
 from greffe.operators.accounts import YEAR_KEYS, filing_totals, measures_of, sum_filings, with_usable_keys
 from greffe.operators.filings import DOWNLOAD_ORDER, usable_texts
-from greffe.operators.gold import records_with_directors
-from greffe.operators.keyed import later_than_stored, latest, lookup
+from greffe.operators.keyed import latest, lookup
 from greffe.sources.filing_files import ledger_lines
+from greffe.sources.gold_store import GoldStore
 from greffe.sources.table import Table
 from greffe.streaming.runner import catch_up
 
 
 def keep_yearly_measures(downloads: DataFrame, folder: str) -> Table:
-    """Keep the yearly measures of the downloaded filings.
+    """Keep the years of the downloaded filings in the folder's gold.
 
-    Beside them, each path's current account totals are stored. A newer download replaces its path's totals,
-    and only the years it touches are summed again, from those totals and without reading an old text.
-    A touched year without usable lines is deleted, so give the stream a folder whose gold is its alone.
+    The account totals of every download are logged by fiscal year. The years that a batch touches are summed
+    again from the latest totals of their paths, without reading an old text or another year. A year whose usable
+    lines were all overwritten is deleted; one that downloads never gave is left to gold's other writers.
     """
     spark = downloads.sparkSession
-    filings, gold = Table(spark, f"{folder}/filing_totals", ["path"]), Table(spark, f"{folder}/gold", YEAR_KEYS)
+    logged, gold = Table(spark, f"{folder}/filing_totals", partition_by=["fiscal_year"]), GoldStore(spark, folder).years
 
-    def store(texts: DataFrame) -> None:
-        newer = latest(texts, ["path"], DOWNLOAD_ORDER)
-        if filings.exists():
-            newer = later_than_stored(newer, filings.read(), ["path"], DOWNLOAD_ORDER)
+    def store(texts: DataFrame, _: int) -> None:
+        texts = texts.dropDuplicates(["download_id"])
         # A text without lines has no totals, and still overwrites those of its path.
-        filings.upsert(newer.drop("csv_text").join(filing_totals(ledger_lines(newer), keys=["path"]), "path", "left"))
+        totals = filing_totals(ledger_lines(texts, "download_id"), keys=["download_id"])
+        touched = logged.append(texts.drop("csv_text").join(totals, "download_id", "left")).last_written()
+        fiscal_years = [year for (year,) in touched.select("fiscal_year").distinct().collect()]
+        in_years = logged.read().where(F.col("fiscal_year").isin(fiscal_years))
+        versions = lookup(in_years, touched.select(*YEAR_KEYS).distinct(), YEAR_KEYS, "left_semi")
 
-        touched = texts.select(*YEAR_KEYS).distinct()
-        totals = sum_filings(lookup(filings.read(), touched, YEAR_KEYS, "left_semi"))
-        years = totals.withColumns({"withdrawn": F.expr("reported IS NOT TRUE"), "reported": F.lit(True)})
-        gold.upsert(measures_of(years), deleted="withdrawn")
+        ever_given = versions.where("reported").select(*YEAR_KEYS).distinct()
+        years = sum_filings(latest(versions, ["path"], DOWNLOAD_ORDER)).join(ever_given, YEAR_KEYS)
+        flagged = years.withColumns({"withdrawn": F.expr("reported IS NOT TRUE"), "reported": F.lit(True)})
+        gold.upsert(measures_of(flagged), deleted="withdrawn")
 
     texts = with_usable_keys(usable_texts(downloads).select("*", *filing_keys("path")))
     catch_up(texts, f"{folder}/progress/gold", store)
     return gold
 
 
-def keep_directors(captures: DataFrame, records: Table, folder: str) -> Table:
-    """Keep the directors of the stored gold ``records`` as their latest page names them. None is inserted."""
-
-    def store(batch: DataFrame) -> None:
-        records.upsert(records_with_directors(records.read(), batch))
-
-    catch_up(captures, f"{folder}/progress/directors", store)
-    return records
+def keep_directors(captures: DataFrame, folder: str) -> Table:
+    """Keep the directors of the companies in the folder's gold as their latest page names them. None is inserted."""
+    store = GoldStore(captures.sparkSession, folder)
+    catch_up(captures, f"{folder}/progress/directors", lambda batch, _: store.update_directors(batch))
+    return store.directors

@@ -1,8 +1,7 @@
 """Monitoring the collectors from the stream of their outcomes.
 
-By default an outcome counts however late it arrives. No watermark could promise that, so none is set, and what
-must be remembered is kept small: one row per company, hour or half hour, and the bare id of each outcome.
-Where a bound on lateness is acceptable, ``max_lateness`` lets those ids expire.
+An outcome counts however late it arrives. No watermark could promise that, so none is set, and what must be
+remembered is kept small: one row per company or hour, and the bare id of each outcome.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,33 +9,31 @@ from pyspark.sql import functions as F
 
 from greffe.operators.worklist import OUTCOME_KEYS, OUTCOME_ORDER, THROTTLED, judge_outcomes, latest_outcomes
 from greffe.sources.table import Table
+from greffe.sources.workspace import checkpoint
 from greffe.streaming.runner import catch_up
 
 SESSION_GAP = "30 minutes"
-SLOT_KEYS = [*OUTCOME_KEYS, "slot"]
+SESSION_KEYS = [*OUTCOME_KEYS, "last_ts", "day"]
 
 
-def _counted_once(outcomes: DataFrame, max_lateness: str | None) -> DataFrame:
+def _counted_once(outcomes: DataFrame) -> DataFrame:
     judged = judge_outcomes(outcomes).select(*OUTCOME_KEYS, *OUTCOME_ORDER, "status", "status_code")
-    if max_lateness is None:
-        return judged.dropDuplicates(["event_id"])
-    timed = judged.withColumn("event_time", F.col("ts").cast("timestamp_ltz"))
-    return timed.withWatermark("event_time", max_lateness).dropDuplicates(["event_id", "event_time"])
+    return judged.dropDuplicates(["event_id"])
 
 
 def keep_statuses(outcomes: DataFrame, folder: str) -> Table:
     """Keep each collector's status per company, as its latest outcome sets it."""
     statuses = Table(outcomes.sparkSession, f"{folder}/statuses", OUTCOME_KEYS)
     changes = latest_outcomes(judge_outcomes(outcomes).where("enterprise != ''"))
-    catch_up(changes, f"{folder}/progress/statuses", statuses.upsert)
+    catch_up(changes, f"{folder}/progress/statuses", lambda changed, _: statuses.upsert(changed))
     return statuses
 
 
-def keep_hourly_health(outcomes: DataFrame, folder: str, max_lateness: str | None = None) -> Table:
+def keep_hourly_health(outcomes: DataFrame, folder: str) -> Table:
     """Keep each collector's counts per clock hour; an hour is ``throttled`` if most of its attempts were."""
     hours = Table(outcomes.sparkSession, f"{folder}/hours", ["collector", "hour_start"])
     changes = (
-        _counted_once(outcomes, max_lateness)
+        _counted_once(outcomes)
         .groupBy("collector", F.window("ts", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.expr("count(*) AS n_attempts"),
@@ -47,55 +44,72 @@ def keep_hourly_health(outcomes: DataFrame, folder: str, max_lateness: str | Non
         )
         .withColumn("throttled", F.expr("2 * n_throttled > n_attempts"))
     )
-    catch_up(changes, f"{folder}/progress/hours", hours.upsert)
+    catch_up(changes, f"{folder}/progress/hours", lambda changed, _: hours.upsert(changed))
     return hours
 
 
-def _chain_slots(slots: DataFrame, gap: str) -> DataFrame:
-    """Give every slot the totals of its session, and flag as ``continues`` all but a session's first slot.
+def _merge_spans(spans: DataFrame, gap: str) -> DataFrame:
+    """Join spans of outcomes, stored sessions and new slots alike, wherever no pause of more than ``gap`` parts them.
 
-    A company has one row per slot however hard it is retried, so these windows are bounded by elapsed time.
+    A session is keyed by its end, so each stored one that now ends later also gets a row that is ``outgrown``.
+    A company has at most two spans per ``gap`` however hard it is retried, so these windows are bounded by time.
     """
-    in_time = Window.partitionBy(*OUTCOME_KEYS).orderBy("slot")
-    session = Window.partitionBy(*OUTCOME_KEYS, "session")
-    continues = F.col("first_ts") <= F.lag("last.ts").over(in_time) + F.expr(f"INTERVAL {gap}")
-    totals = {name: F.sum(name).over(session) for name in ("n_attempts", "n_throttled")}
+    in_time = Window.partitionBy(*OUTCOME_KEYS).orderBy("first_ts", "last")
+    reach = F.max("last.ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(f"INTERVAL {gap}")
     return (
-        slots.withColumn("continues", continues.eqNullSafe(True))
-        .withColumn("session", F.count_if(~F.col("continues")).over(in_time))
-        .withColumns({"last": F.max("last").over(session), **totals})
-        .selectExpr(*SLOT_KEYS, "since", "continues", "first_ts", "last.ts AS last_ts", *totals, "last.status")
+        spans.withColumn("follows_pause", F.col("first_ts") > reach)
+        .withColumn("session", F.count_if("follows_pause").over(in_time))
+        .groupBy(*OUTCOME_KEYS, "session")
+        .agg(
+            F.expr("min(first_ts) AS first_ts"),
+            F.expr("max(last) AS last"),
+            F.expr("sum(n_attempts) AS n_attempts"),
+            F.expr("sum(n_throttled) AS n_throttled"),
+            F.expr("collect_list(last.ts) FILTER (WHERE batch IS NOT NULL) AS stored_ends"),
+            F.expr("bool_or(batch IS NULL) AS has_changed"),
+        )
+        .where("has_changed")
+        .withColumn("last_ts", F.expr("explode(array_union(stored_ends, array(last.ts)))"))
+        .selectExpr(
+            *OUTCOME_KEYS,
+            "first_ts",
+            "last_ts",
+            "n_attempts",
+            "n_throttled",
+            "last.status",
+            "last.event_id",
+            "date(last_ts) AS day",
+            "last_ts != last.ts AS outgrown",
+        )
     )
 
 
-def keep_retry_sessions(
-    outcomes: DataFrame, folder: str, gap: str = SESSION_GAP, max_lateness: str | None = None
-) -> Table:
+def keep_retry_sessions(outcomes: DataFrame, folder: str, gap: str = SESSION_GAP) -> Table:
     """Keep each company's bursts of attempts; a pause of more than ``gap`` ends a burst.
 
-    Spark's session windows only emit a session once a watermark closes it. So the stream sums outcomes into
-    slots as long as the gap, which can't hold a pause, and the slots of the companies it touched are chained
-    again. When a late outcome joins two sessions, the second one is deleted.
+    Spark's session windows only emit a session once a watermark closes it. So each batch sums its new outcomes
+    into slots as long as the gap, which can't hold a pause, and merges them with the stored sessions that end no
+    earlier. Sessions carry the number of the ``batch`` that wrote them, which shows if it was applied before.
     """
-    spark = outcomes.sparkSession
-    slots, sessions = (Table(spark, f"{folder}/{name}", SLOT_KEYS) for name in ("session_slots", "sessions"))
-    changes = (
-        _counted_once(outcomes, max_lateness)
-        .where("enterprise != ''")
-        .groupBy(*OUTCOME_KEYS, F.window("ts", gap)["start"].alias("slot"))
-        .agg(
+    sessions = Table(outcomes.sparkSession, f"{folder}/sessions", SESSION_KEYS, partition_by=["day"])
+
+    def store(new: DataFrame, batch: int) -> None:
+        slots = new.groupBy(*OUTCOME_KEYS, F.window("ts", gap)).agg(
             F.expr("min(ts) AS first_ts"),
             F.max(F.struct(*OUTCOME_ORDER, "status")).alias("last"),
             F.expr("count(*) AS n_attempts"),
             F.expr(f"count_if(status_code = {THROTTLED}) AS n_throttled"),
         )
-    )
-
-    def store(changed: DataFrame) -> None:
-        touched = slots.upsert(changed).last_written().groupBy(*OUTCOME_KEYS).agg(F.min("slot").alias("since"))
-        chained = _chain_slots(slots.read().join(touched, OUTCOME_KEYS), gap)
-        # A session that ended before the first changed slot is stored as it is.
-        sessions.upsert(chained.where("last_ts >= since").drop("since"), deleted="continues")
-
-    catch_up(changes, f"{folder}/progress/sessions", store)
+        spans = checkpoint(slots.drop("window").withColumn("batch", F.lit(None).cast("long")))
+        if sessions.exists():
+            first_day = spans.selectExpr(f"date(min(first_ts) - INTERVAL {gap})").first()[0]
+            recent = sessions.read().where(F.col("day") >= F.lit(first_day))
+            if first_day is None or not recent.where(F.col("batch") == batch).isEmpty():
+                return
+            touched = recent.join(spans.select(*OUTCOME_KEYS), OUTCOME_KEYS, "left_semi")
+            last = F.struct(F.col("last_ts").alias("ts"), "event_id", "status")
+            spans = touched.withColumn("last", last).select(*spans.columns).union(spans)
+        sessions.upsert(_merge_spans(spans, gap).withColumn("batch", F.lit(batch).cast("long")), deleted="outgrown")
+
+    catch_up(_counted_once(outcomes).where("enterprise != ''"), f"{folder}/progress/sessions", store)
     return sessions

@@ -30,13 +30,13 @@ def read_log(spark: SparkSession, inbox: str, name: str, max_batch_bytes: int |
     return reader.parquet(f"{inbox}/{name}")
 
 
-def catch_up(changes: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame], object]) -> None:
-    """Hand ``store`` each micro-batch of new or changed rows since the progress kept in ``checkpoint_dir``."""
+def catch_up(changes: DataFrame, checkpoint_dir: str, store: Callable[[DataFrame, int], object]) -> None:
+    """Hand ``store`` each micro-batch of new or changed rows, and its number, since the last checkpoint."""
     spark, settings = changes.sparkSession, dict(STATE_SETTINGS)
     if is_local(spark):
         # Every shuffle partition has a state store of its own, and the default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+    writer = changes.writeStream.outputMode("update").foreachBatch(store)
     with default_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     try:

@@ -122,4 +122,4 @@ def test_analyses_give_the_same_from_stored_gold(spark, tmp_path):
 def test_profiles_give_the_same_from_stored_records(spark, data_dir, tmp_path):
     directors.directors_update(spark, data_dir, tmp_path)
     for job in (dashboard.company_profile, directors.directors_backlog):
-        assert rows_of(job(spark, data_dir, records_dir=tmp_path)) == rows_of(job(spark, data_dir))
+        assert rows_of(job(spark, data_dir, gold_dir=tmp_path)) == rows_of(job(spark, data_dir))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from greffe.plans.accounts import gold_financials
 from greffe.plans.definitions import definition
 from greffe.sources.table import Table
 from greffe.streaming import deposits, gold, outcomes
@@ -76,10 +77,43 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(deliver, tmp_path
     assert rows_of(hours.read(), "hour_start", "n_attempts", "throttled") == [(at(0), 2, False), (at(60), 1, True)]
 
 
-def test_a_bound_on_lateness_drops_only_what_lies_beyond_it(deliver, tmp_path):
-    for rows in ([outcome(1, 600)], [outcome(1, 600), outcome(2, 550)], [outcome(3, 0)]):
-        hours = outcomes.keep_hourly_health(deliver("fetch_outcome", *rows), tmp_path, max_lateness="2 hours")
-    assert rows_of(hours.read(), "hour_start", "n_attempts") == [(at(540), 1), (at(600), 1)]
+def test_a_session_batch_that_runs_twice_counts_once(deliver, tmp_path, monkeypatch):
+    upsert = Table.upsert
+
+    def write_then_fail(table, rows, deleted):
+        upsert(table, rows, deleted)
+        raise OSError("stopped for the test")
+
+    outcomes.keep_retry_sessions(deliver("fetch_outcome", outcome(1, -10)), tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "upsert", write_then_fail)
+        outcomes.keep_retry_sessions(deliver("fetch_outcome", outcome(2, 20)), tmp_path)
+    sessions = outcomes.keep_retry_sessions(deliver("fetch_outcome"), tmp_path)
+    assert rows_of(sessions.read(), "first_ts", "last_ts", "n_attempts") == [(at(-10), at(20), 2)]
+
+
+def test_a_batch_reads_nothing_of_the_past_that_it_cannot_change(deliver, tmp_path):
+    def run_streams(number, minute, year):
+        listings = deliver("listing_response", listing(number, minute))
+        downloads = deliver("download", pdf(number, minute), filing(number + 10, minute, f"{year}_a", "70,1"))
+        return [
+            outcomes.keep_retry_sessions(deliver("fetch_outcome", outcome(number, minute)), tmp_path),
+            deposits.keep_first_sightings(listings, tmp_path),
+            deposits.keep_download_matches(listings, downloads, tmp_path),
+            gold.keep_yearly_measures(downloads, tmp_path),
+        ]
+
+    run_streams(1, 0, 2023)
+    # Everything stored so far is deliberately corrupted, so that any read of it would fail.
+    for file in tmp_path.glob("*/*-snapshot/**/*.parquet"):
+        file.write_bytes(b"made up for the test")
+    assert [table.last_written().count() for table in run_streams(2, 10 * 1440, 2024)] == [1, 1, 1, 1]
+
+
+def test_an_empty_download_leaves_a_year_that_the_ledger_gave(spark, deliver, tmp_path):
+    gold_financials(spark, write_inputs(tmp_path, ledger=[("0200000001", 2023, "a", 1, "70", "5")]), tmp_path)
+    years = gold.keep_yearly_measures(deliver("download", filing(1, 0, "2023_b", "")), tmp_path)
+    assert rows_of(years.read(), "fiscal_year", "chiffre_affaires") == [(2023, 5)]
 
 
 def test_a_newer_download_takes_back_what_the_older_gave(deliver, tmp_path):
@@ -125,4 +159,5 @@ def test_deliveries_in_time_order_with_a_late_one_end_as_one_batch_would(deliver
         matches = deposits.keep_download_matches(*streams[1:], tmp_path)
     connection = duck_connection(write_inputs(tmp_path / "whole", **tables))
     for table, job in ((sessions, "retry_sessions_stream"), (matches, "deposit_download_match_stream")):
-        assert_same_rows(table.read().drop("slot").toArrow(), connection.sql(definition(job)).to_arrow_table())
+        stored = table.read().drop("event_id", "day", "batch")
+        assert_same_rows(stored.toArrow(), connection.sql(definition(job)).to_arrow_table())
