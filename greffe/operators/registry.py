@@ -56,6 +56,12 @@ def _as_items(child: DataFrame) -> DataFrame:
     return owned.select("enterprise_number", "src_pos", F.struct(*fields).alias("item"))
 
 
+def _owned(child: DataFrame, enterprise: DataFrame) -> DataFrame:
+    """A child table without the rows of unknown enterprises, for which no list should ever be built."""
+    key = "entity_number" if "entity_number" in child.columns else "enterprise_number"
+    return child.join(enterprise.select(F.col("enterprise_number").alias(key)), key, "left_semi")
+
+
 def _in_source_order(item: str) -> Column:
     return F.expr(f"sort_array(collect_list(IF({item} IS NULL, NULL, struct(src_pos, {item})))).{item}")
 
@@ -64,7 +70,7 @@ def nest(records: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """Add one list per child table: the enterprise's rows in source order, empty without any.
 
     Each child is folded to one row per enterprise before it is joined, so the lists don't multiply, and all
-    joins share the partitioning of those aggregations. Rows of unknown enterprises are left out.
+    joins share the partitioning of those aggregations.
     """
     for name, child in children.items():
         lists = _as_items(child).groupBy("enterprise_number").agg(_in_source_order("item").alias(name))
@@ -74,7 +80,8 @@ def nest(records: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
 
 def nest_register(register: Register) -> DataFrame:
     """One record per enterprise with all five lists; nothing is cleaned."""
-    return nest(register["enterprise"].drop("src_pos"), {name: register[table] for name, table in LISTS.items()})
+    enterprise = register["enterprise"].drop("src_pos")
+    return nest(enterprise, {name: _owned(register[table], enterprise) for name, table in LISTS.items()})
 
 
 def nest_in_pages(register: Register, page_size: int) -> DataFrame:
@@ -106,6 +113,21 @@ def merge_report(before: DataFrame, updates: DataFrame, after: DataFrame) -> Dat
     return marked.selectExpr(*RECORD_KEYS, action, *sizes.columns[1:])
 
 
+def record_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add to each updated record its ``action`` (inserted, changed or unchanged) and its ``changed_lists``."""
+    before = stored.select(*RECORD_KEYS, F.struct(*updates.columns).alias("_before"))
+    is_same = F.struct(*updates.columns).eqNullSafe(F.col("_before"))
+    action = F.when(F.col("_before").isNull(), "inserted").when(is_same, "unchanged").otherwise("changed")
+    differing = F.array(*(F.when(F.col(name) != F.col(f"_before.{name}"), name) for name in sorted(LISTS)))
+    compared = updates.join(before, RECORD_KEYS, "left")
+    return compared.withColumns({"action": action, "changed_lists": F.array_compact(differing)}).drop("_before")
+
+
+def with_first_name(silver: DataFrame) -> DataFrame:
+    """Add ``name``, the text of a silver record's first denomination."""
+    return silver.withColumn("name", F.get("denominations.denomination", 0))
+
+
 def code_labels(registry_code: DataFrame) -> DataFrame:
     """One ``label`` per ``domain`` and ``code``, from rows that have both a code and a description.
 
@@ -171,7 +193,9 @@ def build_silver(register: Register) -> DataFrame:
         "contacts": register["contact"],
         "establishments": with_start_date(register["establishment"]),
     }
-    return nest(label_enterprises(with_start_date(register["enterprise"].drop("src_pos")), labels), children)
+    enterprise = register["enterprise"].drop("src_pos")
+    owned = {name: _owned(child, enterprise) for name, child in children.items()}
+    return nest(label_enterprises(with_start_date(enterprise), labels), owned)
 
 
 def clean_records(records: DataFrame, registry_code: DataFrame) -> DataFrame:

@@ -17,13 +17,14 @@ from greffe.plans import (
     quality,
     refresh,
     register,
+    runs,
     statutes,
     streams,
     worklist,
 )
 
 MODULES = (
-    imports, refresh, register, worklist, filings, statutes, accounts, directors,
+    imports, refresh, runs, register, worklist, filings, statutes, accounts, directors,
     dashboard, analysis, quality, network, models, streams,
 )
 

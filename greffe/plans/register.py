@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from greffe.analytics import demography
 from greffe.operators import cohort, registry
 from greffe.operators.cohort import EXCLUDED_FORMS, LODGING_CODES
-from greffe.operators.registry import RECORD_KEYS
+from greffe.operators.keyed import with_membership
+from greffe.operators.registry import RECORD_KEYS, Register
 from greffe.sources.inputs import Inputs
 from greffe.sources.table import Table
-from greffe.sources.workspace import output_folder
+from greffe.sources.workspace import materialize, output_folder
 
 
 def merge_records(stored: Table, updates: DataFrame) -> DataFrame:
@@ -20,6 +21,37 @@ def merge_records(stored: Table, updates: DataFrame) -> DataFrame:
     return registry.merge_report(before, stored.last_written(), stored.read())
 
 
+def apply_extract(extract: Register, folder: str) -> DataFrame:
+    """Merge an extract's records into the ``nested`` table of a folder, renew its ``silver``, and report on both.
+
+    Only records that differ are written. Silver is cleaned anew from all stored records, because an extract may
+    also change the labels. The first extract of a folder inserts all its records.
+    """
+    updates, codes = registry.nest_register(extract), extract["registry_code"]
+    nested, silver = (Table(updates.sparkSession, f"{folder}/{name}", RECORD_KEYS) for name in ("nested", "silver"))
+    before = nested.read() if nested.exists() else updates.limit(0)
+    changes = materialize(registry.record_changes(before, updates))
+    nested.upsert(changes.where("action != 'unchanged'").select(*updates.columns), check_keys=True)
+    after = silver.replace(registry.clean_records(nested.read(), codes)).read()
+
+    actions = changes.select(*RECORD_KEYS, "action", "changed_lists")
+    report = registry.with_first_name(after.join(actions, RECORD_KEYS, "left")).selectExpr(
+        *RECORD_KEYS,
+        "coalesce(action, 'kept') AS action",
+        "coalesce(changed_lists, array()) AS changed_lists",
+        "name",
+        "size(activities) AS n_activities",
+    )
+    for flag, records in {"was_in_cohort": registry.clean_records(before, codes), "in_cohort": after}.items():
+        report = with_membership(report, cohort.cohort_records(records), RECORD_KEYS, flag)
+    return report
+
+
+def register_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply a newer extract to the stored records, carry it through to silver and the cohort, and report changes."""
+    return apply_extract(Inputs(spark, data_dir), output_folder(spark, out_dir))
+
+
 def entity_nest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one raw record per enterprise with its names, addresses, activities, contacts and establishments."""
     nested = Table(spark, f"{output_folder(spark, out_dir)}/nested", RECORD_KEYS)

@@ -1,14 +1,17 @@
 """Jobs that go on from what an earlier run stored."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from greffe.functions.amounts import as_doubles
 from greffe.operators.registry import nest_register
-from greffe.plans import directors, register, worklist
+from greffe.plans import accounts, dashboard, directors, register, runs, statutes, worklist
 from greffe.plans.definitions import definition
 from greffe.plans.refresh import Refresh, full_refresh_resume
 from greffe.sources.archives import DocumentArchive, FilingArchive
+from greffe.sources.gold_store import GoldStore
 from greffe.sources.inputs import Inputs, InputSchemaError
 from greffe.sources.table import Table
 from tests.awkward_data import AwkwardData
@@ -94,8 +97,8 @@ def test_the_filing_collector_archives_nothing_after_its_first_failure(spark, tm
         ],
     )
     assert rows_of(worklist.filing_collection_run(spark, data_dir, tmp_path)) == [("1", "error", 503, 1, 1)]
-    assert rows_of(FilingArchive(spark, tmp_path / "filing_archive").read(), "path") == [("csv/1/2023_r.csv",)]
-    assert rows_of(DocumentArchive(spark, tmp_path / "document_archive").read(), "path") == [("pdfs/1/2023_r.pdf",)]
+    assert rows_of(FilingArchive(spark, tmp_path).read(), "path") == [("csv/1/2023_r.csv",)]
+    assert rows_of(DocumentArchive(spark, tmp_path).read(), "path") == [("pdfs/1/2023_r.pdf",)]
 
 
 def test_later_claims_go_on_from_the_stored_worklist(spark, tables, tmp_path):
@@ -127,7 +130,7 @@ def test_directors_change_only_for_a_newer_page_and_years_never(spark, tmp_path)
         )
         (record,) = directors.directors_update(spark, data_dir, tmp_path / "out").collect()
         assert (record.capture_id, len(record.directors)) == (capture_id, n_directors)
-    stored = Table(spark, tmp_path / "out" / "gold_records", ["enterprise"]).read().first()
+    stored = GoldStore(spark, tmp_path / "out").records().first()
     assert stored.exercices[2023].chiffre_affaires == 1
 
 
@@ -143,3 +146,86 @@ def test_merged_records_replace_whole_and_merge_again_alike(spark, data_dir, tmp
     merged = rows_of(stored.read())
     register.merge_records(stored, updates)
     assert rows_of(stored.read()) == merged
+
+
+MEMBER = {"enterprise": [("1", "AC", "2", None, None, 1)], "activity": [(1, "1", "2008", "55100", "MAIN")]}
+
+
+def test_a_claimed_company_without_a_response_is_pending_again_and_a_failure_is_explained(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, **MEMBER, listing_response=[(7, "statutes", "1", 0, at(0), 503)])
+    error = "listing of 1 failed with status 503"
+    report = worklist.collection_failure_report(spark, data_dir, tmp_path)
+    assert rows_of(report) == [("statutes", "1", "error", "listing", 7, 503, "1", error)]
+    stored = worklist.worklist_table(spark, tmp_path).read()
+    assert rows_of(stored, "status", "batch", "error") == [("error", 1, error), ("pending", 1, None)]
+
+
+def test_a_newer_outcome_in_a_shorter_log_is_applied(spark, tmp_path):
+    logs = [[(1, "1", "filings", at(0), 429), (2, "1", "filings", at(1), 429)], [(3, "1", "filings", at(2), 200, 5)]]
+    for number, log in enumerate([*logs, logs[0]]):
+        data_dir = write_inputs(tmp_path / str(number), **MEMBER, fetch_outcome=log)
+        entries = worklist.worklist_apply_outcomes(spark, data_dir, tmp_path)
+    assert rows_of(entries.where("collector = 'filings'"), "status", "n_attempts") == [("done", 3)]
+
+
+def test_an_archived_deed_is_not_fetched_again_after_the_log_is_rotated(spark, tmp_path):
+    deeds = [{"documentId": name, "documentStatus": "DONE"} for name in "ab"]
+    listing = [(1, "statutes", "1", 0, at(0), 200, "application/json", json.dumps({"statutes": deeds}))]
+    log = [(1, "statute_pdf", "1_unknown_a.pdf", at(0), 200, "application/pdf", None, b"x")]
+    statutes.statute_manifest(spark, write_inputs(tmp_path / "old", listing_response=listing, download=log), tmp_path)
+    rotated = write_inputs(tmp_path / "new", listing_response=listing)
+    assert rows_of(statutes.statute_missing_documents(spark, rotated, tmp_path), "document_id") == [("b",)]
+
+
+@pytest.mark.parametrize("write_years", [accounts.gold_year_upsert, accounts.gold_from_filing_files])
+def test_a_new_year_and_a_new_company_reach_every_reader_of_gold(spark, tmp_path, write_years):
+    old, new = "0400000001", "0400000002"
+    paths = [f"csv/{number}/2024_a.csv" for number in (old, new)]
+    data_dir = write_inputs(
+        tmp_path,
+        ledger=[(old, 2023, "a", 1, "70", "5")],
+        download=[(n, "filing_csv", path, at(0), 200, None, "70,9") for n, path in enumerate(paths)],
+        registry_page=[(1, new, at(0), page(directors=["Claes, Alex"]))],
+    )
+    for job in (directors.directors_update, write_years, directors.directors_update):
+        job(spark, data_dir, tmp_path)
+    report = dashboard.kpi_summary_report(spark, data_dir, gold_dir=tmp_path)
+    assert rows_of(report, "enterprise", "fiscal_year", "chiffre_affaires") == [(old, 2024, 9), (new, 2024, 9)]
+    assert rows_of(dashboard.company_search(spark, data_dir, gold_dir=tmp_path), "enterprise") == [(old,), (new,)]
+    export = dashboard.profile_json_export(spark, data_dir, tmp_path, gold_dir=tmp_path)
+    assert rows_of(export, "enterprise", "n_years", "n_directors") == [(old, 2, None), (new, 1, 1)]
+    (profile,) = dashboard.company_profile(spark, data_dir, ["BE 0400.000.002"], tmp_path).collect()
+    assert [director.nom for director in profile.directors] == ["Claes"]
+
+
+def test_a_lookup_fetches_directors_only_for_requested_companies_that_lack_them(spark, tmp_path):
+    early, late = at(-100 * 1440), at(0)
+    pages = [("1", early, ["A, B"]), ("1", late, ["C, D"]), ("2", early, []), ("2", late, ["E, F"]), ("4", late, [])]
+    data_dir = write_inputs(
+        tmp_path,
+        ledger=[(number, 2023, "a", 1, "70", "5") for number in "1234"],
+        registry_page=[(n, number, time, page(directors=board)) for n, (number, time, board) in enumerate(pages)],
+    )
+    answers = runs.company_lookup_run(spark, data_dir, tmp_path, ["1", "2", "BE 2", "3", "9"])
+    assert rows_of(answers, "request", "state", "capture_id") == [
+        ("1", "stored", 0),
+        ("2", "fetched", 3),
+        ("3", "unavailable", None),
+        ("9", "unknown", None),
+        ("BE 2", "fetched", 3),
+    ]
+    assert rows_of(directors.directors_lookup(spark, data_dir, ["4"], tmp_path), "state") == [("never_fetched",)]
+
+
+def test_a_newer_extract_reaches_silver_and_the_cohort(spark, tmp_path):
+    def extract(name, numbers, main_code):
+        enterprises = [(number, "AC", "2", None, None, int(number)) for number in numbers]
+        return write_inputs(tmp_path / name, enterprise=enterprises, activity=[(1, "1", "2008", main_code, "MAIN")])
+
+    register.register_update(spark, extract("older", "123", "55100"), tmp_path)
+    assert rows_of(register.register_update(spark, extract("newer", "124", "62010"), tmp_path)) == [
+        ("1", "changed", ["activities"], None, 1, True, False),
+        ("2", "unchanged", [], None, 0, False, False),
+        ("3", "kept", [], None, 0, False, False),
+        ("4", "inserted", [], None, 0, False, False),
+    ]

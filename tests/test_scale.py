@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from greffe.analytics.quality import with_fault
 from greffe.operators.accounts import yearly_measures
-from greffe.operators.keyed import lookup
+from greffe.operators.documents import kept_copies, usable_documents
+from greffe.operators.filings import figures_history
+from greffe.operators.keyed import lookup, probably_among
+from greffe.operators.registry import build_silver, nest_register
 from greffe.plans import dashboard, directors, filings, network, register
 from greffe.sources.inputs import Inputs
 from greffe.sources.workspace import broadcast_if_small, shared_root
@@ -50,6 +53,32 @@ def test_texts_are_parsed_once(spark, job, costly_step):
     assert executed_plan(job(spark, sample_dir("sf0.001"))).count(costly_step) == 1
 
 
+def test_the_copy_to_archive_is_chosen_without_moving_any_bytes(spark):
+    plan = executed_plan(kept_copies(usable_documents(Inputs(spark, sample_dir("sf0.001"))["download"])))
+    moving = [line for line in plan.splitlines() if re.search("Aggregate|Sort|Exchange|Project", line)]
+    assert moving and not any(re.search("pdf_bytes|content#", line) for line in moving)
+
+
+@pytest.mark.parametrize("build", [nest_register, build_silver])
+def test_no_list_is_built_for_an_unknown_enterprise(spark, build):
+    plan = executed_plan(build(Inputs(spark, sample_dir("sf0.001"))))
+    below_each_list = plan.split("partial_collect_list")[1:]
+    assert len(below_each_list) == 5 and all("LeftSemi" in part for part in below_each_list)
+
+
+def test_figures_are_computed_once_for_their_history(spark):
+    n_seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_seen.add(len(batch))
+            yield batch
+
+    figures = filings.filing_kpis(spark, sample_dir("sf0.001"))
+    figures_history(figures.mapInArrow(counted, figures.schema)).collect()
+    assert n_seen.value == figures.count()
+
+
 def test_repeats_are_found_across_the_blocks_of_a_long_filing(spark):
     ledger = frame(spark, "ledger", AwkwardData(seed=3).ledger())
     assert rows_of(with_fault(ledger, block_lines=5)) == rows_of(with_fault(ledger))
@@ -67,6 +96,12 @@ def test_lookup_splits_a_hot_key(spark, configured):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max(F.col("value") % F.col("count"))))
 
 
+@pytest.mark.parametrize(("max_words", "most_passing"), [(1000, 1500), (2, 20_000)])
+def test_a_sieve_of_bounded_size_loses_no_wanted_row(spark, max_words, most_passing):
+    passing = probably_among(spark.range(20_000), spark.range(0, 20_000, 20), "id", max_words)
+    assert passing.where("id % 20 = 0").count() == 1000 <= passing.count() <= most_passing
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_only_a_counted_small_table_is_broadcast(spark, configured, max_rows, is_broadcast):
     with configured(NO_BROADCAST):
