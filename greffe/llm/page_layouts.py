@@ -35,6 +35,11 @@ _PARTS = {
 }
 
 
+def _loose(content: str) -> str:
+    """Label some markup as content without adding a node to its page."""
+    return f'<span {LABEL_ATTRIBUTE}="{CONTENT_LABEL}">{content}</span>'
+
+
 class _Layout:
     """One random page around the given paragraphs."""
 
@@ -42,9 +47,13 @@ class _Layout:
         self._random = random.Random(seed)
         self._paragraphs = cycle(paragraphs)
         self._words = cycle(" ".join(paragraphs).split())
-        self._style = self._random.choice([_SEMANTIC, _SEMANTIC, _NAMED, _NAMED, _ANONYMOUS])
+        self._style = self._random.choice([_SEMANTIC, _NAMED, _ANONYMOUS])
+        # A page that names its article needn't name all its furniture.
+        self._unnamed_share = self._random.choice([0, 0, 0.5])
 
     def page(self) -> str:
+        if self._chance(0.15):
+            return self._article() if self._chance(0.8) else _loose(self._remark(1, 80))
         core = self._some(self._menu, self._advert, odds=0.15) + self._article()
         core += self._some(self._sharing, self._comments, self._form, self._sidebar, self._advert, odds=0.25)
         columns = [self._part("main", core) if self._chance(0.5) else core, self._some(self._sidebar, odds=0.5)]
@@ -55,8 +64,10 @@ class _Layout:
             middle = self._nested("".join(columns))
         top = self._some(self._header, self._menu, self._notice, self._advert, odds=0.55)
         bottom = self._some(self._form, self._notice, self._menu, odds=0.2) + self._some(self._footer, odds=0.85)
+        if self._chance(self._unnamed_share):
+            bottom += f"<p>{self._phrase(3, 20)}</p>"
         has_article = self._style == _ANONYMOUS or self._chance(0.92)
-        body = self._article() if self._chance(0.1) else self._nested(top + middle * has_article + bottom)
+        body = self._nested(top + middle * has_article + bottom)
         # Some sites put the whole page inside a form, or inside an element whose name mentions furniture.
         wrapper = self._random.choice(["{}"] * 18 + ["<form>{}</form>", '<div class="has-sidebar">{}</div>'])
         return f"<html><body>{wrapper.format(body) if has_article and '<h1>' in body else body}</body></html>"
@@ -81,9 +92,10 @@ class _Layout:
         tag, *names = _PARTS[part]
         label = {"article": CONTENT_LABEL, "main": None}.get(part, BOILERPLATE_LABEL)
         attributes = f' {LABEL_ATTRIBUTE}="{label}"' if label else ""
-        if self._style != _SEMANTIC or not tag or self._chance(0.1):
+        style = _ANONYMOUS if label == BOILERPLATE_LABEL and self._chance(self._unnamed_share) else self._style
+        if style != _SEMANTIC or not tag or self._chance(0.1):
             tag = self._random.choice(["div", "div", "div", "section"])
-            if self._style != _ANONYMOUS or is_named:
+            if style != _ANONYMOUS or is_named:
                 attributes += f' class="{self._random.choice(names)}"'
         return f"<{tag}{attributes}>{inner}</{tag}>"
 
@@ -167,8 +179,10 @@ class _Layout:
         )()
 
     def _article(self) -> str:
-        frame = self._random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
-        blocks = [frame.format(self._paragraph()) for _ in range(self._random.choice([1, 1, 2, 3, 5, 8, 14]))]
+        if self._style != _ANONYMOUS and self._chance(0.15):
+            return self._part("article", self._nested(self._remark(1, self._random.choice([8, 80]))))
+        frame = self._random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>"] * 2 + ["<div><p>{}</p></div>", "{}<br><br>"])
+        blocks = [frame.format(self._paragraph()) for _ in range(self._random.choice([1, 2, 3, 5, 8, 20]))]
         if self._style == _ANONYMOUS:
             blocks.insert(0, frame.format(self._phrase(40, 120)))
         intruders = (self._advert, self._sidebar, self._sharing, self._notice, self._form, self._comments, self._aside)
@@ -178,7 +192,9 @@ class _Layout:
         for extra in extras:
             blocks.insert(self._random.randint(1, len(blocks)), extra)
         heading = self._random.choice(["<h1>{}</h1>"] * 6 + ["<header><h1>{}</h1></header>", "<h2>{}</h2>", "", ""])
-        return self._part("article", heading.format(self._phrase(1, 12)) + self._nested("".join(blocks)))
+        inner = heading.format(self._phrase(1, 12)) + self._nested("".join(blocks))
+        # Without an element of its own, the article's blocks stand among the furniture.
+        return _loose(inner) if self._style != _ANONYMOUS and self._chance(0.12) else self._part("article", inner)
 
 
 def restaged_pages(pages: DataFrame, n_layouts: int = N_LAYOUTS, max_page_bytes: int = MAX_PAGE_BYTES) -> DataFrame:

@@ -91,8 +91,10 @@ class _TreeBuilder(HTMLParser):
         elif kind is not None or hints & 1 or label:
             self._end_run()
             is_content = label == CONTENT_LABEL if label else is_content
-            self._add(_KIND["inline"] if kind is None else kind, hints, None, is_content)
-            self._push(tag, len(self._nodes) - 1, is_content)
+            if kind is not None or hints & 1:
+                self._add(_KIND["inline"] if kind is None else kind, hints, None, is_content)
+                parent = len(self._nodes) - 1
+            self._push(tag, parent, is_content)
         if tag == "a" and any(name == "href" for name, _ in attrs):
             self._link_depth = len(self._open)
 
@@ -143,7 +145,8 @@ class _TreeBuilder(HTMLParser):
             self._run, self._n_linked = [], 0
 
     def _add(self, kind: int, hints: int, text: str | None, is_content: bool) -> None:
-        parent, depth, n_chars = self._open[-1][1], len(self._open), len(text) if text else 0
+        parent, n_chars = self._open[-1][1], len(text) if text else 0
+        depth = self._nodes[parent][1] + 1
         self._nodes.append((parent, depth, kind, hints, n_chars, min(self._n_linked, n_chars), is_content))
         self._texts.append(text)
 
@@ -218,8 +221,11 @@ class Forest:
         # Text inside furniture counts for little, so that a long discussion doesn't outweigh a short article.
         prose = self.below((self.n_chars - self.n_linked) * np.where(in_furniture, 0.01, 1))
         prose_share = prose / np.maximum(prose[page], 1e-9)
-        is_block = kinds["paragraph"] | kinds["text"]
-        own_prose = np.bincount(parent[is_block], prose[is_block], len(parent)) * ~kinds["paragraph"]
+        # A node's own prose is that of its texts, and of those children that hold a single text.
+        is_block = (self.below(kinds["text"]) == 1) & (self.parent >= 0)
+        own_prose = np.bincount(parent[is_block], prose[is_block], len(parent)) * ~is_block
+        most_prose = np.maximum.reduceat(own_prose, self.levels[0])[np.cumsum(self.parent < 0) - 1]
+        is_densest = (own_prose == most_prose) & (own_prose > 0)
 
         is_headline = kinds["headline"] & (link_share < 0.5)
         headlines = self.below(is_headline)
@@ -234,12 +240,16 @@ class Forest:
                 *hints.values(),
                 is_furniture & (prose_share < 0.9),
                 is_furniture & (headlines == 0),
+                ~in_furniture & (prose_share > 0.9),
                 link_share,
                 (link_share > 0.6) & (kinds["list"] | kinds["division"] | kinds["table"]),
                 np.minimum(np.log1p(n_chars), 8) / 4,
                 prose_share,
                 prose_share > 0.5,
                 own_prose / np.maximum(prose[page], 1e-9),
+                is_densest,
+                is_densest[parent] & is_block,
+                is_block & ~kinds["text"],
                 headlines > 0,
                 np.bincount(parent[is_headline], minlength=len(parent)) > 0,
                 (headlines_so_far == headlines_so_far[page]) & (headlines == 0) & (headlines[page] > 0),

@@ -15,7 +15,7 @@ SYLLABLES = {
 }
 # Columns that a table may happen to carry, named like those that the operators make for themselves.
 CLASHING = "score size copies row key pool role shard block features vector count weight class_id rank length".split()
-ODD_TEXTS = [None, "", " \t\r\n", "123 !?", "a", "\x00    🏨", "x" * 100_000]
+ODD_TEXTS = [None, "", " \t\r\n", "123 !?", "a", "\x00 \xa0 \N{EM SPACE} 🏨", "x" * 100_000]
 
 
 def prose(chance: random.Random, n_words: int, language: str = "en") -> str:

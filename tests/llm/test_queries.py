@@ -47,7 +47,7 @@ def test_query_matches_its_sql(spark, sample, duck, query, statement):
 def test_held_out_documents_are_classified_well(spark, sample, duck, query, truth, is_right):
     duck.register("result", query(spark, sample).toArrow())
     judged = duck.sql(f"SELECT avg(({is_right})::INT) FROM result JOIN {truth} USING (doc_id) WHERE held_out")
-    assert judged.fetchone()[0] >= 0.97
+    assert judged.fetchall()[0][0] >= 0.97
 
 
 def test_main_texts_are_the_articles_of_the_sample_pages(spark, sample, duck):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from greffe.llm.texts import Ragged, bounded_runs, hashed_words, shingle_sets
 
-TEXTS = st.lists(st.none() | st.text("ab é\n\x0b\x00 ", max_size=60), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab é\n\x0b\x00\xa0", max_size=60), min_size=1, max_size=6)
 THOROUGH = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
