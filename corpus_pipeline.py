@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last
 return the columns that they were given, whatever those are called. The operators say what becomes of nulls,
 empty texts and repeated rows; an empty table passes through every stage.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUT_DIR``, or with ``spark-submit``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from greffe.llm.jaccard import JaccardJoin
@@ -12,10 +16,11 @@ from greffe.llm.language import fit_language_identifier
 from greffe.llm.mixing import apply_mix
 from greffe.llm.quality import fit_quality_model
 from greffe.llm.queries import MIN_QUALITY, production_mix, production_packing, read_table, trusted_ids
+from greffe.session import build_session
 from greffe.sources.table import Table
 from greffe.sources.workspace import output_folder
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             table.replace(stage(spark, docs, sf_dir))
         docs = table.read()
     return docs
+
+
+if __name__ == "__main__":
+    run(build_session("corpus pipeline"), *sys.argv[1:]).drop("ids").show()
