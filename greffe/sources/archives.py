@@ -13,7 +13,7 @@ from greffe.operators.documents import COPY_KEYS, kept_copies, usable_documents
 from greffe.operators.filings import DOWNLOAD_ORDER, usable_texts
 from greffe.operators.keyed import later_than_stored, latest, lookup
 from greffe.sources.table import Table
-from greffe.sources.workspace import broadcast_if_small
+from greffe.sources.workspace import materialize
 
 
 def with_digest(rows: DataFrame, content: str) -> DataFrame:
@@ -22,8 +22,11 @@ def with_digest(rows: DataFrame, content: str) -> DataFrame:
 
 
 def with_contents(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The whole rows of the ``chosen`` downloads, once each however often they were delivered."""
-    whole = downloads.join(broadcast_if_small(chosen.select("download_id")), "download_id", "left_semi")
+    """The whole rows of the ``chosen`` downloads, once each however often they were delivered.
+
+    The ids are stored first. Spark then knows their size, and if they are few it shuffles no other download.
+    """
+    whole = downloads.join(materialize(chosen.select("download_id")), "download_id", "left_semi")
     delivery = F.row_number().over(Window.partitionBy("download_id").orderBy("download_id"))
     return whole.withColumn("_delivery", delivery).where("_delivery = 1").select(*downloads.columns)
 
