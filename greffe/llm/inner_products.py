@@ -137,8 +137,8 @@ def top_inner_products(
     ranked = with_position(materialize(candidates.select("vec_id", "vector", length)), [], [F.desc("length"), "vec_id"])
     shards = ranked.withColumn("shard", F.expr(f"(position - 1) DIV {shard_rows}"))
     asking = queries.select(F.col("vec_id").alias("query_id"), "vector", length, F.lit(_NO_FLOOR).alias("floor"))
-    asking = materialize(asking)
-    found = search_shards(asking.withColumn("shard", F.lit(0).cast("long")), shards, search, block_rows)
+    asking = materialize(asking.withColumn("shard", F.lit(0).cast("long")))
+    found = search_shards(asking, shards, search, block_rows)
 
     if last_shard := shards.agg(F.max("shard")).first()[0]:
         found = materialize(found)
