@@ -21,7 +21,7 @@ from greffe.llm.texts import Ragged, offsets_of
 from greffe.llm.tokens import TextEncoder
 
 WINDOWS = (512, 1024, 2048)
-POOL_BYTES = 12 << 20
+POOL_BYTES = 8 << 20
 # What a row costs a pool besides its text, so that empty documents fill pools too.
 _ROW_BYTES = 64
 _PIECES = (

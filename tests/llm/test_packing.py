@@ -28,10 +28,11 @@ def plain_ids(encoder, texts):
 @pytest.mark.parametrize(("name", "by_word"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_ids_equal_those_of_encoding_each_text_whole(name, by_word):
     encoder, chance = TextEncoder.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(0)
-    parts = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1f", "'s", "a", "É", "12", "!", "的", "<|endoftext|>"]
+    parts = [*"   \n\t\xa0\N{EM SPACE}\u3000\x85\x1f", "'s", "a", "É", "12", "!", "的", "<|endoftext|>"]
     texts = [*ODD_TEXTS[:-1], *("".join(chance.choices(parts, k=12)) for _ in range(3000))]
     ids, offsets = encoder.encode(pa.array(texts))
-    assert encoder.by_word is by_word
+    assert encoder.encode(pa.array([None, ""])).lengths.tolist() == [0, 0]
+    assert bool(encoder.byte_ranks) is by_word
     assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == plain_ids(encoder, texts)
 
 
