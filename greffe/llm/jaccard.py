@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from greffe.llm.texts import GOLDEN, Ragged, bounded_runs, hashed_words, scramble, shingle_sets, text_slices
 from greffe.llm.training import unit_hash
 from greffe.operators.graph import connected_components, lowest_connected
-from greffe.operators.keyed import lookup
+from greffe.operators.keyed import lookup, probably_among
 from greffe.sources.workspace import materialize
 
 _N_TOKENS = 64
@@ -249,6 +249,8 @@ class JaccardJoin:
             is_crowded = F.col("size") > settings.small_bucket
             if len(final) + 1 == settings.depth or members.where(is_crowded).isEmpty():
                 return reduce(DataFrame.union, final, members)
+            if not final:
+                signatures = materialize(probably_among(signatures, members.where(is_crowded), "set_id"))
             final.append(members.where(~is_crowded))
             n_branches = F.floor(1 / settings.threshold + unit_hash("path"))
             crowded = members.where(is_crowded).join(signatures, "set_id")
@@ -305,5 +307,6 @@ class JaccardJoin:
             is_link = similarity >= settings.threshold
             return report(members, left[is_link], right[is_link], similarity[is_link])
 
-        with_texts = self._candidates.join(self._texts, ["doc_id", "text_hash"])
+        texts = probably_among(self._texts, self._candidates, "doc_id")
+        with_texts = self._candidates.join(texts, ["doc_id", "text_hash"])
         return with_texts.groupBy("block", "cell").applyInArrow(verify_cell, schema)
