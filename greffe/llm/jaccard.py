@@ -33,8 +33,8 @@ from greffe.sources.workspace import materialize
 _N_TOKENS = 64
 _SKETCH_BITS = 4
 _PERMUTATIONS = scramble(np.arange(1, _N_TOKENS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
-_SKETCH_MISS_RATE = 1e-6
-_MAX_DEPTH, _MAX_PATHS_PER_RUN = 8, 5
+_NEGLIGIBLE = 1e-6
+_SHRINKAGE_PER_SPLIT, _MAX_PATHS_PER_RUN = 4, 12
 _MEMBERS_PER_GROUP, _MEMBERS_PER_MATRIX, _MATRIX_CELLS = 2048, 384, 1 << 22
 _SET_DETAILS = ("set_id", "doc_id", "text_hash", "n_copies")
 _SIGNATURES = "struct<fingerprint: binary, n_shingles: bigint, sketch: binary, signature: array<bigint>>"
@@ -63,22 +63,22 @@ class JoinSettings:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0 and self.small_bucket > 1):
             raise ValueError(f"out of range: {self}")
 
-    @property
-    def depth(self) -> int:
-        """The most splits on a path, such that a set follows only a few paths per run."""
-        return max(n for n in range(1, _MAX_DEPTH + 1) if self.threshold ** (1 - n) <= _MAX_PATHS_PER_RUN)
-
     @property
     def min_agreement(self) -> int:
         """The number of signature tokens that a similar pair all but surely shares."""
-        return sum(fewer <= _SKETCH_MISS_RATE for fewer in accumulate(self._agreement_odds()))
+        return sum(fewer <= _NEGLIGIBLE for fewer in accumulate(self._agreement_odds()))
 
-    @property
-    def n_runs(self) -> int:
-        """The fewest runs that reach the target recall."""
+    def depth(self, n_sets: int) -> int:
+        """The most splits on a path: logarithmic in the sets, as long as a set follows only a few paths per run."""
+        needed = 1 + math.ceil(math.log(max(n_sets / self.small_bucket, 1), _SHRINKAGE_PER_SPLIT))
+        return max(n for n in range(1, needed + 1) if self.threshold ** (1 - n) <= _MAX_PATHS_PER_RUN)
+
+    def n_runs(self, depth: int) -> int:
+        """The fewest runs that reach the target recall, and all but surely find a pair that is never crowded."""
         likely = list(enumerate(self._agreement_odds()))[self.min_agreement :]
         for n_runs in range(1, _N_TOKENS + 1):
-            if sum(odds * (1 - (1 - self._survival(n / _N_TOKENS)) ** n_runs) for n, odds in likely) >= self.recall:
+            recall = sum(odds * (1 - (1 - self._survival(n / _N_TOKENS, depth)) ** n_runs) for n, odds in likely)
+            if recall >= self.recall and (1 - self.threshold) ** n_runs <= _NEGLIGIBLE:
                 return n_runs
         raise ValueError(f"a recall of {self.recall} is out of reach at threshold {self.threshold}")
 
@@ -86,11 +86,11 @@ class JoinSettings:
         hit = self.threshold
         return [math.comb(_N_TOKENS, n) * hit**n * (1 - hit) ** (_N_TOKENS - n) for n in range(_N_TOKENS + 1)]
 
-    def _survival(self, shared: float) -> float:
+    def _survival(self, shared: float, depth: int) -> float:
         """The chance that a pair which shares this part of its signatures ends one run in a common bucket."""
         n_sure, extra = divmod(1 / self.threshold, 1)
         survival = 1.0
-        for _ in range(self.depth - 1):
+        for _ in range(depth - 1):
             survival = 1 - (1 - shared * survival) ** n_sure * (1 - extra * shared * survival)
         return shared * survival
 
@@ -241,13 +241,14 @@ class JaccardJoin:
         def step(parent: Column, token: Column) -> Column:
             return F.xxhash64(parent, F.col("signature")[token]).alias("path")
 
-        runs = signatures.withColumn("run", F.expr(f"explode(sequence(0, {settings.n_runs - 1}))"))
+        depth = settings.depth(signatures.count())
+        runs = signatures.withColumn("run", F.expr(f"explode(sequence(0, {settings.n_runs(depth) - 1}))"))
         members, final = runs.select("set_id", step(F.col("run"), F.col("run"))), []
         while True:
             sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
             members = materialize(lookup(members, sizes, ["path"], "inner"))
             is_crowded = F.col("size") > settings.small_bucket
-            if len(final) + 1 == settings.depth or members.where(is_crowded).isEmpty():
+            if len(final) + 1 == depth or members.where(is_crowded).isEmpty():
                 return reduce(DataFrame.union, final, members)
             if not final:
                 signatures = materialize(probably_among(signatures, members.where(is_crowded), "set_id"))
