@@ -55,7 +55,7 @@ class JoinSettings:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    recall: float = 0.99
+    recall: float = 0.999
     small_bucket: int = 1024
     cell_shingles: int = 400_000
 

@@ -66,6 +66,6 @@ def test_more_recall_or_more_sets_take_more_runs_and_an_impossible_recall_is_ref
     usual = JoinSettings()
     assert [usual.depth(n_sets) for n_sets in (0, 1024, 1025, 10**6, 10**12)] == [1, 1, 2, 6, 12]
     assert 1 == JoinSettings(threshold=1).n_runs(8) < usual.n_runs(1) < usual.n_runs(8)
-    assert usual.n_runs(8) < JoinSettings(recall=0.999).n_runs(8)
+    assert usual.n_runs(8) < JoinSettings(recall=0.9999).n_runs(8)
     with pytest.raises(ValueError, match="out of reach"):
         JoinSettings(recall=1 - 1e-12).n_runs(8)
