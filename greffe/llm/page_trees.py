@@ -62,6 +62,8 @@ _HINTS = {
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(_HINTS.values()) for word in words.split()}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of several thousand digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 
 
 class _TreeBuilder(HTMLParser):
@@ -184,7 +186,7 @@ class Forest:
         nodes, texts = [], []
         for page in pages:
             builder = _TreeBuilder(nodes, texts)
-            builder.feed(page or "")
+            builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page or ""))
             builder.close()
         parent, depth, kind, hints, n_chars, n_linked, is_content = np.array(nodes, np.int64).T
         levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])

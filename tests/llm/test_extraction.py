@@ -31,6 +31,7 @@ EXPECTED = {
     f"<article><![odd]><p>{STORY}</i></td><a href='cut off": STORY,
     f"<nav>{MENU}</nav><article>{'<div>' * 3000}{STORY}": STORY,
     f"<nav>{MENU}</nav><footer>© Daily</footer>": "",
+    f"<article>{STORY}&#{'9' * 5000};": f"{STORY}\N{REPLACEMENT CHARACTER}",
     STORY: STORY,
     "": "",
     None: "",
