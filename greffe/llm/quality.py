@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greffe.llm.texts import Ragged, hashed_words, shingle_sets, text_slices
-from greffe.llm.training import collect_sample, descend, sigmoid
+from greffe.llm.training import collect_sample, descend, sigmoid, unit_hash
 from greffe.operators.keyed import with_membership
 from greffe.sources.workspace import materialize
 
@@ -34,7 +34,7 @@ _CHARACTER_CLASSES = {
 }
 _IN_CLASS = np.array([[byte in members for members in _CHARACTER_CLASSES.values()] for byte in range(256)], float)
 _SHARES = (*_CHARACTER_CLASSES, "echoed_words", "repeated_words", "repeated_phrases")
-FEATURES = (*_SHARES, *(f"root_of_{name}" for name in _SHARES), "log_words", "log_word_length")
+FEATURES = (*_SHARES, *(f"root_of_{name}" for name in _SHARES), *string.ascii_lowercase, "log_words", "log_word_length")
 _N_SCORE_BINS = 1000
 _SHRINKAGE = 1e-3
 
@@ -51,11 +51,12 @@ def _slice_features(texts: pa.Array) -> np.ndarray:
 
     of_words = [words.sum_rows(is_echo, np.int64) / n_words, repeated(1), repeated(3)]
     shares = np.column_stack([byte_counts @ _IN_CLASS / n_bytes[:, None], *of_words])
-    return np.column_stack([shares, np.sqrt(shares), np.log1p(words.lengths), np.log(n_bytes / n_words)])
+    letters = byte_counts[:, ord("a") : ord("z") + 1] / n_bytes[:, None]
+    return np.column_stack([shares, np.sqrt(shares), letters, np.log1p(words.lengths), np.log(n_bytes / n_words)])
 
 
 def text_features(text: Column | str) -> Column:
-    """The ``FEATURES`` of a whole text: its mix of characters, how much it repeats itself, and its length."""
+    """The ``FEATURES`` of a whole text: its characters and letters, how much it repeats itself, and its length."""
 
     def measure(texts: pa.Array) -> pa.Array:
         values = np.concatenate([_slice_features(part) for part in text_slices(texts)], dtype=np.float32).ravel()
@@ -83,7 +84,8 @@ class QualityModel:
 
 def _contrast_gradient(weights: np.ndarray, trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Of the logistic loss for telling trusted texts from the corpus."""
-    return (sigmoid(corpus @ weights) @ corpus / len(corpus) - sigmoid(-trusted @ weights) @ trusted / len(trusted)) / 2
+    of_corpus = sigmoid(corpus @ weights) @ corpus / max(len(corpus), 1)
+    return (of_corpus - sigmoid(-trusted @ weights) @ trusted / max(len(trusted), 1)) / 2
 
 
 def non_negative_risk_gradient(
@@ -110,7 +112,8 @@ def estimate_prior(scored: DataFrame) -> float:
     bins = sorted(scored.groupBy(place).agg(F.count("*"), F.count_if("is_trusted")).collect())
     _, n_all, n_trusted = np.cumsum(np.array(bins), axis=0).T
     of_all, of_trusted = (counts[n_trusted > 0] / counts[-1] for counts in (n_all, n_trusted))
-    slack = sum(math.sqrt(math.log(4 / 0.1) / (2 * counts[-1])) for counts in (n_all, n_trusted))
+    # The Dvoretzky-Kiefer-Wolfowitz bound at 99%, for the half of the texts that one model scored.
+    slack = sum(math.sqrt(math.log(4 / 0.01) / counts[-1]) for counts in (n_all, n_trusted))
     best = np.argmin((of_all + slack) / of_trusted)
     return min(1.0, float(of_all[best] / of_trusted[best]))
 
@@ -129,24 +132,32 @@ def fit_quality_model(documents: DataFrame, trusted_ids: DataFrame, max_examples
     if not n_trusted:
         return QualityModel((0.0,) * len(FEATURES), 0.0)
 
-    def sample(part: DataFrame, n_in_part: int) -> np.ndarray:
+    def sample(part: DataFrame, n_in_part: int) -> tuple[np.ndarray, np.ndarray]:
         chosen = collect_sample(part, "doc_id", max_examples, max_examples / n_in_part)
-        return Ragged.from_lists(chosen["features"]).values.reshape(-1, len(FEATURES)).astype(float)
+        features = Ragged.from_lists(chosen["features"]).values.reshape(-1, len(FEATURES))
+        return features.astype(float), chosen["half"].to_numpy()
 
-    samples = sample(rows.where("is_trusted"), n_trusted), sample(rows, n_rows)
+    rows = rows.withColumn("half", unit_hash("doc_id", F.lit("half")) < 0.5)
+    (trusted, trusted_half), (corpus, corpus_half) = sample(rows.where("is_trusted"), n_trusted), sample(rows, n_rows)
     # The floor keeps a feature that hardly varies from turning its rare exceptions into outliers.
-    centre, spread = samples[1].mean(0), np.maximum(samples[1].std(0), 0.05)
-    trusted, corpus = (np.column_stack([(part - centre) / spread, np.ones(len(part))]) for part in samples)
+    centre, spread = corpus.mean(0), np.maximum(corpus.std(0), 0.05)
+    trusted, corpus = (np.column_stack([(part - centre) / spread, np.ones(len(part))]) for part in (trusted, corpus))
     shrinkage = np.append(np.full(len(FEATURES), _SHRINKAGE), 0)
 
     def as_model(weights: np.ndarray) -> QualityModel:
         slopes = weights[:-1] / spread
         return QualityModel(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre))
 
-    contrast = descend(lambda w: _contrast_gradient(w, trusted, corpus) + 10 * shrinkage * w, 0 * shrinkage, 200, 0.1)
-    prior = estimate_prior(rows.withColumn("score", as_model(contrast).score_features(F.col("features"))))
+    def contrast(half: bool) -> np.ndarray:
+        examples = trusted[trusted_half == half], corpus[corpus_half == half]
+        return descend(lambda w: _contrast_gradient(w, *examples) + 10 * shrinkage * w, 0 * shrinkage, 200, 0.1)
+
+    # Each half is scored by a model of the other. One that had seen it would flatter its trusted texts.
+    contrasts = contrast(False), contrast(True)
+    scores = [as_model(weights).score_features(F.col("features")) for weights in contrasts]
+    prior = estimate_prior(rows.withColumn("score", F.when(F.col("half"), scores[0]).otherwise(scores[1])))
 
     def risk_gradient(weights: np.ndarray) -> np.ndarray:
         return non_negative_risk_gradient(weights, trusted, corpus, prior) + shrinkage * weights
 
-    return replace(as_model(descend(risk_gradient, contrast, 400, 0.1)), prior=prior)
+    return replace(as_model(descend(risk_gradient, sum(contrasts) / 2, 400, 0.1)), prior=prior)
