@@ -36,6 +36,7 @@ FAMILIES = {
 _SLOT_BITS = 15
 # For n-grams of two, three and four bytes: the mask that keeps them, and an odd multiplier that hashes them.
 _NGRAMS = ((0xFFFF, 0x9E3779B1), (0xFFFFFF, 0x85EBCA77), (0xFFFFFFFF, 0xC2B2AE3D))
+_COST, _TOLERANCE, _MAX_SWEEPS = 2.0, 0.1, 60
 _EXCERPT_WORDS = (2, 5, 12)
 _FEATURE = np.dtype([("slot", "<u2"), ("value", "<f4")])
 # A margin of 1, which training asks of every example, reads as a confidence of 0.98.
@@ -68,26 +69,28 @@ def _margins(features: Ragged, machines: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack([features.sum_rows(weights[slots] * values) for weights in machines])
 
 
-def fit_support_vector_machine(features: Ragged, is_positive: np.ndarray, cost: float = 2.0) -> np.ndarray:
+def fit_support_vector_machine(examples: Sequence[np.ndarray], is_positive: np.ndarray) -> np.ndarray:
     """The weights that minimise the squared hinge loss, by dual coordinate descent (Hsieh et al., 2008).
 
-    Each sweep revisits, in a fixed random order, a bounded number of the examples that violate optimality.
+    Sweeps go in a fixed random order. Most visit only the support vectors; a sweep over all examples that finds
+    none far from optimal ends the descent.
     """
-    signs, softness = np.where(is_positive, 1.0, -1.0), 0.5 / cost
-    weights, duals, order = np.zeros(1 << _SLOT_BITS), np.zeros(len(signs)), np.random.default_rng(0)
-    slots, values = features.values["slot"].astype(np.intp), features.values["value"].astype(float)
-    for _ in range(40):
-        slopes = signs * features.sum_rows(weights[slots] * values) - 1 + softness * duals
-        violators = np.flatnonzero(np.where(duals > 0, np.abs(slopes), -slopes) > 0.1)
-        if not len(violators):
+    signs, softness = np.where(is_positive, 1.0, -1.0).tolist(), 0.5 / _COST
+    weights, duals, order = np.zeros(1 << _SLOT_BITS, np.float32), np.zeros(len(signs)), np.random.default_rng(0)
+    rows = everything = np.arange(len(signs))
+    for _ in range(_MAX_SWEEPS):
+        largest = 0.0
+        for row in order.permutation(rows).tolist():
+            slots, values = examples[row]["slot"], examples[row]["value"]
+            slope = signs[row] * float(weights.take(slots) @ values) - 1 + softness * duals[row]
+            if change := max(-duals[row], -slope / (1 + softness)):
+                duals[row] += change
+                weights[slots] += float(change * signs[row]) * values
+                largest = max(largest, abs(change))
+        if largest <= _TOLERANCE and rows is everything:
             break
-        for row in order.permutation(violators)[: max(2_000, len(signs) // 8)].tolist():
-            own = slice(features.offsets[row], features.offsets[row + 1])
-            slope = signs[row] * (weights[slots[own]] @ values[own]) - 1 + softness * duals[row]
-            change = max(-duals[row], -slope / (1 + softness))
-            duals[row] += change
-            weights[slots[own]] += change * signs[row] * values[own]
-    return weights.astype(np.float32)
+        rows = everything if largest <= _TOLERANCE else np.flatnonzero(duals)
+    return weights
 
 
 @dataclass(frozen=True)
@@ -152,13 +155,13 @@ def _training_examples(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(variants) + 1, len(_EXCERPT_WORDS) + 1), features)
 
 
-def _fit_family(features: Ragged, labels: np.ndarray, languages: Sequence[str]) -> Family:
+def _fit_family(examples: Sequence[np.ndarray], labels: np.ndarray, languages: Sequence[str]) -> Family:
     def pair_machine(first: str, second: str) -> np.ndarray:
-        rows = (labels == first) | (labels == second)
-        return fit_support_vector_machine(_select(features, rows), labels[rows] == first)
+        rows = np.flatnonzero((labels == first) | (labels == second))
+        return fit_support_vector_machine([examples[row] for row in rows], labels[rows] == first)
 
     pair_machines = tuple(pair_machine(*pair) for pair in combinations(languages, 2))
-    return Family(tuple(languages), fit_support_vector_machine(features, np.isin(labels, languages)), pair_machines)
+    return Family(tuple(languages), fit_support_vector_machine(examples, np.isin(labels, languages)), pair_machines)
 
 
 def fit_language_identifier(
@@ -187,7 +190,7 @@ def fit_language_identifier(
     if not len(sample):
         return LanguageIdentifier(())
 
-    features = Ragged.from_binary(pc.list_flatten(sample["examples"]), _FEATURE)
+    features = [np.frombuffer(packed.as_buffer(), _FEATURE) for packed in pc.list_flatten(sample["examples"])]
     labels = np.repeat(sample["lang"].to_numpy(), len(_EXCERPT_WORDS) + 1)
     learned, listed = sorted(set(labels)), {language for members in families.values() for language in members}
     groups = [[language for language in learned if language in members] for members in families.values()]
