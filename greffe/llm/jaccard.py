@@ -254,7 +254,8 @@ class JaccardJoin:
                 signatures = materialize(probably_among(signatures, members.where(is_crowded), "set_id"))
             final.append(members.where(~is_crowded))
             n_branches = F.floor(1 / settings.threshold + unit_hash("path"))
-            crowded = members.where(is_crowded).join(signatures, "set_id")
+            crowded = members.where(is_crowded).groupBy("set_id").agg(F.collect_list("path").alias("paths"))
+            crowded = crowded.join(signatures, "set_id").withColumn("path", F.explode("paths"))
             branches = crowded.withColumn("branch", F.explode(F.sequence(F.lit(1), n_branches)))
             branch = F.xxhash64("path", "branch")
             members = branches.select("set_id", step(branch, F.pmod(branch, F.lit(_N_TOKENS))))
