@@ -141,6 +141,8 @@ def pack_documents(
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         encoded = encoder.encode(pool["text"])
+        # Workers outlive the job, and Arrow would keep the encoder's scratch memory for them.
+        pa.default_memory_pool().release_unused()
         ids = np.insert(encoded.values, encoded.offsets[1:], end_id).astype("<u4", copy=False)
         lengths = encoded.lengths + 1
         placed = sorted(_placements(pack_tiers(lengths.tolist(), windows), step_tokens))
